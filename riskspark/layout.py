@@ -77,8 +77,13 @@ class Layout:
     ) -> Layout:
         """Take the categorical columns by name and every other measured column as numeric.
 
-        Names are matched without regard to case, as Spark does.
+        Names are matched without regard to case, as Spark does. The first column of ``order`` is
+        the statement date; the others break ties and may be absent.
         """
+        present = {name.lower() for name in schema.names}
+        if absent := [name for name in (KEY, order[0]) if name.lower() not in present]:
+            raise ValueError(f"the statements lack the columns {absent}")
+        order = [name for name in order if name.lower() in present]
         unmeasured = {name.lower() for name in (KEY, *order, *ignored)}
         classes = {name.lower() for name in categorical}
         measures = [
@@ -130,6 +135,17 @@ class Layout:
         """Everything a model sees, in input order."""
         return self.stored_features + self.derived_features
 
+    def matching(self, training: Layout) -> Layout:
+        """These statements' columns in the roles and order of ``training``; none may be absent."""
+        types = {m.name.lower(): m.type for m in self.measures}
+        if absent := [m.name for m in training.measures if m.name.lower() not in types]:
+            raise ValueError(f"the statements lack the training columns {absent}")
+        numeric, categorical = (
+            tuple(Measure(m.name, types[m.name.lower()]) for m in role)
+            for role in (training.numeric, training.categorical)
+        )
+        return replace(self, numeric=numeric, categorical=categorical)
+
     def numeric_only(self) -> Layout:
         """The layout without its categorical columns."""
         return replace(self, categorical=())

@@ -25,7 +25,7 @@ MODEL_TYPE = "trees"
 _SCHEMA = (
     "model_name string, model_type string, boosting_type string, n_cv_fold int, "
     "num_boost_round int, fitted boolean, status string, message string, fold_models int, "
-    "oof_rows bigint, train_score double, run_folder string"
+    "oof_rows bigint, train_score double, test_score double, run_folder string"
 )
 
 
@@ -87,6 +87,10 @@ class ModelRegistry:
                 log.warning("model %r failed: %s", model.model_name, error)
                 self._update(model, status="failed", message=str(error))
 
+    def record_test_score(self, model_name: str, score: float | None) -> None:
+        """Note a model's risk score on a hold-out."""
+        self._update(self._get(model_name), test_score=score)
+
     def finished_run(self, model_name: str) -> FinishedRun:
         """The latest run of a fitted model, from which its fold models can be loaded."""
         model = self._get(model_name)
@@ -108,6 +112,7 @@ class ModelRegistry:
             fold_models=len(run.model_folders),
             oof_rows=run.oof_rows,
             train_score=run.risk_score,
+            test_score=None,
             run_folder=run_folder,
         )
         return run

@@ -33,14 +33,14 @@ def _heaviest_keys(rows: DataFrame, keys: list[str], above: int, at_most: int) -
 
 
 def reduce_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], summarise: Reducer, merge: Reducer
+    rows: DataFrame, keys: Sequence[str], summarise: Reducer, merge: Reducer
 ) -> DataFrame:
     """Reduce each group of non-null ``keys`` to one summary, never holding a large group at once.
 
     ``summarise(rows, keys)`` and ``merge(summaries, keys)`` may gather their groups into arrays:
     both only ever see groups of about ``HISTORY_ROWS`` rows at most. Ordinary groups take a single
     shuffle. Oversized ones are cut into slices that are summarised all over the cluster and then
-    merged in a tree. Rows that are equal in ``keys`` and ``order`` must be copies.
+    merged in a tree.
     """
     spark, keys = rows.sparkSession, list(keys)
     size, most = HISTORY_ROWS.of(spark), HEAVY_KEYS.of(spark)
@@ -50,7 +50,8 @@ def reduce_groups(
 
     def in_slices(oversized: DataFrame) -> DataFrame:
         # The local sort makes a task that is run again cut the same slices.
-        sliced = oversized.sortWithinPartitions(*keys, *order).selectExpr(
+        others = [quote(name) for name in rows.columns if name not in keys]
+        sliced = oversized.sortWithinPartitions(*keys, *others).selectExpr(
             "*", f"monotonically_increasing_id() DIV {size} AS _slice"
         )
         parts = summarise(sliced, [*keys, "_slice"])

@@ -102,10 +102,10 @@ def summarise(statements: DataFrame, layout: Layout, by: Sequence[str] = ()) ->
 
     Rows without a customer are dropped, repeated rows all count and NaN counts as missing.
     """
+    needed = [KEY, *by, *layout.order, *(measure.name for measure in layout.measures)]
     return reduce_groups(
-        statements.where(f"{KEY} IS NOT NULL"),
+        statements.selectExpr(*map(quote, needed)).where(f"{KEY} IS NOT NULL"),
         [KEY, *by],
-        layout.order,
         lambda rows, keys: _summarise_pieces(rows, keys, layout),
         merge_summaries,
     )

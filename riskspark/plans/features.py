@@ -21,7 +21,7 @@ from riskspark.operators.profiling import half_precision_losses, table_catalogue
 from riskspark.sources.csv_files import LABELS, CsvExport
 from riskspark.sources.feature_store import FeatureStore
 from riskspark.sources.stored_table import StoredTable
-from riskspark.sources.tables import check_columns, read_statements, read_table
+from riskspark.sources.tables import read_statements, read_table
 from riskspark.sources.workspace import materialize, output_folder
 
 
@@ -34,14 +34,9 @@ def store_training_features(spark: SparkSession, input_dir: str, store: FeatureS
 
 
 def store_scoring_features(spark: SparkSession, input_dir: str, store: FeatureStore) -> DataFrame:
-    """Build the ``test`` dataset, with the column roles of the store's training features if any."""
+    """Build the ``test`` dataset, with the column roles of training."""
     statements, layout = read_statements(spark, input_dir, "test_statements")
-    if store.has("train"):
-        layout = Layout.of_features(store.load("train").schema)
-        found = dict(statements.dtypes)
-        needed = {m.name: found.get(m.name, m.type) for m in layout.measures}
-        check_columns(statements, needed, "scoring statements")
-    return store.write("test", customer_features(statements, layout))
+    return store.write("test", customer_features(statements, store.scoring_layout(layout)))
 
 
 def stored_features(

@@ -13,10 +13,9 @@ from riskspark.learning.calibration import fit_calibration
 from riskspark.operators.blending import blend_weights, mean_blend, select_blend, swap_sets
 from riskspark.operators.merging import LatestVersions, split_deliveries
 from riskspark.operators.skew import latest_rows
-from riskspark.plans.rating import rateable_scores
 from riskspark.sources.csv_files import OUT_OF_FOLD, PREDICTIONS, CsvExport, ModelExports
 from riskspark.sources.stored_table import StoredTable
-from riskspark.sources.tables import read_table
+from riskspark.sources.tables import read_rateable_scores, read_table
 from riskspark.sources.workspace import materialize, output_folder
 
 _SCORED = ["model_name", KEY]
@@ -63,7 +62,7 @@ def publish_latest_predictions(
 
 def top_risk_swap_sets(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many customers and defaults enter and leave the riskiest 4% when models are swapped."""
-    return swap_sets(_newest_scores(rateable_scores(spark, input_dir, "oof")))
+    return swap_sets(_newest_scores(read_rateable_scores(spark, input_dir, "oof")))
 
 
 def blend_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,7 +78,7 @@ def greedy_blend_selection(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, steps: int = 6
 ) -> DataFrame:
     """Build a blend by adding the model that scores best each time, and store its weights."""
-    selection = select_blend(_newest_scores(rateable_scores(spark, input_dir, "oof")), steps)
+    selection = select_blend(_newest_scores(read_rateable_scores(spark, input_dir, "oof")), steps)
     weights = [{"model_name": m, "weight": w} for m, w in blend_weights(selection).items()]
     table = StoredTable(output_folder(spark, output_dir) / "blend_weights")
     table.replace(small_table(spark, weights, "model_name string, weight double"))
@@ -94,5 +93,5 @@ def calibrate_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and store a logistic correction of each model's out-of-fold predictions."""
-    corrections = fit_calibration(rateable_scores(spark, input_dir, "oof"))
+    corrections = fit_calibration(read_rateable_scores(spark, input_dir, "oof"))
     return StoredTable(output_folder(spark, output_dir) / "calibration").replace(corrections)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskspark.functions.scores import RATEABLE, VALID_PREDICTION
+from riskspark.functions.scores import VALID_PREDICTION
 from riskspark.functions.sql import named
 from riskspark.layout import KEY
 from riskspark.operators.bootstrap import risk_score_intervals
@@ -21,19 +21,13 @@ from riskspark.operators.profiling import history_months
 from riskspark.operators.ranking import plan_ordering
 from riskspark.operators.sketches import estimate_risk_score, estimate_top_threshold
 from riskspark.operators.skew import lookup_join
-from riskspark.sources.tables import read_table
+from riskspark.sources.tables import read_rateable_scores, read_table
 from riskspark.sources.workspace import materialize
 
 _RANKING = ("model_name", "dataset")
 _ORDER = ("prediction", KEY, "score_id")
 
 
-def rateable_scores(spark: SparkSession, input_dir: str, dataset: str | None = None) -> DataFrame:
-    """The archived predictions that are probabilities and whose outcome is known."""
-    scores = read_table(spark, input_dir, "past_scores").where(RATEABLE)
-    return scores if dataset is None else scores.where(scores.dataset == dataset)
-
-
 def _rate(scores: DataFrame, by: Sequence[str], *metrics: str) -> DataFrame:
     return ranking_metrics(scores, by, _ORDER).selectExpr(*by, *metrics)
 
@@ -49,7 +43,7 @@ def rank_by_score(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def lorenz_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """The share of defaults found against the share of class weight passed, at every row."""
-    return lorenz_points(rateable_scores(spark, input_dir), _RANKING, _ORDER).select(
+    return lorenz_points(read_rateable_scores(spark, input_dir), _RANKING, _ORDER).select(
         "score_id", *_RANKING, "weight", "cum_weight", "cum_positives", "weight_share", "lorenz"
     )
 
@@ -58,24 +52,24 @@ def capture_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """The share of all defaults that each model places in the riskiest 4% of class weight."""
     counts = ("budget", "positives", "cut_rows", "cut_positives")
     share = "try_divide(cut_positives, positives) AS capture_rate"
-    return _rate(rateable_scores(spark, input_dir), _RANKING, *counts, share)
+    return _rate(read_rateable_scores(spark, input_dir), _RANKING, *counts, share)
 
 
 def normalized_gini(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each ranking's weighted Gini, that of a perfect ranking, and their ratio."""
     ginis = ("weighted_gini", "ideal_gini", "normalized_gini")
-    return _rate(rateable_scores(spark, input_dir), _RANKING, "n_rows", *ginis)
+    return _rate(read_rateable_scores(spark, input_dir), _RANKING, "n_rows", *ginis)
 
 
 def oof_risk_score(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each model's risk score over its pooled out-of-fold predictions, and its two halves."""
     metrics = ("n_rows", "positives", "capture_rate", "normalized_gini", "risk_score")
-    return _rate(rateable_scores(spark, input_dir, "oof"), ["model_name"], *metrics)
+    return _rate(read_rateable_scores(spark, input_dir, "oof"), ["model_name"], *metrics)
 
 
 def fold_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """The risk score of each validation fold of each model."""
-    scores = rateable_scores(spark, input_dir, "oof").where("fold IS NOT NULL")
+    scores = read_rateable_scores(spark, input_dir, "oof").where("fold IS NOT NULL")
     return _rate(scores, ["model_name", "fold"], "n_rows", "positives", "risk_score")
 
 
@@ -86,13 +80,13 @@ def log_loss(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def calibration_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predicted against observed default rates in ten probability bands."""
-    return calibration_bands(rateable_scores(spark, input_dir), _RANKING)
+    return calibration_bands(read_rateable_scores(spark, input_dir), _RANKING)
 
 
 def model_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every registered model with its state and, if fitted, its out-of-fold and hold-out score."""
     scores = (
-        _rate(rateable_scores(spark, input_dir), _RANKING, "risk_score")
+        _rate(read_rateable_scores(spark, input_dir), _RANKING, "risk_score")
         .groupBy("model_name")
         .agg(*named(**{d: f"max(IF(dataset = '{d}', risk_score, NULL))" for d in ("oof", "test")}))
     )
@@ -111,7 +105,7 @@ def model_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, input_dir: str) -> DataFrame:
     """All models by pooled out-of-fold risk score, with its spread over folds and ROC AUC."""
-    scores = rateable_scores(spark, input_dir, "oof")
+    scores = read_rateable_scores(spark, input_dir, "oof")
     spread = fold_scores(spark, input_dir).groupBy("model_name").agg(
         *named(
             folds="count(risk_score)",
@@ -139,7 +133,7 @@ def model_leaderboard(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def risk_score_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each model's out-of-fold risk score by months of history, to show how thin files fare."""
-    scores = rateable_scores(spark, input_dir, "oof").select("model_name", "target", *_ORDER)
+    scores = read_rateable_scores(spark, input_dir, "oof").select("model_name", "target", *_ORDER)
     months = history_months(read_table(spark, input_dir, "train_statements"))
     segmented = materialize(lookup_join(scores, months, [KEY], "left").fillna(0, "history_months"))
     return _rate(segmented, ["model_name", "history_months"], "n_rows", "positives", "risk_score")
@@ -147,17 +141,17 @@ def risk_score_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_risk_score(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each model's risk score from a histogram, without ranking its rows."""
-    return estimate_risk_score(rateable_scores(spark, input_dir), _RANKING)
+    return estimate_risk_score(read_rateable_scores(spark, input_dir), _RANKING)
 
 
 def approx_review_threshold(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the probability above which each model puts 4% of the class weight."""
-    return estimate_top_threshold(rateable_scores(spark, input_dir), _RANKING)
+    return estimate_top_threshold(read_rateable_scores(spark, input_dir), _RANKING)
 
 
 def bootstrap_risk_score(
     spark: SparkSession, input_dir: str, resamples: int = 100, seed: int = 42
 ) -> DataFrame:
     """A standard error and a 95% interval for each model's out-of-fold risk score."""
-    scores = rateable_scores(spark, input_dir, "oof")
+    scores = read_rateable_scores(spark, input_dir, "oof")
     return risk_score_intervals(scores, ["model_name"], _ORDER, resamples, seed)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskspark.functions.sql import constant, small_table
 from riskspark.layout import KEY
 from riskspark.learning.cross_validation import FinishedRun, Run, cross_validate, train_runs
-from riskspark.learning.fold_model import FoldModel, score_customers
+from riskspark.learning.fold_model import FoldModel, publish_scores, score_customers
 from riskspark.learning.refit import LEAVES_SCHEMA, refit_leaves
 from riskspark.learning.registry import ModelRegistry
 from riskspark.learning.saved_models import load_last_fold
@@ -28,7 +28,6 @@ from riskspark.operators.features import customer_features, feature_values
 from riskspark.operators.labels import labelled_customers, training_customers
 from riskspark.plans.features import stored_features
 from riskspark.session import concurrently
-from riskspark.sources.csv_files import PREDICTIONS, CsvExport
 from riskspark.sources.feature_store import FeatureStore
 from riskspark.sources.files import Folder, unique_name
 from riskspark.sources.stored_table import StoredTable
@@ -43,20 +42,6 @@ def load_training_set(input_dir: str, folder: Folder, seed: int) -> TrainingSet:
     return TrainingSet.prepare(features, store.codes_folder, seed)
 
 
-def publish_scores(scored: DataFrame, folder: Folder) -> tuple[DataFrame, str]:
-    """Store all scored customers as a table, the usable ones as CSV and the rest in quarantine.
-
-    Returns the table and the path of the CSV files.
-    """
-    stored = StoredTable(folder / "scored_customers").replace(scored)
-    path, _ = concurrently(
-        folder.spark,
-        lambda: CsvExport(folder / "predictions", PREDICTIONS).write(stored.where("status = 'ok'")),
-        lambda: StoredTable(folder / "quarantine").replace(stored.where("status != 'ok'")),
-    )
-    return stored, path
-
-
 def _run_folder(folder: Folder, settings: Settings) -> Folder:
     return folder / "runs" / settings.label
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from riskspark.layout import Layout
 from riskspark.sources.files import Folder
 from riskspark.sources.stored_table import StoredTable
 
@@ -30,6 +31,12 @@ class FeatureStore:
         """Read the dataset."""
         return self._table(dataset).read()
 
+    def scoring_layout(self, available: Layout) -> Layout:
+        """The columns of scoring statements to use: those of training, once that is stored."""
+        if not self.has("train"):
+            return available
+        return available.matching(Layout.of_features(self.load("train").schema))
+
     def check_alike(self) -> None:
         """Fail unless both datasets have the same feature names and types."""
         train, test = (set(self.load(dataset).drop("target").dtypes) for dataset in TABLE_NAMES)

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskspark.functions.scores import RATEABLE
 from riskspark.layout import Layout
 
 # Columns that every statement table has. A table may have more, which count as numeric.
@@ -79,3 +80,11 @@ def read_statements(spark: SparkSession, input_dir: str, name: str) -> tuple[Dat
     """A statement table and the roles of its columns."""
     statements = read_table(spark, input_dir, name)
     return statements, Layout.of_statements(statements.schema)
+
+
+def read_rateable_scores(
+    spark: SparkSession, input_dir: str, dataset: str | None = None
+) -> DataFrame:
+    """The archived predictions that are probabilities and whose outcome is known."""
+    scores = read_table(spark, input_dir, "past_scores").where(RATEABLE)
+    return scores if dataset is None else scores.where(scores.dataset == dataset)

@@ -26,12 +26,7 @@ class Feed:
         versions = Versions(folder)
         if not versions.newest()[0]:
             name = unique_name("waiting")
-            delivery = f"pmod(xxhash64({quote(spread_by)}), {DELIVERIES}) AS delivery"
-            if csv:
-                writer = csv.project(rows, delivery).write.format("csv").option("header", True)
-            else:
-                writer = rows.selectExpr("*", delivery).write.format("parquet")
-            writer.partitionBy("delivery").save((folder / name).path)
+            self._lay_out(csv.project(rows) if csv else rows, spread_by, folder / name)
             self._inbox.create()
             versions.commit(1, {"waiting": name})
         self._waiting = folder / versions.newest()[1]["waiting"]
@@ -45,10 +40,18 @@ class Feed:
         return rows.withColumnRenamed(KEY_HEADER, KEY)
 
     def deliver(self, number: int) -> None:
-        """Let a delivery land, unless it is empty or has landed before."""
+        """Let a delivery land, unless it has landed before."""
         if self._waiting.has(f"delivery={number}"):
             (self._waiting / f"delivery={number}").move_to(self._inbox / f"delivery-{number}")
 
+    def _lay_out(self, rows: DataFrame, spread_by: str, waiting: Folder) -> None:
+        options = {"format": "csv", "header": True} if self._csv else {"format": "parquet"}
+        delivery = f"pmod(xxhash64({quote(spread_by)}), {DELIVERIES}) AS delivery"
+        rows.selectExpr("*", delivery).write.save(waiting.path, partitionBy="delivery", **options)
+        for number in range(DELIVERIES):
+            if not waiting.has(name := f"delivery={number}"):
+                rows.where("false").write.save((waiting / name).path, **options)
+
 
 def replay(consumer: Consumer, *feeds: Feed) -> DataFrame:
     """Run a batch per delivery, with a stop and restart before the last; return the final table."""
