@@ -33,7 +33,9 @@ _MODULES = (
 def _is_job(function: Callable[..., Any]) -> bool:
     signature = inspect.signature(function)
     required = [name for name, p in signature.parameters.items() if p.default is p.empty]
-    return required == ["spark", "input_dir"] and signature.return_annotation == "DataFrame"
+    takes_a_folder = required == ["spark", "input_dir"]
+    is_public = not function.__name__.startswith("_")
+    return is_public and takes_a_folder and signature.return_annotation == "DataFrame"
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -42,7 +44,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         name: member
         for module in _MODULES
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and not name.startswith("_") and _is_job(member)
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
     }
 
 

@@ -9,6 +9,7 @@ from riskspark.layout import Measure
 HALF_FRACTION_BITS = 10
 HALF_MIN_EXPONENT = -14
 HALF_OVERFLOW = 65520
+DOUBLE_FRACTION_BITS = 52
 
 
 def nan_as_null(value: str, sql_type: str = "double") -> str:
@@ -43,13 +44,18 @@ def float_difference(left: str, right: str) -> str:
 
 
 def half_precision_digits(value: str) -> str:
-    """Round to the significant bits of binary16, ties to even, without its upper limit."""
-    exponent = f"greatest(floor(log2(abs({value}))), {HALF_MIN_EXPONENT})"
-    spacing = f"pow(2, {exponent} - {HALF_FRACTION_BITS})"
-    return f"(rint({value} / {spacing}) * {spacing})"
+    """Round a finite value to the significant bits of binary16, ties to even, at any size.
+
+    This is Veltkamp's splitting, which lets the rounding of double arithmetic do the work.
+    """
+    scaled = f"{value} * {2 ** (DOUBLE_FRACTION_BITS - HALF_FRACTION_BITS) + 1}D"
+    return f"({scaled} - ({scaled} - {value}))"
 
 
 def half_precision(value: str) -> str:
     """The nearest IEEE binary16 value as a double; sizes beyond its range become infinite."""
-    overflow = f"{value} * DOUBLE('Infinity')"
-    return f"IF(abs({value}) >= {HALF_OVERFLOW}, {overflow}, {half_precision_digits(value)})"
+    finest = 2 ** (HALF_FRACTION_BITS - HALF_MIN_EXPONENT)
+    return f"""CASE
+        WHEN abs({value}) >= {HALF_OVERFLOW} THEN {value} * DOUBLE('Infinity')
+        WHEN abs({value}) < {2.0**HALF_MIN_EXPONENT}D THEN rint({value} * {finest}D) / {finest}
+        ELSE {half_precision_digits(value)} END"""

@@ -31,6 +31,11 @@ def array_of(items: Iterable[str], element_type: str) -> str:
     return f"CAST(array({elements}) AS ARRAY<{element_type}>)"
 
 
+def struct_of(**fields: str) -> str:
+    """A struct with one field per keyword."""
+    return "struct(" + ", ".join(f"{sql} AS {quote(name)}" for name, sql in fields.items()) + ")"
+
+
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, such as ``named(n_rows="count(*)")``."""
     return [F.expr(f"{sql} AS {quote(name)}") for name, sql in expressions.items()]

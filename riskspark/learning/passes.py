@@ -9,6 +9,7 @@ does not depend on partitioning, task order or retries.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ GRADIENT_GRID = 2.0**-20
 MARGIN_GRID = 2.0**-44
 
 _BYTES_PER_BIN = 3 * 8
+_ARRAYS_PER_BATCH = 32
 _KEYED_ARRAYS = StructType().add("key", IntegerType()).add("numbers", BinaryType())
 
 
@@ -39,7 +41,7 @@ class Batch:
     def __init__(self, batch: pa.RecordBatch) -> None:
         self.arrow = batch
         self.target, self.seat = batch["target"].to_numpy(), batch["seat"].to_numpy()
-        self.bins = as_byte_matrix(batch["bins"], len(batch["bins"][0].as_py()))
+        self.bins = as_byte_matrix(batch["bins"], len(batch["bins"][0].as_py())).T.copy()
         self.margins = as_matrix(batch["margins"], len(batch["margins"][0]))
         self.bags = as_matrix(batch["bags"], len(batch["bags"][0]))
 
@@ -78,13 +80,58 @@ class Lesson(NamedTuple):
         training = batch.seat % self.folds != self.fold
         return np.flatnonzero(training & batch.bags[:, self.bag_column])
 
-    def add_sums(self, sums: np.ndarray, cells: np.ndarray, batch: Batch, rows: np.ndarray) -> None:
-        """Add each row's gradient, curvature and 1 to the sums in its line of ``cells``."""
+    def derivatives(self, batch: Batch, rows: np.ndarray) -> np.ndarray:
+        """Gradient and curvature of the log-loss at the given rows."""
         p = self.margin.probability(batch, rows)
-        amounts = on_grid(np.stack([p - batch.target[rows], p * (1 - p)]), GRADIENT_GRID)
-        weights = [*amounts.repeat(cells.shape[1], axis=1), None]
-        for total, weight in zip(sums, weights, strict=True):
-            total += np.bincount(cells.ravel(), weight, len(total))
+        return on_grid(np.stack([p - batch.target[rows], p * (1 - p)]), GRADIENT_GRID)
+
+
+def _tally(sums: np.ndarray, cells: np.ndarray, derivatives: np.ndarray) -> None:
+    """Add each row's gradient, curvature and 1 to the three sums of its cell."""
+    for total, weights in zip(sums, (*derivatives, None), strict=True):
+        total += np.bincount(cells, weights, len(total))
+
+
+class _Histograms(NamedTuple):
+    """The request for a tree's sums by open leaf, input and bin."""
+
+    tree: Tree
+    leaves: list[int]
+    inputs: np.ndarray
+    lesson: Lesson
+
+    def blank(self) -> np.ndarray:
+        return np.zeros((len(self.inputs), 3, len(self.leaves), self.tree.successor.shape[1]))
+
+    def add(self, sums: np.ndarray, batch: Batch) -> None:
+        first_cell = np.full(len(self.tree.value), -1)
+        first_cell[self.leaves] = np.arange(len(self.leaves)) * sums.shape[-1]
+        rows = self.lesson.rows(batch)
+        cells = first_cell[self.tree.leaves(batch.bins, rows)]
+        rows, cells = rows[cells >= 0], cells[cells >= 0]
+        derivatives = self.lesson.derivatives(batch, rows)
+        for of_input, input_no in zip(sums, self.inputs, strict=True):
+            _tally(of_input.reshape(3, -1), cells + batch.bins[input_no].take(rows), derivatives)
+
+    def parts(self, sums: np.ndarray) -> Iterable[np.ndarray]:
+        return sums.transpose(2, 1, 0, 3)
+
+
+class _LeafSums(NamedTuple):
+    """The request for a tree's sums by leaf."""
+
+    tree: Tree
+    lesson: Lesson
+
+    def blank(self) -> np.ndarray:
+        return np.zeros((3, len(self.tree.value)))
+
+    def add(self, sums: np.ndarray, batch: Batch) -> None:
+        rows = self.lesson.rows(batch)
+        _tally(sums, self.tree.leaves(batch.bins, rows), self.lesson.derivatives(batch, rows))
+
+    def parts(self, sums: np.ndarray) -> Iterable[np.ndarray]:
+        return [sums]
 
 
 class Stage(NamedTuple):
@@ -97,7 +144,8 @@ class Stage(NamedTuple):
 
 
 def _encode(arrays: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    if packed := {key: array.tobytes() for key, array in arrays}:
+    remaining = iter(arrays)
+    while packed := {key: array.tobytes() for key, array in islice(remaining, _ARRAYS_PER_BATCH)}:
         keys = pa.array(list(packed), pa.int32())
         yield pa.record_batch({"key": keys, "numbers": list(packed.values())})
 
@@ -136,31 +184,14 @@ class TrainingRows:
     def _examine(
         self, turn: list[tuple[GrowingTree, Lesson]], is_categorical: np.ndarray, size: int
     ) -> None:
-        requests = [(g.tree, g.open_leaves, g.inputs, lesson) for g, lesson in turn]
+        requests = [_Histograms(g.tree, g.open_leaves, g.inputs, lesson) for g, lesson in turn]
         searches = [(is_categorical[g.inputs], g.settings) for g, _ in turn for _ in g.open_leaves]
 
-        def histograms(batches: Iterator[Batch]) -> Iterator[np.ndarray]:
-            filled = [
-                np.zeros((3, len(leaves), len(inputs), tree.successor.shape[1]))
-                for tree, leaves, inputs, _ in requests
-            ]
-            for batch in batches:
-                for (tree, leaves, inputs, lesson), sums in zip(requests, filled, strict=True):
-                    slot_of_node = np.full(len(tree.value), -1)
-                    slot_of_node[leaves] = range(len(leaves))
-                    rows = lesson.rows(batch)
-                    slot = slot_of_node[tree.leaves(batch.bins, rows)]
-                    rows, slot = rows[slot >= 0], slot[slot >= 0, None]
-                    first_cells = (slot * len(inputs) + np.arange(len(inputs))) * sums.shape[3]
-                    cells = first_cells + batch.bins[rows].take(inputs, axis=1)
-                    lesson.add_sums(sums.reshape(3, -1), cells, batch, rows)
-            return (of_leaf for sums in filled for of_leaf in sums.swapaxes(0, 1))
-
         def search(key: int, sums: np.ndarray) -> np.ndarray:
             categorical, settings = searches[key]
             return best_split(sums.reshape(3, len(categorical), -1), categorical, settings)
 
-        splits, first = self._add_up(histograms, search, size), 0
+        splits, first = self._add_up(requests, search, size), 0
         for growing, _ in turn:
             keyed = list(enumerate(growing.open_leaves, start=first))
             first += len(keyed)
@@ -168,34 +199,30 @@ class TrainingRows:
 
     def node_sums(self, trees: Sequence[Tree], lessons: Sequence[Lesson]) -> list[np.ndarray]:
         """For each tree, the sums of its lesson in every leaf."""
-
-        def by_leaf(batches: Iterator[Batch]) -> list[np.ndarray]:
-            filled = [np.zeros((3, len(tree.value))) for tree in trees]
-            for batch in batches:
-                for tree, lesson, sums in zip(trees, lessons, filled, strict=True):
-                    rows = lesson.rows(batch)
-                    lesson.add_sums(sums, tree.leaves(batch.bins, rows)[:, None], batch, rows)
-            return filled
-
-        empty = by_leaf(iter(()))
-        totals = self._add_up(by_leaf, lambda _, sums: sums, sum(sums.nbytes for sums in empty))
-        return [totals.get(key, nothing).reshape(3, -1) for key, nothing in enumerate(empty)]
+        requests = list(map(_LeafSums, trees, lessons))
+        blanks = [request.blank() for request in requests]
+        totals = self._add_up(requests, lambda _, sums: sums, sum(sums.nbytes for sums in blanks))
+        return [totals.get(key, blank).reshape(3, -1) for key, blank in enumerate(blanks)]
 
     def _add_up(
         self,
-        task_sums: Callable[[Iterator[Batch]], Iterable[np.ndarray]],
+        requests: Sequence[_Histograms | _LeafSums],
         finish: Callable[[int, np.ndarray], np.ndarray],
         size: int,
     ) -> dict[int, np.ndarray]:
-        """Add up the tasks' sums, ``size`` bytes per task, by position and ``finish`` each total.
+        """Add up the numbered parts of all requests over all tasks, and ``finish`` each total.
 
-        Sums of no rows are left out. They are shuffled and finished on the executors unless all of
-        them together are small enough to be collected, which saves a stage.
+        Parts without rows are left out. A task's parts take ``size`` bytes. They are shuffled and
+        finished on the executors, unless all together are small enough to collect.
         """
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbered = enumerate(task_sums(_unpack(batches)))
-            return _encode((key, sums) for key, sums in numbered if sums[COUNT].any())
+            filled = [(request, request.blank()) for request in requests]
+            for batch in _unpack(batches):
+                for request, sums in filled:
+                    request.add(sums, batch)
+            parts = (part for request, sums in filled for part in request.parts(sums))
+            return _encode((key, part) for key, part in enumerate(parts) if part[COUNT].any())
 
         def finished(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _encode((key, finish(key, sums)) for key, sums in _totals(batches).items())

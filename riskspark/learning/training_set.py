@@ -17,7 +17,7 @@ from riskspark.operators.labels import training_customers
 from riskspark.operators.matrix import input_matrix
 from riskspark.operators.sampling import deal, fold_class_counts
 from riskspark.sources.files import Folder
-from riskspark.sources.workspace import ScratchTable, materialize
+from riskspark.sources.workspace import cached, materialize
 
 
 def fit_training_matrix(
@@ -59,11 +59,10 @@ class TrainingSet:
     ) -> TrainingSet:
         """Encode, bin and shuffle stored training features, for any number of folds."""
         matrix, codes = fit_training_matrix(features, codes_folder, half)
-        inputs = ScratchTable(matrix)
-        binning = fit_binning(inputs.rows, bins)
-        binned = inputs.rows.select(KEY, "target", binning.apply(F.col("inputs")).alias("bins"))
-        rows = materialize(deal(binned, seed))
-        inputs.discard()
+        with cached(matrix):
+            binning = fit_binning(matrix, bins)
+            binned = matrix.select(KEY, "target", binning.apply(F.col("inputs")).alias("bins"))
+            rows = materialize(deal(binned, seed))
 
         customers, positives, tasks, checksum = (
             rows.withColumn("task", F.spark_partition_id())

@@ -38,10 +38,10 @@ class Tree(NamedTuple):
     depth: int
 
     def leaves(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The leaf of each of the given rows of a bin matrix."""
-        node, row_start = np.zeros(len(rows), dtype=np.int32), rows * bins.shape[1]
+        """The leaf of each of the given rows; ``bins`` has one line of all rows per input."""
+        node, line_start = np.zeros(len(rows), dtype=np.int32), self.input_no * bins.shape[1]
         for _ in range(self.depth):
-            bin_no = bins.take(row_start + self.input_no.take(node))
+            bin_no = bins.take(line_start.take(node) + rows)
             node = self.successor.take(node * self.successor.shape[1] + bin_no)
         return node
 
@@ -150,7 +150,7 @@ class GrowingTree:
         self._nodes = nodes
         self.open_leaves = [node_no for node_no, node in enumerate(nodes) if not node.examined]
         self.tree = Tree(
-            np.array([node.input_no for node in nodes], dtype=np.int32),
+            np.array([node.input_no for node in nodes], dtype=np.int64),
             successor,
             leaf_value(np.array([node.sums for node in nodes]).T, self.settings.l2),
             gain,

@@ -17,6 +17,7 @@ from riskspark.operators.ranking import plan_ordering
 from riskspark.operators.skew import lookup_join
 from riskspark.sources.files import Folder
 from riskspark.sources.stored_table import StoredTable
+from riskspark.sources.workspace import materialize
 
 CODES_SCHEMA = (
     "column_name string, code int, number_value double, text_value string, customers bigint"
@@ -40,11 +41,12 @@ def _latest_classes(layout: Layout) -> str:
 def count_classes(customers: DataFrame, layout: Layout, **also: str) -> DataFrame:
     """The dictionary entries of feature rows, with the further SQL aggregates ``also``.
 
-    Codes follow the order of the values in their own type. Null comes last if it occurs.
+    Codes follow the order of the values in their own type. Null comes last if it occurs. The
+    feature rows are read once.
     """
-    cells = customers.selectExpr("*", f"posexplode({_latest_classes(layout)}) AS (column_no, class)")
-    counts = (
-        cells.groupBy("column_no", "class.number_value", "class.text_value")
+    counts = materialize(
+        customers.selectExpr("*", f"posexplode({_latest_classes(layout)}) AS (column_no, class)")
+        .groupBy("column_no", "class.number_value", "class.text_value")
         .agg(*named(customers="count(*)", **also))
         .selectExpr("*", "number_value IS NULL AND text_value IS NULL AS missing")
     )

@@ -8,42 +8,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.numeric import float_difference, half_precision, nan_as_null, two_decimals
-from riskspark.functions.sql import array_of, constant, quote
+from riskspark.functions.sql import array_of, constant, named, quote
 from riskspark.layout import KEY, Feature, Layout
-from riskspark.operators.summaries import accumulate_summaries, summarise
+from riskspark.operators.summaries import summarise, summarise_so_far
 
-_SAMPLE_DEVIATION = (
-    "CASE WHEN s.n < 2 THEN NULL WHEN s.low = s.high THEN 0D ELSE sqrt(s.squares / (s.n - 1)) END"
+_MEAN = nan_as_null("try_divide(total, n)")
+_SAMPLE_DEVIATION = nan_as_null(
+    "CASE WHEN n < 2 THEN NULL WHEN lows[i] = highs[i] THEN 0 ELSE sqrt(squares[i] / (n - 1)) END"
 )
 
-# ``last`` skips missing values, while ``diff1`` compares the two latest rows whatever they hold.
-_NUMERIC_STATISTICS = f"""transform(numeric, (s, i) -> named_struct(
-    'mean', {nan_as_null("try_divide(s.total, s.n)")},
-    'std', {nan_as_null(_SAMPLE_DEVIATION)},
-    'min', s.low,
-    'max', s.high,
-    'last', s.latest.value,
-    'diff1', {nan_as_null("newest[0].cells[i] - get(newest, 1).cells[i]")}))"""
-
-_CATEGORY_STATISTICS = """transform(categorical, s -> named_struct(
-    'count', s.n, 'last', s.latest.value, 'nunique', size(s.classes)))"""
+# Each statistic as an array over a summary's numeric or categorical columns. ``last`` skips missing
+# values, while ``diff1`` compares the two latest rows whatever they hold.
+_STATISTICS = {
+    "number_mean": f"zip_with(totals, counts, (total, n) -> {_MEAN})",
+    "number_std": f"transform(counts, (n, i) -> {_SAMPLE_DEVIATION})",
+    "number_min": "lows",
+    "number_max": "highs",
+    "number_last": "lasts",
+    "number_diff1": (
+        f"zip_with(newest[0].numbers, get(newest, 1).numbers, (x, y) -> {nan_as_null('x - y')})"
+    ),
+    "class_count": "class_counts",
+    "class_last": "last_classes",
+    "class_nunique": "transform(classes, distinct_classes -> size(distinct_classes))",
+}
 
 
 def features_of(summaries: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
     """The stored features that follow from summaries, after the key and the columns ``keep``."""
-    holders = {m.name: f"numeric[{i}]" for i, m in enumerate(layout.numeric)}
-    holders |= {m.name: f"categorical[{i}]" for i, m in enumerate(layout.categorical)}
-    statistics = summaries.selectExpr(
-        KEY, *keep, f"{_NUMERIC_STATISTICS} AS numeric", f"{_CATEGORY_STATISTICS} AS categorical"
-    )
-    return statistics.selectExpr(
-        KEY,
-        *keep,
-        *[
-            f"CAST({holders[f.source]}.{f.statistic} AS {f.type}) AS {quote(f.name)}"
-            for f in layout.stored_features
-        ],
-    )
+    roles = (layout.numeric, layout.categorical)
+    position = {measure.name: i for role in roles for i, measure in enumerate(role)}
+
+    def column(feature: Feature) -> str:
+        values = f"{'class' if feature.of_category else 'number'}_{feature.statistic}"
+        value = f"get({values}, {position[feature.source]})"
+        return f"CAST({value} AS {feature.type}) AS {quote(feature.name)}"
+
+    statistics = summaries.select(KEY, *keep, *named(**_STATISTICS))
+    return statistics.selectExpr(KEY, *keep, *map(column, layout.stored_features))
 
 
 def customer_features(statements: DataFrame, layout: Layout) -> DataFrame:
@@ -52,12 +54,9 @@ def customer_features(statements: DataFrame, layout: Layout) -> DataFrame:
 
 
 def month_end_snapshots(statements: DataFrame, layout: Layout) -> DataFrame:
-    """Features and ``n_rows`` as known on ``as_of``, the end of each month in which a row arrived.
-
-    Every statement is summarised once, in its month of arrival; the months are then accumulated.
-    """
+    """Features and ``n_rows`` as known on ``as_of``, the end of each month that brought a row."""
     dated = statements.withColumn("as_of", F.expr("last_day(DATE(loaded_at))"))
-    known = accumulate_summaries(summarise(dated, layout, by=["as_of"]), "as_of")
+    known = summarise_so_far(dated, layout, "as_of")
     return features_of(known, layout, keep=["as_of", "n_rows"])
 
 

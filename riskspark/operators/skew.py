@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,41 +33,57 @@ def _heaviest_keys(rows: DataFrame, keys: list[str], above: int, at_most: int) -
     )
 
 
-def reduce_groups(
-    rows: DataFrame, keys: Sequence[str], summarise: Reducer, merge: Reducer
-) -> DataFrame:
-    """Reduce each group of non-null ``keys`` to one summary, never holding a large group at once.
+@dataclass(frozen=True)
+class OversizedGroups:
+    """The rows of groups that are too large for one task, and about how many slices one has."""
 
-    ``summarise(rows, keys)`` and ``merge(summaries, keys)`` may gather their groups into arrays:
-    both only ever see groups of about ``HISTORY_ROWS`` rows at most. Ordinary groups take a single
-    shuffle. Oversized ones are cut into slices that are summarised all over the cluster and then
-    merged in a tree.
-    """
-    spark, keys = rows.sparkSession, list(keys)
-    size, most = HISTORY_ROWS.of(spark), HEAVY_KEYS.of(spark)
-    heavy = _heaviest_keys(rows, keys, size, most + 1)
-    if not heavy.num_rows:
-        return summarise(rows, keys)
+    rows: DataFrame
+    slices: int
 
-    def in_slices(oversized: DataFrame) -> DataFrame:
+    def reduce(self, keys: Sequence[str], summarise: Reducer, merge: Reducer) -> DataFrame:
+        """Summarise the rows in slices all over the cluster, then merge the slices in a tree.
+
+        ``summarise(rows, keys)`` and ``merge(summaries, keys)`` may gather their groups into
+        arrays: neither sees a group of much more than ``HISTORY_ROWS`` rows. Slices go by position
+        and not by content, so even copies of one row are spread.
+        """
+        size = HISTORY_ROWS.of(self.rows.sparkSession)
+        others = [quote(name) for name in self.rows.columns if name not in keys]
         # The local sort makes a task that is run again cut the same slices.
-        others = [quote(name) for name in rows.columns if name not in keys]
-        sliced = oversized.sortWithinPartitions(*keys, *others).selectExpr(
+        sliced = self.rows.sortWithinPartitions(*keys, *others).selectExpr(
             "*", f"monotonically_increasing_id() DIV {size} AS _slice"
         )
-        parts = summarise(sliced, [*keys, "_slice"])
-        count = heavy["_rows"][0].as_py() // size + 2 * (pc.max(heavy["_last_task"]).as_py() + 1)
+        parts, count = summarise(sliced, [*keys, "_slice"]), self.slices
         while count > size:
             count = math.ceil(count / max(size, 2))
             regrouped = parts.withColumn("_slice", F.expr(f"pmod(xxhash64(_slice), {count})"))
             parts = merge(regrouped, [*keys, "_slice"])
-        return merge(parts.drop("_slice"), keys)
+        return merge(parts.drop("_slice"), list(keys))
+
 
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    oversized: Callable[[OversizedGroups], DataFrame],
+) -> DataFrame:
+    """Count the rows of each non-null key, treat small and large groups apart and unite the results.
+
+    ``ordinary`` gets only groups of up to ``HISTORY_ROWS`` rows. If the larger ones are too many to
+    single out by broadcast, ``oversized`` gets all rows.
+    """
+    spark, keys = rows.sparkSession, list(keys)
+    size, most = HISTORY_ROWS.of(spark), HEAVY_KEYS.of(spark)
+    heavy = _heaviest_keys(rows, keys, size, most + 1)
+    if not heavy.num_rows:
+        return ordinary(rows)
+    tasks = pc.max(heavy["_last_task"]).as_py() + 1
+    slices = pc.max(heavy["_rows"]).as_py() // size + 2 * tasks
     if heavy.num_rows > most:
-        return in_slices(rows)
+        return oversized(OversizedGroups(rows, slices))
     heavy_keys = F.broadcast(spark.createDataFrame(heavy.select(keys)))
-    ordinary = summarise(rows.join(heavy_keys, keys, "left_anti"), keys)
-    return ordinary.unionByName(in_slices(rows.join(heavy_keys, keys, "left_semi")))
+    small, large = (rows.join(heavy_keys, keys, how) for how in ("left_anti", "left_semi"))
+    return ordinary(small).unionByName(oversized(OversizedGroups(large, slices)))
 
 
 def lookup_join(
@@ -94,12 +111,14 @@ def latest_rows(
 ) -> DataFrame:
     """Per key, the whole row that is greatest in ``order``, and optionally the number of rows.
 
-    An aggregate, so each task sends at most one row per key into the shuffle.
+    Spark evaluates both forms on the map side first, so a task shuffles one row per key at most.
     """
+    if count_as is None:
+        newest_first = ", ".join(f"{quote(name)} DESC" for name in order)
+        age = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {newest_first})"
+        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
     others = [name for name in rows.columns if name not in keys]
-    figures = {"_row": f"max_by(struct({listed(others)}), struct({listed(order)}))"}
-    columns = [quote(n) if n in keys else f"_row.{quote(n)}" for n in rows.columns]
-    if count_as:
-        figures[count_as] = "count(*)"
-        columns.append(quote(count_as))
-    return rows.groupBy(*keys).agg(*named(**figures)).selectExpr(*columns)
+    newest = f"max_by(struct({listed(others)}), struct({listed(order)}))"
+    columns = [quote(name) if name in keys else f"_row.{quote(name)}" for name in rows.columns]
+    counted = rows.groupBy(*keys).agg(*named(_row=newest, _rows="count(*)"))
+    return counted.selectExpr(*columns, f"_rows AS {quote(count_as)}")

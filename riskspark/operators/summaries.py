@@ -4,135 +4,181 @@ A summary has the same size however long the history is, and merging the summari
 of a history gives the summary of the whole. That one property serves oversized accounts,
 incremental refreshes, streams and month-end snapshots. Its columns are:
 
-``n_rows``
-    the number of statements;
-``newest``
-    position (``at``) and numeric values of the two latest statements, latest first;
-``numeric``
-    per column the count, sum, squared deviations, extremes and latest of its values;
-``categorical``
-    per column the count, the distinct classes and the latest class, as text.
-
-Columns are array elements, so the plan barely grows with the width of the table. Numbers are held
-as doubles, which is exact for floats and for integers up to 2**53.
+``n_rows``, ``newest``
+    the number of statements, and position and numbers of the two latest ones;
+``counts``, ``totals``, ``squares``, ``lows``, ``highs``, ``lasts``, ``lasts_at``
+    per numeric column the count, sum, squared deviations, extremes and latest of its values, and
+    that value's position in the history;
+``class_counts``, ``classes``, ``last_classes``, ``last_classes_at``
+    per categorical column the count, the distinct classes and the latest class, as text.
+
+Statement columns are array elements here, so the plan hardly grows with the width of the table.
+Numbers are held as doubles, which is exact for floats and for integers up to 2**53.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from riskspark.functions.numeric import class_text, measured_value
-from riskspark.functions.sql import array_of, listed, named, quote
+from riskspark.functions.sql import array_of, listed, named, quote, struct_of
 from riskspark.layout import KEY, Layout
-from riskspark.operators.skew import reduce_groups
-
-_SUMMARY = "struct(n_rows, newest, numeric, categorical)"
-
-# In these, ``cells`` is one column of a history, latest first, and ``seen`` is that without nulls.
-_LATEST = """IF(size(seen) = 0, NULL, named_struct(
-    'at', history[INT(array_position(cells, seen[0])) - 1].at, 'value', seen[0]))"""
-
-_NUMERIC = f"""aggregate(seen, 0D, (so_far, x) -> so_far + x, total -> named_struct(
-    'n', BIGINT(size(seen)),
-    'total', total,
-    'squares', aggregate(seen, 0D, (so_far, x) -> so_far + pow(x - total / size(seen), 2)),
-    'low', array_min(seen),
-    'high', array_max(seen),
-    'latest', {_LATEST}))"""
-
-_CATEGORICAL = f"""named_struct(
-    'n', BIGINT(size(seen)), 'classes', array_distinct(seen), 'latest', {_LATEST})"""
-
-
-def _merged(a: str, b: str) -> str:
-    """The summary of two summaries; squared deviations combine as in Chan, Golub and LeVeque."""
-    return f"""named_struct(
-        'n_rows', {a}.n_rows + {b}.n_rows,
-        'newest', slice(sort_array(concat({a}.newest, {b}.newest), false), 1, 2),
-        'numeric', zip_with({a}.numeric, {b}.numeric, (x, y) ->
-            CASE WHEN x.n = 0 THEN y WHEN y.n = 0 THEN x ELSE named_struct(
-                'n', x.n + y.n,
-                'total', x.total + y.total,
-                'squares', x.squares + y.squares
-                    + pow(x.total / x.n - y.total / y.n, 2) * x.n * y.n / (x.n + y.n),
-                'low', least(x.low, y.low),
-                'high', greatest(x.high, y.high),
-                'latest', greatest(x.latest, y.latest)) END),
-        'categorical', zip_with({a}.categorical, {b}.categorical, (x, y) -> named_struct(
-            'n', x.n + y.n,
-            'classes', array_union(x.classes, y.classes),
-            'latest', greatest(x.latest, y.latest))))"""
-
-
-def _per_column(fields: list[str], sql_type: str, figures: str) -> str:
-    columns = array_of([f"history.{field}" for field in fields], f"ARRAY<{sql_type}>")
-    return (
-        f"transform({columns}, cells -> "
-        f"transform(array(filter(cells, x -> x IS NOT NULL)), seen -> {figures})[0])"
-    )
+from riskspark.operators.skew import OversizedGroups, by_group_size
+
+
+def _merge_rules(a: str, b: str) -> dict[str, str]:
+    """How each column of two summaries combines. Deviations follow Chan, Golub and LeVeque."""
+
+    def pairwise(name: str, rule: str) -> str:
+        return f"zip_with({a}.{name}, {b}.{name}, (x, y) -> {rule})"
+
+    def later(name: str) -> str:
+        b_is_later = f"x IS NULL OR {b}.{name}_at[i] > {a}.{name}_at[i]"
+        return f"transform({a}.{name}, (x, i) -> IF({b_is_later}, {b}.{name}[i], x))"
+
+    m, n = f"{a}.counts[i]", f"{b}.counts[i]"
+    between = f"pow({a}.totals[i] / {m} - {b}.totals[i] / {n}, 2) * {m} * {n} / ({m} + {n})"
+    squares = f"x + {b}.squares[i] + IF({m} = 0 OR {n} = 0, 0, {between})"
+    return {
+        "n_rows": f"{a}.n_rows + {b}.n_rows",
+        "newest": f"slice(sort_array(concat({a}.newest, {b}.newest), false), 1, 2)",
+        "counts": pairwise("counts", "x + y"),
+        "totals": pairwise("totals", "x + y"),
+        "squares": f"transform({a}.squares, (x, i) -> {squares})",
+        "lows": pairwise("lows", "least(x, y)"),
+        "highs": pairwise("highs", "greatest(x, y)"),
+        "lasts": later("lasts"),
+        "lasts_at": pairwise("lasts_at", "greatest(x, y)"),
+        "class_counts": pairwise("class_counts", "x + y"),
+        "classes": pairwise("classes", "array_union(x, y)"),
+        "last_classes": later("last_classes"),
+        "last_classes_at": pairwise("last_classes_at", "greatest(x, y)"),
+    }
 
 
-def _summarise_pieces(statements: DataFrame, keys: list[str], layout: Layout) -> DataFrame:
-    """Summarise groups that are known to be small."""
+_SUMMARY = f"struct({listed(_merge_rules('a', 'b'))})"
+
+
+def _usable_rows(statements: DataFrame, layout: Layout, *also: str) -> DataFrame:
+    needed = [KEY, *also, *layout.order, *(measure.name for measure in layout.measures)]
+    return statements.selectExpr(*map(quote, needed)).where(f"{KEY} IS NOT NULL")
+
+
+def _histories(statements: DataFrame, keys: list[str], layout: Layout, **also: str) -> DataFrame:
+    """Gather groups that are known to be small into an array ``history``, latest statement first.
+
+    Statements arrive month by month, so a task rarely holds two of one customer and there is
+    nothing to combine before the shuffle. The raw rows are the smallest thing to send.
+    """
     numbers = {f"n{i}": f"DOUBLE({measured_value(m)})" for i, m in enumerate(layout.numeric)}
-    classes = {f"c{i}": class_text(quote(m.name), m) for i, m in enumerate(layout.categorical)}
-    fields = {"at": f"struct({listed(layout.order)})", **numbers, **classes}
-    statement = "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in fields.items()) + ")"
-    values = array_of([f"s.{name}" for name in numbers], "DOUBLE")
-    # Statements arrive month by month, so a task rarely holds two of one customer and there is
-    # nothing to combine before the shuffle. The raw rows are the smallest thing to send.
+    texts = {f"t{i}": class_text(quote(m.name), m) for i, m in enumerate(layout.categorical)}
+    statement = struct_of(at=f"struct({listed(layout.order)})", **numbers, **texts, **also)
     return (
         statements.repartition(*keys)
+        .selectExpr(*keys, f"{statement} AS statement")
         .groupBy(*keys)
-        .agg(*named(history=f"sort_array(collect_list({statement}), false)"))
+        .agg(*named(history="sort_array(collect_list(statement), false)"))
+    )
+
+
+def _summaries_of(histories: DataFrame, keys: list[str], layout: Layout) -> DataFrame:
+    numeric, categorical = range(len(layout.numeric)), range(len(layout.categorical))
+    newest = struct_of(at="s.at", numbers=array_of([f"s.n{i}" for i in numeric], "DOUBLE"))
+    # The history turned on its side: one array per statement column, latest value first.
+    number_columns = array_of([f"history.n{i}" for i in numeric], "ARRAY<DOUBLE>")
+    text_columns = array_of([f"history.t{i}" for i in categorical], "ARRAY<STRING>")
+    without_nulls = "cells -> filter(cells, x -> x IS NOT NULL)"
+    latest_at = "(cells, seen) -> get(history, INT(array_position(cells, get(seen, 0))) - 1).at"
+    means = "zip_with(totals, numbers, (total, seen) -> total / greatest(size(seen), 1))"
+    squares = "(seen, mean) -> aggregate(seen, 0D, (so_far, x) -> so_far + pow(x - mean, 2))"
+    return (
+        histories.selectExpr(
+            "*",
+            f"transform({number_columns}, {without_nulls}) AS numbers",
+            f"transform({text_columns}, {without_nulls}) AS texts",
+        )
+        .selectExpr("*", "transform(numbers, seen -> aggregate(seen, 0D, (a, b) -> a + b)) totals")
         .selectExpr(
             *keys,
             "BIGINT(size(history)) AS n_rows",
-            f"transform(slice(history, 1, 2), s -> struct(s.at AS at, {values} AS cells)) AS newest",
-            f"{_per_column(list(numbers), 'DOUBLE', _NUMERIC)} AS numeric",
-            f"{_per_column(list(classes), 'STRING', _CATEGORICAL)} AS categorical",
+            f"transform(slice(history, 1, 2), s -> {newest}) AS newest",
+            "transform(numbers, seen -> BIGINT(size(seen))) AS counts",
+            "totals",
+            f"zip_with(numbers, {means}, {squares}) AS squares",
+            "transform(numbers, seen -> array_min(seen)) AS lows",
+            "transform(numbers, seen -> array_max(seen)) AS highs",
+            "transform(numbers, seen -> get(seen, 0)) AS lasts",
+            f"zip_with({number_columns}, numbers, {latest_at}) AS lasts_at",
+            "transform(texts, seen -> BIGINT(size(seen))) AS class_counts",
+            "transform(texts, seen -> array_distinct(seen)) AS classes",
+            "transform(texts, seen -> get(seen, 0)) AS last_classes",
+            f"zip_with({text_columns}, texts, {latest_at}) AS last_classes_at",
         )
     )
 
 
-def summarise(statements: DataFrame, layout: Layout, by: Sequence[str] = ()) -> DataFrame:
-    """One summary per customer and value of ``by``.
+def _summarise_small(statements: DataFrame, keys: list[str], layout: Layout) -> DataFrame:
+    return _summaries_of(_histories(statements, keys, layout), keys, layout)
+
+
+def summarise(statements: DataFrame, layout: Layout) -> DataFrame:
+    """One summary per customer, in one shuffle unless the account is oversized.
 
     Rows without a customer are dropped, repeated rows all count and NaN counts as missing.
     """
-    needed = [KEY, *by, *layout.order, *(measure.name for measure in layout.measures)]
-    return reduce_groups(
-        statements.selectExpr(*map(quote, needed)).where(f"{KEY} IS NOT NULL"),
-        [KEY, *by],
-        lambda rows, keys: _summarise_pieces(rows, keys, layout),
-        merge_summaries,
+    small = partial(_summarise_small, layout=layout)
+    return by_group_size(
+        _usable_rows(statements, layout),
+        [KEY],
+        ordinary=lambda rows: small(rows, [KEY]),
+        oversized=lambda groups: groups.reduce([KEY], small, merge_summaries),
     )
 
 
+def summarise_so_far(statements: DataFrame, layout: Layout, period: str) -> DataFrame:
+    """Per customer and calendar ``period`` of theirs, the summary of all rows up to that period."""
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        known = (
+            _histories(rows, [KEY], layout, period=period)
+            .selectExpr("*", f"explode(array_distinct(history.period)) AS {period}")
+            .selectExpr(KEY, period, f"filter(history, s -> s.period <= {period}) AS history")
+        )
+        return _summaries_of(known, [KEY, period], layout)
+
+    def oversized(groups: OversizedGroups) -> DataFrame:
+        small = partial(_summarise_small, layout=layout)
+        return _accumulate(groups.reduce([KEY, period], small, merge_summaries), period)
+
+    return by_group_size(_usable_rows(statements, layout, period), [KEY], ordinary, oversized)
+
+
 def merge_summaries(summaries: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Merge the few summaries that share ``keys`` into one."""
-    merged = f"aggregate(slice(parts, 2, size(parts)), parts[0], (a, b) -> {_merged('a', 'b')})"
+    merged = struct_of(**_merge_rules("a", "b"))
+    folded = f"aggregate(slice(parts, 2, size(parts)), parts[0], (a, b) -> {merged})"
     # Sorting fixes the order of the additions, so that a rerun gives the same bits.
     return (
         summaries.groupBy(*keys)
         .agg(*named(parts=f"sort_array(collect_list({_SUMMARY}))"))
-        .selectExpr(*keys, f"inline(array({merged}))")
+        .selectExpr(*keys, f"inline(array({folded}))")
     )
 
 
-def accumulate_summaries(summaries: DataFrame, period: str) -> DataFrame:
+def _accumulate(summaries: DataFrame, period: str) -> DataFrame:
     """Turn summaries per customer and calendar ``period`` into summaries up to each period."""
+    merged = struct_of(**_merge_rules("a", "b"))
     running = f"""aggregate(
         slice(parts.summary, 2, size(parts)),
         array(parts[0].summary),
-        (done, b) -> array_append(done, {_merged("element_at(done, -1)", "b")}))"""
-    dated = f"zip_with(parts.period, {running}, (period, summary) -> struct(period, summary))"
-    part = f"struct({quote(period)} AS period, {_SUMMARY} AS summary)"
+        (done, b) -> concat(done, transform(slice(done, -1, 1), a -> {merged})))"""
+    part = struct_of(period=quote(period), summary=_SUMMARY)
     return (
         summaries.groupBy(KEY)
         .agg(*named(parts=f"sort_array(collect_list({part}))"))
-        .selectExpr(KEY, f"inline({dated}) AS (period, summary)")
+        .selectExpr(KEY, f"inline(arrays_zip(parts.period, {running})) AS (period, summary)")
         .selectExpr(KEY, f"period AS {quote(period)}", "summary.*")
     )

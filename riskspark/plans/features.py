@@ -18,6 +18,7 @@ from riskspark.operators.incremental import LiveFeatures
 from riskspark.operators.labels import attach_labels
 from riskspark.operators.merging import split_deliveries
 from riskspark.operators.profiling import half_precision_losses, table_catalogue
+from riskspark.session import concurrently
 from riskspark.sources.csv_files import LABELS, CsvExport
 from riskspark.sources.feature_store import FeatureStore
 from riskspark.sources.stored_table import StoredTable
@@ -25,28 +26,45 @@ from riskspark.sources.tables import read_statements, read_table
 from riskspark.sources.workspace import materialize, output_folder
 
 
+def training_layout(spark: SparkSession, input_dir: str) -> Layout:
+    """The column roles of the training statements."""
+    return read_statements(spark, input_dir, "train_statements")[1]
+
+
 def store_training_features(spark: SparkSession, input_dir: str, store: FeatureStore) -> DataFrame:
     """Build the ``train`` dataset. The label file that it was built from is kept beside it."""
-    statements, layout = read_statements(spark, input_dir, "train_statements")
     label_file = CsvExport(store.folder / "train_labels", LABELS)
-    labels = LABELS.read(spark, label_file.write(read_table(spark, input_dir, "default_labels")))
-    return store.write("train", attach_labels(customer_features(statements, layout), labels))
+    features, label_path = concurrently(
+        spark,
+        lambda: customer_features(*read_statements(spark, input_dir, "train_statements")),
+        lambda: label_file.write(read_table(spark, input_dir, "default_labels")),
+    )
+    return store.write("train", attach_labels(features, LABELS.read(spark, label_path)))
 
 
-def store_scoring_features(spark: SparkSession, input_dir: str, store: FeatureStore) -> DataFrame:
-    """Build the ``test`` dataset, with the column roles of training."""
+def store_scoring_features(
+    spark: SparkSession, input_dir: str, store: FeatureStore, training: Layout | None = None
+) -> DataFrame:
+    """Build the ``test`` dataset with the column roles of ``training``, by default the store's."""
     statements, layout = read_statements(spark, input_dir, "test_statements")
-    return store.write("test", customer_features(statements, store.scoring_layout(layout)))
+    layout = layout.matching(training) if training else store.scoring_layout(layout)
+    return store.write("test", customer_features(statements, layout))
+
 
+def stored_training_features(spark: SparkSession, input_dir: str, store: FeatureStore) -> DataFrame:
+    """Load the ``train`` dataset, building it first if the store does not have it."""
+    if store.has("train"):
+        return store.load("train")
+    return store_training_features(spark, input_dir, store)
 
-def stored_features(
-    spark: SparkSession, input_dir: str, store: FeatureStore, dataset: str
+
+def stored_scoring_features(
+    spark: SparkSession, input_dir: str, store: FeatureStore, training: Layout | None = None
 ) -> DataFrame:
-    """Load a dataset of the store, building it first if it is not there yet."""
-    if store.has(dataset):
-        return store.load(dataset)
-    build = store_training_features if dataset == "train" else store_scoring_features
-    return build(spark, input_dir, store)
+    """Load the ``test`` dataset, building it first if the store does not have it."""
+    if store.has("test"):
+        return store.load("test")
+    return store_scoring_features(spark, input_dir, store, training)
 
 
 def build_training_features(
@@ -72,8 +90,11 @@ def prepare_feature_store(
 ) -> DataFrame:
     """Store both feature tables, check that they match and list how well each column is filled."""
     store = FeatureStore(output_folder(spark, output_dir))
-    store_training_features(spark, input_dir, store)
-    store_scoring_features(spark, input_dir, store)
+    concurrently(
+        spark,
+        lambda: store_training_features(spark, input_dir, store),
+        lambda: store_scoring_features(spark, input_dir, store, training_layout(spark, input_dir)),
+    )
     store.check_alike()
     train, test = (
         table_catalogue(store.load(dataset)).selectExpr(f"'{dataset}' AS dataset", "*")

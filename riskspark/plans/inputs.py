@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskspark.functions.sql import named, small_table
-from riskspark.layout import KEY, Layout
+from riskspark.layout import KEY
 from riskspark.learning.settings import Settings
 from riskspark.learning.training_set import fit_training_matrix
 from riskspark.operators.encoding import CategoryCodes
@@ -15,7 +15,11 @@ from riskspark.operators.features import customer_features
 from riskspark.operators.labels import labelled_customers
 from riskspark.operators.matrix import InputNames, input_matrix
 from riskspark.operators.sampling import deal, fold_of_seat, in_bag
-from riskspark.plans.features import stored_features
+from riskspark.plans.features import (
+    stored_scoring_features,
+    stored_training_features,
+    training_layout,
+)
 from riskspark.plans.screening import labelled_categories
 from riskspark.session import concurrently
 from riskspark.sources.feature_store import FeatureStore
@@ -67,7 +71,7 @@ def training_matrix(
 ) -> DataFrame:
     """The model inputs of every training customer, at half precision, and their label."""
     store = FeatureStore(output_folder(spark, output_dir))
-    features = stored_features(spark, input_dir, store, "train")
+    features = stored_training_features(spark, input_dir, store)
     matrix, _ = fit_training_matrix(features, store.codes_folder)
     return matrix
 
@@ -75,11 +79,11 @@ def training_matrix(
 def scoring_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The model inputs of every scoring customer, at full precision and in training's order."""
     store = FeatureStore(output_folder(spark, output_dir))
-    training = Layout.of_statements(read_table(spark, input_dir, "train_statements").schema)
+    training = training_layout(spark, input_dir)
     codes, features = concurrently(
         spark,
         lambda: _stored_codes(spark, input_dir, store),
-        lambda: stored_features(spark, input_dir, store, "test"),
+        lambda: stored_scoring_features(spark, input_dir, store, training),
     )
     return input_matrix(features, codes, InputNames.of_layout(training))
 

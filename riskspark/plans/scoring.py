@@ -14,7 +14,7 @@ from riskspark.learning.saved_models import load_all_folds, load_last_fold, scor
 from riskspark.operators.features import customer_features, feature_values, month_end_snapshots
 from riskspark.operators.labels import labelled_customers
 from riskspark.operators.metrics import ranking_metrics
-from riskspark.plans.features import stored_features
+from riskspark.plans.features import stored_scoring_features
 from riskspark.sources.csv_files import PREDICTIONS, CsvExport, ModelExports
 from riskspark.sources.feature_store import FeatureStore
 from riskspark.sources.stored_table import StoredTable
@@ -47,7 +47,7 @@ def score_with_saved_model(
     """Score the stored scoring features with a saved model's last fold and write the CSV."""
     model = saved_model(spark, input_dir, model_name)
     folder = output_folder(spark, output_dir)
-    features = stored_features(spark, input_dir, FeatureStore(folder), "test")
+    features = stored_scoring_features(spark, input_dir, FeatureStore(folder))
     probability = model.probability(feature_values(Layout.of_features(features.schema)))
     scored = features.select(KEY, probability.alias("prediction"))
     return PREDICTIONS.read(spark, CsvExport(folder / "predictions", PREDICTIONS).write(scored))

@@ -29,7 +29,7 @@ def _numeric_features(spark: SparkSession, input_dir: str) -> tuple[DataFrame, l
 
 def _with_labels(features: DataFrame, input_dir: str) -> DataFrame:
     labels = read_table(features.sparkSession, input_dir, "default_labels")
-    return materialize(labelled_customers(features, labels))
+    return labelled_customers(features, labels)
 
 
 def labelled_categories(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Layout]:
@@ -47,7 +47,7 @@ def category_default_rates(spark: SparkSession, input_dir: str) -> DataFrame:
 def single_feature_gini(spark: SparkSession, input_dir: str) -> DataFrame:
     """How well every numeric feature alone ranks the training customers by default."""
     features, names = _numeric_features(spark, input_dir)
-    return single_feature_ratings(_with_labels(features, input_dir), names)
+    return single_feature_ratings(materialize(_with_labels(features, input_dir)), names)
 
 
 def best_split_per_feature(
@@ -55,7 +55,8 @@ def best_split_per_feature(
 ) -> DataFrame:
     """Every numeric feature's best cut-off, under the trainer's penalty and least leaf size."""
     features, names = _numeric_features(spark, input_dir)
-    return best_splits(_with_labels(features, input_dir), names, settings.min_leaf_rows, settings.l2)
+    customers = materialize(_with_labels(features, input_dir))
+    return best_splits(customers, names, settings.min_leaf_rows, settings.l2)
 
 
 def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -26,7 +26,11 @@ from riskspark.learning.stumps import fit_scorecard
 from riskspark.learning.training_set import TrainingSet
 from riskspark.operators.features import customer_features, feature_values
 from riskspark.operators.labels import labelled_customers, training_customers
-from riskspark.plans.features import stored_features
+from riskspark.plans.features import (
+    stored_scoring_features,
+    stored_training_features,
+    training_layout,
+)
 from riskspark.session import concurrently
 from riskspark.sources.feature_store import FeatureStore
 from riskspark.sources.files import Folder, unique_name
@@ -38,7 +42,7 @@ from riskspark.sources.workspace import materialize, output_folder
 def load_training_set(input_dir: str, folder: Folder, seed: int) -> TrainingSet:
     """Prepare the stored training features of an output folder, building them if need be."""
     store = FeatureStore(folder)
-    features = stored_features(folder.spark, input_dir, store, "train")
+    features = stored_training_features(folder.spark, input_dir, store)
     return TrainingSet.prepare(features, store.codes_folder, seed)
 
 
@@ -111,9 +115,11 @@ def train_and_score_customers(
             load_training_set(input_dir, folder, settings.seed), settings, run_folder
         )
 
-    run, features = concurrently(
-        spark, trained, lambda: stored_features(spark, input_dir, FeatureStore(folder), "test")
-    )
+    def scoring_features() -> DataFrame:
+        layout = training_layout(spark, input_dir)
+        return stored_scoring_features(spark, input_dir, FeatureStore(folder), layout)
+
+    run, features = concurrently(spark, trained, scoring_features)
     scored = score_customers(run.load_models(combine), features, strict=strict)
     return publish_scores(scored, folder)[0]
 

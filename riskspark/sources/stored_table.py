@@ -97,8 +97,7 @@ class StoredTable:
     def _commit(self, rows: DataFrame, older: list[str], delivery: str | None) -> DataFrame:
         number, previous = self._versions.newest()
         segment = unique_name(f"segment={number + 1:010d}")
-        sized = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
-        sized.write.partitionBy(*self._partition_by).parquet((self.folder / segment).path)
+        rows.write.partitionBy(*self._partition_by).parquet((self.folder / segment).path)
         deliveries = dict(previous.get("deliveries", {}))
         if delivery is not None:
             deliveries[delivery] = segment

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +39,8 @@ class ScratchTable:
     def __init__(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         self._folder = shared_folder(spark) / unique_name("scratch")
-        rows.write.parquet(self._folder.path)
+        # Dictionaries save space but take a third of the time, a poor trade for short-lived files.
+        rows.write.option("parquet.enable.dictionary", False).parquet(self._folder.path)
         system, path = self._folder.locate()
         system.deleteOnExit(path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
@@ -52,3 +55,12 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for plans that read them several times."""
     return ScratchTable(rows).rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during a block. Lost parts are simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

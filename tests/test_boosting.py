@@ -69,7 +69,7 @@ def test_every_leaf_is_the_newton_step_on_its_rounds_exact_margins(data):
         replayed, outputs = booster_for(data, booster.settings), np.zeros((0, len(rows)))
         for round_no, tree in enumerate(booster.trees, start=1):
             p = brute_force.sigmoid(booster.start + replayed.learning_weights() @ outputs)
-            reached = tree.leaves(bins, np.arange(len(rows)))
+            reached = tree.leaves(bins.T, np.arange(len(rows)))
             assert 2 <= len(set(reached)) <= QUICK.max_leaves
             for leaf in set(reached):
                 inside = (reached == leaf) & rows[f"bag_{round_no}"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskspark import limits
 from riskspark.functions.sql import named
 from riskspark.operators.ranking import BUCKET, plan_ordering
-from riskspark.operators.skew import latest_rows, lookup_join, reduce_groups
+from riskspark.operators.skew import by_group_size, latest_rows, lookup_join
 from tests.support import assert_same_table, rows_of, session_with
 
 
@@ -23,7 +23,12 @@ def test_no_reducer_sees_a_large_group_even_if_all_its_rows_are_copies(spark):
         widest = "greatest(max(widest), count(*))"
         return parts.groupBy(*keys).agg(*named(total="sum(total)", widest=widest))
 
-    reduced = reduce_groups(rows, ["key"], summarise, merge)
+    reduced = by_group_size(
+        rows,
+        ["key"],
+        ordinary=lambda small: summarise(small, ["key"]),
+        oversized=lambda groups: groups.reduce(["key"], summarise, merge),
+    )
     assert_same_table(reduced.drop("widest"), summarise(rows, ["key"]).drop("widest"))
     assert reduced.agg(F.max("widest")).first()[0] <= 2 * 50
 

@@ -62,10 +62,10 @@ def test_growing_by_levels_gives_the_best_first_tree(seed):
 
     growing, numeric = GrowingTree(np.arange(3), BINS, settings), np.zeros(3, dtype=bool)
     while growing.open_leaves:
-        reached = growing.tree.leaves(bins, np.arange(len(bins)))
+        reached = growing.tree.leaves(bins.T, np.arange(len(bins)))
         inside = {leaf: reached == leaf for leaf in growing.open_leaves}
         growing.learn({n: best_split(histogram(bins[r], sums[:, r]), numeric, settings) for n, r in inside.items()})
-    reached = growing.tree.leaves(bins, np.arange(len(bins)))
+    reached = growing.tree.leaves(bins.T, np.arange(len(bins)))
 
     assert {tuple(np.flatnonzero(reached == leaf)) for leaf in set(reached)} == set(map(tuple, leaves))
     for rows in leaves:
