@@ -48,7 +48,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def run_job(spark: SparkSession, name: str, input_dir: str, options: Mapping[str, Any]) -> DataFrame:
+def run_job(
+    spark: SparkSession, name: str, input_dir: str, options: Mapping[str, Any]
+) -> DataFrame:
     """Run a job. An option names one of its parameters or a field of its ``settings``."""
     job = all_jobs()[name]
     parameters, arguments = inspect.signature(job).parameters, dict(options)

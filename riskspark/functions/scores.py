@@ -23,6 +23,11 @@ def top_budget(total_weight: str) -> str:
     return f"({total_weight} * {TOP_PERCENT} DIV 100)"
 
 
+def probability_band(prediction: str, bands: int = 10) -> str:
+    """The number from 0 of the equally wide band that holds a probability; 1 is in the top one."""
+    return f"least(INT(floor({prediction} * {bands})), {bands - 1})"
+
+
 def sigmoid(margin: str) -> str:
     """The probability that belongs to a log-odds margin."""
     return f"(1 / (1 + exp(-({margin}))))"

@@ -6,6 +6,7 @@ Dropout follows Rashmi and Gilad-Bachrach, "DART: Dropouts meet Multiple Additiv
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -16,6 +17,7 @@ from riskspark.learning.passes import MARGIN_GRID, Lesson, Margin, Stage, Traini
 from riskspark.learning.settings import Settings
 from riskspark.learning.training_set import TrainingSet
 from riskspark.learning.tree import GrowingTree, Tree, leaf_value
+from riskspark.limits import SHIPPED_TREES
 from riskspark.operators.metrics import cross_entropy, ranking_metrics
 from riskspark.operators.sampling import in_bag
 from riskspark.operators.stopping import WATCHED, StallWatch
@@ -76,6 +78,10 @@ class Booster:
         weights[self._dropped()] = 0
         return weights
 
+    def padded(self, weights: np.ndarray) -> np.ndarray:
+        """Weights of the first trees, extended by zeros to all trees."""
+        return np.pad(weights, (0, len(self.trees) - len(weights)))
+
     def add(self, tree: Tree) -> None:
         """Append the next round's tree, and let it share its weight with those it stood in for."""
         dropped = self._dropped()
@@ -110,6 +116,7 @@ class MarginTable:
 
     def __init__(self, data: TrainingSet, boosters: Sequence[Booster]) -> None:
         self._tasks = data.tasks
+        self._most_shipped = SHIPPED_TREES.of(data.rows.sparkSession)
         self._included = {booster: np.zeros(0) for booster in boosters}
         self._written: ScratchTable | None = None
         blank = [f"array_repeat(0D, {len(boosters)}) AS margins", "array(true) AS bags"]
@@ -117,8 +124,7 @@ class MarginTable:
 
     def margin(self, booster: Booster, weights: np.ndarray) -> Margin:
         """How a task gets the margin of ``booster`` with these weights on its first trees."""
-        size = len(booster.trees)
-        new, old = (np.pad(w, (0, size - len(w))) for w in (weights, self._included[booster]))
+        new, old = booster.padded(weights), booster.padded(self._included[booster])
         pending = []
         for i in np.flatnonzero(new != old):
             tree = booster.trees[i]
@@ -128,24 +134,38 @@ class MarginTable:
 
     def begin_step(self, bags: Sequence[str]) -> None:
         """Bring the stored margins up to date, draw the bags and cache the rows."""
-        weights = {booster: booster.learning_weights() for booster in self._included}
-        margins = [self.margin(booster, w) for booster, w in weights.items()]
-        previous, rows = self._written, self.passes.rows
-        if any(margin.pending for margin in margins):
-            self._written = ScratchTable(self.passes.with_margins(margins))
-            self._included, rows = weights, self._written.rows
-        self.passes.rows.unpersist()
-        if previous and previous is not self._written:
-            previous.discard()
-        bagged = rows.selectExpr("* EXCEPT (bags)", f"{array_of(bags, 'BOOLEAN')} AS bags")
+        self._catch_up({booster: booster.learning_weights() for booster in self._included}, 0)
+        drawn = f"{array_of(bags, 'BOOLEAN')} AS bags"
+        bagged = self.passes.rows.unpersist().selectExpr("* EXCEPT (bags)", drawn)
         self.passes = TrainingRows(bagged.persist(), self._tasks)
 
+    def out_of_fold(self) -> DataFrame:
+        """Each booster's predictions for its validation rows, at its best round, by ``stage``."""
+        weights = {b: b.weights[: b.best_round] for b in self._included}
+        self._catch_up(weights, self._most_shipped)
+        stages = [Stage(self.margin(b, weights[b]), b.settings.folds, b.fold) for b in weights]
+        return self.passes.predictions(stages)
+
     def close(self) -> None:
         """Release the cache and the written margins."""
         self.passes.rows.unpersist()
         if self._written:
             self._written.discard()
 
+    def _catch_up(self, weights: Mapping[Booster, np.ndarray], may_pend: int) -> None:
+        """Store margins for ``weights``, a limited number of trees per pass, until few are left."""
+        included = {booster: booster.padded(w) for booster, w in self._included.items()}
+        wanted = {booster: booster.padded(w) for booster, w in weights.items()}
+        behind = [(b, i) for b in wanted for i in np.flatnonzero(wanted[b] != included[b])]
+        for first in range(0, len(behind) - may_pend, self._most_shipped):
+            for booster, i in behind[first : first + self._most_shipped]:
+                included[booster][i] = wanted[booster][i]
+            margins = [self.margin(booster, w) for booster, w in included.items()]
+            written = ScratchTable(self.passes.with_margins(margins))
+            self.close()
+            self._written, self.passes = written, TrainingRows(written.rows, self._tasks)
+            self._included = {booster: w.copy() for booster, w in included.items()}
+
 
 def train(
     data: TrainingSet,
@@ -157,8 +177,7 @@ def train(
 
     ``pause_at`` gives, by fold, a round after which no further step is begun.
     """
-    table = MarginTable(data, boosters)
-    try:
+    with closing(MarginTable(data, boosters)) as table:
         while True:
             unpaused = [b for b in boosters if len(b.trees) < (pause_at or {}).get(b.fold, np.inf)]
             steps = {booster: rounds for booster in unpaused if (rounds := booster.next_rounds())}
@@ -167,8 +186,6 @@ def train(
             _train_step(data, table, steps)
             for booster in steps:
                 after_step(booster)
-    finally:
-        table.close()
 
 
 def _train_step(data: TrainingSet, table: MarginTable, steps: dict[Booster, range]) -> None:

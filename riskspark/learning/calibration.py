@@ -60,7 +60,7 @@ class _Descent:
 
 
 def _derivatives(tallies: DataFrame, trials: dict[str, list[float]]) -> list[Row]:
-    """One pass: loss, gradient and curvature of each model at its (intercept, slope, mean, spread)."""
+    """Loss, gradient and curvature of each model at its trial: intercept, slope, mean, spread."""
     return (
         tallies.withColumn("t", constant(trials, "MAP<STRING, ARRAY<DOUBLE>>")[F.col("model_name")])
         .where("t IS NOT NULL")

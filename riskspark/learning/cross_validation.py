@@ -9,20 +9,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from riskspark.layout import KEY
+from riskspark.layout import KEY, Layout
 from riskspark.learning.boosting import Booster, MarginTable, train
-from riskspark.learning.fold_model import FoldModel
-from riskspark.learning.passes import Stage
+from riskspark.learning.fold_model import FoldModel, score_customers
 from riskspark.learning.progress import Progress
 from riskspark.learning.settings import Settings
 from riskspark.learning.training_set import TrainingSet
 from riskspark.operators.metrics import ranking_metrics
 from riskspark.session import concurrently
-from riskspark.sources.csv_files import OUT_OF_FOLD, CsvExport
+from riskspark.sources.csv_files import OUT_OF_FOLD, PREDICTIONS, CsvExport
+from riskspark.sources.feature_store import FeatureStore
 from riskspark.sources.files import Folder
 from riskspark.sources.stored_table import StoredTable
 
@@ -39,7 +40,7 @@ def _model_name(fold: int) -> str:
 
 @dataclass(frozen=True)
 class FinishedRun:
-    """The results in a run's folder. ``risk_score`` rates the folds pooled; it is not their mean."""
+    """The results in a run's folder. ``risk_score`` rates the folds pooled, not their mean."""
 
     folder: Folder
     oof_rows: int
@@ -74,6 +75,28 @@ class FinishedRun:
         folders = self.model_folders if combine == "mean" else self.model_folders[-1:]
         return [FoldModel.load(folder) for folder in folders]
 
+    def score(
+        self, store: FeatureStore, combine: str = "last", strict: bool = False
+    ) -> tuple[DataFrame, str]:
+        """Score a store's scoring features from the saved models, once per version of them.
+
+        All customers go into a table, the usable ones into CSV files and those with an unseen
+        category into a quarantine; with ``strict`` these fail the call instead. Returns the table
+        and the path of the files.
+        """
+        models, features = self.load_models(combine), store.load("test")
+        if strict:
+            models[0].codes.refuse_unseen(features, Layout.of_features(features.schema))
+        folder = self.folder / "scores" / f"{combine}-{store.content_id('test')}"
+        table, quarantine = StoredTable(folder / "customers"), StoredTable(folder / "quarantine")
+        if not table.exists():
+            table.replace(score_customers(models, features))
+        scored = table.read()
+        if not quarantine.exists():
+            quarantine.replace(scored.where("status != 'ok'"))
+        export = CsvExport(folder / "predictions", PREDICTIONS)
+        return scored, export.path() or export.write(scored.where("status = 'ok'"))
+
 
 class Run:
     """One setting's cross-validation in ``folder``, picking up whatever an earlier start saved.
@@ -121,8 +144,7 @@ class Run:
             raise RuntimeError(f"the run in {self._folder.path} has rounds left to train")
         if finished := FinishedRun.find(self._folder, self._settings):
             return finished
-        table = StoredTable(self._folder / _OUT_OF_FOLD)
-        predictions = table.read() if table.exists() else table.replace(self._out_of_fold())
+        predictions = self._stored_predictions()
         export = CsvExport(self._folder / f"{_OUT_OF_FOLD}_csv", OUT_OF_FOLD)
         scores, path, _ = concurrently(
             self._folder.spark,
@@ -143,13 +165,13 @@ class Run:
         if changed := [part for part, value in description.items() if earlier[part] != value]:
             raise ValueError(f"{self._folder.path} holds a run with other {' and '.join(changed)}")
 
-    def _out_of_fold(self) -> DataFrame:
-        table, folds = MarginTable(self._data, self.boosters), self._settings.folds
-        stages = [
-            Stage(table.margin(b, b.weights[: b.best_round]), folds, b.fold) for b in self.boosters
-        ]
-        predictions = table.passes.predictions(stages)
-        return predictions.selectExpr(KEY, "target", "stage AS fold", "prediction")
+    def _stored_predictions(self) -> DataFrame:
+        table = StoredTable(self._folder / _OUT_OF_FOLD)
+        if table.exists():
+            return table.read()
+        with closing(MarginTable(self._data, self.boosters)) as margins:
+            columns = [KEY, "target", "stage AS fold", "prediction"]
+            return table.replace(margins.out_of_fold().selectExpr(*columns))
 
     def _save_models(self) -> None:
         for model in self.models():

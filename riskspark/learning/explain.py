@@ -68,7 +68,8 @@ def family_contributions(features: DataFrame, layout: Layout, model: Ensemble) -
     contributions = (
         features.select(KEY, worth.alias("worth"))
         .selectExpr("*", "element_at(worth, -1) AS margin", "worth[0] AS base_margin")
-        .selectExpr(KEY, f"posexplode({shares}) AS (position, contribution)", "margin", "base_margin")
+        .selectExpr("*", f"posexplode({shares}) AS (position, contribution)")
+        .select(KEY, "position", "contribution", "margin", "base_margin")
     )
     return with_names(contributions, families, "position", "family")
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.layout import KEY, Layout
+from riskspark.layout import KEY
 from riskspark.learning.binning import MISSING_BIN, Binning
 from riskspark.learning.boosting import Booster
 from riskspark.learning.ensemble import Ensemble
@@ -20,10 +20,7 @@ from riskspark.learning.training_set import TrainingSet
 from riskspark.learning.tree import Tree
 from riskspark.operators.encoding import CategoryCodes
 from riskspark.operators.matrix import InputNames, input_matrix
-from riskspark.session import concurrently
-from riskspark.sources.csv_files import PREDICTIONS, CsvExport
 from riskspark.sources.files import Folder, unique_name
-from riskspark.sources.stored_table import StoredTable
 
 TREES_FILE = "trees.parquet"
 _DESCRIPTION_FILE = "model.json"
@@ -42,8 +39,8 @@ TREES_SCHEMA = pa.schema({"round_no": pa.int32(), "weight": pa.float64(), "nodes
 def _named_nodes(tree: Tree, binning: Binning) -> list[dict[str, Any]]:
     """A tree over bins restated in input names, thresholds and category codes."""
     nodes = []
-    for node_no, (input_no, successor) in enumerate(zip(tree.input_no, tree.successor, strict=True)):
-        left = int(successor.min())
+    for node_no, successor in enumerate(tree.successor):
+        left, input_no = int(successor.min()), tree.input_no[node_no]
         if left == node_no:
             nodes.append({"leaf_value": tree.value[node_no]})
             continue
@@ -63,6 +60,10 @@ def _named_nodes(tree: Tree, binning: Binning) -> list[dict[str, Any]]:
     return nodes
 
 
+def _tree_row(round_no: int, weight: float, nodes: list[dict[str, Any]]) -> pa.Table:
+    return pa.table([[round_no], [weight], [nodes]], schema=TREES_SCHEMA)
+
+
 @dataclass(frozen=True)
 class FoldModel:
     """Tree 0 of ``ensemble`` is a single leaf that holds the starting margin."""
@@ -76,11 +77,10 @@ class FoldModel:
     @classmethod
     def of_booster(cls, booster: Booster, data: TrainingSet) -> FoldModel:
         """A finished booster, cut back to its best round."""
-        trees = [{"round_no": 0, "weight": 1.0, "nodes": [{"leaf_value": booster.start}]}]
+        trees = [_tree_row(0, 1.0, [{"leaf_value": booster.start}])]
         for i, tree in enumerate(booster.trees[: booster.best_round]):
-            nodes = _named_nodes(tree, data.binning)
-            trees.append({"round_no": i + 1, "weight": booster.weights[i], "nodes": nodes})
-        ensemble = Ensemble(pa.Table.from_pylist(trees, TREES_SCHEMA))
+            trees.append(_tree_row(i + 1, booster.weights[i], _named_nodes(tree, data.binning)))
+        ensemble = Ensemble(pa.concat_tables(trees))
         return cls(booster.settings, booster.fold, data.binning.inputs, data.codes, ensemble)
 
     def save(self, parent: Folder, name: str) -> None:
@@ -116,16 +116,14 @@ class FoldModel:
 
 
 def score_customers(
-    models: Sequence[FoldModel], features: DataFrame, half: bool = False, strict: bool = False
+    models: Sequence[FoldModel], features: DataFrame, half: bool = False
 ) -> DataFrame:
     """Score stored features, matched by name, with the mean probability of one run's models.
 
     A customer with a category that training never saw gets the ``status`` ``unseen_category`` and
-    no ``prediction``; with ``strict`` that is an error. ``half`` rounds inputs as training does.
+    no ``prediction``. ``half`` rounds the inputs to half precision, as training does.
     """
     inputs, codes = models[0].inputs, models[0].codes
-    if strict:
-        codes.refuse_unseen(features, Layout.of_features(features.schema))
     values = {
         name: f"INT(inputs[{i}])" if name in inputs.categorical else f"inputs[{i}]"
         for i, name in enumerate(inputs.names)
@@ -136,17 +134,3 @@ def score_customers(
         F.expr("IF(unseen_columns = 0, 'ok', 'unseen_category') AS status"),
         F.when(F.expr("unseen_columns = 0"), probability).alias("prediction"),
     )
-
-
-def publish_scores(scored: DataFrame, folder: Folder) -> tuple[DataFrame, str]:
-    """Store all scored customers as a table, the usable ones as CSV and the rest in quarantine.
-
-    Returns the table and the path of the CSV files.
-    """
-    stored = StoredTable(folder / "scored_customers").replace(scored)
-    path, _ = concurrently(
-        folder.spark,
-        lambda: CsvExport(folder / "predictions", PREDICTIONS).write(stored.where("status = 'ok'")),
-        lambda: StoredTable(folder / "quarantine").replace(stored.where("status != 'ok'")),
-    )
-    return stored, path

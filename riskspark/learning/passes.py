@@ -246,7 +246,7 @@ class TrainingRows:
         return self.rows.mapInArrow(settle, self.rows.schema.toNullable())
 
     def predictions(self, stages: Sequence[Stage]) -> DataFrame:
-        """Key, ``target`` and ``prediction`` per ``stage``, and whether the row is ``validating``."""
+        """Key, ``target`` and ``prediction`` per ``stage``, and if the row is ``validating``."""
         kept = self.rows.drop("seat", "bins", "margins", "bags").schema
         schema = StructType(list(kept)).add("stage", IntegerType()).add("validating", BooleanType())
 

@@ -58,13 +58,20 @@ def _fitted_leaves(
             by_leaf = _advance(narrow, steps).groupBy(F.expr(f"leaves[{tree}] AS node_no"))
             fitted = {leaf.node_no: leaf for leaf in by_leaf.agg(*figures).collect()}
             fitted.pop(NO_LEAF, None)
-            steps.append({n: settings.learning_rate * leaf.leaf_value for n, leaf in fitted.items()})
+            steps.append({n: settings.learning_rate * fitted[n].leaf_value for n in fitted})
             yield fitted
         rows = _advance(stored.rows, steps)
     if stored:
         stored.discard()
 
 
+def _refitted(node: dict[str, Any] | None, leaf: Row | None) -> dict[str, Any]:
+    """A split as it is, or a leaf with its new value, which is 0 if nobody reached it."""
+    if node and node["feature"] is not None:
+        return node
+    return {"leaf_value": leaf.leaf_value if leaf else 0.0}
+
+
 def refit_leaves(
     customers: DataFrame, values: Mapping[str, str], model: Ensemble, settings: Settings
 ) -> Refit | None:
@@ -73,14 +80,12 @@ def refit_leaves(
     if not 0 < positives < size:
         return None
     start, saved = log_odds(positives, size), model.trees.to_pylist()
-    trees = [saved[0] | {"tree_id": 0, "round_no": 0, "weight": 1, "nodes": [{"leaf_value": start}]}]
-    leaves = []
+    opening = {"round_no": 0, "weight": 1.0, "nodes": [{"leaf_value": start}]}
+    trees, leaves = [saved[0] | opening], []
     fits = _fitted_leaves(customers.withColumn("margin", F.lit(start)), values, model, settings)
     for tree, fitted in zip(saved, fits, strict=True):
         leaves += [{"round_no": tree["round_no"], **leaf.asDict()} for leaf in fitted.values()]
-        nodes = list(tree["nodes"])
-        for node_no, node in enumerate(nodes):
-            if node is None or node["feature"] is None:
-                nodes[node_no] = {"leaf_value": fitted[node_no].leaf_value if node_no in fitted else 0}
-        trees.append(tree | {"tree_id": len(trees), "weight": settings.learning_rate, "nodes": nodes})
-    return Refit(leaves, pa.Table.from_pylist(trees, model.trees.schema))
+        nodes = [_refitted(node, fitted.get(node_no)) for node_no, node in enumerate(tree["nodes"])]
+        trees.append(tree | {"weight": settings.learning_rate, "nodes": nodes})
+    numbered = [tree | {"tree_id": tree_id} for tree_id, tree in enumerate(trees)]
+    return Refit(leaves, pa.Table.from_pylist(numbered, model.trees.schema))

@@ -15,7 +15,7 @@ from riskspark.operators.features import feature_cells
 from riskspark.operators.splits import best_candidates, plan_thresholds, split_candidates
 
 _STUMP = (
-    "round_no int, feature_no int, feature string, threshold double, missing_left boolean, "
+    "round_no int, feature string, threshold double, missing_left boolean, "
     "left_value double, right_value double"
 )
 
@@ -31,17 +31,19 @@ class Scorecard:
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that have the inputs as columns."""
         start = "DOUBLE(NULL)" if self.start is None else f"{self.start!r}D"
-        goes_left = "coalesce(_inputs[s.feature_no] <= s.threshold, s.missing_left)"
-        step = f"IF({goes_left}, s.left_value, s.right_value)"
-        inputs = array_of(map(quote, self.inputs), "DOUBLE")
-        margins = f"transform(array({inputs}), _inputs -> aggregate(_stumps, {start}, (m, s) -> m + {step}))"
-        with_stumps = features.withColumn("_stumps", constant(self.stumps, f"ARRAY<STRUCT<{_STUMP}>>"))
-        return with_stumps.selectExpr("* EXCEPT (_stumps)", f"{sigmoid(margins + '[0]')} AS prediction")
+        inputs = array_of([quote(stump["feature"]) for stump in self.stumps], "DOUBLE")
+        step = "IF(coalesce(x <= s.threshold, s.missing_left), s.left_value, s.right_value)"
+        steps = f"zip_with(_stumps, {inputs}, (s, x) -> {step})"
+        margin = f"aggregate({steps}, {start}, (so_far, step) -> so_far + step)"
+        stumps = constant(self.stumps, f"ARRAY<STRUCT<{_STUMP}>>")
+        return features.withColumn("_stumps", stumps).selectExpr(
+            "* EXCEPT (_stumps)", f"{sigmoid(margin)} AS prediction"
+        )
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per stump, each with the starting margin."""
         rows = [stump | {"start_margin": self.start} for stump in self.stumps]
-        return small_table(spark, rows, f"{_STUMP}, start_margin double").drop("feature_no")
+        return small_table(spark, rows, f"{_STUMP}, start_margin double")
 
 
 def fit_scorecard(customers: DataFrame, inputs: Sequence[str], settings: Settings) -> Scorecard:

@@ -39,10 +39,10 @@ class Tree(NamedTuple):
 
     def leaves(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf of each of the given rows; ``bins`` has one line of all rows per input."""
-        node, line_start = np.zeros(len(rows), dtype=np.int32), self.input_no * bins.shape[1]
+        node, line_start = np.zeros(len(rows), dtype=int), self.input_no * bins.shape[1]
         for _ in range(self.depth):
             bin_no = bins.take(line_start.take(node) + rows)
-            node = self.successor.take(node * self.successor.shape[1] + bin_no)
+            node = self.successor.take(node * self.successor.shape[1] + bin_no).astype(int)
         return node
 
 
@@ -142,7 +142,8 @@ class GrowingTree:
                     heapq.heappush(waiting, (-child.gain, len(nodes)))
                     nodes.append(child)
 
-        successor = np.repeat(np.arange(len(nodes), dtype=np.int32)[:, None], self.bins, axis=1)
+        numbers = np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))
+        successor = np.repeat(numbers[:, None], self.bins, axis=1)
         gain = np.zeros(len(nodes))
         for node_no, left in first_child.items():
             successor[node_no] = left + 1 - nodes[node_no].goes_left

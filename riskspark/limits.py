@@ -33,6 +33,8 @@ INLINE_CODES = Limit("spark.riskspark.inlineCodes", 1_000)
 COLLECTED_BYTES = Limit("spark.riskspark.collectedBytes", 128 * 2**20)
 # Most bytes of histograms that one training task fills in one pass.
 HISTOGRAM_BYTES = Limit("spark.riskspark.histogramBytes", 256 * 2**20)
+# Most trees that are shipped to the executors to bring stored training margins up to date.
+SHIPPED_TREES = Limit("spark.riskspark.shippedTrees", 2_000)
 # Most tree nodes that are shipped to the executors for one scoring pass.
 MODEL_NODES = Limit("spark.riskspark.modelNodes", 4_000_000)
 # Most models that a job which compares or fits whole models takes on.

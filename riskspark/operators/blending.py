@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections import Counter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskspark.functions.sql import constant, named
 from riskspark.layout import KEY
@@ -115,3 +114,21 @@ def select_blend(scored: DataFrame, steps: int) -> list[tuple[str, float]]:
 def blend_weights(selection: list[tuple[str, float]]) -> dict[str, float]:
     """Each model's share of the list that :func:`select_blend` built."""
     return {model: n / len(selection) for model, n in Counter(m for m, _ in selection).items()}
+
+
+def weighted_blend(predictions: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per customer the mean prediction by the models' ``weight``, over those that scored them.
+
+    ``covered_weight`` is the sum of those models' weights; below 1 the blend is incomplete.
+    """
+    return (
+        lookup_join(predictions, weights, ["model_name"])
+        .groupBy(KEY)
+        .agg(
+            *named(
+                models="INT(count(*))",
+                covered_weight="sum(weight)",
+                prediction="least(sum(weight * prediction) / sum(weight), 1)",
+            )
+        )
+    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -100,19 +99,22 @@ class CategoryCodes:
         """
         names = [m.name for m in layout.categorical]
         if self._entries is None and names:
-            return self._encode_by_join(features, layout, names)
+            return self._encode_by_join(features, layout)
         entries = self._entries.to_pylist() if names else []
         in_code_order = [[e for e in entries if e["column_name"] == name] for name in names]
         lookup = "(known, class) -> INT(nullif(array_position(known, class), 0)) - 1"
-        return (
-            features.withColumn("codes", constant(in_code_order, f"ARRAY<ARRAY<{_CLASS}>>"))
-            .withColumn("codes", F.expr(f"zip_with(codes, {_latest_classes(layout)}, {lookup})"))
+        known = features.withColumn("codes", constant(in_code_order, f"ARRAY<ARRAY<{_CLASS}>>"))
+        codes = f"zip_with(codes, {_latest_classes(layout)}, {lookup})"
+        return known.withColumn("codes", F.expr(codes))
+
+    def _encode_by_join(self, features: DataFrame, layout: Layout) -> DataFrame:
+        names = constant([m.name for m in layout.categorical], "ARRAY<STRING>")
+        cells = features.selectExpr(
+            KEY, f"posexplode({_latest_classes(layout)}) AS (position, class)"
+        ).withColumn("column_name", names[F.col("position")])
+        entries = self.table.selectExpr(
+            "column_name", "struct(number_value, text_value) AS class", "code"
         )
-
-    def _encode_by_join(self, features: DataFrame, layout: Layout, names: Sequence[str]) -> DataFrame:
-        cells = features.selectExpr(KEY, f"posexplode({_latest_classes(layout)}) AS (position, class)")
-        cells = with_names(cells.selectExpr("*", "position AS n"), names, "n", "column_name")
-        entries = self.table.selectExpr("column_name", "struct(number_value, text_value) class", "code")
         codes = (
             lookup_join(cells, entries, ["column_name", "class"], "left")
             .groupBy(KEY)

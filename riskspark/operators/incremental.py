@@ -49,6 +49,6 @@ class LiveFeatures:
         self.table = StoredTable(folder / "features", key=[KEY])
 
     def apply(self, statements: DataFrame, delivery: str) -> DataFrame:
-        """Refresh from a delivery and return the rows written. It is safe to repeat after a stop."""
+        """Refresh from a delivery and return the rows written. Safe to repeat after a stop."""
         summaries = self._histories.absorb(statements, delivery)
         return self.table.upsert(features_of(summaries, self._layout))

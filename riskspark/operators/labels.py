@@ -45,7 +45,7 @@ def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def training_customers(stored: DataFrame) -> DataFrame:
-    """Reduce the result of :func:`attach_labels` to one row per customer, with the settled label."""
+    """Reduce the result of :func:`attach_labels` to each customer's row with the settled label."""
     return latest_rows(stored.where(KNOWN_TARGET), [KEY], ["target"])
 
 

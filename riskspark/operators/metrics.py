@@ -16,6 +16,7 @@ from riskspark.functions.scores import (
     NEGATIVE_WEIGHT,
     RATEABLE,
     ROW_LOG_LOSS,
+    probability_band,
     top_budget,
 )
 from riskspark.functions.sql import listed, named, quote
@@ -134,7 +135,7 @@ def calibration_bands(scored: DataFrame, by: Sequence[str], bands: int = 10) ->
     group = f"PARTITION BY {listed(by)}" if by else ""
     found = f"sum(positives) OVER ({group} ORDER BY band DESC)"
     return (
-        scored.selectExpr("*", f"least(INT(floor(prediction * {bands})), {bands - 1}) AS band")
+        scored.selectExpr("*", f"{probability_band('prediction', bands)} AS band")
         .groupBy(*by, "band")
         .agg(
             *named(

@@ -97,21 +97,27 @@ def _latest_value_counts(train: DataFrame, test: DataFrame, layout: Layout) -> D
     )
 
 
-def population_stability(train: DataFrame, test: DataFrame, layout: Layout) -> DataFrame:
-    """The population stability index of every column's latest value between two feature tables."""
-    counts = materialize(_latest_value_counts(train, test, layout))
-    ordering = plan_ordering(counts, ["position"], ["number", "text"], descending=False)
+def _stability(counts: DataFrame, by: str) -> DataFrame:
+    """The population stability index per group, from ``train`` and ``test`` counts of each value.
+
+    A ``number`` is binned by training's deciles. Each ``text`` is a bin, and so is null.
+    """
+    counts = materialize(counts)
+    ordering = plan_ordering(counts, [by], ["number", "text"], descending=False)
     # A decile edge lies below a value exactly if that decile of training values does. So the bin
     # follows from the value's rank, and the edges never have to be joined back.
-    decile = f"least({DRIFT_BINS} * (cum_known - train) DIV greatest(total_known, 1), {DRIFT_BINS - 1})"
-    a, b = (f"greatest({side}_share, {LEAST_SHARE}D)" for side in ("train", "test"))
+    below = f"{DRIFT_BINS} * (cum_known - train) DIV greatest(total_known, 1)"
+    decile = f"IF(number IS NULL, NULL, least({below}, {DRIFT_BINS - 1})) AS decile"
+    shares = {f"{s}_share": f"try_divide(sum({s}), max(total_{s}))" for s in ("train", "test")}
+    a, b = (f"greatest({share}, {LEAST_SHARE}D)" for share in shares)
     compared = "count(train_share) > 0 AND count(test_share) > 0"
-    figures = (
-        ordering.running_sums(counts, known="IF(number IS NULL, 0, train)", train="train", test="test")
-        .groupBy("position", "text", F.expr(f"IF(number IS NULL, NULL, {decile}) AS decile"))
-        .agg(*[F.expr(f"try_divide(sum({s}), max(total_{s})) AS {s}_share") for s in ("train", "test")])
+    amounts = {"known": "IF(number IS NULL, 0, train)", "train": "train", "test": "test"}
+    return (
+        ordering.running_sums(counts, **amounts)
+        .groupBy(by, "text", F.expr(decile))
+        .agg(*named(**shares))
         .selectExpr("*", "text IS NULL AND decile IS NULL AS missing")
-        .groupBy("position")
+        .groupBy(by)
         .agg(
             *named(
                 bins="count(*)",
@@ -121,6 +127,20 @@ def population_stability(train: DataFrame, test: DataFrame, layout: Layout) -> D
             )
         )
     )
+
+
+def population_stability(train: DataFrame, test: DataFrame, layout: Layout) -> DataFrame:
+    """The population stability index of every column's latest value between two feature tables."""
+    figures = _stability(_latest_value_counts(train, test, layout), "position")
     return for_every_column(figures, [m.name for m in layout.measures], "position").selectExpr(
         "column_name", "INT(bins) AS bins", "psi", "train_missing", "test_missing"
     )
+
+
+def prediction_stability(scores: DataFrame) -> DataFrame:
+    """The population stability index between each model's ``oof`` and ``test`` predictions."""
+    counts = scores.groupBy("model_name", *named(number="prediction", text="STRING(NULL)")).agg(
+        *named(train="count_if(dataset = 'oof')", test="count_if(dataset = 'test')")
+    )
+    figures = _stability(counts.where("train + test > 0"), "model_name")
+    return figures.selectExpr("model_name", "INT(bins) AS bins", "psi")

@@ -46,7 +46,8 @@ def _score_histogram(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     for step in (2**bit for bit in reversed(range(SCORE_BIN_BITS))):
         further = f"below + IF(edges[below + {step - 1}] < prediction, {step}, 0)"
         placed = placed.withColumn("below", F.expr(further))
-    return placed.groupBy(*by, F.expr("2 * below + INT(get(edges, below) <=> prediction) AS bin")).agg(
+    bin_no = F.expr("2 * below + INT(get(edges, below) <=> prediction) AS bin")
+    return placed.groupBy(*by, bin_no).agg(
         *named(ones="count_if(target = 1)", zeros="count_if(target = 0)")
     )
 
@@ -89,16 +90,14 @@ def estimate_top_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     middles = [(i + 0.5) / THRESHOLD_POINTS for i in range(THRESHOLD_POINTS)]
     group = f"PARTITION BY {listed(by)}"
+    from_top = f"sum(weight / {THRESHOLD_POINTS}) OVER ({group} ORDER BY point DESC)"
     reached = f"weight_from_top >= total_weight * {TOP_PERCENT / 100}D"
     return (
         scored.groupBy(*by, "target")
         .agg(*named(weight=f"sum({CLASS_WEIGHT})", points=_quantiles("prediction", middles)))
         .selectExpr("*", f"sum(weight) OVER ({group}) AS total_weight")
         .selectExpr(*by, "weight", "total_weight", "explode(points) AS point")
-        .selectExpr(
-            "*",
-            f"sum(weight / {THRESHOLD_POINTS}) OVER ({group} ORDER BY point DESC) AS weight_from_top",
-        )
+        .selectExpr("*", f"{from_top} AS weight_from_top")
         .groupBy(*by, "total_weight")
         .agg(*named(threshold=f"max(IF({reached}, point, NULL))"))
     )

@@ -67,7 +67,7 @@ def by_group_size(
     ordinary: Callable[[DataFrame], DataFrame],
     oversized: Callable[[OversizedGroups], DataFrame],
 ) -> DataFrame:
-    """Count the rows of each non-null key, treat small and large groups apart and unite the results.
+    """Count each non-null key's rows, treat small and large groups apart, and unite the results.
 
     ``ordinary`` gets only groups of up to ``HISTORY_ROWS`` rows. If the larger ones are too many to
     single out by broadcast, ``oversized`` gets all rows.

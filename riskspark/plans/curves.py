@@ -29,7 +29,7 @@ def _curves(traces: DataFrame) -> DataFrame:
     scored = (
         traces.where(KNOWN_TARGET)
         .selectExpr("*", "posexplode(predictions) AS (position, prediction)")
-        .selectExpr(*_RUN, "dataset", "position + 1 round_no", "target", "prediction", KEY, "trace_id")
+        .selectExpr("* EXCEPT (predictions, position)", "position + 1 AS round_no")
         .where(VALID_PREDICTION)
     )
     rated = ranking_metrics(scored, by, ("prediction", KEY, "trace_id"))

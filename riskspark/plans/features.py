@@ -106,7 +106,7 @@ def prepare_feature_store(
 def build_wide_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the features of the full-width portfolio; return them by customer and numeric column."""
+    """Store the full-width portfolio's features; return them by customer and numeric column."""
     statements, layout = read_statements(spark, input_dir, "wide_statements")
     table = StoredTable(output_folder(spark, output_dir) / "wide_fe")
     stored = table.replace(customer_features(statements, layout))
@@ -128,7 +128,7 @@ def refresh_features(
     live = LiveFeatures(output_folder(spark, output_dir) / "live_features", layout)
     known = live.apply(earlier, f"before-{cutoff}").selectExpr(KEY, "true AS known")
     touched = live.apply(delivery, f"from-{cutoff}").selectExpr(KEY, "true AS touched")
-    outcome = "CASE WHEN known AND touched THEN 'updated' WHEN known THEN 'kept' ELSE 'inserted' END"
+    outcome = "IF(known, IF(touched, 'updated', 'kept'), 'inserted')"
     return (
         live.table.read()
         .join(known, KEY, "left")

@@ -33,7 +33,7 @@ def merge_restated_statements(
     output_dir: str | None = None,
     cutoff: date = date(2022, 12, 1),
 ) -> DataFrame:
-    """Keep the newest statement per customer and date, over deliveries before and from ``cutoff``."""
+    """Keep the newest statement per customer and date, over two deliveries cut at ``cutoff``."""
     statements = read_table(spark, input_dir, "train_statements")
     folder = output_folder(spark, output_dir) / "current_statements"
     current = LatestVersions(folder, key=[KEY, "s_2"], order=["statement_id"])

@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from riskspark.functions.scores import VALID_PREDICTION
 from riskspark.functions.sql import small_table
 from riskspark.layout import KEY
-from riskspark.learning.calibration import fit_calibration
-from riskspark.operators.blending import blend_weights, mean_blend, select_blend, swap_sets
+from riskspark.learning.calibration import apply_calibration, fit_calibration
+from riskspark.operators.blending import (
+    blend_weights,
+    mean_blend,
+    select_blend,
+    swap_sets,
+    weighted_blend,
+)
 from riskspark.operators.merging import LatestVersions, split_deliveries
 from riskspark.operators.skew import latest_rows
 from riskspark.sources.csv_files import OUT_OF_FOLD, PREDICTIONS, CsvExport, ModelExports
@@ -20,6 +26,8 @@ from riskspark.sources.workspace import materialize, output_folder
 
 _SCORED = ["model_name", KEY]
 _RECENCY = ["scored_at", "score_id"]
+_BLEND_WEIGHTS = "blend_weights"
+_CALIBRATION = "calibration"
 
 
 def _newest_scores(scores: DataFrame) -> DataFrame:
@@ -28,6 +36,11 @@ def _newest_scores(scores: DataFrame) -> DataFrame:
     return materialize(latest_rows(rows, _SCORED, _RECENCY).drop(*_RECENCY))
 
 
+def _newest_holdout_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    scores = read_table(spark, input_dir, "past_scores")
+    return _newest_scores(scores.where(f"dataset = 'test' AND {VALID_PREDICTION}"))
+
+
 def export_oof_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -66,10 +79,8 @@ def top_risk_swap_sets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def blend_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Blend all models' hold-out predictions by mean probability and mean rank, and write the CSV."""
-    scores = read_table(spark, input_dir, "past_scores")
-    newest = _newest_scores(scores.where(f"dataset = 'test' AND {VALID_PREDICTION}"))
-    blend = materialize(mean_blend(newest))
+    """Blend all models' hold-out predictions by mean probability and mean rank; write the CSV."""
+    blend = materialize(mean_blend(_newest_holdout_scores(spark, input_dir)))
     CsvExport(output_folder(spark, output_dir) / "blend", PREDICTIONS).write(blend)
     return blend
 
@@ -80,7 +91,7 @@ def greedy_blend_selection(
     """Build a blend by adding the model that scores best each time, and store its weights."""
     selection = select_blend(_newest_scores(read_rateable_scores(spark, input_dir, "oof")), steps)
     weights = [{"model_name": m, "weight": w} for m, w in blend_weights(selection).items()]
-    table = StoredTable(output_folder(spark, output_dir) / "blend_weights")
+    table = StoredTable(output_folder(spark, output_dir) / _BLEND_WEIGHTS)
     table.replace(small_table(spark, weights, "model_name string, weight double"))
     history = [
         {"step_no": step_no, "model_name": model, "risk_score": score}
@@ -89,9 +100,46 @@ def greedy_blend_selection(
     return small_table(spark, history, "step_no int, model_name string, risk_score double")
 
 
+def score_with_selected_blend(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Blend the hold-out predictions by the stored blend weights, and write the CSV.
+
+    The weights are selected first if the output folder has none.
+    """
+    folder = output_folder(spark, output_dir)
+    weights = StoredTable(folder / _BLEND_WEIGHTS)
+    if not weights.exists():
+        greedy_blend_selection(spark, input_dir, folder.path)
+    blend = weighted_blend(_newest_holdout_scores(spark, input_dir), weights.read())
+    stored = StoredTable(folder / "selected_blend").replace(blend)
+    CsvExport(folder / "selected_blend_files", PREDICTIONS).write(stored)
+    return stored
+
+
 def calibrate_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and store a logistic correction of each model's out-of-fold predictions."""
     corrections = fit_calibration(read_rateable_scores(spark, input_dir, "oof"))
-    return StoredTable(output_folder(spark, output_dir) / "calibration").replace(corrections)
+    return StoredTable(output_folder(spark, output_dir) / _CALIBRATION).replace(corrections)
+
+
+def calibrated_predictions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply each model's stored correction to its hold-out predictions; write one CSV per model.
+
+    The corrections are fitted first if the output folder has none. ``calibrated`` is null, and no
+    file is written, for a model without one.
+    """
+    folder = output_folder(spark, output_dir)
+    corrections = StoredTable(folder / _CALIBRATION)
+    if not corrections.exists():
+        calibrate_scores(spark, input_dir, folder.path)
+    newest = _newest_holdout_scores(spark, input_dir).drop("target")
+    table = StoredTable(folder / "calibrated_predictions")
+    stored = table.replace(apply_calibration(newest, corrections.read()))
+    corrected = stored.dropna().selectExpr(*_SCORED, "calibrated AS prediction")
+    ModelExports(folder / "calibrated_files", PREDICTIONS).write(corrected)
+    return stored

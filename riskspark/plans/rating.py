@@ -19,6 +19,7 @@ from riskspark.operators.metrics import (
 )
 from riskspark.operators.profiling import history_months
 from riskspark.operators.ranking import plan_ordering
+from riskspark.operators.screening import prediction_stability
 from riskspark.operators.sketches import estimate_risk_score, estimate_top_threshold
 from riskspark.operators.skew import lookup_join
 from riskspark.sources.tables import read_rateable_scores, read_table
@@ -139,6 +140,15 @@ def risk_score_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
     return _rate(segmented, ["model_name", "history_months"], "n_rows", "positives", "risk_score")
 
 
+def prediction_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far each model's hold-out predictions have moved from its out-of-fold ones.
+
+    The index needs no outcomes, so it warns long before a risk score can. It is null for a model
+    that has valid predictions on only one side.
+    """
+    return prediction_stability(read_table(spark, input_dir, "past_scores").where(VALID_PREDICTION))
+
+
 def approx_risk_score(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each model's risk score from a histogram, without ranking its rows."""
     return estimate_risk_score(read_rateable_scores(spark, input_dir), _RANKING)

@@ -81,3 +81,22 @@ WITH segmented AS (
     FROM {shared.OUT_OF_FOLD_SCORES} score)
 SELECT model_name, history_months, n_rows, positives, risk_score
 FROM {shared.metrics("segmented", "model_name, history_months")}"""
+
+PREDICTION_DRIFT = """
+WITH valid AS (FROM past_scores WHERE prediction BETWEEN 0 AND 1 AND dataset IN ('oof', 'test')),
+deciles AS (
+    SELECT model_name, list_distinct([xs[ceil(k * len(xs) / 10)::INT] FOR k IN range(1, 10)])
+        AS edges
+    FROM (SELECT model_name, list(prediction ORDER BY prediction) AS xs
+          FROM valid WHERE dataset = 'oof' GROUP BY model_name)),
+counts AS (
+    SELECT model_name, len([e FOR e IN coalesce(edges, []) IF e < prediction]) AS bin,
+        count(*) FILTER (dataset = 'oof') AS earlier, count(*) FILTER (dataset = 'test') AS later
+    FROM valid LEFT JOIN deciles USING (model_name) GROUP BY 1, 2),
+shares AS (
+    SELECT *, greatest(earlier / sum(earlier) OVER whole, 1e-4) AS a,
+        greatest(later / sum(later) OVER whole, 1e-4) AS b
+    FROM counts WINDOW whole AS (PARTITION BY model_name))
+SELECT model_name, count(*)::INT AS bins,
+    if(sum(earlier) > 0 AND sum(later) > 0, sum((a - b) * ln(a / b)), NULL) AS psi
+FROM shares GROUP BY model_name"""

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskspark.functions.scores import probability_band
 from riskspark.functions.sql import named, small_table
 from riskspark.layout import KEY, Layout
 from riskspark.learning.ensemble import Ensemble
@@ -127,19 +128,13 @@ def explain_scores_by_family(
     return family_contributions(*_features_for(spark, input_dir, [model]), model)
 
 
-def monthly_score_history(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    model_name: str = PRODUCTION_MODEL,
-) -> DataFrame:
-    """Back-fill and store every customer's default probability at each month end."""
+def _score_history(spark: SparkSession, input_dir: str, model_name: str) -> DataFrame:
     model = saved_model(spark, input_dir, model_name)
     statements, layout = read_statements(spark, input_dir, "test_statements")
     layout = layout.needed_for(model.features)
     probability = model.probability(feature_values(layout))
     so_far = f"OVER (PARTITION BY {KEY} ORDER BY as_of)"
-    history = (
+    return (
         month_end_snapshots(statements, layout)
         .select(KEY, "as_of", "n_rows", probability.alias("prediction"))
         .selectExpr(
@@ -148,5 +143,33 @@ def monthly_score_history(
             f"max(prediction) {so_far} AS peak_prediction",
         )
     )
-    folder = output_folder(spark, output_dir) / "score_history"
-    return StoredTable(folder, partition_by=["as_of"]).replace(history)
+
+
+def monthly_score_history(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_name: str = PRODUCTION_MODEL,
+) -> DataFrame:
+    """Back-fill and store every customer's default probability at each month end."""
+    table = StoredTable(output_folder(spark, output_dir) / "score_history", partition_by=["as_of"])
+    return table.replace(_score_history(spark, input_dir, model_name))
+
+
+def risk_band_migration(
+    spark: SparkSession, input_dir: str, model_name: str = PRODUCTION_MODEL
+) -> DataFrame:
+    """How customers move between ten probability bands from one month-end score to the next.
+
+    ``share`` is the part of all ``moves`` out of ``from_band`` that end in ``to_band``.
+    """
+    bands = named(
+        from_band=probability_band("previous_prediction"), to_band=probability_band("prediction")
+    )
+    return (
+        _score_history(spark, input_dir, model_name)
+        .where("previous_prediction IS NOT NULL")
+        .groupBy(*bands)
+        .agg(*named(moves="count(*)"))
+        .selectExpr("*", "moves / sum(moves) OVER (PARTITION BY from_band) AS share")
+    )

@@ -40,7 +40,8 @@ JOIN {shared.tree_scores(shared.PRODUCTION_TREES, _HALF_CELLS)} halved USING (cu
 
 COLUMN_ABLATION = f"""
 WITH ablated AS MATERIALIZED (
-    SELECT *, max(if(variant = 'none', prediction, NULL)) OVER (PARTITION BY customer_id) AS baseline
+    SELECT *, max(if(variant = 'none', prediction, NULL)) OVER (PARTITION BY customer_id)
+        AS baseline
     FROM {_variant_scores(str(["none", *shared.MEASURED]), "column_name = variant")}
     JOIN {shared.LABELS} USING (customer_id))
 SELECT variant AS column_name, risk_score, log_loss, mean_shift
@@ -79,3 +80,9 @@ FROM {shared.tree_scores(shared.PRODUCTION_TREES, _MONTHLY_CELLS, _MONTHLY)}
 JOIN (SELECT {_MONTHLY}, count(*) AS n_rows FROM {shared.KNOWN_AT_MONTH_ENDS} GROUP BY ALL)
     USING ({_MONTHLY})
 WINDOW so_far AS (PARTITION BY customer_id ORDER BY as_of)"""
+
+BAND_MIGRATION = f"""
+SELECT *, moves / sum(moves) OVER (PARTITION BY from_band) AS share FROM (
+    SELECT least(floor(10 * previous_prediction), 9)::INT AS from_band,
+        least(floor(10 * prediction), 9)::INT AS to_band, count(*) AS moves
+    FROM ({SCORE_HISTORY}) WHERE previous_prediction IS NOT NULL GROUP BY ALL)"""

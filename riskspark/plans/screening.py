@@ -40,7 +40,7 @@ def labelled_categories(spark: SparkSession, input_dir: str) -> tuple[DataFrame,
 
 
 def category_default_rates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The default rate behind every category code, and the order in which a tree would group them."""
+    """The default rate behind every category code, and the order in which a tree groups them."""
     return category_rates(*labelled_categories(spark, input_dir))
 
 

@@ -184,7 +184,8 @@ def lorenz_points(scored: str, by: str, ties: str) -> str:
             floor(0.04 * all_weight)::BIGINT AS budget
         FROM (SELECT *, if(target = 0, 20, 1) AS weight FROM {scored})
         WINDOW
-            ranking AS (PARTITION BY {by} ORDER BY prediction DESC, {ties} ROWS UNBOUNDED PRECEDING),
+            ranking AS (
+                PARTITION BY {by} ORDER BY prediction DESC, {ties} ROWS UNBOUNDED PRECEDING),
             ideal AS (PARTITION BY {by} ORDER BY target DESC, {ties} ROWS UNBOUNDED PRECEDING))"""
 
 

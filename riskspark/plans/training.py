@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskspark.functions.sql import constant, small_table
 from riskspark.layout import KEY
 from riskspark.learning.cross_validation import FinishedRun, Run, cross_validate, train_runs
-from riskspark.learning.fold_model import FoldModel, publish_scores, score_customers
+from riskspark.learning.fold_model import FoldModel, score_customers
 from riskspark.learning.refit import LEAVES_SCHEMA, refit_leaves
 from riskspark.learning.registry import ModelRegistry
 from riskspark.learning.saved_models import load_last_fold
@@ -108,7 +108,7 @@ def train_and_score_customers(
     run. ``combine`` scores with the ``last`` fold's model or the ``mean`` of all.
     """
     folder = output_folder(spark, output_dir)
-    run_folder = _run_folder(folder, settings)
+    run_folder, store = _run_folder(folder, settings), FeatureStore(folder)
 
     def trained() -> FinishedRun:
         return FinishedRun.find(run_folder, settings) or cross_validate(
@@ -116,12 +116,10 @@ def train_and_score_customers(
         )
 
     def scoring_features() -> DataFrame:
-        layout = training_layout(spark, input_dir)
-        return stored_scoring_features(spark, input_dir, FeatureStore(folder), layout)
+        return stored_scoring_features(spark, input_dir, store, training_layout(spark, input_dir))
 
-    run, features = concurrently(spark, trained, scoring_features)
-    scored = score_customers(run.load_models(combine), features, strict=strict)
-    return publish_scores(scored, folder)[0]
+    run, _ = concurrently(spark, trained, scoring_features)
+    return run.score(store, combine, strict)[0]
 
 
 def train_registered_models(

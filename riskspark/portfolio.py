@@ -1,4 +1,4 @@
-"""The everyday workflow on files of one's own: prepare features, then train and use named models."""
+"""The everyday workflow on one's own files: prepare features, then train and use named models."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from riskspark.layout import KEY, Layout
 from riskspark.learning.cross_validation import FinishedRun
-from riskspark.learning.fold_model import publish_scores, score_customers
 from riskspark.learning.registry import ModelRegistry
 from riskspark.learning.settings import Settings
 from riskspark.learning.training_set import TrainingSet
@@ -17,7 +16,7 @@ from riskspark.operators.labels import attach_labels, labelled_customers
 from riskspark.operators.metrics import ranking_metrics
 from riskspark.sources.csv_files import LABELS
 from riskspark.sources.feature_store import FeatureStore
-from riskspark.sources.files import Folder, folder_name
+from riskspark.sources.files import Folder
 from riskspark.sources.workspace import materialize
 
 
@@ -56,15 +55,13 @@ class Portfolio:
 
     def predict(self, model_name: str, combine: str = "last", strict: bool = False) -> str:
         """Score the scoring features with a trained model; returns the path of the CSV files."""
-        models = self.models.finished_run(model_name).load_models(combine)
-        scored = score_customers(models, self.features.load("test"), strict=strict)
-        return publish_scores(scored, self._folder / "scores" / folder_name(model_name))[1]
+        return self.models.finished_run(model_name).score(self.features, combine, strict)[1]
 
     def evaluate(self, model_name: str, labels_path: str, combine: str = "last") -> float | None:
         """Rate a trained model on the scoring customers in a label CSV and record the score."""
-        models = self.models.finished_run(model_name).load_models(combine)
-        scored = score_customers(models, self.features.load("test")).where("status = 'ok'")
-        labelled = materialize(labelled_customers(scored, self._labels(labels_path, scored)))
+        scored, _ = self.models.finished_run(model_name).score(self.features, combine)
+        usable, labels = scored.where("status = 'ok'"), self._labels(labels_path, scored)
+        labelled = materialize(labelled_customers(usable, labels))
         rated = ranking_metrics(labelled, ["status"]).select("risk_score").collect()
         score = rated[0].risk_score if rated else None
         self.models.record_test_score(model_name, score)

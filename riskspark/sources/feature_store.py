@@ -23,6 +23,10 @@ class FeatureStore:
         """Whether the dataset has been written completely."""
         return self._table(dataset).exists()
 
+    def content_id(self, dataset: str) -> str:
+        """A name for the dataset's current content."""
+        return self._table(dataset).content_id()
+
     def write(self, dataset: str, features: DataFrame) -> DataFrame:
         """Replace the dataset and return it as read back."""
         return self._table(dataset).replace(features)

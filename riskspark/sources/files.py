@@ -19,7 +19,7 @@ def unique_name(prefix: str) -> str:
 
 
 def folder_name(label: str) -> str:
-    """A short, safe folder name for free text. Texts that differ only in case get different ones."""
+    """A short, safe folder name for free text; it differs even if only the text's case does."""
     readable = re.sub(r"[^a-z0-9]+", "_", label.lower()).strip("_")[:40] or "model"
     return f"{readable}-{hashlib.sha256(label.encode()).hexdigest()[:16]}"
 

@@ -38,6 +38,10 @@ class StoredTable:
         """Whether a write has been completed."""
         return self._versions.newest()[0] > 0
 
+    def content_id(self) -> str:
+        """A name that is new after every write, and that no other table has."""
+        return self._note()["segments"][-1].removeprefix("segment=")
+
     def read(self) -> DataFrame:
         """The current rows."""
         base, *changes = self._note()["segments"]
@@ -70,14 +74,18 @@ class StoredTable:
         return self._commit(rows, older, delivery)
 
     def upsert(self, rows: DataFrame, delivery: str | None = None) -> DataFrame:
-        """Insert or replace ``rows``, whose keys are unique and not null. Returns them read back."""
+        """Insert or replace ``rows``, which have unique, non-null keys. Returns them read back."""
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
         written = self.append(rows, delivery)
         if len(self._note()["segments"]) > MOST_STACKED_UPSERTS:
-            self.replace(self.read())
+            self.compact()
         return written
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one segment. Upserts do so by themselves; appends do not."""
+        self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Paths of superseded and unfinished segments."""
         note = self._note()

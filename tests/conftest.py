@@ -40,6 +40,7 @@ def cramped_spark(spark):
             limits.INLINE_CODES.key: 1,
             limits.COLLECTED_BYTES.key: 0,
             limits.HISTOGRAM_BYTES.key: 2**19,
+            limits.SHIPPED_TREES.key: 5,
             limits.MODEL_NODES.key: 200,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.execution.arrow.maxRecordsPerBatch": 50,

@@ -18,18 +18,20 @@ NAN, INF = float("nan"), float("inf")
 MEASURED = list(STATEMENT_COLUMNS)[4:]
 
 # Codes that differ only in case, spaces or Unicode form, and two whose UTF-16 order is reversed.
-TEXTS = ["KA", "KA", "KB", "ka", "KA ", "", "NA", "10", "KÄ", "KÄ", "Ａ", "\U0001f600"]
-MODELS = ["main", "Main", "a/b ü%20=", "only_ones", "tied"]
+TEXTS = ["KA", "KA", "KB", "ka", "KA ", "", "NA", "10"]
+TEXTS += ["K\u00c4", "KA\u0308", "\uff21", "\U0001f600"]
+MODELS = ["main", "Main", "a/b \u00fc%20=", "only_ones", "tied"]
 
 # Deliberately corrupted label lines, made up for the tests.
 LINES = [
-    "1,1", "2,0\r", '"3","1"', " 4 , 0 ", '" 5",1', "﻿6,1", "﻿﻿7,1", "8,1\r\r", "009,0",
-    "", "   ", None, "\r", "10", "11,1,", ",", "12;1", "13,2", "14,01", '15,"', '""16"",1', "17\n,1",
-    "\t18,1", "1" * 19 + ",0", "9" * 18 + ",1", "١٢,1", "-19,0", "20,1\n", "1,0", "777,1",
+    "1,1", "2,0\r", '"3","1"', " 4 , 0 ", '" 5",1', "﻿6,1", "﻿﻿7,1", "8,1\r\r",
+    "009,0", "", "   ", None, "\r", "10", "11,1,", ",", "12;1", "13,2", "14,01", '15,"', '""16"",1',
+    "17\n,1", "\t18,1", "1" * 19 + ",0", "9" * 18 + ",1", "١٢,1", "-19,0", "20,1\n",
+    "1,0", "777,1",
 ]
 HEADERS = {
     "a.csv": "customer_ID,target",
-    "B.csv": '﻿"customer_ID" , target\r',
+    "B.csv": '\ufeff"customer_ID" , target\r',
     "swapped.csv": "target,customer_ID",
     "case.csv": "customer_id,target",
     "extra.csv": "customer_ID,target,",
@@ -57,14 +59,16 @@ def _value(draw: random.Random, column: str, risk: float, unseen: bool):
         return draw.choices([draw.randrange(6), -(2**bits), 2**bits - 1], [60, 1, 1])[0]
     if column == "d_87":
         return 1.0
-    extremes = {"b_5": [65519.0, 65520.0, -1e6, 1e300], "s_5": [2.0**-25, 1e-12], "b_9": [INF, -INF]}
+    extremes = {
+        "b_5": [65519.0, 65520.0, -1e6, 1e300], "s_5": [2.0**-25, 1e-12], "b_9": [INF, -INF]
+    }
     if column in extremes and draw.random() < 0.08:
         return draw.choice(extremes[column])
     return round((risk + draw.gauss(0, 0.3)) * 512) / 512
 
 
 def statements(customers: range, start: date, seed: int) -> list[dict]:
-    """Histories with gaps, copies, restatements and null keys. The first holds a third of the rows."""
+    """Histories with gaps, copies, restatements and null keys; one holds a third of the rows."""
     draw = random.Random(seed)
     owners = [c for c in customers for _ in range(draw.choice([1, 1, 2, 3, 6]))]
     owners += [customers[0]] * (len(owners) // 2) + [None] * 3
@@ -72,11 +76,12 @@ def statements(customers: range, start: date, seed: int) -> list[dict]:
     rows = []
     for statement_id, customer in enumerate(owners, start=-5):
         day = start + timedelta(days=30 * draw.randrange(6))
+        delay = timedelta(days=draw.choice([0, 7, 8, 70]))
         row = {
             "statement_id": statement_id,
             "customer_id": customer,
             "s_2": None if draw.random() < 0.05 else day,
-            "loaded_at": datetime(*day.timetuple()[:3]) + timedelta(days=draw.choice([0, 7, 8, 70])),
+            "loaded_at": datetime(day.year, day.month, day.day) + delay,
         }
         if draw.random() > 0.03:
             unseen = seed == 2 and draw.random() < 0.1
@@ -88,13 +93,16 @@ def statements(customers: range, start: date, seed: int) -> list[dict]:
 def labels() -> list[dict]:
     """Mostly learnable labels, with repeats, conflicts, invalid targets and orphans."""
     pairs = [(c, int((c % 3 == 0) != (c % 11 == 0))) for c in range(1, 260) if c % 17]
-    pairs += [(1, 0)] * 90 + [(2, 1), (17, None), (34, -1), (4, 7), (None, 1), (None, None), (999, 1)]
+    pairs += [(1, 0)] * 90
+    pairs += [(2, 1), (17, None), (34, -1), (4, 7), (None, 1), (None, None), (999, 1)]
     return [{"customer_id": customer, "target": target} for customer, target in pairs]
 
 
 def label_lines() -> list[dict]:
     """Every line under every header, and a file without one. Several files share a time."""
-    files = {name: enumerate([header, *LINES[i:]], 1) for i, (name, header) in enumerate(HEADERS.items())}
+    files = {
+        name: enumerate([header, *LINES[i:]], 1) for i, (name, header) in enumerate(HEADERS.items())
+    }
     files["headless.csv"] = enumerate(LINES, 2)
     lines = [(name, line_no, text) for name, content in files.items() for line_no, text in content]
     return [
@@ -152,9 +160,14 @@ def round_scores() -> list[dict]:
 def model_specs() -> list[dict]:
     """Fitted and unfitted models, some with settings that cannot be trained."""
     specs = [
-        ("main", "dart", 2, 4, True), ("never scored", "rf", 2, 4, True), ("Main", "gbdt", 3, 2, False),
-        ("MAIN", "rf", 2, 2, False), ("typo", "Dart", 2, 2, False), ("one fold", "rf", 1, 2, False),
-        ("no rounds", "gbdt", 2, 0, False), ("unset", None, None, None, False),
+        ("main", "dart", 2, 4, True),
+        ("never scored", "rf", 2, 4, True),
+        ("Main", "gbdt", 3, 2, False),
+        ("MAIN", "rf", 2, 2, False),
+        ("typo", "Dart", 2, 2, False),
+        ("one fold", "rf", 1, 2, False),
+        ("no rounds", "gbdt", 2, 0, False),
+        ("unset", None, None, None, False),
     ]
     names = ("model_name", "boosting_type", "n_cv_fold", "num_boost_round", "fitted")
     return [dict(zip(names, spec, strict=True), model_type="trees") for spec in specs]
@@ -165,10 +178,11 @@ def saved_trees() -> list[dict]:
     draw = random.Random(6)
     splits = [
         ("p_2_last", 0.5), ("b_5_max", 65520.0), ("b_9_mean", 0.3), ("s_8_min", 0.0),
-        ("d_42_std", 0.1), ("s_3_last_round2", 0.12), ("b_1_last_mean_diff", 0.0), ("p_3_diff1", 0.2),
-        ("b_38_nunique", 1.0), ("d_64_count", 2.0), ("b_2_mean", 1 / 3), ("d_999_last", 1.0),
-        ("d_39_last_round2", 9.0), ("p_2_std", None), ("b_30_last", 2.0), ("b_38_last", ["-1", "10"]),
-        ("d_63_last", ["KA", "", "KÄ", None]), ("d_64_last", []), ("d_44_last", ["3", "-128"]),
+        ("d_42_std", 0.1), ("s_3_last_round2", 0.12), ("b_1_last_mean_diff", 0.0),
+        ("p_3_diff1", 0.2), ("b_38_nunique", 1.0), ("d_64_count", 2.0), ("b_2_mean", 1 / 3),
+        ("d_999_last", 1.0), ("d_39_last_round2", 9.0), ("p_2_std", None), ("b_30_last", 2.0),
+        ("b_38_last", ["-1", "10"]), ("d_63_last", ["KA", "", "KÄ", None]),
+        ("d_64_last", []), ("d_44_last", ["3", "-128"]),
     ]
 
     def tree(size: int) -> list[dict]:

@@ -31,7 +31,7 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
 def started_together(request, run: Callable) -> Iterator[dict[Callable, Future]]:
     """Start ``run(job)`` for every ``job`` of the selected tests that use the calling fixture.
 
-    On small data a job mostly waits for planning, so running several at once saves most of the time.
+    On small data a job mostly waits for planning, so running several at once is much faster.
     """
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)

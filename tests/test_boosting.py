@@ -5,6 +5,9 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from riskspark.learning.boosting import Booster, train
 from riskspark.learning.cross_validation import Run, cross_validate, train_runs
@@ -86,16 +89,20 @@ def test_dropout_happens_in_half_the_rounds_and_shares_the_weight():
         before, dropped = booster.weights.copy(), booster.learning_weights() == 0
         booster.add(None)
         k = dropped.sum()
-        np.testing.assert_allclose(booster.weights, [*np.where(dropped, before * k / (k + 1), before), 0.01 / (k + 1)])
+        np.testing.assert_allclose(
+            booster.weights, [*np.where(dropped, before * k / (k + 1), before), 0.01 / (k + 1)]
+        )
         dropped_counts.append(k)
     assert max(dropped_counts) == 50 and 430 < np.count_nonzero(dropped_counts) < 550
     assert np.mean([k for k in dropped_counts[150:250] if k]) == pytest.approx(20, abs=3)
 
 
 def test_dropout_that_drops_nothing_is_plain_boosting(data):
-    plain, dart = (booster_for(data, replace(QUICK, boosting=b, dropout_chance=0)) for b in ("gbdt", "dart"))
+    plain, dart = (
+        booster_for(data, replace(QUICK, boosting=b, dropout_chance=0)) for b in ("gbdt", "dart")
+    )
     train(data, [plain, dart])
-    np.testing.assert_equal([list(tree) for tree in dart.trees], [list(tree) for tree in plain.trees])
+    np.testing.assert_equal(dart.trees, plain.trees)
     np.testing.assert_array_equal(dart.weights, plain.weights)
 
 
@@ -106,21 +113,24 @@ def test_the_model_does_not_depend_on_partitions_batches_or_where_sums_are_merge
     folder = Folder(cramped_spark, str(tmp_path))
     data = TrainingSet.prepare(features, folder / "codes", QUICK.seed)
     spread = replace(data, rows=data.rows.repartition(3), tasks=3)
-    assert rows_of(cross_validate(spread, QUICK, folder).out_of_fold) == rows_of(straight.out_of_fold)
+    run = cross_validate(spread, QUICK, folder)
+    assert rows_of(run.out_of_fold) == rows_of(straight.out_of_fold)
 
 
 def test_a_fold_model_never_sees_its_validation_labels(data):
-    flipped = data.rows.selectExpr("* EXCEPT (target)", "IF(seat % 2 = 0, 1 - target, target) AS target")
+    flipped = data.rows.selectExpr(
+        "* EXCEPT (target)", "IF(seat % 2 = 0, 1 - target, target) AS target"
+    )
     honest, misled = booster_for(data, QUICK), booster_for(data, QUICK)
     train(data, [honest])
     train(replace(data, rows=flipped), [misled])
-    np.testing.assert_equal([list(tree) for tree in misled.trees], [list(tree) for tree in honest.trees])
+    np.testing.assert_equal(misled.trees, honest.trees)
 
 
 def test_saved_models_reproduce_the_out_of_fold_predictions(store, straight):
     customers = training_customers(store.load("train"))
     for model in straight.load_models("mean"):
-        expected = straight.out_of_fold.where(f"fold = {model.fold}").select("customer_id", "prediction")
+        expected = straight.out_of_fold.where(f"fold = {model.fold}").drop("target", "fold")
         scored = score_customers([model], customers, half=True).drop("status")
         assert_same_table(scored.join(expected, "customer_id", "left_semi"), expected)
 
@@ -128,7 +138,9 @@ def test_saved_models_reproduce_the_out_of_fold_predictions(store, straight):
 def test_the_report_rates_each_fold_and_all_pooled(straight):
     scored = straight.out_of_fold.toPandas()
     assert straight.risk_score == pytest.approx(brute_force.risk_score(scored))
-    assert straight.fold_scores == pytest.approx([brute_force.risk_score(g) for _, g in scored.groupby("fold")])
+    assert straight.fold_scores == pytest.approx(
+        [brute_force.risk_score(g) for _, g in scored.groupby("fold")]
+    )
 
 
 def test_a_restart_skips_a_half_written_save_and_changes_no_bit(data, straight, folder):
@@ -137,7 +149,9 @@ def test_a_restart_skips_a_half_written_save_and_changes_no_bit(data, straight,
     with pytest.raises(RuntimeError, match="rounds left"):
         paused.finish()
     progress = Path(folder.path, "progress", "fold-1")
-    (progress / "from-round-0000004-0.npz").write_bytes(next(progress.glob("*.npz")).read_bytes()[:200])
+    (progress / "from-round-0000004-0.npz").write_bytes(
+        next(progress.glob("*.npz")).read_bytes()[:200]
+    )
 
     restarted = Run(data, QUICK, folder)
     train_runs(data, [restarted])
@@ -165,12 +179,40 @@ def test_an_incomplete_model_folder_is_refused(straight, folder, lost):
         FoldModel.load(folder / "copy")
 
 
-def test_growing_trees_together_learns_as_well_as_one_at_a_time(spark, sample_dir, folder):
-    store = FeatureStore(folder)
-    data = TrainingSet.prepare(store_training_features(spark, sample_dir, store), store.codes_folder, 42)
+@pytest.fixture(scope="module")
+def sample_data(spark, sample_dir, tmp_path_factory):
+    store = FeatureStore(Folder(spark, str(tmp_path_factory.mktemp("sample"))))
+    features = store_training_features(spark, sample_dir, store)
+    return TrainingSet.prepare(features, store.codes_folder, Settings.seed)
+
+
+def test_growing_trees_together_learns_as_well_as_one_at_a_time(sample_data):
+    settings = Settings("gbdt", rounds=20, max_depth=3)
+    boosters = [booster_for(sample_data, replace(settings, rounds_per_step=n)) for n in (10, 1)]
+    train(sample_data, boosters)
     together, alone = (
-        booster_for(data, Settings("gbdt", rounds=20, max_depth=3, rounds_per_step=n)) for n in (10, 1)
+        b.curve[0]["valid_log_loss"] - b.curve[-1]["valid_log_loss"] for b in boosters
     )
-    train(data, [together, alone])
-    gains = [b.curve[0]["valid_log_loss"] - b.curve[-1]["valid_log_loss"] for b in (together, alone)]
-    assert gains[1] > 0.03 and gains[0] == pytest.approx(gains[1], rel=0.02)
+    assert alone > 0.03 and together == pytest.approx(alone, rel=0.02)
+
+
+def test_the_forest_ranks_as_well_as_that_of_spark_ml(sample_data, folder):
+    settings = Settings("rf", rounds=20)
+    ours = cross_validate(sample_data, settings, folder).out_of_fold.where("fold = 0")
+
+    bytes_as_numbers = "transform(sequence(1, length(bins)), i -> ascii(substring(bins, i, 1)))"
+    rows = sample_data.rows.withColumn("features", array_to_vector(F.expr(bytes_as_numbers)))
+    stock = RandomForestClassifier(
+        labelCol="target", numTrees=20, maxDepth=7, minInstancesPerNode=40, maxBins=64,
+        bootstrap=False, subsamplingRate=0.5, featureSubsetStrategy="0.2", seed=1,
+    )
+    scored = stock.fit(rows.where("seat % 2 = 1")).transform(rows.where("seat % 2 = 0"))
+    theirs = scored.select("target", vector_to_array("probability")[1].alias("prediction"))
+    assert brute_force.auc(ours.toPandas()) > brute_force.auc(theirs.toPandas()) - 0.02 > 0.8
+
+
+def test_nothing_is_learnt_from_random_labels(sample_data, folder):
+    coin = F.expr("INT(pmod(hash(customer_id), 4) = 0)")
+    noise = replace(sample_data, rows=sample_data.rows.withColumn("target", coin))
+    run = cross_validate(noise, Settings("rf", rounds=20), folder)
+    assert brute_force.auc(run.out_of_fold.toPandas()) == pytest.approx(0.5, abs=0.07)

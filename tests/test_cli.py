@@ -22,7 +22,9 @@ def command(spark, capsys):
 def write_portfolio(folder: Path, name: str) -> pd.DataFrame:
     """Made-up statements of 600 customers, whose payments give away who defaults."""
     draws = np.random.default_rng(len(name))
-    labels = pd.DataFrame({"customer_ID": [f"{name}{i:x}" for i in range(600)], "target": draws.integers(2, size=600)})
+    labels = pd.DataFrame(
+        {"customer_ID": [f"{name}{i:x}" for i in range(600)], "target": draws.integers(2, size=600)}
+    )
     statements = labels.merge(pd.DataFrame({"S_2": ["2017-03-09", "2017-04-07"]}), how="cross")
     statements["P_2"] = draws.normal(-statements.pop("target"), 0.4).astype("float32")
     statements["D_63"] = draws.choice(["CO", "CR"], len(statements))
@@ -59,7 +61,15 @@ def test_life_of_a_model(command, tmp_path):
 
 def test_running_a_job_with_options(command, odd_dir, tmp_path):
     assert "bagging_sample" in command("jobs")
-    command("run", "bagging_sample", odd_dir, "rounds=2", "bag_fraction=1.0", "--result", tmp_path / "bags")
+    command(
+        "run",
+        "bagging_sample",
+        odd_dir,
+        "rounds=2",
+        "bag_fraction=1.0",
+        "--result",
+        tmp_path / "bags",
+    )
     bags = pd.read_parquet(tmp_path / "bags")
     assert set(bags.round_no) == {1, 2} and bags.in_bag.all()
     with pytest.raises(ValueError, match="has no option colour"):

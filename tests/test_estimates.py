@@ -28,7 +28,9 @@ def awkward_scores(spark):
         "few values": (common, np.round((noise + common / 2) / 1.5, 1)),
     }
     frames = [
-        pd.DataFrame({"model_name": name, "dataset": "oof", "target": t.astype(int), "prediction": p})
+        pd.DataFrame(
+            {"model_name": name, "dataset": "oof", "target": t.astype(int), "prediction": p}
+        )
         for name, (t, p) in rankings.items()
     ]
     return spark.createDataFrame(pd.concat(frames)).repartition(7)
@@ -85,7 +87,10 @@ def test_top_threshold_marks_four_percent_of_the_weight(estimates):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_percentile_edges(request, spark, tables):
     input_dir = request.getfixturevalue(tables)
-    cells = run_sql(input_dir, f"SELECT feature, value FROM {shared_sql.numeric_feature_cells('train_statements')}")
+    cells = run_sql(
+        input_dir,
+        f"SELECT feature, value FROM {shared_sql.numeric_feature_cells('train_statements')}",
+    )
     values = {name: np.sort(g.value) for name, g in cells.to_pandas().dropna().groupby("feature")}
     result = screening.approx_feature_bins(spark, input_dir).toPandas().sort_values("edge_no")
     assert set(result.feature) == set(values)
@@ -102,14 +107,19 @@ def test_active_customers_come_from_stored_sketches(request, spark, tables, empt
     input_dir = request.getfixturevalue(tables)
     estimated = audits.approx_active_customers(spark, input_dir, folder.path).toArrow()
     for dataset, rows in estimated.to_pandas().groupby("dataset"):
-        months = f"SELECT customer_id, date_trunc('month', s_2)::DATE AS month FROM {dataset}_statements"
-        exact = run_sql(input_dir, months).to_pandas().dropna()
+        columns = "customer_id, date_trunc('month', s_2)::DATE AS month"
+        exact = run_sql(
+            input_dir, f"SELECT {columns} FROM {dataset}_statements"
+        ).to_pandas().dropna()
         assert sorted(rows.statement_month) == sorted(set(exact.month))
         for row in rows.itertuples():
-            current, so_far = exact[exact.month == row.statement_month], exact[exact.month <= row.statement_month]
+            current = exact[exact.month == row.statement_month]
+            so_far = exact[exact.month <= row.statement_month]
             assert row.n_rows == len(current)
             assert row.customers == pytest.approx(current.customer_id.nunique(), rel=0.05, abs=3)
-            assert row.customers_so_far == pytest.approx(so_far.customer_id.nunique(), rel=0.05, abs=3)
+            assert row.customers_so_far == pytest.approx(
+                so_far.customer_id.nunique(), rel=0.05, abs=3
+            )
     assert_same_table(audits.approx_active_customers(spark, empty_dir, folder.path), estimated)
 
 
@@ -127,16 +137,21 @@ def test_bootstrap_agrees_with_plain_resampling(spark, sample_dir):
         assert row.risk_score == pytest.approx(brute_force.risk_score(ranked, order), abs=1e-12)
         assert row.boot_mean == pytest.approx(np.mean(plain), abs=spread / 2)
         assert 0.6 * spread <= row.std_error <= 1.5 * spread
-        assert (row.low, row.high) == pytest.approx(np.percentile(plain, [2.5, 97.5]), abs=1.5 * spread)
+        assert (row.low, row.high) == pytest.approx(
+            np.percentile(plain, [2.5, 97.5]), abs=1.5 * spread
+        )
 
 
 def test_every_resample_is_scored_exactly_across_stretches(cramped_spark, odd_dir, monkeypatch):
     monkeypatch.setattr(bootstrap, "STRETCH_ROWS", 7)
-    monkeypatch.setattr(bootstrap, "_copies", lambda draw, resample, rows: np.full(rows, resample + 1))
+    monkeypatch.setattr(
+        bootstrap, "_copies", lambda draw, resample, rows: np.full(rows, resample + 1)
+    )
     order = ["prediction", "customer_id", "score_id"]
     scores = read_rateable_scores(cramped_spark, odd_dir, "oof")
     ranked = scores.toPandas().sort_values(order, ascending=False)
-    for model, resample, score in rows_of(bootstrap.resampled_risk_scores(scores, ["model_name"], order, 3, 0)):
+    resampled = bootstrap.resampled_risk_scores(scores, ["model_name"], order, resamples=3, seed=0)
+    for model, resample, score in rows_of(resampled):
         targets = ranked.target[ranked.model_name == model].repeat(resample + 1)
         assert score == pytest.approx(brute_force.risk_score_in_order(targets), abs=1e-12)
 
@@ -146,7 +161,9 @@ def test_correlation_keeps_its_digits_beside_outliers(spark):
     rows = [(1e30, None, 5.0, 0.0)] * 9 + [(1.0 + i / 1024, i / 3, 0.1, 2.0 * i) for i in range(4)]
     features = spark.createDataFrame(rows, "far double, part double, step double, twice double")
     for layout in (features.coalesce(1), features.repartition(5)):
-        found = {(a, b): (n, r) for a, b, n, r in rows_of(pairwise_correlation(layout, features.columns))}
+        found = {
+            (a, b): (n, r) for a, b, n, r in rows_of(pairwise_correlation(layout, features.columns))
+        }
         assert found["far", "part"] == pytest.approx((4, 1))
         assert found["part", "step"] == (4, None)
         assert found["far", "step"] == pytest.approx((13, 1))

@@ -71,7 +71,16 @@ def test_merged_parts_of_any_histories_agree_with_pandas(spark, histories):
 
     series = [pd.Series(history, dtype=float) for history in histories]
     expected = [
-        (x.mean(), x.std(), x.min(), x.max(), x.ffill().iloc[-1], x.count(), x.nunique(), x.diff().iloc[-1])
+        (
+            x.mean(),
+            x.std(),
+            x.min(),
+            x.max(),
+            x.ffill().iloc[-1],
+            x.count(),
+            x.nunique(),
+            x.diff().iloc[-1],
+        )
         for x in series
     ]
     np.testing.assert_allclose(actual.toPandas()[COLUMNS].astype(float), expected, rtol=1e-6)
@@ -116,7 +125,8 @@ def test_half_precision_is_exact_at_every_value_midpoint_and_neighbour(spark):
 
 
 def test_two_decimals_is_float_arithmetic(spark):
-    ties, spread = np.arange(-20_000, 20_000) / 200, np.random.default_rng(0).lognormal(0, 8, 20_000)
+    ties = np.arange(-20_000, 20_000) / 200
+    spread = np.random.default_rng(0).lognormal(0, 8, 20_000)
     floats = np.concatenate([[0.125, 0.025, 2.675], ties, spread]).astype(np.float32)
     actual = evaluated(spark, two_decimals("x"), floats)
     np.testing.assert_array_equal(actual, floats.round(2))
@@ -139,7 +149,9 @@ def test_half_precision_table_rounds_floats_of_numeric_columns_only(spark, odd_d
 def test_repeated_labels_repeat_the_row_until_they_are_settled(spark):
     features = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "customer_id string, x int")
     pairs = [("a", None), ("b", 0), ("b", 1), ("b", 7), ("z", 1), (None, 0)]
-    attached = attach_labels(features, spark.createDataFrame(pairs, "customer_id string, target int"))
+    attached = attach_labels(
+        features, spark.createDataFrame(pairs, "customer_id string, target int")
+    )
     assert rows_of(attached) == [("a", 1, None), ("b", 2, 0), ("b", 2, 1), ("b", 2, 7)]
     assert rows_of(training_customers(attached)) == [("b", 2, 1)]
 

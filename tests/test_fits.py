@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from riskspark.learning import refit
@@ -9,14 +10,16 @@ from riskspark.learning.calibration import apply_calibration, fit_calibration
 from riskspark.learning.saved_models import load_last_fold
 from riskspark.operators.blending import select_blend
 from riskspark.operators.features import customer_features, feature_values
-from riskspark.plans import publishing, shared_sql, training
+from riskspark.plans import publishing, publishing_sql, shared_sql, training
 from riskspark.sources.stored_table import StoredTable
 from riskspark.sources.tables import read_rateable_scores, read_statements
 from tests import brute_force
-from tests.support import rows_of, run_sql
+from tests.support import assert_same_table, rows_of, run_sql
 
 
-@pytest.fixture(params=[("spark", "sample_dir"), ("cramped_spark", "odd_dir")], ids=["sample", "odd"])
+@pytest.fixture(
+    params=[("spark", "sample_dir"), ("cramped_spark", "odd_dir")], ids=["sample", "odd"]
+)
 def source(request):
     """A session and an input folder."""
     return tuple(map(request.getfixturevalue, request.param))
@@ -28,7 +31,9 @@ def starting_margins(targets):
 
 def test_boosted_stumps(source, folder):
     statistics = shared_sql.numeric_statistics("train_statements")
-    cells = run_sql(source[1], f"FROM {statistics} JOIN {shared_sql.LABELS} USING (customer_id)").to_pandas()
+    cells = run_sql(
+        source[1], f"FROM {statistics} JOIN {shared_sql.LABELS} USING (customer_id)"
+    ).to_pandas()
     inputs = cells.pivot(index=["customer_id", "target"], columns="column_name", values="x_last")
     inputs = inputs.add_suffix("_last").sort_index(axis=1)
     targets = inputs.index.get_level_values("target").to_numpy()
@@ -49,7 +54,9 @@ def test_boosted_stumps(source, folder):
         (g_left, h_left), (g_right, h_right) = (sides @ amounts).T, (~sides @ amounts).T
         gains = g_left**2 / (h_left + 2) + g_right**2 / (h_right + 2)
         i = np.flatnonzero(gains >= gains.max() * (1 - 1e-9))[0]
-        margins -= 0.01 * np.where(sides[i], g_left[i] / (h_left[i] + 2), g_right[i] / (h_right[i] + 2))
+        margins -= 0.01 * np.where(
+            sides[i], g_left[i] / (h_left[i] + 2), g_right[i] / (h_right[i] + 2)
+        )
 
     actual = rows_of(training.boosted_stumps(*source, folder.path))
     assert [row[:2] for row in actual] == inputs.index.tolist()
@@ -61,7 +68,9 @@ def test_refitted_leaves(source, folder, monkeypatch):
     monkeypatch.setattr(refit, "TREES_PER_LOOKUP", 7)
     trees = "(FROM saved_trees WHERE model_name = 'gbdt_quick' QUALIFY fold = max(fold) OVER ())"
     walks = shared_sql.tree_scores(trees, shared_sql.feature_cells("train_statements"))
-    customers = run_sql(source[1], f"FROM {walks} JOIN {shared_sql.LABELS} USING (customer_id)").to_pandas()
+    customers = run_sql(
+        source[1], f"FROM {walks} JOIN {shared_sql.LABELS} USING (customer_id)"
+    ).to_pandas()
     targets = customers.target.to_numpy()
 
     margins, expected = starting_margins(targets), []
@@ -77,7 +86,9 @@ def test_refitted_leaves(source, folder, monkeypatch):
 
     saved = load_last_fold(StoredTable(folder / "refitted_trees").read(), "gbdt_quick_refit")
     statements, layout = read_statements(*source, "train_statements")
-    scored = customer_features(statements, layout).select("customer_id", saved.margin(feature_values(layout)))
+    scored = customer_features(statements, layout).select(
+        "customer_id", saved.margin(feature_values(layout))
+    )
     np.testing.assert_allclose(customers.customer_id.map(dict(scored.collect())), margins)
 
 
@@ -101,11 +112,27 @@ def newest_scores(spark, input_dir):
 
 def test_greedy_blend(spark, sample_dir, folder):
     steps = rows_of(publishing.greedy_blend_selection(spark, sample_dir, folder.path))
-    assert steps == [(i, *s) for i, s in enumerate(greedy_steps(newest_scores(spark, sample_dir)), 1)]
+    assert steps == [
+        (i, *s) for i, s in enumerate(greedy_steps(newest_scores(spark, sample_dir)), 1)
+    ]
     shares = pd.Series([model for _, model, _ in steps]).value_counts(normalize=True).to_dict()
     assert dict(rows_of(StoredTable(folder / "blend_weights").read())) == pytest.approx(shares)
 
 
+def test_stored_blend_weights_are_applied_to_the_hold_out(source, folder):
+    latest = run_sql(source[1], publishing_sql.LATEST_PREDICTIONS).to_pandas()
+    weights = pd.DataFrame(
+        {"model_name": sorted(set(latest.model_name))[:2], "weight": [0.75, 0.25]}
+    )
+    StoredTable(folder / "blend_weights").replace(source[0].createDataFrame(weights))
+    expected = [
+        (customer, len(g), g.weight.sum(), np.average(g.prediction, weights=g.weight))
+        for customer, g in latest.merge(weights).groupby("customer_id")
+    ]
+    actual = rows_of(publishing.score_with_selected_blend(*source, folder.path))
+    np.testing.assert_allclose(actual, expected, rtol=1e-13)
+
+
 def test_greedy_blend_on_odd_rows(cramped_spark, odd_dir):
     """One model calls everybody a default, which leaves a single class until it is set aside."""
     assert publishing.greedy_blend_selection(cramped_spark, odd_dir).isEmpty()
@@ -122,13 +149,28 @@ def test_calibration_ends_where_the_gradient_vanishes(source, folder):
         clipped = rows.prediction.clip(1e-6, 0.999999)
         z = np.log(clipped / (1 - clipped))
         assert fit.n_rows == len(rows)
-        assert fit.loss_before == pytest.approx(brute_force.log_loss(rows.target, clipped), rel=1e-9)
+        assert fit.loss_before == pytest.approx(
+            brute_force.log_loss(rows.target, clipped), rel=1e-9
+        )
         if fit.model_name in ("only_ones", "tied"):
             assert (fit.intercept, fit.slope, fit.loss_after) == (None, None, None)
             continue
         error = brute_force.sigmoid(fit.intercept + fit.slope * z) - rows.target
         assert (error.mean(), (error * z).mean()) == pytest.approx((0, 0), abs=1e-10)
-        assert fit.loss_after == pytest.approx(brute_force.log_loss(rows.target, rows.calibrated), rel=1e-9)
+        assert fit.loss_after == pytest.approx(
+            brute_force.log_loss(rows.target, rows.calibrated), rel=1e-9
+        )
+
+
+def test_stored_corrections_are_applied_to_the_hold_out(source, folder):
+    actual = publishing.calibrated_predictions(*source, folder.path)
+    corrections = StoredTable(folder / "calibration").read().toPandas()
+    latest = run_sql(source[1], publishing_sql.LATEST_PREDICTIONS).to_pandas()
+    rows = latest.merge(corrections, how="left")
+    clipped = rows.prediction.clip(1e-6, 0.999999)
+    margins = rows.intercept + rows.slope * np.log(clipped / (1 - clipped))
+    expected = rows.assign(calibrated=brute_force.sigmoid(margins))[actual.columns]
+    assert_same_table(actual, pa.Table.from_pandas(expected))
 
 
 def test_calibration_of_separated_reversed_and_narrow_predictions(spark):
@@ -136,7 +178,9 @@ def test_calibration_of_separated_reversed_and_narrow_predictions(spark):
         "separated": [(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.9)],
         "separated the other way": [(1, 0.1), (0, 0.9)],
         "barely overlapping": [(0, 0.0)] * 500 + [(1, 0.49), (0, 0.5)] + [(1, 1.0)] * 500,
-        "narrow and reversed": [(1, 0.25), (1, 0.25), (0, 0.25), (1, 0.2500001), *[(0, 0.2500001)] * 3],
+        "narrow and reversed": [
+            (1, 0.25), (1, 0.25), (0, 0.25), (1, 0.2500001), *[(0, 0.2500001)] * 3
+        ],
     }
     rows = [(name, *row) for name, case in cases.items() for row in case]
     scored = spark.createDataFrame(rows, "model_name string, target int, prediction double")

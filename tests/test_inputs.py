@@ -17,7 +17,8 @@ from tests.support import rows_of, run_sql
 def features_with(spark, *classes):
     """One customer for each pair of a latest ``b_38`` and ``d_63``."""
     rows = [(i, *pair) for i, pair in enumerate(classes)]
-    return spark.createDataFrame(rows, "customer_id int, b_38_last int, d_63_last string").selectExpr(
+    latest = spark.createDataFrame(rows, "customer_id int, b_38_last int, d_63_last string")
+    return latest.selectExpr(
         "*",
         *[f"FLOAT(0.1) AS x_{s}" for s in ("mean", "std", "min", "max", "last", "diff1")],
         *[f"2049 AS {name}_{s}" for name in ("b_38", "d_63") for s in ("count", "nunique")],
@@ -55,9 +56,11 @@ def test_inputs_are_recorded_and_picked_by_name(spark, codes):
     names, row = InputNames.of_matrix(matrix), matrix.first()
     values = dict(zip(names.names, row.inputs, strict=True))
     assert names.categorical == ("b_38_last", "d_63_last") and row.unseen_columns == 1
-    assert [values[n] for n in ("x_mean", "b_38_count", "b_38_last", "d_63_last")] == [0.0999755859375, 2049, 2, None]
+    expected = {"x_mean": 0.0999755859375, "b_38_count": 2049, "b_38_last": 2, "d_63_last": None}
+    assert expected.items() <= values.items()
 
-    assert input_matrix(features.select(features.columns[::-1]), codes, names, half=True).first() == row
+    reordered = features.select(features.columns[::-1])
+    assert input_matrix(reordered, codes, names, half=True).first() == row
     with pytest.raises(ValueError, match="lack the model inputs.*x_std"):
         input_matrix(features.drop("x_std"), codes, names)
 
@@ -65,7 +68,9 @@ def test_inputs_are_recorded_and_picked_by_name(spark, codes):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_folds_are_even_overall_and_by_label(request, spark, tables):
     input_dir = request.getfixturevalue(tables)
-    expected = run_sql(input_dir, f"FROM {shared_sql.LABELS} SEMI JOIN train_statements USING (customer_id)")
+    expected = run_sql(
+        input_dir, f"FROM {shared_sql.LABELS} SEMI JOIN train_statements USING (customer_id)"
+    )
     labels = expected.to_pandas().set_index("customer_id").target.sort_index()
     for folds, dealt in jobs.stratified_folds(spark, input_dir).toPandas().groupby("n_folds"):
         assert dealt.set_index("customer_id").target.sort_index().equals(labels)
@@ -82,7 +87,9 @@ def test_the_shuffle_depends_on_the_seed_and_not_on_the_layout(spark):
     seats = rows_of(deal(customers, 42))
     assert sorted(seat for *_, seat in seats) == list(range(500))
     assert rows_of(deal(customers.repartition(7), 42)) == seats
-    agreeing = sum(a[2] % 2 == b[2] % 2 for a, b in zip(seats, rows_of(deal(customers, 43)), strict=True))
+    agreeing = sum(
+        a[2] % 2 == b[2] % 2 for a, b in zip(seats, rows_of(deal(customers, 43)), strict=True)
+    )
     assert 200 < agreeing < 300
 
 
@@ -92,7 +99,9 @@ def test_one_fold_is_refused(spark, odd_dir):
 
 
 def test_both_sides_of_a_stored_fold_can_be_loaded(spark, odd_dir, folder):
-    counts = {row[:2]: row[2] for row in rows_of(jobs.write_fold_splits(spark, odd_dir, folder.path))}
+    counts = {
+        row[:2]: row[2] for row in rows_of(jobs.write_fold_splits(spark, odd_dir, folder.path))
+    }
     train, valid = fold_sides(StoredTable(folder / "fold_splits").read(), 3)
     assert (train.count(), valid.count()) == (counts[3, "train"], counts[3, "valid"])
     assert train.join(valid, "customer_id", "left_semi").isEmpty() and "p_2_mean" in train.columns
@@ -109,6 +118,10 @@ def test_bags_hold_half_and_change_every_ten_rounds(spark, sample_dir):
 
 def test_bag_fraction_and_seed(spark):
     customers = spark.range(10_000).selectExpr("id AS customer_id")
-    conditions = [in_bag(1, 0, 1.0), in_bag(1, 0, 0.1), f"({in_bag(1, 0, 0.5)}) = ({in_bag(2, 0, 0.5)})"]
-    everyone, tenth, agreeing = customers.selectExpr(*[f"count_if({c})" for c in conditions]).first()
+    conditions = [
+        in_bag(1, 0, 1.0), in_bag(1, 0, 0.1), f"({in_bag(1, 0, 0.5)}) = ({in_bag(2, 0, 0.5)})"
+    ]
+    everyone, tenth, agreeing = customers.selectExpr(
+        *[f"count_if({c})" for c in conditions]
+    ).first()
     assert everyone == 10_000 and 900 < tenth < 1_100 and 4_800 < agreeing < 5_200

@@ -59,6 +59,7 @@ JOBS = {
     scoring.column_ablation_importance: scoring_sql.COLUMN_ABLATION,
     scoring.explain_scores_by_family: scoring_sql.FAMILY_CONTRIBUTIONS,
     scoring.monthly_score_history: scoring_sql.SCORE_HISTORY,
+    scoring.risk_band_migration: scoring_sql.BAND_MIGRATION,
     rating.rank_by_score: rating_sql.SCORE_RANKS,
     rating.lorenz_curve: rating_sql.LORENZ_CURVE,
     rating.capture_rate: rating_sql.CAPTURE_RATES,
@@ -70,6 +71,7 @@ JOBS = {
     rating.model_report: rating_sql.MODEL_REPORT,
     rating.model_leaderboard: rating_sql.LEADERBOARD,
     rating.risk_score_by_segment: rating_sql.SEGMENT_RISK_SCORES,
+    rating.prediction_drift: rating_sql.PREDICTION_DRIFT,
     curves.union_fold_predictions: curves_sql.FINAL_FOLD_PREDICTIONS,
     curves.learning_curve: curves_sql.LEARNING_CURVES,
     curves.early_stopping: curves_sql.STOPPING_ROUNDS,

@@ -11,7 +11,7 @@ from riskspark.operators.labels import parse_label_lines
 from riskspark.operators.merging import LabelTable, LatestVersions, StatementStore, split_deliveries
 from riskspark.plans import loading_sql
 from riskspark.sources.tables import read_table
-from tests.support import Stopped, assert_same_table, rows_of, run_sql, stopping_at_commit
+from tests.support import Stopped, assert_same_table, run_sql, stopping_at_commit
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,7 @@ def test_loading_statements_again_changes_neither_table(statements, layout, fold
     assert clean.where("isnan(p_2)").isEmpty()
     assert all("/statement_month=" in path for path in clean.inputFiles())
     assert set(statements.columns) < set(quarantine.columns)
-    assert rows_of(quarantine.select("status").distinct()) == [("empty",), ("no_customer",), ("no_date",)]
+    assert {row.status for row in quarantine.collect()} == {"empty", "no_customer", "no_date"}
 
 
 @pytest.mark.parametrize("stop_at", [1, 2])
@@ -77,7 +77,8 @@ def test_a_refresh_counts_its_delivery_once(statements, layout, folder, stop_at)
     assert_same_table(live.table.read(), before)
     written = live.apply(delivery, "second")
     live.apply(earlier, "first")
-    assert rows_of(written.select("customer_id")) == rows_of(delivery.select("customer_id").dropna().distinct())
+    named = delivery.select("customer_id").dropna().distinct()
+    assert_same_table(written.select("customer_id"), named)
     assert_same_table(live.table.read(), customer_features(statements, layout))
 
 

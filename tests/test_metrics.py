@@ -25,7 +25,12 @@ CASES = {
 @pytest.mark.parametrize("session", ["spark", "cramped_spark"])
 def test_known_rankings(request, session):
     rows = [
-        {"ranking": name, "customer_id": customer, "target": target, "prediction": predictions[customer]}
+        {
+            "ranking": name,
+            "customer_id": customer,
+            "target": target,
+            "prediction": predictions[customer],
+        }
         for name, (targets, predictions, _) in CASES.items()
         for customer, target in enumerate(targets)
     ]
@@ -49,7 +54,9 @@ def test_risk_score_survives_an_increasing_change_and_another_layout(spark, samp
         ranking_metrics(rows, ["model_name"], ("prediction", "customer_id", "score_id"))
         for rows in (scores, changed)
     )
-    assert_same_table(after.select("model_name", "risk_score"), before.select("model_name", "risk_score"))
+    assert_same_table(
+        after.select("model_name", "risk_score"), before.select("model_name", "risk_score")
+    )
 
 
 def watched(patience, losses, scores):

@@ -45,7 +45,9 @@ def test_lookup_join_equals_a_plain_join_and_leaves_heavy_keys_spread(cramped_sp
 
 
 def test_latest_row_wins_as_a_whole(spark):
-    rows = spark.createDataFrame([(1, 5, "old"), (1, 6, None), (2, None, "only")], "k int, at int, v string")
+    rows = spark.createDataFrame(
+        [(1, 5, "old"), (1, 6, None), (2, None, "only")], "k int, at int, v string"
+    )
     assert rows_of(latest_rows(rows, ["k"], ["at"], "n")) == [(1, 6, None, 2), (2, None, "only", 1)]
 
 

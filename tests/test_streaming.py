@@ -47,20 +47,26 @@ def layout(spark, odd_dir):
 
 
 def test_features(run_with_crash, layout, odd_dir, folder):
-    consumer = run_with_crash(lambda: consumers.FeatureUpdater(folder, layout), ["test_statements"], 3)
+    consumer = run_with_crash(
+        lambda: consumers.FeatureUpdater(folder, layout), ["test_statements"], 3
+    )
     features = consumer.table.read().selectExpr("customer_id", *packed_features(layout))
     assert_same_table(features, run_sql(odd_dir, jobs_sql.CURRENT_FEATURES))
 
 
 def test_predictions(run_with_crash, spark, layout, odd_dir, folder):
     model = saved_model(spark, odd_dir, "dart_main")
-    consumer = run_with_crash(lambda: consumers.CustomerScorer(folder, layout, model), ["test_statements"], 4)
+    consumer = run_with_crash(
+        lambda: consumers.CustomerScorer(folder, layout, model), ["test_statements"], 4
+    )
     assert_same_table(consumer.table.read(), run_sql(odd_dir, jobs_sql.CURRENT_PREDICTIONS))
 
 
 @pytest.mark.parametrize("stop_at", [5, 6], ids=["before the figures", "after the figures"])
 def test_intake(run_with_crash, layout, odd_dir, folder, stop_at):
-    consumer = run_with_crash(lambda: consumers.StatementIntake(folder, layout), ["train_statements"], stop_at)
+    consumer = run_with_crash(
+        lambda: consumers.StatementIntake(folder, layout), ["train_statements"], stop_at
+    )
     assert_same_table(consumer.table.read(), run_sql(odd_dir, jobs_sql.MONTHLY_INTAKE))
     clean, quarantine = consumer.statements.clean.read(), consumer.statements.quarantine.read()
     assert_same_table(
@@ -70,7 +76,9 @@ def test_intake(run_with_crash, layout, odd_dir, folder, stop_at):
 
 
 def test_label_matching(run_with_crash, odd_dir, folder):
-    consumer = run_with_crash(lambda: consumers.LabelMatcher(folder), ["train_statements", "default_labels"], 2)
+    consumer = run_with_crash(
+        lambda: consumers.LabelMatcher(folder), ["train_statements", "default_labels"], 2
+    )
     assert_same_table(consumer.table.read(), run_sql(odd_dir, jobs_sql.TRAINABLE_CUSTOMERS))
 
 

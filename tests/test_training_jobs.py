@@ -14,7 +14,9 @@ from riskspark.sources.files import Folder
 from tests import brute_force
 from tests.support import run_sql, started_together
 
-CROSS_VALIDATIONS = [training.cross_validate_dart, training.cross_validate_gbdt, training.cross_validate_forest]
+CROSS_VALIDATIONS = [
+    training.cross_validate_dart, training.cross_validate_gbdt, training.cross_validate_forest
+]
 
 
 def of(*jobs):
@@ -55,7 +57,8 @@ def training_labels(sample_dir) -> dict[int, int]:
 
 def read_csv(folder: Path, pattern: str) -> pd.DataFrame:
     parts = [pd.read_csv(part, float_precision="round_trip") for part in folder.glob(pattern)]
-    return pd.concat([part for part in parts if len(part)]).rename(columns={"customer_ID": "customer_id"})
+    rows = pd.concat([part for part in parts if len(part)])
+    return rows.rename(columns={"customer_ID": "customer_id"})
 
 
 def by_customer(rows: pd.DataFrame, column: str) -> dict:
@@ -73,40 +76,54 @@ def test_cross_validation(spark, result, output, training_labels):
 
     written = read_csv(output, "runs/*/out_of_fold_csv/*/*.csv")
     assert by_customer(written, "prediction") == by_customer(result, "prediction")
-    models = [FoldModel.load(Folder(spark, str(path))) for path in sorted(output.glob("runs/*/fold-*"))]
-    assert [(m.fold, len(m.inputs.names), len(m.inputs.categorical)) for m in models] == [(0, 188, 11), (1, 188, 11)]
+    models = [
+        FoldModel.load(Folder(spark, str(path))) for path in sorted(output.glob("runs/*/fold-*"))
+    ]
+    shapes = [(m.fold, len(m.inputs.names), len(m.inputs.categorical)) for m in models]
+    assert shapes == [(0, 188, 11), (1, 188, 11)]
 
 
 @of(training.train_and_score_customers)
 def test_from_statements_to_prediction_file(spark, sample_dir, job, result, output, labels):
-    unseen = by_customer(run_sql(sample_dir, inputs_sql.SCORING_MATRIX).to_pandas(), "unseen_columns")
-    assert by_customer(result, "status") == {c: "unseen_category" if n else "ok" for c, n in unseen.items()}
+    unseen = by_customer(
+        run_sql(sample_dir, inputs_sql.SCORING_MATRIX).to_pandas(), "unseen_columns"
+    )
+    assert by_customer(result, "status") == {
+        c: "unseen_category" if n else "ok" for c, n in unseen.items()
+    }
     assert result.prediction.isna().equals(result.status != "ok")
     usable = result[result.status == "ok"]
     assert brute_force.auc(usable.merge(labels)) >= 0.8
-    assert by_customer(read_csv(output, "predictions/*/*.csv"), "prediction") == by_customer(usable, "prediction")
+    written = read_csv(output, "runs/*/scores/*/predictions/*/*.csv")
+    assert by_customer(written, "prediction") == by_customer(usable, "prediction")
 
     finished = {*output.glob("*_fe/**/*"), *output.glob("runs/**/*")}
     with pytest.raises(UnseenCategoryError):
         job(spark, sample_dir, str(output), strict=True)
+    assert job(spark, sample_dir, str(output)).count() == len(result)
     assert {*output.glob("*_fe/**/*"), *output.glob("runs/**/*")} == finished
 
 
 @of(training.train_registered_models)
 def test_registered_models(spark, sample_dir, job, result, output, training_labels):
     models = result.set_index("model_name").sort_index()
-    trained, failed = models.loc[["forest_next", "gbdt_next"]], models.loc[["one_fold", "typo_mode"]]
+    trained = models.loc[["forest_next", "gbdt_next"]]
+    failed = models.loc[["one_fold", "typo_mode"]]
     assert len(models) == 4 and set(trained.status) == {"ok"} and set(failed.status) == {"failed"}
-    assert trained.fold_models.tolist() == [3, 2] and set(trained.oof_rows) == {len(training_labels)}
+    assert trained.fold_models.tolist() == [3, 2]
+    assert set(trained.oof_rows) == {len(training_labels)}
     assert failed.drop(columns="status").isna().all(axis=None)
     for name, score in trained.train_score.items():
         written = read_csv(output, f"models/{name}-*/*/out_of_fold_csv/*/*.csv")
         assert 0.3 <= score == pytest.approx(brute_force.risk_score(written))
 
-    listing = ModelRegistry(Folder(spark, str(output / "models"))).listing().toPandas().set_index("model_name")
-    assert len(listing) == 10 and listing.fitted["gbdt_next"] and "'drat'" in listing.message["typo_mode"]
+    registry = ModelRegistry(Folder(spark, str(output / "models")))
+    listing = registry.listing().toPandas().set_index("model_name")
+    assert len(listing) == 10 and listing.fitted["gbdt_next"]
+    assert "'drat'" in listing.message["typo_mode"]
     finished = set(output.glob("models/*_next-*/**/*"))
-    assert job(spark, sample_dir, str(output)).toPandas().set_index("model_name").sort_index().equals(models)
+    again = job(spark, sample_dir, str(output)).toPandas()
+    assert again.set_index("model_name").sort_index().equals(models)
     assert set(output.glob("models/*_next-*/**/*")) == finished
 
 
@@ -134,14 +151,17 @@ def test_early_stopping(spark, result, output):
         assert curve.round_no.tolist() == list(range(1, len(curve) + 1))
         watch = StallWatch(patience=3)
         for row in curve.itertuples():
-            watch.observe(row.round_no, {"log_loss": row.valid_log_loss, "risk_score": row.valid_risk_score})
+            watch.observe(
+                row.round_no, {"log_loss": row.valid_log_loss, "risk_score": row.valid_risk_score}
+            )
         verdict, (best,) = watch.verdict(), curve[curve.is_best].itertuples()
         assert (verdict.stop_round, verdict.best_round) == (len(curve), best.round_no)
         assert watch.stalled or len(curve) == 15
         assert curve.train_log_loss.is_monotonic_decreasing and best.valid_risk_score >= 0.2
 
         kept = predictions[predictions.fold == fold]
-        assert brute_force.log_loss(kept.target, kept.prediction) == pytest.approx(best.valid_log_loss)
+        loss = brute_force.log_loss(kept.target, kept.prediction)
+        assert loss == pytest.approx(best.valid_log_loss)
         assert brute_force.risk_score(kept) == pytest.approx(best.valid_risk_score)
         model = FoldModel.load(Folder(spark, str(next(output.glob(f"rated_runs/*/fold-{fold}")))))
         assert max(model.ensemble.trees["round_no"].to_pylist()) == best.round_no
@@ -152,9 +172,13 @@ def test_tuning(result, output, training_labels):
     assert len(result) == 6 and set(result.oof_rows) == {len(training_labels)}
     assert result.risk_score[result.is_best].tolist() == [result.risk_score.max()]
     for row in result.itertuples():
-        written = read_csv(output, f"runs/{row.boosting_type}-{row.num_boost_round}rounds*/*_csv/*/*.csv")
+        written = read_csv(
+            output, f"runs/{row.boosting_type}-{row.num_boost_round}rounds*/*_csv/*/*.csv"
+        )
         assert 0.3 <= row.risk_score == pytest.approx(brute_force.risk_score(written))
-        assert row.log_loss == pytest.approx(brute_force.log_loss(written.target, written.prediction))
+        assert row.log_loss == pytest.approx(
+            brute_force.log_loss(written.target, written.prediction)
+        )
         assert row.log_loss < brute_force.log_loss(written.target, written.target.mean())
 
 

@@ -64,10 +64,12 @@ def test_growing_by_levels_gives_the_best_first_tree(seed):
     while growing.open_leaves:
         reached = growing.tree.leaves(bins.T, np.arange(len(bins)))
         inside = {leaf: reached == leaf for leaf in growing.open_leaves}
-        growing.learn({n: best_split(histogram(bins[r], sums[:, r]), numeric, settings) for n, r in inside.items()})
+        filled = {leaf: histogram(bins[rows], sums[:, rows]) for leaf, rows in inside.items()}
+        growing.learn({leaf: best_split(filled[leaf], numeric, settings) for leaf in filled})
     reached = growing.tree.leaves(bins.T, np.arange(len(bins)))
 
-    assert {tuple(np.flatnonzero(reached == leaf)) for leaf in set(reached)} == set(map(tuple, leaves))
+    groups = {tuple(np.flatnonzero(reached == leaf)) for leaf in set(reached)}
+    assert groups == set(map(tuple, leaves))
     for rows in leaves:
         gradient, curvature, _ = sums[:, rows].sum(axis=1)
         assert growing.tree.value[reached[rows[0]]] == pytest.approx(-gradient / (curvature + 2))
@@ -92,15 +94,19 @@ def test_walks_that_reach_no_leaf_value_add_nothing(spark):
     trees = {
         "leaves the list": [split_on("x", 1, 9, threshold=0.0), one],
         "has no child": [split_on("x", None, 1, threshold=0.0), ten],
-        "runs in a circle": [split_on("x", 1, 1, threshold=0.0), split_on("x", 0, -1, threshold=0.0)],
+        "runs in a circle": [
+            split_on("x", 1, 1, threshold=0.0), split_on("x", 0, -1, threshold=0.0)
+        ],
         "is empty": [],
         "ends at a null": [split_on("x", 1, 2, threshold=0.0), None, {}],
         "compares text": [split_on("text", 1, 2, threshold=20.0, missing_left=True), one, ten],
     }
-    rows = [{"round_no": i, "weight": 2.0, "nodes": nodes} for i, nodes in enumerate(trees.values())]
+    rows = [
+        {"round_no": i, "weight": 2.0, "nodes": nodes} for i, nodes in enumerate(trees.values())
+    ]
     model, values = Ensemble(pa.Table.from_pylist(rows, TREES_SCHEMA)), {"x": "x", "text": "text"}
     features = spark.createDataFrame([(0.0, "10"), (0.5, "KA")], "x double, text string")
-    assert [tuple(r) for r in features.select(model.margin(values), model.leaves(values)).collect()] == [
+    assert features.select(model.margin(values), model.leaves(values)).collect() == [
         (4.0, [1, NO_LEAF, NO_LEAF, NO_LEAF, 1, 1]),
         (40.0, [NO_LEAF, 1, NO_LEAF, NO_LEAF, 2, 2]),
     ]
@@ -120,4 +126,6 @@ def test_invalid_settings_are_refused(wrong):
 
 
 def test_fewer_trees_share_a_step_as_the_learning_rate_rises():
-    assert [Settings(learning_rate=rate).step_size for rate in (0.01, 0.05, 0.1, 1)] == [10, 2, 1, 1]
+    assert [
+        Settings(learning_rate=rate).step_size for rate in (0.01, 0.05, 0.1, 1)
+    ] == [10, 2, 1, 1]
