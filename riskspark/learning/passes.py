@@ -27,7 +27,13 @@ MARGIN_GRID = 2.0**-44
 
 _BYTES_PER_BIN = 3 * 8
 _ARRAYS_PER_BATCH = 32
-_KEYED_ARRAYS = StructType().add("key", IntegerType()).add("numbers", BinaryType())
+_KEYED_ARRAYS = (
+    StructType()
+    .add("key", IntegerType())
+    .add("size", IntegerType())
+    .add("non_zero", BinaryType())
+    .add("numbers", BinaryType())
+)
 
 
 def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
@@ -144,17 +150,28 @@ class Stage(NamedTuple):
 
 
 def _encode(arrays: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Keyed arrays, flattened, as rows. Most bins are empty, so a zero takes just one bit."""
     remaining = iter(arrays)
-    while packed := {key: array.tobytes() for key, array in islice(remaining, _ARRAYS_PER_BATCH)}:
-        keys = pa.array(list(packed), pa.int32())
-        yield pa.record_batch({"key": keys, "numbers": list(packed.values())})
+    while some := {key: array.ravel() for key, array in islice(remaining, _ARRAYS_PER_BATCH)}:
+        yield pa.record_batch(
+            {
+                "key": pa.array(list(some), pa.int32()),
+                "size": pa.array(map(len, some.values()), pa.int32()),
+                "non_zero": [np.packbits(array != 0).tobytes() for array in some.values()],
+                "numbers": [array.compress(array != 0).tobytes() for array in some.values()],
+            }
+        )
 
 
 def _totals(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    """The sum of the encoded arrays of each key."""
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for key, numbers in zip(batch["key"].to_pylist(), batch["numbers"], strict=True):
-            totals[key] = totals.get(key, 0.0) + np.frombuffer(numbers.as_buffer())
+        for key, size, non_zero, numbers in zip(*batch.to_pydict().values(), strict=True):
+            if key not in totals:
+                totals[key] = np.zeros(size)
+            flags = np.unpackbits(np.frombuffer(non_zero, np.uint8)).view(bool)
+            totals[key][flags.nonzero()] += np.frombuffer(numbers)
     return totals
 
 

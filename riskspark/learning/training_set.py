@@ -19,6 +19,9 @@ from riskspark.operators.sampling import deal, fold_class_counts
 from riskspark.sources.files import Folder
 from riskspark.sources.workspace import cached, materialize
 
+# A small training set is spread over the cores only while each task gets this many rows.
+LEAST_ROWS_PER_TASK = 4_000
+
 
 def fit_training_matrix(
     features: DataFrame, codes_folder: Folder, half: bool = True
@@ -74,6 +77,9 @@ class TrainingSet:
             )
             .collect()[0]
         )
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if tasks < (wanted := min(cores, max(2, customers // LEAST_ROWS_PER_TASK))):
+            rows, tasks = rows.repartition(wanted, KEY), wanted
         digest = hashlib.sha256(repr((customers, checksum, bins, binning.inputs)).encode())
         digest.update(np.concatenate(binning.marks).tobytes())
         return cls(rows, codes, binning, seed, customers, positives, tasks, digest.hexdigest())
