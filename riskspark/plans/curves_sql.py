@@ -2,9 +2,9 @@
 
 from riskspark.plans import shared_sql as shared
 
-FINAL_FOLD_PREDICTIONS = """
+FINAL_FOLD_PREDICTIONS = f"""
 SELECT model_name, customer_id, fold, target,
-    if(isnan(predictions[-1]), NULL, predictions[-1]) AS prediction,
+    {shared.without_nan("predictions[-1]")} AS prediction,
     len(predictions)::INT AS round_no, count(*) OVER same_customer AS candidates
 FROM round_scores WHERE dataset = 'valid' AND len(predictions) > 0
 WINDOW same_customer AS (PARTITION BY model_name, customer_id)

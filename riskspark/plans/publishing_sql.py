@@ -5,8 +5,8 @@ from riskspark.plans import shared_sql as shared
 _NEWEST = """QUALIFY row_number() OVER (
     PARTITION BY model_name, customer_id ORDER BY scored_at DESC, score_id DESC) = 1"""
 
-EXPORTED_PREDICTIONS = """
-SELECT model_name, customer_id, target, if(isnan(prediction), NULL, prediction) AS prediction
+EXPORTED_PREDICTIONS = f"""
+SELECT model_name, customer_id, target, {shared.without_nan("prediction")} AS prediction
 FROM past_scores WHERE dataset = 'oof'"""
 
 LATEST_PREDICTIONS = f"""

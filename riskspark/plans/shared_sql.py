@@ -24,10 +24,19 @@ OUT_OF_FOLD_SCORES = f"(FROM {RATEABLE_SCORES} WHERE dataset = 'oof')"
 ROW_LOSS = "-ln(greatest(if(target = 1, prediction, 1 - prediction), 1e-15))"
 
 
+def without_nan(value: str) -> str:
+    """Null in place of NaN.
+
+    The test goes by spelling: DuckDB may fold ``isnan`` to false from Parquet statistics, which
+    leave NaN out.
+    """
+    return f"if({value}::VARCHAR LIKE '%nan', NULL, {value})"
+
+
 def known(column: str) -> str:
     """A statement column with null in place of NaN, and with only one zero."""
     is_float = STATEMENT_COLUMNS[column] in ("float", "double")
-    return f"if(isnan({column}), NULL, if({column} = 0, 0, {column}))" if is_float else column
+    return f"if({without_nan(column)} = 0, 0, {without_nan(column)})" if is_float else column
 
 
 MISSING_VALUES = " + ".join(f"({known(name)} IS NULL)::INT" for name in MEASURED)
@@ -61,7 +70,7 @@ def numeric_statistics(statements: str, key: str = "customer_id") -> str:
     others = ", ".join(sorted({*_BOOKKEEPING, *CATEGORICAL, *key.split(", "), "age"}))
     return f"""(
         WITH cells AS (
-            SELECT {key}, age, column_name, if(isnan(raw), NULL, raw) AS x,
+            SELECT {key}, age, column_name, {without_nan("raw")} AS x,
                 x - avg(x) OVER (PARTITION BY {key}, column_name) AS gap
             FROM (SELECT {key}, age, COLUMNS(* EXCLUDE ({others}))::DOUBLE
                   FROM {_aged(statements, key)})
