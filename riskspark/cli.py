@@ -65,6 +65,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in all_jobs().items():
+        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+
+
 def _run(args: argparse.Namespace) -> None:
     rows = run_job(get_session(), args.job, args.input_dir, dict(args.options))
     if args.result:
@@ -98,14 +103,11 @@ def _manage(args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
+    """Carry out one command. A request that is refused ends with its reason and status 1."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskspark").setLevel(logging.INFO)
-    if args.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
-    elif args.command == "run":
-        _run(args)
-    else:
-        _manage(args)
+    try:
+        {"jobs": _list_jobs, "run": _run}.get(args.command, _manage)(args)
+    except (ValueError, LookupError, FileNotFoundError) as refusal:
+        raise SystemExit(f"riskspark: {refusal}") from refusal

@@ -95,11 +95,11 @@ def select_blend(scored: DataFrame, steps: int) -> list[tuple[str, float]]:
     chosen: list[tuple[int, float]] = []
     for size in range(1, steps + 1):
         members = constant([model_no for model_no, _ in chosen], "ARRAY<INT>")
-        candidates = (
-            common.rows.withColumn("members", members)
-            .selectExpr("*", "aggregate(members, 0D, (s, m) -> s + predictions[m]) AS so_far")
-            .selectExpr(KEY, "target", "so_far", "posexplode(predictions) AS (model_no, added)")
-            .selectExpr("*", f"round((so_far + added) / {size}, {BLEND_DECIMALS}) AS prediction")
+        mean = f"added -> round((so_far + added) / {size}, {BLEND_DECIMALS})"
+        blends = f"""aggregate(members, 0D, (so_far, member) -> so_far + predictions[member],
+            so_far -> transform(predictions, {mean}))"""
+        candidates = common.rows.withColumn("members", members).selectExpr(
+            KEY, "target", f"posexplode({blends}) AS (model_no, prediction)"
         )
         rated = ranking_metrics(candidates, ["model_no"], group_rows=customers)
         scores = dict(rated.select("model_no", "risk_score").dropna().collect())

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -48,19 +48,19 @@ def _window(partition: Sequence[str], order: str, frame: str) -> str:
 class Ordering:
     """Rows ordered by the columns ``order`` within groups of ``by``. Null is the lowest value.
 
-    ``bucket_steps`` are evaluated in turn to give a row's bucket, which within a group never falls
-    as ``order`` rises. Without steps each group is ranked in one piece.
+    ``with_bucket`` adds the column ``BUCKET``, which within a group never falls as ``order`` rises.
+    Without it each group is ranked in one piece.
     """
 
     by: tuple[str, ...]
     order: tuple[str, ...]
     descending: bool
-    bucket_steps: tuple[Column, ...] = ()
+    with_bucket: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def pieces(self) -> list[str]:
         """The columns by which the result of :meth:`running_sums` is already partitioned."""
-        return [BUCKET, *self.by] if self.bucket_steps else list(self.by)
+        return [BUCKET, *self.by] if self.with_bucket else list(self.by)
 
     def running_sums(self, rows: DataFrame, **amounts: str) -> DataFrame:
         """For each keyword add ``cum_<name>``, own row included, and the group's ``total_<name>``.
@@ -70,7 +70,7 @@ class Ordering:
         """
         direction = "DESC" if self.descending else "ASC"
         order = ", ".join(f"{quote(name)} {direction}" for name in self.order)
-        if not self.bucket_steps:
+        if not self.with_bucket:
             so_far, whole = _window(self.by, order, _SO_FAR), _window(self.by, order, _ALL)
             return rows.selectExpr(
                 "*",
@@ -78,8 +78,7 @@ class Ordering:
                 *[f"sum({sql}) {whole} AS total_{name}" for name, sql in amounts.items()],
             )
 
-        for step in self.bucket_steps:
-            rows = rows.withColumn(BUCKET, step)
+        rows = self.with_bucket(rows)
         entries = rows.selectExpr(
             "*", "false AS _carried", *[f"{sql} AS _{name}" for name, sql in amounts.items()]
         )
@@ -134,25 +133,29 @@ def plan_ordering(
     total, largest = sizes.collect()[0]
     if not total or largest <= max(always_fine, total / _shuffle_tasks(spark)):
         return Ordering(by, order, descending)
-    return Ordering(by, order, descending, _bucket_steps(rows, by + order, total))
+    return Ordering(by, order, descending, _range_buckets(rows, by + order, total))
 
 
-def _bucket_steps(rows: DataFrame, columns: tuple[str, ...], total: int) -> tuple[Column, ...]:
-    """A binary search among sampled cuts, as one generated-code projection per bit."""
+def _range_buckets(
+    rows: DataFrame, columns: tuple[str, ...], total: int
+) -> Callable[[DataFrame], DataFrame]:
+    """Sample cuts from ``rows``, and return the binary search that places a row among them."""
     bits = bucket_bits(rows.sparkSession)
-    buckets = 2**bits
-    position = F.expr(f"struct({listed(columns)})")
-    sample = rows.select(position.alias("position")).sample(
-        min(1.0, buckets * SAMPLES_PER_BUCKET / total), seed=0
-    )
+    buckets, position = 2**bits, f"struct({listed(columns)}) AS _position"
+    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / total)
+    sample = rows.selectExpr(position).sample(fraction, seed=0)
     evenly = f"transform(sequence(1L, {buckets - 1}), i -> get(s, INT(i * size(s) DIV {buckets})))"
-    chosen = sample.selectExpr("sort_array(collect_list(position)) AS s")
-    cuts = json.loads(chosen.selectExpr(f"to_json({evenly})").collect()[0][0])
-
-    cut_list = ArrayType(sample.schema["position"].dataType)
-    steps = [F.lit(0)]
-    for level in range(bits):
-        stride = buckets >> level
-        cut = constant(cuts[stride // 2 - 1 :: stride], cut_list)[F.col(BUCKET)]
-        steps.append(F.col(BUCKET) * 2 + F.when(cut <= position, 1).otherwise(0))
-    return tuple(steps)
+    in_order = sample.selectExpr("sort_array(collect_list(_position)) AS s")
+    cuts = json.loads(in_order.selectExpr(f"to_json({evenly})").collect()[0][0])
+    cut_list = ArrayType(sample.schema["_position"].dataType)
+
+    def with_bucket(ranked: DataFrame) -> DataFrame:
+        ranked = ranked.selectExpr("*", position, f"0 AS {BUCKET}")
+        for level in range(bits):
+            stride = buckets >> level
+            cut = F.get(constant(cuts[stride // 2 - 1 :: stride], cut_list), BUCKET)
+            half = F.when(cut <= F.col("_position"), 1).otherwise(0)
+            ranked = ranked.withColumn(BUCKET, F.shiftleft(BUCKET, 1).bitwiseOR(half))
+        return ranked.drop("_position")
+
+    return with_bucket

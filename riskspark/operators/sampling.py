@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.layout import KEY
-from riskspark.operators.ranking import Ordering, bucket_bits
+from riskspark.operators.ranking import BUCKET, Ordering, bucket_bits
 
 
 def deal(customers: DataFrame, seed: int) -> DataFrame:
@@ -17,7 +17,12 @@ def deal(customers: DataFrame, seed: int) -> DataFrame:
     """
     bits = bucket_bits(customers.sparkSession) - 1
     bucket = F.expr(f"shiftleft(target, {bits}) + INT(shiftright(_draw, {64 - bits}))")
-    ordering = Ordering((), ("target", "_draw", KEY), descending=False, bucket_steps=(bucket,))
+    ordering = Ordering(
+        by=(),
+        order=("target", "_draw", KEY),
+        descending=False,
+        with_bucket=lambda rows: rows.withColumn(BUCKET, bucket),
+    )
     drawn = customers.selectExpr("*", f"xxhash64('fold', {seed}L, {KEY}) AS _draw")
     return ordering.rank(drawn, "seat").withColumn("seat", F.expr("seat - 1")).drop("_draw")
 

@@ -16,6 +16,8 @@ from riskspark.limits import HEAVY_KEYS, HISTORY_ROWS, JOIN_KEY_ROWS
 
 # Lookup rows broadcast by a join. Any further key holds under 1/5,000 of the rows and is shuffled.
 MOST_BROADCAST_LOOKUPS = 5_000
+# So many heavy keys are singled out by a filter, which lets a scan skip files, and not by a join.
+MOST_FILTERED_KEYS = 10
 
 Reducer = Callable[[DataFrame, list[str]], DataFrame]
 
@@ -33,6 +35,16 @@ def _heaviest_keys(rows: DataFrame, keys: list[str], above: int, at_most: int) -
     )
 
 
+def _separate(rows: DataFrame, heavy: pa.Table) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is not in the table ``heavy``, and those whose key is. No shuffle."""
+    keys = heavy.column_names
+    if len(keys) == 1 and heavy.num_rows <= MOST_FILTERED_KEYS:
+        is_heavy = F.col(keys[0]).isin(heavy[0].to_pylist())
+        return rows.where(~is_heavy | F.isnull(keys[0])), rows.where(is_heavy)
+    heavy_keys = F.broadcast(rows.sparkSession.createDataFrame(heavy))
+    return rows.join(heavy_keys, keys, "left_anti"), rows.join(heavy_keys, keys, "left_semi")
+
+
 @dataclass(frozen=True)
 class OversizedGroups:
     """The rows of groups that are too large for one task, and about how many slices one has."""
@@ -81,8 +93,7 @@ def by_group_size(
     slices = pc.max(heavy["_rows"]).as_py() // size + 2 * tasks
     if heavy.num_rows > most:
         return oversized(OversizedGroups(rows, slices))
-    heavy_keys = F.broadcast(spark.createDataFrame(heavy.select(keys)))
-    small, large = (rows.join(heavy_keys, keys, how) for how in ("left_anti", "left_semi"))
+    small, large = _separate(rows, heavy.select(keys))
     return ordinary(small).unionByName(oversized(OversizedGroups(large, slices)))
 
 
@@ -99,11 +110,11 @@ def lookup_join(
     heavy = _heaviest_keys(joinable, keys, JOIN_KEY_ROWS.of(spark), MOST_BROADCAST_LOOKUPS)
     if not heavy.num_rows:
         return rows.join(lookup, keys, how)
-    heavy_keys = F.broadcast(spark.createDataFrame(heavy.select(keys)))
-    heavy_lookup = F.broadcast(lookup.join(heavy_keys, keys, "left_semi"))
-    shuffled = rows.join(heavy_keys, keys, "left_anti").join(lookup, keys, how)
-    in_place = rows.join(heavy_keys, keys, "left_semi").join(heavy_lookup, keys, how)
-    return shuffled.unionByName(in_place)
+    shuffled, in_place = _separate(rows, heavy.select(keys))
+    _, heavy_lookup = _separate(lookup, heavy.select(keys))
+    return shuffled.join(lookup, keys, how).unionByName(
+        in_place.join(F.broadcast(heavy_lookup), keys, how)
+    )
 
 
 def latest_rows(

@@ -52,7 +52,8 @@ def approx_active_customers(
 ) -> DataFrame:
     """Estimate distinct customers per statement month and so far, from stored monthly sketches.
 
-    The sketches are upserted by month, so a later run needs only the statements of new months.
+    A month that occurs in the input replaces its stored sketch and the others stay, so a later run
+    needs only the statements of new months.
     """
     train, test = (
         read_table(spark, input_dir, f"{dataset}_statements").selectExpr(

@@ -43,10 +43,14 @@ def store_training_features(spark: SparkSession, input_dir: str, store: FeatureS
 
 
 def store_scoring_features(
-    spark: SparkSession, input_dir: str, store: FeatureStore, training: Layout | None = None
+    spark: SparkSession,
+    input_dir: str,
+    store: FeatureStore,
+    training: Layout | None = None,
+    statements_path: str | None = None,
 ) -> DataFrame:
     """Build the ``test`` dataset with the column roles of ``training``, by default the store's."""
-    statements, layout = read_statements(spark, input_dir, "test_statements")
+    statements, layout = read_statements(spark, input_dir, "test_statements", statements_path)
     layout = layout.matching(training) if training else store.scoring_layout(layout)
     return store.write("test", customer_features(statements, layout))
 
@@ -77,11 +81,17 @@ def build_training_features(
 
 
 def build_scoring_features(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    statements_path: str | None = None,
 ) -> DataFrame:
-    """Store ``test_fe``: one wide feature row per customer who is to be scored."""
+    """Store ``test_fe``: one wide feature row per customer who is to be scored.
+
+    ``statements_path`` names other statements to use than those of the input folder.
+    """
     store = FeatureStore(output_folder(spark, output_dir))
-    stored = store_scoring_features(spark, input_dir, store)
+    stored = store_scoring_features(spark, input_dir, store, statements_path=statements_path)
     return stored.selectExpr(KEY, *packed_features(Layout.of_features(stored.schema)))
 
 

@@ -16,6 +16,7 @@ from riskspark.operators.screening import (
     single_feature_ratings,
 )
 from riskspark.operators.sketches import percentile_edges
+from riskspark.session import concurrently
 from riskspark.sources.tables import read_statements, read_table
 from riskspark.sources.workspace import materialize
 
@@ -63,9 +64,10 @@ def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """How far each column's latest values have moved between training and scoring customers."""
     train, layout = read_statements(spark, input_dir, "train_statements")
     test = read_table(spark, input_dir, "test_statements")
-    return population_stability(
-        customer_features(train, layout), customer_features(test, layout), layout
+    features = concurrently(
+        spark, lambda: customer_features(train, layout), lambda: customer_features(test, layout)
     )
+    return population_stability(*features, layout)
 
 
 def feature_correlation(spark: SparkSession, input_dir: str) -> DataFrame:

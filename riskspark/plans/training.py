@@ -220,7 +220,10 @@ def tune_model_settings(
     round_counts: Sequence[int] = (5, 10),
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Cross-validate every boosting type at each round count on the same folds; mark the best."""
+    """Cross-validate every boosting type at each round count on the same folds; mark the best.
+
+    All settings are trained in the same passes. The stored comparison names each one's run folder.
+    """
     folder = output_folder(spark, output_dir)
     data = load_training_set(input_dir, folder, settings.seed)
     # In this order the first of equally good settings is the one to prefer.
@@ -241,14 +244,16 @@ def tune_model_settings(
             "risk_score": result.risk_score,
             "log_loss": result.log_loss,
             "is_best": result is best,
+            "run_folder": result.folder.path,
         }
         for candidate, result in zip(grid, results, strict=True)
     ]
     schema = (
         "boosting_type string, num_boost_round int, oof_rows bigint, risk_score double, "
-        "log_loss double, is_best boolean"
+        "log_loss double, is_best boolean, run_folder string"
     )
-    return StoredTable(folder / "tuning").replace(small_table(spark, comparison, schema))
+    stored = StoredTable(folder / "tuning").replace(small_table(spark, comparison, schema))
+    return stored.drop("run_folder")
 
 
 def trained_feature_importance(

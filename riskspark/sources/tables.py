@@ -26,27 +26,35 @@ NODES_TYPE = (
 )
 
 TABLE_COLUMNS = {
+    # Monthly statements: of past customers, of those to be scored, and of a full-width portfolio.
+    # Rows with one statement_id are copies; for one customer and date, a higher id is newer.
     "train_statements": STATEMENT_COLUMNS,
     "test_statements": STATEMENT_COLUMNS,
     "wide_statements": STATEMENT_COLUMNS,
+    # Outcomes: target 1 if the customer did not pay within 120 days of the last statement.
     "default_labels": {"customer_id": "bigint", "target": "int"},
+    # Later label deliveries, one row per raw CSV line.
     "label_lines": {
         "line_id": "bigint", "file_name": "string", "line_no": "int",
         "delivered_at": "timestamp_ntz", "line_text": "string",
     },
+    # Archived predictions; dataset is 'oof' (out-of-fold) or 'test' (hold-out).
     "past_scores": {
         "score_id": "bigint", "model_name": "string", "dataset": "string", "fold": "int",
         "customer_id": "bigint", "target": "int", "prediction": "double",
         "scored_at": "timestamp_ntz",
     },
+    # Archived predictions after each boosting round, for a fold's 'train' and 'valid' side.
     "round_scores": {
         "trace_id": "bigint", "model_name": "string", "fold": "int", "dataset": "string",
         "customer_id": "bigint", "target": "int", "predictions": "array<double>",
     },
+    # The registered models.
     "model_specs": {
         "model_name": "string", "model_type": "string", "boosting_type": "string",
         "n_cv_fold": "int", "num_boost_round": "int", "fitted": "boolean",
     },
+    # Saved fold models, one row per tree. Nodes are numbered by list position; 0 is the root.
     "saved_trees": {
         "tree_id": "bigint", "model_name": "string", "fold": "int", "round_no": "int",
         "weight": "double", "nodes": NODES_TYPE,
@@ -67,18 +75,22 @@ def check_columns(rows: DataFrame, expected: Mapping[str, str], what: str) -> Da
     return rows
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read an input table and hold it to its declared columns.
+def read_table(
+    spark: SparkSession, input_dir: str, name: str, path: str | None = None
+) -> DataFrame:
+    """Read an input table, or the files at ``path`` in its place, and check the declared columns.
 
     The files' own schema is checked, because imposing one would turn an absent column into nulls.
     """
-    rows = spark.read.parquet(f"{str(input_dir).rstrip('/')}/{name}.parquet")
+    rows = spark.read.parquet(path or f"{str(input_dir).rstrip('/')}/{name}.parquet")
     return check_columns(rows, TABLE_COLUMNS[name], name)
 
 
-def read_statements(spark: SparkSession, input_dir: str, name: str) -> tuple[DataFrame, Layout]:
+def read_statements(
+    spark: SparkSession, input_dir: str, name: str, path: str | None = None
+) -> tuple[DataFrame, Layout]:
     """A statement table and the roles of its columns."""
-    statements = read_table(spark, input_dir, name)
+    statements = read_table(spark, input_dir, name, path)
     return statements, Layout.of_statements(statements.schema)
 
 

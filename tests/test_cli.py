@@ -41,9 +41,9 @@ def test_life_of_a_model(command, tmp_path):
     command("prepare-scoring", store, tmp_path / "test.parquet")
 
     command("add", store, "first try", "--boosting", "rf", "--rounds", 4, "--folds", 3)
-    with pytest.raises(ValueError, match="exists already"):
+    with pytest.raises(SystemExit, match="exists already"):
         command("add", store, "first try")
-    with pytest.raises(LookupError, match="has not been trained"):
+    with pytest.raises(SystemExit, match="has not been trained"):
         command("predict", store, "first try")
 
     assert "risk score 0." in command("train", store, "first try")
@@ -55,7 +55,7 @@ def test_life_of_a_model(command, tmp_path):
 
     command("remove", store, "first try")
     assert "first try" not in command("list", store)
-    with pytest.raises(LookupError, match="no model named"):
+    with pytest.raises(SystemExit, match="no model named"):
         command("train", store, "first try")
 
 
@@ -72,5 +72,5 @@ def test_running_a_job_with_options(command, odd_dir, tmp_path):
     )
     bags = pd.read_parquet(tmp_path / "bags")
     assert set(bags.round_no) == {1, 2} and bags.in_bag.all()
-    with pytest.raises(ValueError, match="has no option colour"):
+    with pytest.raises(SystemExit, match="has no option colour"):
         command("run", "log_loss", odd_dir, "colour=red")

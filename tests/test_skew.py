@@ -12,6 +12,12 @@ from riskspark.operators.skew import by_group_size, latest_rows, lookup_join
 from tests.support import assert_same_table, rows_of, session_with
 
 
+@pytest.fixture(params=[10, 0], ids=["filtered", "broadcast"])
+def either_way_to_single_out_keys(request, monkeypatch):
+    monkeypatch.setattr("riskspark.operators.skew.MOST_FILTERED_KEYS", request.param)
+
+
+@pytest.mark.usefixtures("either_way_to_single_out_keys")
 def test_no_reducer_sees_a_large_group_even_if_all_its_rows_are_copies(spark):
     spark = session_with(spark, {limits.HISTORY_ROWS.key: 50})
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id DIV 12) AS key", "1 AS amount")
@@ -33,6 +39,7 @@ def test_no_reducer_sees_a_large_group_even_if_all_its_rows_are_copies(spark):
     assert reduced.agg(F.max("widest")).first()[0] <= 2 * 50
 
 
+@pytest.mark.usefixtures("either_way_to_single_out_keys")
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_equals_a_plain_join_and_leaves_heavy_keys_spread(cramped_spark, how):
     key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id + 1 END AS key"
@@ -65,7 +72,7 @@ def test_bucketed_running_sums_equal_one_window(cramped_spark, by, descending):
     rows = cramped_spark.createDataFrame(frame).withColumn("score", F.expr("nullif(score, 0.1D)"))
     ordering = plan_ordering(rows, by, ["score", "id"], descending)
     plain = plan_ordering(rows, by, ["score", "id"], descending, group_rows=0)
-    assert ordering.bucket_steps and not plain.bucket_steps
+    assert ordering.with_bucket and not plain.with_bucket
 
     ranked = ordering.running_sums(rows, place="1", odd="id % 2")
     assert_same_table(ranked.drop(BUCKET), plain.running_sums(rows, place="1", odd="id % 2"))
