@@ -83,11 +83,8 @@ def _derivatives(tallies: DataFrame, trials: dict[str, list[float]]) -> list[Row
 
 def _describe_models(tallies: DataFrame) -> dict[str, Row]:
     """Per model its counts, its loss as it is, and whether a single finite best fit exists."""
-    low, high = (
-        {side: f"{extreme}(IF({side} > 0, z, NULL))" for side in ("ones", "zeros")}
-        for extreme in ("min", "max")
-    )
-    overlap = f"{high['ones']} > {low['zeros']} AND {high['zeros']} > {low['ones']}"
+    of_ones, of_zeros = "IF(ones > 0, z, NULL)", "IF(zeros > 0, z, NULL)"
+    overlap = f"max({of_ones}) > min({of_zeros}) AND max({of_zeros}) > min({of_ones})"
     figures = tallies.groupBy("model_name").agg(
         *named(
             n_rows="sum(ones + zeros)",

@@ -11,9 +11,9 @@ from riskspark.functions.scores import sigmoid
 from riskspark.functions.sql import array_of
 from riskspark.layout import FAMILIES, KEY, Layout
 from riskspark.learning.ensemble import Ensemble
-from riskspark.operators.features import feature_values, with_names
+from riskspark.operators.features import feature_values
+from riskspark.operators.long_form import for_every_column, with_names
 from riskspark.operators.metrics import ranking_metrics
-from riskspark.operators.profiling import for_every_column
 from riskspark.sources.workspace import materialize
 
 BASELINE = "none"

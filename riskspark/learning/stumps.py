@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskspark.functions.scores import log_odds, sigmoid
 from riskspark.functions.sql import array_of, constant, quote, small_table
 from riskspark.learning.settings import Settings
-from riskspark.operators.features import feature_cells
+from riskspark.operators.long_form import feature_cells
 from riskspark.operators.splits import best_candidates, plan_thresholds, split_candidates
 
 _STUMP = (

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from riskspark.functions.arrays import as_matrix
 from riskspark.functions.sql import array_of, named, quote
-from riskspark.operators.features import with_names
+from riskspark.operators.long_form import with_names
 
 # Correlations below this size are reported as 0.
 NEGLIGIBLE = 1e-9

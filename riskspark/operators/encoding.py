@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskspark.functions.sql import array_of, constant, named, quote
 from riskspark.layout import KEY, Layout
 from riskspark.limits import INLINE_CODES
-from riskspark.operators.features import with_names
+from riskspark.operators.long_form import with_names
 from riskspark.operators.ranking import plan_ordering
 from riskspark.operators.skew import lookup_join
 from riskspark.sources.files import Folder

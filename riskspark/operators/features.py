@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.numeric import float_difference, half_precision, nan_as_null, two_decimals
-from riskspark.functions.sql import array_of, constant, named, quote
+from riskspark.functions.sql import array_of, named, quote
 from riskspark.layout import KEY, Feature, Layout
+from riskspark.operators.long_form import with_names
 from riskspark.operators.summaries import summarise, summarise_so_far
 
 _MEAN = nan_as_null("try_divide(total, n)")
@@ -95,25 +96,6 @@ def packed_features(layout: Layout) -> list[str]:
     return [f"{numbers} AS features", *[quote(f.name) for f in stored if f.type == "string"]]
 
 
-def feature_cells(features: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Unpivot numeric features to ``feature_no``, the position in ``names``, and ``value``."""
-    values = array_of(map(quote, names), "DOUBLE")
-    return features.selectExpr(*keep, f"{values} AS _values").selectExpr(
-        *keep, "posexplode_outer(_values) AS (feature_no, value)"
-    )
-
-
-def with_names(
-    rows: DataFrame, names: Sequence[str], number: str = "feature_no", name: str = "feature"
-) -> DataFrame:
-    """Put the column ``name`` in the place of the position ``number``.
-
-    Long tables carry positions, which are cheaper to sort and shuffle, and get names at the end.
-    """
-    looked_up = constant(list(names), "ARRAY<STRING>")[F.col(number)]
-    return rows.withColumn(number, looked_up).withColumnRenamed(number, name)
-
-
 def statistics_by_column(
     features: DataFrame, layout: Layout, statistics: Sequence[str]
 ) -> DataFrame:

@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from riskspark.functions.numeric import class_text, half_precision, measured_value
-from riskspark.functions.sql import array_of, named, quote, small_table
+from riskspark.functions.sql import array_of, named, quote
 from riskspark.layout import KEY, Layout
-from riskspark.operators.features import feature_cells
-
-
-def for_every_column(figures: DataFrame, names: Sequence[str], number: str) -> DataFrame:
-    """Name the rows of ``figures`` by position, keeping a row for each name even without data."""
-    columns = [{number: i, "column_name": name} for i, name in enumerate(names)]
-    listing = small_table(figures.sparkSession, columns, f"{number} int, column_name string")
-    counts = [name for name, sql_type in figures.dtypes if sql_type == "bigint"]
-    return listing.join(figures, number, "left").fillna(0, counts)
+from riskspark.operators.long_form import feature_cells, for_every_column
 
 
 def table_catalogue(table: DataFrame) -> DataFrame:

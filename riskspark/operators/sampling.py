@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.functions.sql import named, small_table
 from riskspark.layout import KEY
 from riskspark.operators.ranking import BUCKET, Ordering, bucket_bits
 
@@ -45,6 +46,30 @@ def fold_sides(rows: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     return rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
 
 
+def check_validated_once(assigned: DataFrame, customers: DataFrame) -> None:
+    """Fail unless each of ``customers`` has exactly one row, and so one fold, in ``assigned``."""
+    mentions = assigned.selectExpr(KEY, "1 AS rows").union(customers.selectExpr(KEY, "0"))
+    for row in mentions.groupBy(KEY).agg(*named(n="sum(rows)")).where("n != 1").take(1):
+        raise ValueError(f"customer {row[KEY]} is validated {row.n} times")
+
+
+def side_counts(assigned: DataFrame, folds: int) -> DataFrame:
+    """Customers, defaults and default rate on the ``train`` and ``valid`` side of every fold."""
+    nobody = [{"fold": fold, "n": 0, "target": 0} for fold in range(folds)]
+    sides = """stack(2,
+        'valid', n, ones,
+        'train', all_n - n, all_ones - ones) AS (dataset, customers, positives)"""
+    return (
+        assigned.selectExpr("fold", "1 AS n", "target")
+        .union(small_table(assigned.sparkSession, nobody, "fold int, n int, target int"))
+        .groupBy("fold")
+        .agg(*named(n="sum(n)", ones="sum(target)"))
+        .selectExpr("*", "sum(n) OVER () AS all_n", "sum(ones) OVER () AS all_ones")
+        .selectExpr("fold", sides)
+        .selectExpr("*", "try_divide(positives, customers) AS default_rate")
+    )
+
+
 def in_bag(seed: int, draw: int | str, fraction: float) -> str:
     """SQL that says whether the customer is in bag number ``draw``, a number or an expression."""
     hashed = f"xxhash64('bag', {seed}L, INT({draw}), {KEY})"

@@ -16,7 +16,11 @@ _DATASETS = ("train", "test")
 
 
 def statement_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Role, missing values, distinct values and range of every training and scoring column."""
+    """Role, missing values, distinct values and range of every training and scoring column.
+
+    All rows count, also copies and those without a customer. NaN is missing, while empty text is a
+    value.
+    """
     train, test = (
         column_profile(*read_statements(spark, input_dir, f"{dataset}_statements")).selectExpr(
             f"'{dataset}' AS dataset", "*"
@@ -27,14 +31,22 @@ def statement_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def statement_history_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per training customer, what distorts latest values: repeats, gaps and disordered arrival."""
+    """Per training customer, what distorts latest values: repeats, gaps and disordered arrival.
+
+    ``out_of_order`` marks customers for whom the statement delivered last is not the latest by
+    date.
+    """
     return history_audit(read_table(spark, input_dir, "train_statements"))
 
 
 def label_coverage_audit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the customers that attaching labels would drop or multiply, and store who they are."""
+    """Count the customers that attaching labels would drop or multiply, and store who they are.
+
+    One row per ``cohort`` and ``label_state``. A cohort ``both`` means that training and scoring
+    customers overlap. ``label_problems`` lists everybody without exactly one clean label.
+    """
     train, test = (read_table(spark, input_dir, f"{dataset}_statements") for dataset in _DATASETS)
     coverage = label_coverage(train, test, read_table(spark, input_dir, "default_labels"))
     folder = output_folder(spark, output_dir)

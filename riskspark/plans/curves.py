@@ -37,7 +37,11 @@ def _curves(traces: DataFrame) -> DataFrame:
 
 
 def union_fold_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The out-of-fold table: each model's final validation prediction, once per customer."""
+    """The out-of-fold table: each model's final validation prediction, once per customer.
+
+    Of a customer's ``candidates`` the highest ``trace_id`` wins. Its last element counts even if
+    that is missing.
+    """
     finals = _validation_traces(spark, input_dir).where("size(predictions) > 0").selectExpr(
         "model_name",
         KEY,
@@ -51,21 +55,33 @@ def union_fold_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def learning_curve(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Log-loss and risk score after every boosting round, on both sides of each fold."""
+    """Log-loss and risk score after every boosting round, on both sides of each fold.
+
+    An unusable element is left out of its own round only. A growing gap between the sides shows
+    overfitting.
+    """
     return _curves(read_table(spark, input_dir, "round_scores"))
 
 
 def early_stopping(
     spark: SparkSession, input_dir: str, patiences: Sequence[int] = (3, 1500)
 ) -> DataFrame:
-    """Where each run should have stopped, and which round to keep, for each patience."""
+    """Where each run should have stopped, and which round to keep, for each patience.
+
+    A run stops when validation log-loss or risk score has not improved for ``patience`` rounds.
+    ``reason`` names that metric, or is ``rounds_ended``.
+    """
     return stopping_rounds(_curves(_validation_traces(spark, input_dir)), _RUN, patiences)
 
 
 def best_round_predictions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, patience: int = 3
 ) -> DataFrame:
-    """The out-of-fold table from each fold's best round, also written as one CSV per model."""
+    """The out-of-fold table from each fold's best round, also written as one CSV per model.
+
+    Traces without a valid prediction at that round are left out; of the others the highest
+    ``trace_id`` wins.
+    """
     traces = _validation_traces(spark, input_dir)
     verdicts = stopping_rounds(_curves(traces), _RUN, [patience])
     at_best = (

@@ -74,7 +74,12 @@ def stored_scoring_features(
 def build_training_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store ``train_fe``: one wide feature row per label row whose customer has statements."""
+    """Store ``train_fe``: one wide feature row per label row whose customer has statements.
+
+    Repeated labels repeat the row and targets stay as they are, even if null; training settles them
+    later. The result is read back from the table, with the numbers packed into ``features`` in
+    column order.
+    """
     store = FeatureStore(output_folder(spark, output_dir))
     stored = store_training_features(spark, input_dir, store)
     return stored.selectExpr(KEY, *packed_features(Layout.of_features(stored.schema)), "target")
@@ -98,7 +103,11 @@ def build_scoring_features(
 def prepare_feature_store(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store both feature tables, check that they match and list how well each column is filled."""
+    """Store both feature tables, check that they match and list how well each column is filled.
+
+    This is the step to run whenever the statements have changed: training and scoring jobs on the
+    same ``output_dir`` use the stored tables as they find them.
+    """
     store = FeatureStore(output_folder(spark, output_dir))
     concurrently(
         spark,
@@ -116,7 +125,11 @@ def prepare_feature_store(
 def build_wide_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the full-width portfolio's features; return them by customer and numeric column."""
+    """Store the full-width portfolio's features; return them by customer and numeric column.
+
+    The numeric columns are found from the schema, so new ones need no change here. The stored table
+    ``wide_fe`` has one row per customer.
+    """
     statements, layout = read_statements(spark, input_dir, "wide_statements")
     table = StoredTable(output_folder(spark, output_dir) / "wide_fe")
     stored = table.replace(customer_features(statements, layout))
@@ -150,7 +163,11 @@ def refresh_features(
 def month_end_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each customer's features as known at every month end, for back-tests."""
+    """Store each customer's features as known at every month end, for back-tests.
+
+    A statement counts from the month in which it was loaded and then takes its place by date, so no
+    snapshot looks ahead. The table is divided by ``as_of``.
+    """
     statements, layout = read_statements(spark, input_dir, "test_statements")
     folder = output_folder(spark, output_dir) / "month_end_features"
     snapshots = month_end_snapshots(statements, layout).drop("n_rows")
@@ -159,7 +176,11 @@ def month_end_features(
 
 
 def derive_latest_value_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each latest value's two-decimal copy and its distance from the customer's mean."""
+    """Each latest value's two-decimal copy and its distance from the customer's mean.
+
+    One row per training customer and numeric column. Rounding removes noise that trees would
+    otherwise split on; integer columns have no rounded copy.
+    """
     statements, layout = read_statements(spark, input_dir, "train_statements")
     layout = layout.numeric_only()
     statistics = ["last", "mean", "last_round2", "last_mean_diff"]
@@ -169,7 +190,11 @@ def derive_latest_value_features(spark: SparkSession, input_dir: str) -> DataFra
 def quantize_half_precision(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the features at half precision, as training sees them, and report what each loses."""
+    """Store the features at half precision, as training sees them, and report what each loses.
+
+    One row per float feature. Overflows and values that become zero point to columns that should be
+    rescaled before training.
+    """
     statements, layout = read_statements(spark, input_dir, "train_statements")
     features = materialize(customer_features(statements, layout))
     table = StoredTable(output_folder(spark, output_dir) / "half_precision_fe")

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskspark.functions.sql import named, small_table
 from riskspark.layout import KEY
 from riskspark.learning.settings import Settings
 from riskspark.learning.training_set import fit_training_matrix
@@ -14,7 +13,13 @@ from riskspark.operators.encoding import CategoryCodes
 from riskspark.operators.features import customer_features
 from riskspark.operators.labels import labelled_customers
 from riskspark.operators.matrix import InputNames, input_matrix
-from riskspark.operators.sampling import deal, fold_of_seat, in_bag
+from riskspark.operators.sampling import (
+    check_validated_once,
+    deal,
+    fold_of_seat,
+    in_bag,
+    side_counts,
+)
 from riskspark.plans.features import (
     stored_scoring_features,
     stored_training_features,
@@ -44,7 +49,11 @@ def _stored_codes(spark: SparkSession, input_dir: str, store: FeatureStore) -> C
 def fit_category_codes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and store the dictionaries of the training customers' latest categories."""
+    """Fit and store the dictionaries of the training customers' latest categories.
+
+    Training customers are those with statements and a 0/1 label. A value stands in ``text_value``
+    or ``number_value``, by its column's type; both are null for the class of missing values.
+    """
     customers, layout = labelled_categories(spark, input_dir)
     store = FeatureStore(output_folder(spark, output_dir))
     return CategoryCodes.fit(customers, layout, store.codes_folder).table
@@ -53,7 +62,11 @@ def fit_category_codes(
 def apply_category_codes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Encode the scoring customers' latest categories; with ``strict``, fail on an unseen one."""
+    """Encode the scoring customers' latest categories; with ``strict``, fail on an unseen one.
+
+    One row per customer and categorical column. An unseen value never gets a new or borrowed code,
+    since the model knows nothing about it.
+    """
     codes = _stored_codes(spark, input_dir, FeatureStore(output_folder(spark, output_dir)))
     statements, layout = read_statements(spark, input_dir, "test_statements")
     layout = layout.categorical_only()
@@ -69,7 +82,11 @@ def apply_category_codes(
 def training_matrix(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The model inputs of every training customer, at half precision, and their label."""
+    """The model inputs of every training customer, at half precision, and their label.
+
+    ``inputs`` holds the stored features with codes for the latest categories, then the derived
+    ones. Their names are in the column's metadata; see ``InputNames.of_matrix``.
+    """
     store = FeatureStore(output_folder(spark, output_dir))
     features = stored_training_features(spark, input_dir, store)
     matrix, _ = fit_training_matrix(features, store.codes_folder)
@@ -77,7 +94,10 @@ def training_matrix(
 
 
 def scoring_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The model inputs of every scoring customer, at full precision and in training's order."""
+    """The model inputs of every scoring customer, at full precision and in training's order.
+
+    A category without a code gives a null input and is counted in ``unseen_columns``.
+    """
     store = FeatureStore(output_folder(spark, output_dir))
     training = training_layout(spark, input_dir)
     codes, features = concurrently(
@@ -91,7 +111,11 @@ def scoring_matrix(spark: SparkSession, input_dir: str, output_dir: str | None =
 def stratified_folds(
     spark: SparkSession, input_dir: str, fold_counts: Sequence[int] = (2, 5), seed: int = 42
 ) -> DataFrame:
-    """Assign the training customers to shuffled folds that keep the default rate."""
+    """Assign the training customers to shuffled folds that keep the default rate.
+
+    One row per customer and fold count. Folds depend only on the seed, the keys and the labels, and
+    are the ones that training uses.
+    """
     splits = ", ".join(f"struct({n} AS n_folds, {fold_of_seat(n)} AS fold)" for n in fold_counts)
     return (
         deal(materialize(_training_labels(spark, input_dir)), seed)
@@ -118,24 +142,8 @@ def write_fold_splits(
     table = StoredTable(output_folder(spark, output_dir) / "fold_splits", partition_by=["fold"])
     seats = deal(customers.select(KEY, "target"), seed).selectExpr(KEY, f"{fold} AS fold")
     stored = table.replace(customers.join(seats, KEY))
-
-    mentions = stored.selectExpr(KEY, "1 AS validated").union(customers.selectExpr(KEY, "0"))
-    if not mentions.groupBy(KEY).agg(*named(n="sum(validated)")).where("n != 1").isEmpty():
-        raise RuntimeError(f"{table.folder.path} does not validate every customer exactly once")
-
-    every_fold = [{"fold": fold_no, "n": 0, "target": 0} for fold_no in range(folds)]
-    sides = """stack(2,
-        'valid', n, ones,
-        'train', all_n - n, all_ones - ones) AS (dataset, customers, positives)"""
-    return (
-        stored.selectExpr("fold", "1 AS n", "target")
-        .union(small_table(spark, every_fold, "fold int, n int, target int"))
-        .groupBy("fold")
-        .agg(*named(n="sum(n)", ones="sum(target)"))
-        .selectExpr("*", "sum(n) OVER () AS all_n", "sum(ones) OVER () AS all_ones")
-        .selectExpr("fold", sides)
-        .selectExpr("*", "try_divide(positives, customers) AS default_rate")
-    )
+    check_validated_once(stored, customers)
+    return side_counts(stored, folds)
 
 
 def bagging_sample(

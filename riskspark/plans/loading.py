@@ -18,7 +18,11 @@ from riskspark.sources.workspace import output_folder
 def load_statements(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load raw statements into a clean table and a quarantine, and list where each one went."""
+    """Load raw statements into a clean table and a quarantine, and list where each one went.
+
+    One row per ``statement_id``. ``status`` is the first that applies of ``no_customer``,
+    ``no_date``, ``empty`` and ``ok``. Loading the same input again changes neither table.
+    """
     statements, layout = read_statements(spark, input_dir, "train_statements")
     store = StatementStore(output_folder(spark, output_dir) / "statements", layout)
     store.load(statements)
@@ -33,7 +37,11 @@ def merge_restated_statements(
     output_dir: str | None = None,
     cutoff: date = date(2022, 12, 1),
 ) -> DataFrame:
-    """Keep the newest statement per customer and date, over two deliveries cut at ``cutoff``."""
+    """Keep the newest statement per customer and date, over two deliveries cut at ``cutoff``.
+
+    The highest ``statement_id`` wins as a whole, and ``versions`` counts the distinct ones. Rows
+    without customer or date are skipped.
+    """
     statements = read_table(spark, input_dir, "train_statements")
     folder = output_folder(spark, output_dir) / "current_statements"
     current = LatestVersions(folder, key=[KEY, "s_2"], order=["statement_id"])
@@ -48,7 +56,11 @@ def merge_restated_statements(
 def read_label_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Parse delivered label files into a typed table; quarantine every other line with a reason."""
+    """Parse delivered label files into a typed table; quarantine every other line with a reason.
+
+    One row per line after a header. ``status`` is the first that applies of ``bad_header``,
+    ``blank``, ``bad_shape``, ``bad_id``, ``bad_target`` and ``ok``.
+    """
     parsed = parse_label_lines(read_table(spark, input_dir, "label_lines"))
     folder = output_folder(spark, output_dir) / "delivered_labels"
     accepted = parsed.where("status = 'ok'").drop("line_text")
@@ -62,7 +74,11 @@ def read_label_files(
 
 
 def upsert_labels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge delivered outcomes and corrections into the label table and say what each changed."""
+    """Merge delivered outcomes and corrections into the label table and say what each changed.
+
+    A customer's newest accepted line wins, by delivery time, file name and line number. It may turn
+    a default back into a good outcome.
+    """
     labels = LabelTable(output_folder(spark, output_dir) / "labels")
     before = labels.start(read_table(spark, input_dir, "default_labels"))
     labels.merge(parse_label_lines(read_table(spark, input_dir, "label_lines")))

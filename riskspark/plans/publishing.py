@@ -44,7 +44,10 @@ def _newest_holdout_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 def export_oof_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each model's out-of-fold predictions as CSV and return what the files hold."""
+    """Write each model's out-of-fold predictions as CSV and return what the files hold.
+
+    Every value comes back exactly, except that NaN becomes null. Any model name is safe to use.
+    """
     exports = ModelExports(output_folder(spark, output_dir) / "oof", OUT_OF_FOLD)
     exports.write(read_table(spark, input_dir, "past_scores").where("dataset = 'oof'"))
     return exports.read()
@@ -74,12 +77,19 @@ def publish_latest_predictions(
 
 
 def top_risk_swap_sets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many customers and defaults enter and leave the riskiest 4% when models are swapped."""
+    """How many customers and defaults enter and leave the riskiest 4% when models are swapped.
+
+    One row per pair of models, from each model's newest out-of-fold prediction per customer.
+    """
     return swap_sets(_newest_scores(read_rateable_scores(spark, input_dir, "oof")))
 
 
 def blend_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Blend all models' hold-out predictions by mean probability and mean rank; write the CSV."""
+    """Blend all models' hold-out predictions by mean probability and mean rank; write the CSV.
+
+    Each model's newest valid prediction counts. Models that did not score a customer are left out
+    of that customer's means.
+    """
     blend = materialize(mean_blend(_newest_holdout_scores(spark, input_dir)))
     CsvExport(output_folder(spark, output_dir) / "blend", PREDICTIONS).write(blend)
     return blend
@@ -88,7 +98,11 @@ def blend_models(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def greedy_blend_selection(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, steps: int = 6
 ) -> DataFrame:
-    """Build a blend by adding the model that scores best each time, and store its weights."""
+    """Build a blend by adding the model that scores best each time, and store its weights.
+
+    A model may be added again, which raises its weight. Returns the model of each step and the
+    blend's out-of-fold risk score.
+    """
     selection = select_blend(_newest_scores(read_rateable_scores(spark, input_dir, "oof")), steps)
     weights = [{"model_name": m, "weight": w} for m, w in blend_weights(selection).items()]
     table = StoredTable(output_folder(spark, output_dir) / _BLEND_WEIGHTS)
@@ -120,7 +134,11 @@ def score_with_selected_blend(
 def calibrate_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and store a logistic correction of each model's out-of-fold predictions."""
+    """Fit and store a logistic correction of each model's out-of-fold predictions.
+
+    The corrected probability is the sigmoid of ``intercept`` plus ``slope`` times the prediction's
+    log-odds. Both are null where no single best fit exists.
+    """
     corrections = fit_calibration(read_rateable_scores(spark, input_dir, "oof"))
     return StoredTable(output_folder(spark, output_dir) / _CALIBRATION).replace(corrections)
 

@@ -10,6 +10,7 @@ from riskspark.functions.scores import VALID_PREDICTION
 from riskspark.functions.sql import named
 from riskspark.layout import KEY
 from riskspark.operators.bootstrap import risk_score_intervals
+from riskspark.operators.drift import prediction_stability
 from riskspark.operators.metrics import (
     calibration_bands,
     cross_entropy,
@@ -19,7 +20,6 @@ from riskspark.operators.metrics import (
 )
 from riskspark.operators.profiling import history_months
 from riskspark.operators.ranking import plan_ordering
-from riskspark.operators.screening import prediction_stability
 from riskspark.operators.sketches import estimate_risk_score, estimate_top_threshold
 from riskspark.operators.skew import lookup_join
 from riskspark.sources.tables import read_rateable_scores, read_table
@@ -34,7 +34,11 @@ def _rate(scores: DataFrame, by: Sequence[str], *metrics: str) -> DataFrame:
 
 
 def rank_by_score(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every prediction's exact place in its model's ranking, and in the ideal one by outcome."""
+    """Every prediction's exact place in its model's ranking, and in the ideal one by outcome.
+
+    Ties go to the higher customer key, then the higher ``score_id``, so no place is shared. Rows
+    without an outcome are ranked too.
+    """
     scores = read_table(spark, input_dir, "past_scores").where(VALID_PREDICTION)
     by_score = plan_ordering(scores, _RANKING, _ORDER)
     by_outcome = plan_ordering(scores, _RANKING, ("target", KEY, "score_id"))
@@ -43,27 +47,40 @@ def rank_by_score(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def lorenz_curve(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The share of defaults found against the share of class weight passed, at every row."""
+    """The share of defaults found against the share of class weight passed, at every row.
+
+    Rows are passed from the riskiest down. A good customer weighs 20 and a default 1.
+    """
     return lorenz_points(read_rateable_scores(spark, input_dir), _RANKING, _ORDER).select(
         "score_id", *_RANKING, "weight", "cum_weight", "cum_positives", "weight_share", "lorenz"
     )
 
 
 def capture_rate(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The share of all defaults that each model places in the riskiest 4% of class weight."""
+    """The share of all defaults that each model places in the riskiest 4% of class weight.
+
+    The row that would cross the ``budget`` is left out. The rate is null without defaults.
+    """
     counts = ("budget", "positives", "cut_rows", "cut_positives")
     share = "try_divide(cut_positives, positives) AS capture_rate"
     return _rate(read_rateable_scores(spark, input_dir), _RANKING, *counts, share)
 
 
 def normalized_gini(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each ranking's weighted Gini, that of a perfect ranking, and their ratio."""
+    """Each ranking's weighted Gini, that of a perfect ranking, and their ratio.
+
+    All three are null unless both outcomes occur. A bad ranking can fall below -1.
+    """
     ginis = ("weighted_gini", "ideal_gini", "normalized_gini")
     return _rate(read_rateable_scores(spark, input_dir), _RANKING, "n_rows", *ginis)
 
 
 def oof_risk_score(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each model's risk score over its pooled out-of-fold predictions, and its two halves."""
+    """Each model's risk score over its pooled out-of-fold predictions, and its two halves.
+
+    This is the figure by which models are chosen. It depends only on the order of the predictions,
+    and it is not the mean of the fold scores.
+    """
     metrics = ("n_rows", "positives", "capture_rate", "normalized_gini", "risk_score")
     return _rate(read_rateable_scores(spark, input_dir, "oof"), ["model_name"], *metrics)
 
@@ -75,17 +92,27 @@ def fold_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def log_loss(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each model's unweighted cross-entropy, and the number of rows that cannot be rated."""
+    """Each model's unweighted cross-entropy, and the number of rows that cannot be rated.
+
+    A row needs a 0/1 target and a prediction from 0 to 1. A certain but wrong prediction gives a
+    large, finite loss.
+    """
     return cross_entropy(read_table(spark, input_dir, "past_scores"), _RANKING)
 
 
 def calibration_table(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Predicted against observed default rates in ten probability bands."""
+    """Predicted against observed default rates in ten probability bands.
+
+    ``found_share`` is the share of all defaults in this and the higher bands.
+    """
     return calibration_bands(read_rateable_scores(spark, input_dir), _RANKING)
 
 
 def model_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every registered model with its state and, if fitted, its out-of-fold and hold-out score."""
+    """Every registered model with its state and, if fitted, its out-of-fold and hold-out score.
+
+    Names are matched exactly, and scores of models that are not registered are ignored.
+    """
     scores = (
         _rate(read_rateable_scores(spark, input_dir), _RANKING, "risk_score")
         .groupBy("model_name")
@@ -105,7 +132,11 @@ def model_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, input_dir: str) -> DataFrame:
-    """All models by pooled out-of-fold risk score, with its spread over folds and ROC AUC."""
+    """All models by pooled out-of-fold risk score, with its spread over folds and ROC AUC.
+
+    A lead that is smaller than ``fold_std`` is probably noise; :func:`bootstrap_risk_score`
+    measures that more closely.
+    """
     scores = read_rateable_scores(spark, input_dir, "oof")
     spread = fold_scores(spark, input_dir).groupBy("model_name").agg(
         *named(
@@ -133,7 +164,10 @@ def model_leaderboard(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def risk_score_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each model's out-of-fold risk score by months of history, to show how thin files fare."""
+    """Each model's out-of-fold risk score by months of history, to show how thin files fare.
+
+    Each segment is ranked on its own. Customers without dated statements have 0 months.
+    """
     scores = read_rateable_scores(spark, input_dir, "oof").select("model_name", "target", *_ORDER)
     months = history_months(read_table(spark, input_dir, "train_statements"))
     segmented = materialize(lookup_join(scores, months, [KEY], "left").fillna(0, "history_months"))
@@ -150,18 +184,30 @@ def prediction_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_risk_score(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate each model's risk score from a histogram, without ranking its rows."""
+    """Estimate each model's risk score from a histogram, without ranking its rows.
+
+    The counts are exact. Apart from the order of ties, the score is within 0.003 plus the share of
+    one default.
+    """
     return estimate_risk_score(read_rateable_scores(spark, input_dir), _RANKING)
 
 
 def approx_review_threshold(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the probability above which each model puts 4% of the class weight."""
+    """Estimate the probability above which each model puts 4% of the class weight.
+
+    It is the cut-off for sending accounts to a manual check. The result is a prediction that
+    occurs.
+    """
     return estimate_top_threshold(read_rateable_scores(spark, input_dir), _RANKING)
 
 
 def bootstrap_risk_score(
     spark: SparkSession, input_dir: str, resamples: int = 100, seed: int = 42
 ) -> DataFrame:
-    """A standard error and a 95% interval for each model's out-of-fold risk score."""
+    """A standard error and a 95% interval for each model's out-of-fold risk score.
+
+    ``low`` and ``high`` are percentiles over seeded resamples of the rows, and tell a real gain
+    from noise.
+    """
     scores = read_rateable_scores(spark, input_dir, "oof")
     return risk_score_intervals(scores, ["model_name"], _ORDER, resamples, seed)

@@ -45,7 +45,11 @@ def score_with_saved_model(
     output_dir: str | None = None,
     model_name: str = PRODUCTION_MODEL,
 ) -> DataFrame:
-    """Score the stored scoring features with a saved model's last fold and write the CSV."""
+    """Score the stored scoring features with a saved model's last fold and write the CSV.
+
+    Splits find their features by name. The prediction is a probability, with no cut-off applied,
+    and is returned as read back from the files, whose path is logged.
+    """
     model = saved_model(spark, input_dir, model_name)
     folder = output_folder(spark, output_dir)
     features = stored_scoring_features(spark, input_dir, FeatureStore(folder))
@@ -57,7 +61,11 @@ def score_with_saved_model(
 def score_with_fold_average(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score with all folds of every saved model, average them and write one CSV per model."""
+    """Score with all folds of every saved model, average them and write one CSV per model.
+
+    ``prediction`` is the mean of the folds' probabilities. ``lowest`` and ``highest`` show how much
+    the choice of a single fold would matter.
+    """
     groups = list(load_all_folds(read_table(spark, input_dir, "saved_trees")))
     features, layout = _features_for(spark, input_dir, (m for g in groups for m in g.values()))
     averages = (
@@ -80,7 +88,11 @@ def score_with_fold_average(
 
 
 def holdout_evaluation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rate every saved fold model on the scoring customers whose outcome is now known."""
+    """Rate every saved fold model on the scoring customers whose outcome is now known.
+
+    These customers are later than all training data, so this is the test score. The ranking metrics
+    are null unless both outcomes occur.
+    """
     groups = list(load_all_folds(read_table(spark, input_dir, "saved_trees")))
     features, layout = _features_for(spark, input_dir, (m for g in groups for m in g.values()))
     customers = labelled_customers(features, read_table(spark, input_dir, "default_labels"))
@@ -105,7 +117,10 @@ def holdout_evaluation(spark: SparkSession, input_dir: str) -> DataFrame:
 def half_precision_score_shift(
     spark: SparkSession, input_dir: str, model_name: str = PRODUCTION_MODEL
 ) -> DataFrame:
-    """How predictions move when scoring inputs are rounded to half precision, as in training."""
+    """How predictions move when scoring inputs are rounded to half precision, as in training.
+
+    ``trees_changed`` counts the trees in which the rounding sends the customer to another leaf.
+    """
     model = saved_model(spark, input_dir, model_name)
     return half_precision_shift(*_features_for(spark, input_dir, [model]), model)
 
@@ -113,7 +128,11 @@ def half_precision_score_shift(
 def column_ablation_importance(
     spark: SparkSession, input_dir: str, model_name: str = PRODUCTION_MODEL
 ) -> DataFrame:
-    """What a saved model loses on the hold-out when one statement column goes missing."""
+    """What a saved model loses on the hold-out when one statement column goes missing.
+
+    All features of the column are set to null, as if its feed had failed. The row ``none`` is the
+    baseline, and ``mean_shift`` the mean absolute change from it.
+    """
     model = saved_model(spark, input_dir, model_name)
     features, layout = _features_for(spark, input_dir, [model])
     customers = labelled_customers(features, read_table(spark, input_dir, "default_labels"))
@@ -123,7 +142,11 @@ def column_ablation_importance(
 def explain_scores_by_family(
     spark: SparkSession, input_dir: str, model_name: str = PRODUCTION_MODEL
 ) -> DataFrame:
-    """Split each customer's margin among delinquency, spend, payment, balance and risk."""
+    """Split each customer's margin among delinquency, spend, payment, balance and risk.
+
+    A family is absent when all its features are null. The five contributions add up to ``margin``
+    minus ``base_margin``, the margin without any family.
+    """
     model = saved_model(spark, input_dir, model_name)
     return family_contributions(*_features_for(spark, input_dir, [model]), model)
 
@@ -151,7 +174,11 @@ def monthly_score_history(
     output_dir: str | None = None,
     model_name: str = PRODUCTION_MODEL,
 ) -> DataFrame:
-    """Back-fill and store every customer's default probability at each month end."""
+    """Back-fill and store every customer's default probability at each month end.
+
+    Each score uses only the statements loaded by then. ``previous_prediction`` and
+    ``peak_prediction`` follow the customer's risk over time.
+    """
     table = StoredTable(output_folder(spark, output_dir) / "score_history", partition_by=["as_of"])
     return table.replace(_score_history(spark, input_dir, model_name))
 

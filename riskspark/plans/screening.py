@@ -7,14 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from riskspark.layout import Layout
 from riskspark.learning.settings import Settings
 from riskspark.operators.correlation import pairwise_correlation
-from riskspark.operators.features import customer_features, feature_cells, with_names
+from riskspark.operators.drift import population_stability
+from riskspark.operators.features import customer_features
 from riskspark.operators.labels import labelled_customers
-from riskspark.operators.screening import (
-    best_splits,
-    category_rates,
-    population_stability,
-    single_feature_ratings,
-)
+from riskspark.operators.long_form import feature_cells, with_names
+from riskspark.operators.screening import best_splits, category_rates, single_feature_ratings
 from riskspark.operators.sketches import percentile_edges
 from riskspark.session import concurrently
 from riskspark.sources.tables import read_statements, read_table
@@ -41,12 +38,20 @@ def labelled_categories(spark: SparkSession, input_dir: str) -> tuple[DataFrame,
 
 
 def category_default_rates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The default rate behind every category code, and the order in which a tree groups them."""
+    """The default rate behind every category code, and the order in which a tree groups them.
+
+    ``lift`` is the rate over that of all training customers, and ``risk_order`` counts from the
+    riskiest code of a column.
+    """
     return category_rates(*labelled_categories(spark, input_dir))
 
 
 def single_feature_gini(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How well every numeric feature alone ranks the training customers by default."""
+    """How well every numeric feature alone ranks the training customers by default.
+
+    Each feature is rated over the customers who have it. ``direction`` is -1 where low values are
+    the risky ones.
+    """
     features, names = _numeric_features(spark, input_dir)
     return single_feature_ratings(materialize(_with_labels(features, input_dir)), names)
 
@@ -54,14 +59,22 @@ def single_feature_gini(spark: SparkSession, input_dir: str) -> DataFrame:
 def best_split_per_feature(
     spark: SparkSession, input_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Every numeric feature's best cut-off, under the trainer's penalty and least leaf size."""
+    """Every numeric feature's best cut-off, under the trainer's penalty and least leaf size.
+
+    Values up to ``threshold`` go left, and missing ones go to whichever side gains more. A feature
+    that cannot fill both sides has no row.
+    """
     features, names = _numeric_features(spark, input_dir)
     customers = materialize(_with_labels(features, input_dir))
     return best_splits(customers, names, settings.min_leaf_rows, settings.l2)
 
 
 def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How far each column's latest values have moved between training and scoring customers."""
+    """How far each column's latest values have moved between training and scoring customers.
+
+    ``psi`` is the population stability index over training's deciles or over the categories, with
+    missing values as a bin of their own.
+    """
     train, layout = read_statements(spark, input_dir, "train_statements")
     test = read_table(spark, input_dir, "test_statements")
     features = concurrently(
@@ -71,11 +84,18 @@ def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def feature_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The correlation of every two numeric features, to find redundant ones."""
+    """The correlation of every two numeric features, to find redundant ones.
+
+    Each pair is taken over the customers for whom both values are finite; nothing is imputed.
+    """
     return pairwise_correlation(*_numeric_features(spark, input_dir))
 
 
 def approx_feature_bins(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimated percentiles of every numeric feature, as cut-offs for trees and monitoring."""
+    """Estimated percentiles of every numeric feature, as cut-offs for trees and monitoring.
+
+    There are 99 edges for each feature that has any value. Each is off by at most 0.05% of the
+    rows.
+    """
     features, names = _numeric_features(spark, input_dir)
     return with_names(percentile_edges(feature_cells(features, names), ["feature_no"]), names)

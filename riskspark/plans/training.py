@@ -63,7 +63,11 @@ def cross_validate_dart(
     folds: int = 2,
     seed: int = 42,
 ) -> DataFrame:
-    """Cross-validate boosted trees with dropout; save the models and out-of-fold predictions."""
+    """Cross-validate boosted trees with dropout; save the models and out-of-fold predictions.
+
+    Returns each training customer's prediction from the fold model that never saw them. The run's
+    folder under ``runs/`` also gets them as CSV, and a report with the risk scores.
+    """
     settings = Settings("dart", rounds, folds, seed)
     return _out_of_fold(input_dir, output_folder(spark, output_dir), settings)
 
@@ -76,7 +80,11 @@ def cross_validate_gbdt(
     folds: int = 2,
     seed: int = 42,
 ) -> DataFrame:
-    """Cross-validate gradient-boosted trees; save the models and out-of-fold predictions."""
+    """Cross-validate gradient-boosted trees; save the models and out-of-fold predictions.
+
+    Like :func:`cross_validate_dart`, but a fold stops once a validation metric stalls for 1,500
+    rounds, and its model is cut back to the best round.
+    """
     settings = Settings("gbdt", rounds, folds, seed)
     return _out_of_fold(input_dir, output_folder(spark, output_dir), settings)
 
@@ -89,7 +97,11 @@ def cross_validate_forest(
     folds: int = 2,
     seed: int = 42,
 ) -> DataFrame:
-    """Cross-validate a random forest; save the models and out-of-fold predictions."""
+    """Cross-validate a random forest; save the models and out-of-fold predictions.
+
+    Like :func:`cross_validate_dart`, but ``rounds`` trees are grown independently, each on its own
+    half of the rows, and their margins are averaged.
+    """
     settings = Settings("rf", rounds, folds, seed)
     return _out_of_fold(input_dir, output_folder(spark, output_dir), settings)
 
@@ -125,7 +137,11 @@ def train_and_score_customers(
 def train_registered_models(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train every unfitted registered model with its own settings; record its score or failure."""
+    """Train every unfitted registered model with its own settings; record its score or failure.
+
+    The state is kept in a stored copy of the registry, so a restart skips finished models.
+    ``train_score`` is the risk score of the pooled out-of-fold predictions.
+    """
     folder = output_folder(spark, output_dir)
     specs = read_table(spark, input_dir, "model_specs")
     registry = ModelRegistry(folder / "models")
@@ -144,7 +160,11 @@ def reload_fold_models(
     output_dir: str | None = None,
     settings: Settings = Settings("gbdt", rounds=10),
 ) -> DataFrame:
-    """Check that each saved fold model predicts as before, even on features in reverse order."""
+    """Check that each saved fold model predicts as before, even on features in reverse order.
+
+    One row per fold and training customer. It guards against a model that only works together with
+    the state of the run that trained it.
+    """
     folder = output_folder(spark, output_dir)
     data = load_training_set(input_dir, folder, settings.seed)
     run = Run(data, settings, _run_folder(folder, settings))
@@ -170,7 +190,11 @@ def resume_cross_validation(
     output_dir: str | None = None,
     settings: Settings = Settings("dart", rounds=12, rounds_per_step=6),
 ) -> DataFrame:
-    """Rehearse a restart: stop the last fold after one step, resume, and compare with no stop."""
+    """Rehearse a restart: stop the last fold after one step, resume, and compare with no stop.
+
+    ``prediction`` comes from the restarted run and should equal ``straight_prediction``.
+    ``rounds_after_restart`` shows that nothing was trained twice.
+    """
     folder = output_folder(spark, output_dir)
     runs = folder / unique_name("restart-rehearsal")
     data = load_training_set(input_dir, folder, settings.seed)
@@ -194,7 +218,11 @@ def train_with_early_stopping(
     output_dir: str | None = None,
     settings: Settings = Settings("gbdt", rounds=15, patience=3),
 ) -> DataFrame:
-    """Boost until validation stalls, keep each fold's best round and return the learning curves."""
+    """Boost until validation stalls, keep each fold's best round and return the learning curves.
+
+    One row per fold and round trained, rated on both sides of the fold. The saved models and the
+    out-of-fold file are those of the rounds marked ``is_best``.
+    """
     folder = output_folder(spark, output_dir)
     data = load_training_set(input_dir, folder, settings.seed)
     run = Run(data, settings, folder / "rated_runs" / settings.label, full_curve=True)
@@ -262,7 +290,10 @@ def trained_feature_importance(
     output_dir: str | None = None,
     settings: Settings = Settings("gbdt", rounds=20),
 ) -> DataFrame:
-    """Train and save fold models; report how often and with how much gain they use each input."""
+    """Train and save fold models; report how often and with how much gain they use each input.
+
+    Gain is the criterion that the trees were grown by, so a fold's shares add up to 1.
+    """
     folder = output_folder(spark, output_dir)
     data = load_training_set(input_dir, folder, settings.seed)
     run = cross_validate(data, settings, _run_folder(folder, settings))
@@ -308,7 +339,11 @@ def boosted_stumps(
     output_dir: str | None = None,
     settings: Settings = Settings("gbdt", rounds=10),
 ) -> DataFrame:
-    """Fit and store a scorecard of one-split trees on the latest values, as a baseline."""
+    """Fit and store a scorecard of one-split trees on the latest values, as a baseline.
+
+    Nothing is sampled or binned, so the result is fully determined. Returns the training customers'
+    fitted probabilities, which are null if only one label occurs.
+    """
     statements, layout = read_statements(spark, input_dir, "train_statements")
     inputs = [f"{measure.name}_last" for measure in layout.numeric]
     features = customer_features(statements, layout.numeric_only()).select(KEY, *inputs)
@@ -325,7 +360,11 @@ def refit_saved_leaves(
     output_dir: str | None = None,
     model_name: str = "gbdt_quick",
 ) -> DataFrame:
-    """Recompute a saved model's leaves on current labels, and save it as ``<name>_refit``."""
+    """Recompute a saved model's leaves on current labels, and save it as ``<name>_refit``.
+
+    The splits of the last fold are kept, which is far cheaper than training anew. Returns every
+    leaf that a training customer reaches.
+    """
     model = load_last_fold(read_table(spark, input_dir, "saved_trees"), model_name)
     statements, layout = read_statements(spark, input_dir, "train_statements")
     layout = layout.needed_for(model.features)

@@ -23,7 +23,10 @@ from riskspark.streaming.replay import Feed, replay
 def stream_customer_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every scoring customer's feature row current as their statements stream in."""
+    """Keep every scoring customer's feature row current as their statements stream in.
+
+    Late statements take their place by date, so the final table equals the one built in batch.
+    """
     statements, layout = read_statements(spark, input_dir, "test_statements")
     folder = output_folder(spark, output_dir) / "feature_stream"
     feed = Feed(folder / "statement_feed", statements, spread_by="statement_id")
@@ -36,7 +39,10 @@ def stream_score_customers(
     output_dir: str | None = None,
     model_name: str = PRODUCTION_MODEL,
 ) -> DataFrame:
-    """Keep one current prediction per customer, rescoring whenever a statement arrives."""
+    """Keep one current prediction per customer, rescoring whenever a statement arrives.
+
+    The final predictions equal those of scoring the whole table in batch.
+    """
     model = saved_model(spark, input_dir, model_name)
     statements, layout = read_statements(spark, input_dir, "test_statements")
     folder = output_folder(spark, output_dir) / "scoring_stream"
@@ -47,7 +53,10 @@ def stream_score_customers(
 def stream_statement_intake(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Take in statements exactly once and monitor volume, lateness and missing values by month."""
+    """Take in statements exactly once and monitor volume, lateness and missing values by month.
+
+    Statements without customer or date are quarantined. None is dropped for being late.
+    """
     statements, layout = read_statements(spark, input_dir, "train_statements")
     folder = output_folder(spark, output_dir) / "intake_stream"
     feed = Feed(folder / "statement_feed", statements, spread_by="statement_id")
@@ -57,7 +66,11 @@ def stream_statement_intake(
 def stream_label_matching(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Match streams of statements and label files to keep the trainable customers current."""
+    """Match streams of statements and label files to keep the trainable customers current.
+
+    A customer appears once both a statement and a 0/1 label have arrived, in either order. The
+    highest label counts.
+    """
     statements = read_table(spark, input_dir, "train_statements")
     labels = read_table(spark, input_dir, "default_labels")
     folder = output_folder(spark, output_dir) / "label_stream"
@@ -72,7 +85,10 @@ def stream_label_matching(
 def stream_score_monitor(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch a stream of predictions: daily volume, invalid values, mean and log-loss per model."""
+    """Watch a stream of predictions: daily volume, invalid values, mean and log-loss per model.
+
+    Late rows count on their own date, so earlier days' figures can still change.
+    """
     scores = read_table(spark, input_dir, "past_scores")
     folder = output_folder(spark, output_dir) / "score_stream"
     return replay(ScoreMonitor(folder), Feed(folder / "score_feed", scores, spread_by="score_id"))

@@ -7,7 +7,13 @@ import pytest
 from riskspark.layout import Layout
 from riskspark.operators.encoding import CategoryCodes, UnseenCategoryError
 from riskspark.operators.matrix import InputNames, input_matrix
-from riskspark.operators.sampling import deal, fold_class_counts, fold_sides, in_bag
+from riskspark.operators.sampling import (
+    check_validated_once,
+    deal,
+    fold_class_counts,
+    fold_sides,
+    in_bag,
+)
 from riskspark.plans import inputs as jobs
 from riskspark.plans import shared_sql
 from riskspark.sources.stored_table import StoredTable
@@ -107,6 +113,13 @@ def test_both_sides_of_a_stored_fold_can_be_loaded(spark, odd_dir, folder):
     assert train.join(valid, "customer_id", "left_semi").isEmpty() and "p_2_mean" in train.columns
 
 
+@pytest.mark.parametrize(("assigned", "times"), [([0, 1], 0), ([0, 1, 2, 2], 2)])
+def test_a_customer_in_no_fold_or_in_two_is_noticed(spark, assigned, times):
+    rows = spark.createDataFrame([(customer,) for customer in assigned], "customer_id bigint")
+    with pytest.raises(ValueError, match=f"customer 2 is validated {times} times"):
+        check_validated_once(rows, spark.range(3).toDF("customer_id"))
+
+
 def test_bags_hold_half_and_change_every_ten_rounds(spark, sample_dir):
     drawn = jobs.bagging_sample(spark, sample_dir).toPandas()
     bags = drawn.pivot(index="customer_id", columns="round_no", values="in_bag")
