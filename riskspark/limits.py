@@ -25,6 +25,8 @@ HISTORY_ROWS = Limit("spark.riskspark.historyRows", 1_000)
 HEAVY_KEYS = Limit("spark.riskspark.heavyKeys", 200_000)
 # Most rows of one key that are sent through a shuffle join.
 JOIN_KEY_ROWS = Limit("spark.riskspark.joinKeyRows", 20_000)
+# Most rows of a delivery whose keys are broadcast, so that a stored table need not be shuffled.
+DELIVERY_ROWS = Limit("spark.riskspark.deliveryRows", 2_000_000)
 # A group up to this size is always ranked in one piece.
 RANKING_ROWS = Limit("spark.riskspark.rankingRows", 20_000)
 # Most dictionary entries that are compiled into a projection and not joined.

@@ -37,17 +37,18 @@ class LatestVersions:
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in rows with non-null keys. The order and repetition of deliveries do not matter."""
-        version_id = self._order[-1]
-        ids = delivery.select(*self._key, version_id).distinct()
+        ids = delivery.select(*self._key, self._order[-1]).distinct()
         if self._seen.exists():
-            ids = ids.join(self._seen.read(), ids.columns, "left_anti")
-        self._seen.append(ids)
+            earlier = self._seen.candidates_for(delivery.select(*self._key))
+            ids = earlier.union(self._seen.append(ids.join(earlier, ids.columns, "left_anti")))
+        else:
+            ids = self._seen.append(ids)
 
         candidates = delivery
         if self.table.exists():
             candidates = delivery.unionByName(self.table.rows_for(delivery).drop("versions"))
         # Versions are counted afresh, so a stop between the two writes loses and doubles nothing.
-        versions = self._seen.read().groupBy(*self._key).agg(*named(versions="count(*)"))
+        versions = ids.groupBy(*self._key).agg(*named(versions="count(*)"))
         self.table.upsert(latest_rows(candidates, self._key, self._order).join(versions, self._key))
 
 
@@ -114,7 +115,8 @@ class StatementStore:
         if self.clean.exists():
             # Copies share their date, so only the months of this delivery need to be searched.
             months = statements.selectExpr("collect_set(trunc(s_2, 'month'))").collect()[0][0]
-            stored = self.clean.read().where(F.col("statement_month").isin(months))
+            stored = self.clean.candidates_for(statements.select("statement_id"))
+            stored = stored.where(F.col("statement_month").isin(months))
             accepted = accepted.join(stored, "statement_id", "left_anti")
         return self.clean.append(accepted, delivery)
 

@@ -1,8 +1,8 @@
 """Mergeable summaries of statement histories, from which all features follow.
 
-A summary has the same size however long the history is, and merging the summaries of any split
-of a history gives the summary of the whole. That one property serves oversized accounts,
-incremental refreshes, streams and month-end snapshots. Its columns are:
+A summary grows with the number of distinct classes but not with the length of the history, and
+merging the summaries of any split of a history gives the summary of the whole. That serves
+oversized accounts, incremental refreshes, streams and month-end snapshots alike. Its columns are:
 
 ``n_rows``, ``newest``
     the number of statements, and position and numbers of the two latest ones;
@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskspark.functions.numeric import class_text, measured_value
 from riskspark.functions.sql import array_of, listed, named, quote, struct_of
@@ -29,37 +30,37 @@ from riskspark.layout import KEY, Layout
 from riskspark.operators.skew import OversizedGroups, by_group_size
 
 
-def _merge_rules(a: str, b: str) -> dict[str, str]:
-    """How each column of two summaries combines. Deviations follow Chan, Golub and LeVeque."""
+def _pairwise(name: str, rule: str) -> str:
+    return f"zip_with(a.{name}, b.{name}, (x, y) -> {rule})"
 
-    def pairwise(name: str, rule: str) -> str:
-        return f"zip_with({a}.{name}, {b}.{name}, (x, y) -> {rule})"
 
-    def later(name: str) -> str:
-        b_is_later = f"x IS NULL OR {b}.{name}_at[i] > {a}.{name}_at[i]"
-        return f"transform({a}.{name}, (x, i) -> IF({b_is_later}, {b}.{name}[i], x))"
+def _later(name: str) -> str:
+    b_is_later = f"x IS NULL OR b.{name}_at[i] > a.{name}_at[i]"
+    return f"transform(a.{name}, (x, i) -> IF({b_is_later}, b.{name}[i], x))"
 
-    m, n = f"{a}.counts[i]", f"{b}.counts[i]"
-    between = f"pow({a}.totals[i] / {m} - {b}.totals[i] / {n}, 2) * {m} * {n} / ({m} + {n})"
-    squares = f"x + {b}.squares[i] + IF({m} = 0 OR {n} = 0, 0, {between})"
-    return {
-        "n_rows": f"{a}.n_rows + {b}.n_rows",
-        "newest": f"slice(sort_array(concat({a}.newest, {b}.newest), false), 1, 2)",
-        "counts": pairwise("counts", "x + y"),
-        "totals": pairwise("totals", "x + y"),
-        "squares": f"transform({a}.squares, (x, i) -> {squares})",
-        "lows": pairwise("lows", "least(x, y)"),
-        "highs": pairwise("highs", "greatest(x, y)"),
-        "lasts": later("lasts"),
-        "lasts_at": pairwise("lasts_at", "greatest(x, y)"),
-        "class_counts": pairwise("class_counts", "x + y"),
-        "classes": pairwise("classes", "array_union(x, y)"),
-        "last_classes": later("last_classes"),
-        "last_classes_at": pairwise("last_classes_at", "greatest(x, y)"),
-    }
 
+# What the gap between two means adds to the squared deviations (Chan, Golub and LeVeque).
+_BETWEEN_MEANS = """IF(a.counts[i] = 0 OR b.counts[i] = 0, 0,
+    pow(a.totals[i] / a.counts[i] - b.totals[i] / b.counts[i], 2)
+    * a.counts[i] * b.counts[i] / (a.counts[i] + b.counts[i]))"""
 
-_SUMMARY = f"struct({listed(_merge_rules('a', 'b'))})"
+# How each column of two summaries ``a`` and ``b`` combines. Classes are made distinct afterwards.
+_MERGE_RULES = {
+    "n_rows": "a.n_rows + b.n_rows",
+    "newest": "slice(sort_array(concat(a.newest, b.newest), false), 1, 2)",
+    "counts": _pairwise("counts", "x + y"),
+    "totals": _pairwise("totals", "x + y"),
+    "squares": f"transform(a.squares, (x, i) -> x + b.squares[i] + {_BETWEEN_MEANS})",
+    "lows": _pairwise("lows", "least(x, y)"),
+    "highs": _pairwise("highs", "greatest(x, y)"),
+    "lasts": _later("lasts"),
+    "lasts_at": _pairwise("lasts_at", "greatest(x, y)"),
+    "class_counts": _pairwise("class_counts", "x + y"),
+    "classes": _pairwise("classes", "concat(x, y)"),
+    "last_classes": _later("last_classes"),
+    "last_classes_at": _pairwise("last_classes_at", "greatest(x, y)"),
+}
+_SUMMARY = f"struct({listed(_MERGE_RULES)})"
 
 
 def _usable_rows(statements: DataFrame, layout: Layout, *also: str) -> DataFrame:
@@ -151,34 +152,25 @@ def summarise_so_far(statements: DataFrame, layout: Layout, period: str) -> Data
 
     def oversized(groups: OversizedGroups) -> DataFrame:
         small = partial(_summarise_small, layout=layout)
-        return _accumulate(groups.reduce([KEY, period], small, merge_summaries), period)
+        periods = groups.reduce([KEY, period], small, merge_summaries)
+        so_far = f"collect_list({_SUMMARY}) OVER (PARTITION BY {KEY} ORDER BY {period}) AS parts"
+        return _merge_parts(periods.selectExpr(KEY, period, so_far), [KEY, period])
 
     return by_group_size(_usable_rows(statements, layout, period), [KEY], ordinary, oversized)
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Merge the few summaries that share ``keys`` into one."""
-    merged = struct_of(**_merge_rules("a", "b"))
-    folded = f"aggregate(slice(parts, 2, size(parts)), parts[0], (a, b) -> {merged})"
-    # Sorting fixes the order of the additions, so that a rerun gives the same bits.
-    return (
-        summaries.groupBy(*keys)
-        .agg(*named(parts=f"sort_array(collect_list({_SUMMARY}))"))
-        .selectExpr(*keys, f"inline(array({folded}))")
-    )
+    parts = summaries.groupBy(*keys).agg(*named(parts=f"collect_list({_SUMMARY})"))
+    return _merge_parts(parts, keys)
 
 
-def _accumulate(summaries: DataFrame, period: str) -> DataFrame:
-    """Turn summaries per customer and calendar ``period`` into summaries up to each period."""
-    merged = struct_of(**_merge_rules("a", "b"))
-    running = f"""aggregate(
-        slice(parts.summary, 2, size(parts)),
-        array(parts[0].summary),
-        (done, b) -> concat(done, transform(slice(done, -1, 1), a -> {merged})))"""
-    part = struct_of(period=quote(period), summary=_SUMMARY)
+def _merge_parts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge each row's array ``parts``. Sorting them makes a rerun add in the same order."""
+    pair = f"(a, b) -> {struct_of(**_MERGE_RULES)}"
     return (
-        summaries.groupBy(KEY)
-        .agg(*named(parts=f"sort_array(collect_list({part}))"))
-        .selectExpr(KEY, f"inline(arrays_zip(parts.period, {running})) AS (period, summary)")
-        .selectExpr(KEY, f"period AS {quote(period)}", "summary.*")
+        rows.selectExpr(*keys, "sort_array(parts) AS parts")
+        .selectExpr(*keys, f"aggregate(slice(parts, 2, size(parts)), parts[0], {pair}) AS merged")
+        .selectExpr(*keys, "merged.*")
+        .withColumn("classes", F.expr("transform(classes, texts -> array_distinct(texts))"))
     )

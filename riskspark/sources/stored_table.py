@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskspark.functions.sql import listed
+from riskspark.limits import DELIVERY_ROWS
 from riskspark.sources.files import Folder, Versions, unique_name
 
 # Upserts are folded into one new copy of the table once this many are stacked on it.
@@ -53,9 +55,19 @@ class StoredTable:
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``."""
-        segments = self._note()["segments"]
-        wanted = self._scan(segments).join(keys.select(*self.key).distinct(), self.key, "left_semi")
-        return self._newest_per_key(wanted, segments)
+        segments, keys = self._note()["segments"], keys.select(*self.key)
+        wanted = F.broadcast(keys.distinct()) if _are_few(keys) else keys.distinct()
+        found = self._scan(segments).join(wanted, self.key, "left_semi")
+        return self._newest_per_key(found, segments)
+
+    def candidates_for(self, keys: DataFrame) -> DataFrame:
+        """At least the current rows that equal a row of ``keys`` in its columns.
+
+        The others are left out only if that takes no shuffle, so keys may be of any frequency.
+        """
+        if not _are_few(keys):
+            return self.read()
+        return self.read().join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 
     def written_for(self, delivery: str) -> DataFrame | None:
         """The rows that were committed under the name ``delivery``, if any were."""
@@ -130,5 +142,9 @@ class StoredTable:
         return rows.drop("segment", "_age")
 
 
+def _are_few(keys: DataFrame) -> bool:
+    return keys.count() <= DELIVERY_ROWS.of(keys.sparkSession)
+
+
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

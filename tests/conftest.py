@@ -36,6 +36,7 @@ def cramped_spark(spark):
         {
             limits.HISTORY_ROWS.key: 8,
             limits.JOIN_KEY_ROWS.key: 5,
+            limits.DELIVERY_ROWS.key: 0,
             limits.RANKING_ROWS.key: 1,
             limits.INLINE_CODES.key: 1,
             limits.COLLECTED_BYTES.key: 0,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskspark.learning.boosting import Booster, train
 from riskspark.learning.cross_validation import Run, cross_validate, train_runs
 from riskspark.learning.fold_model import FoldModel, score_customers
+from riskspark.learning.passes import TrainingRows
 from riskspark.learning.settings import Settings
 from riskspark.learning.training_set import TrainingSet
 from riskspark.operators.labels import training_customers
@@ -117,6 +118,23 @@ def test_the_model_does_not_depend_on_partitions_batches_or_where_sums_are_merge
     assert rows_of(run.out_of_fold) == rows_of(straight.out_of_fold)
 
 
+def test_losing_all_cached_rows_before_every_pass_changes_no_bit(
+    spark, data, straight, folder, monkeypatch
+):
+    add_up, lost = TrainingRows._add_up, []
+
+    def after_a_loss(*arguments):
+        blocks = spark._jsc.sc().env().blockManager().master()
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            blocks.removeRdd(cached, True)
+            lost.append(cached)
+        return add_up(*arguments)
+
+    monkeypatch.setattr(TrainingRows, "_add_up", after_a_loss)
+    assert rows_of(cross_validate(data, QUICK, folder).out_of_fold) == rows_of(straight.out_of_fold)
+    assert len(lost) >= QUICK.rounds
+
+
 def test_a_fold_model_never_sees_its_validation_labels(data):
     flipped = data.rows.selectExpr(
         "* EXCEPT (target)", "IF(seat % 2 = 0, 1 - target, target) AS target"

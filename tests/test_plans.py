@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from riskspark import limits
 from riskspark.operators.features import customer_features
 from riskspark.plans import rating, scoring
+from riskspark.sources.files import Folder
+from riskspark.sources.stored_table import StoredTable
 from riskspark.sources.tables import read_statements
+from tests.support import session_with
 
 
 @pytest.fixture
@@ -38,6 +42,15 @@ def test_the_pooled_account_is_sliced_after_a_local_sort(spark, sample_dir, plan
     assert "Sort" in operators and "SinglePartition" not in text
 
 
+def test_a_small_delivery_finds_its_rows_without_shuffling_the_table(spark, tmp_path, plan_of):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": -1, limits.DELIVERY_ROWS.key: 10}
+    spark = session_with(spark, conf)
+    table = StoredTable(Folder(spark, str(tmp_path)), key=["id"])
+    table.replace(spark.range(100))
+    few, many = (plan_of(table.rows_for(spark.range(size)))[0] for size in (10, 11))
+    assert "BroadcastHashJoin" in few and "SortMergeJoin" in many
+
+
 def test_rating_pushes_its_filters_into_a_narrow_scan(spark, sample_dir, plan_of):
     operators, text = plan_of(rating.oof_risk_score(spark, sample_dir))
     assert operators.count("Exchange") == operators.count("Sort") == 1
