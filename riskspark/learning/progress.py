@@ -8,6 +8,7 @@ import logging
 import zipfile
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
 
 from riskspark.learning.boosting import Booster
 from riskspark.learning.tree import Tree
@@ -44,8 +45,9 @@ class Progress:
     def _replay(self, name: str) -> None:
         try:
             ratings, *parts = np.load(io.BytesIO(self._folder.read_bytes(name))).values()
-        except (zipfile.BadZipFile, EOFError, ValueError):
-            log.warning("ignoring the half-written save %s/%s", self._folder.path, name)
+        except (zipfile.BadZipFile, EOFError, ValueError, Py4JJavaError):
+            # Its rounds are simply trained again, with the same result.
+            log.warning("ignoring the unreadable save %s/%s", self._folder.path, name)
             return
         for first in range(0, len(parts), len(Tree._fields)):
             self._booster.add(Tree(*parts[first : first + len(Tree._fields)]))

@@ -32,9 +32,13 @@ class StoredTable:
         self, folder: Folder, key: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> None:
         self.folder = folder
-        self.key = list(key)
-        self._partition_by = list(partition_by)
         self._versions = Versions(folder)
+        self._declared = {"key": list(key), "partition_by": list(partition_by)}
+
+    @property
+    def key(self) -> list[str]:
+        """The key columns as given, or else as the table was written."""
+        return self._setting("key")
 
     def exists(self) -> bool:
         """Whether a write has been completed."""
@@ -111,17 +115,22 @@ class StoredTable:
             raise FileNotFoundError(f"no complete table in {self.folder.path}")
         return note
 
+    def _setting(self, name: str) -> list[str]:
+        return self._declared[name] or self._versions.newest()[1].get(name, [])
+
     def _schema(self) -> StructType:
         return StructType.fromJson(self._note()["schema"])
 
     def _commit(self, rows: DataFrame, older: list[str], delivery: str | None) -> DataFrame:
         number, previous = self._versions.newest()
         segment = unique_name(f"segment={number + 1:010d}")
-        rows.write.partitionBy(*self._partition_by).parquet((self.folder / segment).path)
+        settings = {name: self._setting(name) for name in self._declared}
+        rows.write.partitionBy(*settings["partition_by"]).parquet((self.folder / segment).path)
         deliveries = dict(previous.get("deliveries", {}))
         if delivery is not None:
             deliveries[delivery] = segment
         note = {
+            **settings,
             "schema": rows.schema.jsonValue(),
             "segments": [*older, segment],
             "deliveries": dict(list(deliveries.items())[-REMEMBERED_DELIVERIES:]),
@@ -133,7 +142,7 @@ class StoredTable:
         schema = self._schema().add("segment", "string")
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         rows = reader.parquet(*[(self.folder / name).path for name in segments])
-        return rows.select(*schema.names) if self._partition_by else rows
+        return rows.select(*schema.names) if self._setting("partition_by") else rows
 
     def _newest_per_key(self, rows: DataFrame, segments: list[str]) -> DataFrame:
         if len(segments) > 1:

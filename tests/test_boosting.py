@@ -181,6 +181,17 @@ def test_a_restart_skips_a_half_written_save_and_changes_no_bit(data, straight,
     assert again.finish().oof_path == finished.oof_path and again.rounds_trained == [0, 0]
 
 
+def test_a_save_that_was_cut_short_is_trained_again(data, straight, folder):
+    train_runs(data, [Run(data, QUICK, folder)])
+    last_save = max(Path(folder.path, "progress", "fold-0").glob("from-*.npz"))
+    last_save.write_bytes(last_save.read_bytes()[:700])
+
+    restarted = Run(data, QUICK, folder)
+    train_runs(data, [restarted])
+    assert restarted.rounds_trained == [3, 0]
+    assert rows_of(restarted.finish().out_of_fold) == rows_of(straight.out_of_fold)
+
+
 def test_a_restart_with_other_settings_or_data_is_refused(data, straight):
     with pytest.raises(ValueError, match="other settings"):
         Run(data, replace(QUICK, l2=3), straight.folder)

@@ -55,7 +55,7 @@ def test_upserts_hide_older_rows_before_and_after_compaction(spark, folder, monk
         changes = {0: None if step % 2 else "even", step: "new", step - 1 or 9: "changed"}
         table.upsert(pairs(spark, *changes.items()))
         expected |= changes
-        assert rows_of(table.read()) == sorted(expected.items())
+        assert rows_of(StoredTable(folder).read()) == sorted(expected.items())
     assert rows_of(table.rows_for(pairs(spark, (4, ""), (4, ""), (77, "")))) == [(4, "changed")]
     assert len(table.unused_folders()) == 4
 
@@ -65,7 +65,7 @@ def test_partitioned_table_keeps_column_order_and_may_be_empty(spark, folder):
     assert table.append(pairs(spark)).columns == ["k", "v"]
     table.append(pairs(spark, (1, "a"), (2, "b")), delivery="monday")
     table.append(pairs(spark, (1, "c")))
-    assert rows_of(table.read()) == [(1, "a"), (1, "c"), (2, "b")]
+    assert rows_of(StoredTable(folder).read()) == [(1, "a"), (1, "c"), (2, "b")]
     assert rows_of(table.written_for("monday")) == [(1, "a"), (2, "b")]
     assert table.written_for("tuesday") is None
     with pytest.raises(ValueError, match="do not have the columns"):
