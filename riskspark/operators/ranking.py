@@ -119,14 +119,16 @@ def plan_ordering(
     order: Sequence[str],
     descending: bool = True,
     group_rows: int | None = None,
+    always_fine: int | None = None,
 ) -> Ordering:
     """Measure the groups of ``rows`` and choose bucket cuts if one is too large for a task.
 
     The cuts run over all of ``order``, so heavy ties in its first column are spread as well. A
-    caller who knows that no group exceeds ``group_rows`` spares small inputs the measuring.
+    caller who knows that no group exceeds ``group_rows`` spares small inputs the measuring. Groups
+    of up to ``always_fine`` rows, by default ``RANKING_ROWS``, are never a reason to cut.
     """
     spark, by, order = rows.sparkSession, tuple(by), tuple(order)
-    always_fine = RANKING_ROWS.of(spark)
+    always_fine = RANKING_ROWS.of(spark) if always_fine is None else always_fine
     if group_rows is not None and group_rows <= always_fine:
         return Ordering(by, order, descending)
     sizes = rows.groupBy(*by).count().selectExpr("sum(count)", "max(count)")

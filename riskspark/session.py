@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,5 +29,6 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as simultaneous Spark jobs and return their results in order."""
     with ThreadPoolExecutor(max_workers=MOST_CONCURRENT_STEPS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        started = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in started]

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskspark.sources.files import Folder, unique_name
 
+_SCOPE: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach. Only a local session may go without the setting."""
@@ -33,17 +36,21 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
 class ScratchTable:
     """Rows written to a new scratch folder, which cuts their lineage and outlives any executor.
 
-    The folder is removed by :meth:`discard`, or else when the application ends.
+    The folder is removed by :meth:`discard`, at the end of the :func:`scratch_scope` in which it
+    was made, or else when the application ends.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, compression: str = "snappy") -> None:
         spark = rows.sparkSession
         self._folder = shared_folder(spark) / unique_name("scratch")
         # Dictionaries save space but take a third of the time, a poor trade for short-lived files.
-        rows.write.option("parquet.enable.dictionary", False).parquet(self._folder.path)
+        writer = rows.write.option("parquet.enable.dictionary", False)
+        writer.parquet(self._folder.path, compression=compression)
         system, path = self._folder.locate()
         system.deleteOnExit(path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+        if (scope := _SCOPE.get()) is not None:
+            scope.append(self)
 
     def discard(self) -> None:
         """Remove the files that this object wrote."""
@@ -57,6 +64,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
+@contextmanager
+def scratch_scope() -> Iterator[list[ScratchTable]]:
+    """Discard the scratch tables made during a block at its end; write all results inside it."""
+    made: list[ScratchTable] = []
+    token = _SCOPE.set(made)
+    try:
+        yield made
+    finally:
+        _SCOPE.reset(token)
+        for table in made:
+            table.discard()
+
+
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Compute the rows that ``build`` returns, and discard the scratch tables behind them."""
+    with scratch_scope() as made:
+        result = ScratchTable(build())
+        made.remove(result)
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(result)
+    return result.rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block. Lost parts are simply computed again."""
