@@ -20,13 +20,14 @@ from riskspark.plans import (
     rating,
     scoring,
     screening,
+    short_runs,
     training,
 )
 from riskspark.streaming import jobs as streams
 
 _MODULES = (
     loading, audits, features, screening, inputs, training, scoring, rating, curves, publishing,
-    streams,
+    short_runs, streams,
 )
 
 

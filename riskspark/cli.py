@@ -17,6 +17,7 @@ from riskspark.limits import MODELS
 from riskspark.portfolio import Portfolio
 from riskspark.session import get_session
 from riskspark.sources.files import Folder
+from riskspark.sources.workspace import scratch_scope
 
 
 def _option(text: str) -> tuple[str, Any]:
@@ -71,11 +72,12 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    rows = run_job(get_session(), args.job, args.input_dir, dict(args.options))
-    if args.result:
-        rows.write.parquet(args.result)
-    else:
-        rows.show()
+    with scratch_scope():
+        rows = run_job(get_session(), args.job, args.input_dir, dict(args.options))
+        if args.result:
+            rows.write.parquet(args.result)
+        else:
+            rows.show()
 
 
 def _manage(args: argparse.Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Cutting every model input into a few bins, so that a customer takes one byte per input."""
+"""Cutting every model input into bins, so that a customer usually takes one byte per input."""
 
 from __future__ import annotations
 
@@ -15,66 +15,69 @@ from riskspark.functions.numeric import half_precision_digits
 from riskspark.functions.sql import constant, named
 from riskspark.operators.matrix import InputNames
 
-DEFAULT_BINS = 64
-# Holds missing numbers, and the categories that are too rare for a bin of their own.
 MISSING_BIN = 0
 
 
 @dataclass(frozen=True)
 class Binning:
-    """The bins of every input.
+    """The bins of every input, of which it has ``widths``.
 
     ``marks`` of a numeric input are ascending upper edges: bin ``b`` from 1 holds the values up to
-    ``marks[b - 1]`` and the last bin holds the rest. Those of a categorical input are its binned
-    codes: bin ``b`` from 1 holds the code ``marks[b - 1]``.
+    ``marks[b - 1]`` and the last bin holds the rest. A categorical input has no marks: however many
+    codes there are, bin ``b`` from 1 holds the code ``b - 1``.
     """
 
     inputs: InputNames
     bins: int
     marks: tuple[np.ndarray, ...]
+    widths: np.ndarray
 
     @property
     def is_categorical(self) -> np.ndarray:
         """One flag per input."""
         return np.isin(self.inputs.names, self.inputs.categorical)
 
+    @property
+    def cell_type(self) -> np.dtype:
+        """The narrowest type that holds every bin number."""
+        return np.min_scalar_type(self.widths.max() - 1)
+
     def apply(self, inputs: Column) -> Column:
-        """The bin numbers of an array of inputs, one byte each."""
-        marks, is_categorical = self.marks, self.is_categorical
+        """The bin numbers of an array of inputs, as the bytes of ``cell_type``."""
+        marks, is_categorical, cell_type = self.marks, self.is_categorical, self.cell_type
 
         @F.arrow_udf(BinaryType())
         def bin_inputs(column: pa.Array) -> pa.Array:
             matrix = as_matrix(column, len(marks))
-            binned = np.empty(matrix.shape, dtype=np.uint8)
+            binned = np.empty(matrix.shape, dtype=cell_type)
             for i, values in enumerate(matrix.T):
-                known = np.isin(values, marks[i]) if is_categorical[i] else ~np.isnan(values)
-                binned[:, i] = np.where(known, np.searchsorted(marks[i], values) + 1, MISSING_BIN)
-            return as_binary(binned)
+                place = values if is_categorical[i] else np.searchsorted(marks[i], values)
+                binned[:, i] = np.where(np.isnan(values), MISSING_BIN, place + 1)
+            return as_binary(binned.view(np.uint8))
 
         return bin_inputs(inputs)
 
 
-def fit_binning(matrix: DataFrame, bins: int = DEFAULT_BINS) -> Binning:
+def fit_binning(matrix: DataFrame, bins: int) -> Binning:
     """Choose about equally filled bins from the value counts of all rows. Labels play no part.
 
     Values are counted at half precision, so an input has some tens of thousands of counts at most,
     and unlike with a sample or a sketch the bins do not depend on the layout of the rows.
     """
-    if not 3 <= bins <= 256:
-        raise ValueError(f"bins must lie between 3 and 256, not {bins}")
     inputs, usable = InputNames.of_matrix(matrix), bins - 1
-    flags = constant([name in inputs.categorical for name in inputs.names], "ARRAY<BOOLEAN>")
-    coarse = f"IF(is_code OR abs(x) = DOUBLE('Infinity'), x, {half_precision_digits('x')})"
+    is_categorical = [name in inputs.categorical for name in inputs.names]
+    coarse = f"IF(abs(x) = DOUBLE('Infinity'), x, {half_precision_digits('x')})"
+    # Of a categorical input only the highest code matters, so all its codes are counted as one.
     counts = (
         matrix.selectExpr("posexplode_outer(inputs) AS (input_no, x)")
         .where("x IS NOT NULL")
-        .withColumn("is_code", flags[F.col("input_no")])
-        .groupBy("input_no", "is_code", F.expr(f"{coarse} AS value"))
-        .agg(*named(n="count(*)"))
+        .withColumn("is_code", constant(is_categorical, "ARRAY<BOOLEAN>")[F.col("input_no")])
+        .groupBy("input_no", "is_code", F.expr(f"IF(is_code, 0D, {coarse}) AS value"))
+        .agg(*named(n="count(*)", highest="max(x)"))
     )
 
     whole = "OVER (PARTITION BY input_no)"
-    ordered = "OVER (PARTITION BY input_no ORDER BY IF(is_code, -n, 0), value)"
+    ordered = "OVER (PARTITION BY input_no ORDER BY value)"
     ends_a_bin = f"filled * {usable} DIV all_filled > (filled - fill) * {usable} DIV all_filled"
     midpoint = "IF(following = DOUBLE('Infinity'), value, (value + following) / 2)"
     # A value fills one bin at most, so that a very common one leaves the other bins to the rest.
@@ -82,18 +85,17 @@ def fit_binning(matrix: DataFrame, bins: int = DEFAULT_BINS) -> Binning:
         counts.selectExpr("*", f"least(n, sum(n) {whole} DIV {usable} + 1) AS fill")
         .selectExpr(
             "*",
-            f"row_number() {ordered} AS place",
             f"lead(value) {ordered} AS following",
             f"sum(fill) {ordered} AS filled",
             f"sum(fill) {whole} AS all_filled",
-            f"count(*) {whole} AS distinct_values",
-        )
-        .where(
-            f"""IF(is_code, place <= {usable},
-                following IS NOT NULL AND (distinct_values <= {usable} OR {ends_a_bin}))"""
+            f"count(*) {whole} AS n_values",
         )
-        .selectExpr("input_no", f"IF(is_code, value, {midpoint}) AS mark")
+        .where(f"is_code OR following IS NOT NULL AND (n_values <= {usable} OR {ends_a_bin})")
+        .selectExpr("input_no", f"IF(is_code, highest, {midpoint}) AS mark")
         .toArrow()
     )
     owner, mark = marks["input_no"].to_numpy(), marks["mark"].to_numpy()
-    return Binning(inputs, bins, tuple(np.sort(mark[owner == i]) for i in range(len(inputs.names))))
+    is_code, widths = np.array(is_categorical)[owner], np.full(len(inputs.names), bins)
+    widths[owner[is_code]] = np.maximum(mark[is_code] + 2, bins)
+    edges = tuple(np.sort(mark[(owner == i) & ~is_code]) for i in range(len(inputs.names)))
+    return Binning(inputs, bins, edges, widths)

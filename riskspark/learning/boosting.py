@@ -11,48 +11,74 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from riskspark.functions.sql import array_of
+from riskspark.learning.growth import Grower
 from riskspark.learning.passes import MARGIN_GRID, Lesson, Margin, Stage, TrainingRows, on_grid
-from riskspark.learning.settings import Settings
+from riskspark.learning.settings import Intervals, Settings
 from riskspark.learning.training_set import TrainingSet
-from riskspark.learning.tree import GrowingTree, Tree, leaf_value
-from riskspark.limits import SHIPPED_TREES
+from riskspark.learning.tree import GrowingTree, Tree
+from riskspark.limits import REWALKED_TREES, SHIPPED_TREES
 from riskspark.operators.metrics import cross_entropy, ranking_metrics
 from riskspark.operators.sampling import in_bag
 from riskspark.operators.stopping import WATCHED, StallWatch
+from riskspark.session import concurrently
 from riskspark.sources.workspace import ScratchTable
 
 # Each kind of random draw has its own stream, fixed by the seed and the round alone.
 _DROPOUT_DRAWS, _INPUT_DRAWS = range(2)
 
+# A forest's trees do not depend on each other, so this many are grown in the same passes.
+FOREST_TREES_AT_ONCE = 32
+# Rounds wait to be rated together in one job until a model has this many, or could stall.
+MOST_UNRATED_ROUNDS = 32
+
 
 @dataclass(eq=False)
 class Booster:
     """One fold model in training: its trees, their weights and the ratings of its rounds.
 
-    It may split on the input numbers ``inputs``. With ``full_curve`` every round is rated by both
-    metrics on both sides of the fold; otherwise only as far as early stopping needs.
+    It may split on the input numbers ``inputs``. ``unrated`` holds the tree weights as they stood
+    after each round that still awaits its rating.
     """
 
     settings: Settings
     fold: int
     start: float
     inputs: Sequence[int]
-    full_curve: bool = False
+    intervals: Intervals = Intervals()
     trees: list[Tree] = field(default_factory=list)
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    curve: list[dict[str, Any]] = field(default_factory=list)
+    ratings: list[dict[str, Any]] = field(default_factory=list)
+    unrated: dict[int, np.ndarray] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self._watch = StallWatch(self.settings.patience)
 
+    @property
+    def last_certain_round(self) -> int:
+        """The round up to which training goes on whatever the outstanding ratings say."""
+        if not self.settings.stops_early:
+            return self.settings.rounds
+        if self._watch.stalled:
+            return self._watch.verdict().stop_round
+        return min(self.settings.rounds, self._watch.earliest_stop)
+
     def next_rounds(self) -> range:
-        """The rounds of the next step; none if training is over. No step runs past a stall."""
-        last = min(self.settings.rounds, len(self.trees) + self.settings.step_size)
-        if self.settings.stops_early:
-            last = 0 if self._watch.stalled else min(last, self._watch.earliest_stop)
-        return range(len(self.trees) + 1, last + 1)
+        """The next round, or several of a forest; none if training is over."""
+        done, every = len(self.trees), self.intervals.save
+        at_once = FOREST_TREES_AT_ONCE if self.settings.boosting == "rf" else 1
+        last = min(self.last_certain_round, done + at_once, (done // every + 1) * every)
+        return range(done + 1, last + 1)
+
+    def is_on_curve(self, round_no: int) -> bool:
+        """Whether a round is rated in full: at every interval, and if it may be the last."""
+        return round_no % self.intervals.curve == 0 or round_no == self.last_certain_round
+
+    @property
+    def is_save_due(self) -> bool:
+        """Whether the latest round ends a save interval or is a point of the curve."""
+        return len(self.trees) % self.intervals.save == 0 or self.is_on_curve(len(self.trees))
 
     @property
     def best_round(self) -> int:
@@ -93,8 +119,9 @@ class Booster:
             self.weights[dropped] *= len(dropped) / (len(dropped) + 1)
 
     def record(self, rating: dict[str, Any]) -> None:
-        """Append the next round's rating: ``round_no`` and metrics such as ``valid_log_loss``."""
-        self.curve.append(rating)
+        """Append a round's rating: ``round_no`` and metrics such as ``valid_log_loss``."""
+        self.ratings.append(rating)
+        self.unrated.pop(rating["round_no"], None)
         self._watch.observe(rating["round_no"], {m: rating.get(f"valid_{m}") for m in WATCHED})
 
     def _dropped(self) -> np.ndarray:
@@ -110,17 +137,19 @@ class Booster:
 class MarginTable:
     """The training rows with a stored margin per booster, and which trees those margins include.
 
-    Margins are written to the shared folder once per step. So a pass applies only the newest
-    trees, the lineage never grows, and a lost executor costs no more than reading a file again.
+    Newer trees travel with the tasks. Once walking them again every round has cost about as much as
+    a write would, the margins are written to the shared folder. So the lineage never grows, and a
+    lost executor costs no more than reading a file again.
     """
 
     def __init__(self, data: TrainingSet, boosters: Sequence[Booster]) -> None:
-        self._tasks = data.tasks
-        self._most_shipped = SHIPPED_TREES.of(data.rows.sparkSession)
+        spark = data.rows.sparkSession
+        self._most_shipped, self._most_rewalked = SHIPPED_TREES.of(spark), REWALKED_TREES.of(spark)
         self._included = {booster: np.zeros(0) for booster in boosters}
+        self._rewalked = 0
         self._written: ScratchTable | None = None
-        blank = [f"array_repeat(0D, {len(boosters)}) AS margins", "array(true) AS bags"]
-        self.passes = TrainingRows(data.rows.selectExpr("*", *blank), data.tasks)
+        blank = f"array_repeat(0D, {len(boosters)}) AS margins"
+        self.passes = TrainingRows(data.rows.selectExpr("*", blank), data.binning.cell_type)
 
     def margin(self, booster: Booster, weights: np.ndarray) -> Margin:
         """How a task gets the margin of ``booster`` with these weights on its first trees."""
@@ -132,12 +161,16 @@ class MarginTable:
             pending.append(tree._replace(value=now - before))
         return Margin(booster.start, list(self._included).index(booster), tuple(pending))
 
-    def begin_step(self, bags: Sequence[str]) -> None:
-        """Bring the stored margins up to date, draw the bags and cache the rows."""
-        self._catch_up({booster: booster.learning_weights() for booster in self._included}, 0)
-        drawn = f"{array_of(bags, 'BOOLEAN')} AS bags"
-        bagged = self.passes.rows.unpersist().selectExpr("* EXCEPT (bags)", drawn)
-        self.passes = TrainingRows(bagged.persist(), self._tasks)
+    def begin_round(self, boosters: Sequence[Booster]) -> None:
+        """Keep the rows cached, and store the margins of these boosters if that is due."""
+        weights = {booster: booster.learning_weights() for booster in boosters}
+        pending = [np.count_nonzero(w != b.padded(self._included[b])) for b, w in weights.items()]
+        self._rewalked += max(pending)
+        if self._rewalked > self._most_rewalked or sum(pending) > self._most_shipped:
+            self._catch_up(weights, 0)
+            self._rewalked = 0
+        if not self.passes.rows.is_cached:
+            self.passes.rows.persist()
 
     def out_of_fold(self) -> DataFrame:
         """Each booster's predictions for its validation rows, at its best round, by ``stage``."""
@@ -163,78 +196,79 @@ class MarginTable:
             margins = [self.margin(booster, w) for booster, w in included.items()]
             written = ScratchTable(self.passes.with_margins(margins))
             self.close()
-            self._written, self.passes = written, TrainingRows(written.rows, self._tasks)
+            self._written, self.passes = written, self.passes._replace(rows=written.rows)
             self._included = {booster: w.copy() for booster, w in included.items()}
 
 
 def train(
     data: TrainingSet,
     boosters: Sequence[Booster],
-    after_step: Callable[[Booster], None] = lambda booster: None,
+    save: Callable[[Booster], None] = lambda booster: None,
     pause_at: Mapping[int, int] | None = None,
 ) -> None:
     """Train all boosters to their end, side by side in the same passes over the data.
 
-    ``pause_at`` gives, by fold, a round after which no further step is begun.
+    Every boosted tree is grown on the gradients that its own round's margins give. ``save`` is
+    called at the booster's intervals and at its end. ``pause_at`` gives, by fold, a round after
+    which no further one is begun.
     """
+    grower = Grower(data)
     with closing(MarginTable(data, boosters)) as table:
         while True:
             unpaused = [b for b in boosters if len(b.trees) < (pause_at or {}).get(b.fold, np.inf)]
-            steps = {booster: rounds for booster in unpaused if (rounds := booster.next_rounds())}
-            if not steps:
+            if not (active := [booster for booster in unpaused if booster.next_rounds()]):
                 return
-            _train_step(data, table, steps)
-            for booster in steps:
-                after_step(booster)
-
-
-def _train_step(data: TrainingSet, table: MarginTable, steps: dict[Booster, range]) -> None:
-    """Find the splits of all trees of a step together, then fit their leaves round by round."""
-    due = [(booster, round_no) for booster, rounds in steps.items() for round_no in rounds]
-    bags = list(dict.fromkeys(booster.bag(round_no) for booster, round_no in due))
-    table.begin_step(bags)
-
-    def lesson(booster: Booster, round_no: int) -> Lesson:
-        margin = table.margin(booster, booster.learning_weights())
-        bag_column = bags.index(booster.bag(round_no))
-        return Lesson(margin, booster.settings.folds, booster.fold, bag_column)
-
-    bins, is_categorical = data.binning.bins, data.binning.is_categorical
-    grown = {(b, r): GrowingTree(b.sampled_inputs(r), bins, b.settings) for b, r in due}
-    table.passes.grow(list(grown.values()), [lesson(*key) for key in due], is_categorical)
-
-    stages: dict[tuple[Booster, int], Stage] = {}
-    for turn in range(max(map(len, steps.values()))):
-        trees = {b: grown[b, steps[b][turn]].tree for b in steps if turn < len(steps[b])}
-        # A step's first tree and a forest's trees were grown on the very margins they correct.
-        if moved := [b for b in trees if turn and b.settings.boosting != "rf"]:
-            lessons = [lesson(booster, steps[booster][turn]) for booster in moved]
-            sums = table.passes.node_sums([trees[booster] for booster in moved], lessons)
-            for booster, of_tree in zip(moved, sums, strict=True):
-                value = leaf_value(of_tree, booster.settings.l2)
-                trees[booster] = trees[booster]._replace(value=value)
-        for booster, tree in trees.items():
-            booster.add(tree)
-            if booster.full_curve or booster.settings.stops_early:
-                margin = table.margin(booster, booster.weights)
-                stage = Stage(margin, booster.settings.folds, booster.fold, booster.full_curve)
-                stages[booster, len(booster.trees)] = stage
-    if stages:
-        _rate_rounds(data, table.passes, stages)
-
-
-def _rate_rounds(
-    data: TrainingSet, rows: TrainingRows, stages: dict[tuple[Booster, int], Stage]
+            _train_round(data, table, grower, active)
+            saving = [booster for booster in active if booster.is_save_due]
+            overdue = [b for b in active if b in saving or len(b.unrated) >= MOST_UNRATED_ROUNDS]
+            _rate_rounds(data, table, overdue)
+            for booster in saving:
+                save(booster)
+
+
+def _train_round(
+    data: TrainingSet, table: MarginTable, grower: Grower, boosters: Sequence[Booster]
 ) -> None:
-    """Rate the rounds of a step in one job. Rows are ranked only if the risk score can matter."""
-    predictions, by = rows.predictions(list(stages.values())), ["stage", "validating"]
-    if any(b.full_curve or b.settings.patience < b.settings.rounds for b, _ in stages):
-        metrics, rated = list(WATCHED), ranking_metrics(predictions, by, group_rows=data.customers)
-    else:
-        metrics, rated = ["log_loss"], cross_entropy(predictions, by)
-    ratings: list[dict[str, Any]] = [{"round_no": round_no} for _, round_no in stages]
-    for row in rated.select(*by, *metrics).collect():
-        side = "valid" if row.validating else "train"
-        ratings[row.stage] |= {f"{side}_{metric}": row[metric] for metric in metrics}
-    for (booster, _), rating in zip(stages, ratings, strict=True):
+    """Grow the next tree of each booster, or the next few of a forest."""
+    table.begin_round(boosters)
+    due = [(booster, round_no) for booster in boosters for round_no in booster.next_rounds()]
+    widths, is_categorical = data.binning.widths, data.binning.is_categorical
+    growing = [GrowingTree(b.sampled_inputs(r), widths, is_categorical, b.settings) for b, r in due]
+    lessons = [
+        Lesson(table.margin(b, b.learning_weights()), b.settings.folds, b.fold, b.bag(r), g.inputs)
+        for (b, r), g in zip(due, growing, strict=True)
+    ]
+    trees = grower.grow(table.passes, growing, lessons)
+    for (booster, round_no), tree in zip(due, trees, strict=True):
+        booster.add(tree)
+        if booster.settings.stops_early or booster.is_on_curve(round_no):
+            booster.unrated[round_no] = booster.weights.copy()
+
+
+def _rate_rounds(data: TrainingSet, table: MarginTable, boosters: Sequence[Booster]) -> None:
+    """Rate all unrated rounds. Rows are ranked only for the rounds whose risk score is needed."""
+    ratings = {(b, r): {"round_no": r} for b in boosters for r in b.unrated}
+    ranked = [(b, r) for b, r in ratings if b.is_on_curve(r) or b.settings.can_stall]
+
+    def rate(rounds: list[tuple[Booster, int]], with_ranking: bool) -> None:
+        if not rounds:
+            return
+        stages = [
+            Stage(table.margin(b, b.unrated[r]), b.settings.folds, b.fold, b.is_on_curve(r))
+            for b, r in rounds
+        ]
+        predictions, by = table.passes.predictions(stages), ["stage", "validating"]
+        if with_ranking:
+            rated = ranking_metrics(predictions, by, group_rows=data.customers)
+        else:
+            rated = cross_entropy(predictions, by)
+        figures = ["n_rows", *(WATCHED if with_ranking else ["log_loss"])]
+        for row in rated.select(*by, *figures).collect():
+            side = "valid" if row.validating else "train"
+            ratings[rounds[row.stage]] |= {f"{side}_{name}": row[name] for name in figures}
+
+    if ratings:
+        spark, others = data.rows.sparkSession, [key for key in ratings if key not in ranked]
+        concurrently(spark, lambda: rate(ranked, True), lambda: rate(others, False))
+    for (booster, _), rating in ratings.items():
         booster.record(rating)

@@ -1,7 +1,7 @@
 """Cross-validation runs that can be stopped and started again.
 
-A run's folder holds ``run.json`` (settings and a fingerprint of the data), ``progress/``, one
-model folder per fold, the out-of-fold predictions as a table and as CSV, and lastly
+A run's folder holds ``run.json`` (settings and a fingerprint of the data), ``progress/``,
+``curve/``, one model folder per fold, the out-of-fold predictions as a table and as CSV, and lastly
 ``report.json`` with the scores.
 """
 
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from riskspark.layout import KEY, Layout
 from riskspark.learning.boosting import Booster, MarginTable, train
 from riskspark.learning.fold_model import FoldModel, score_customers
-from riskspark.learning.progress import Progress
-from riskspark.learning.settings import Settings
+from riskspark.learning.progress import Progress, read_curve
+from riskspark.learning.settings import Intervals, Settings
 from riskspark.learning.training_set import TrainingSet
 from riskspark.operators.metrics import ranking_metrics
 from riskspark.session import concurrently
@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 _RUN_FILE = "run.json"
 _REPORT_FILE = "report.json"
 _OUT_OF_FOLD = "out_of_fold"
+_CURVE = "curve"
 
 
 def _model_name(fold: int) -> str:
@@ -54,7 +55,7 @@ class FinishedRun:
         """The run in ``folder`` if it has ended. One with other settings is refused."""
         if not folder.has(_REPORT_FILE):
             return None
-        if Settings(**folder.read_json(_RUN_FILE)["settings"]) != settings:
+        if folder.read_json(_RUN_FILE)["settings"] != asdict(settings):
             raise ValueError(f"{folder.path} holds a run with other settings")
         return cls(folder, **folder.read_json(_REPORT_FILE))
 
@@ -63,6 +64,11 @@ class FinishedRun:
         """Each training customer's ``target``, ``fold`` and that fold's ``prediction``."""
         return StoredTable(self.folder / _OUT_OF_FOLD).read()
 
+    @property
+    def curve(self) -> DataFrame:
+        """Both metrics on both sides of every fold, at the run's interval and at its last round."""
+        return read_curve(self.folder / _CURVE)
+
     @property
     def model_folders(self) -> list[Folder]:
         """The saved fold models, in fold order."""
@@ -101,7 +107,7 @@ class FinishedRun:
 class Run:
     """One setting's cross-validation in ``folder``, picking up whatever an earlier start saved.
 
-    ``inputs`` limits the trees to the named inputs; ``full_curve`` rates every round in full.
+    ``inputs`` limits the trees to the named inputs.
     """
 
     def __init__(
@@ -110,23 +116,25 @@ class Run:
         settings: Settings,
         folder: Folder,
         inputs: Collection[str] | None = None,
-        full_curve: bool = False,
+        intervals: Intervals = Intervals(),
     ) -> None:
         if settings.seed != data.seed:
             raise ValueError(f"the data was shuffled with seed {data.seed}, not {settings.seed}")
+        if settings.bins != data.binning.bins:
+            raise ValueError(f"the data was cut into {data.binning.bins} bins, not {settings.bins}")
         self._data, self._settings, self._folder = data, settings, folder
         names = data.binning.inputs.names
         allowed = sorted(names.index(name) for name in (names if inputs is None else inputs))
         self._claim_folder(
-            settings=asdict(settings), data=data.fingerprint, inputs=allowed, full_curve=full_curve
+            settings=asdict(settings), data=data.fingerprint, inputs=allowed, curve=intervals.curve
         )
         self.boosters = [
-            Booster(settings, fold, data.starting_margin(settings.folds, fold), allowed, full_curve)
+            Booster(settings, fold, data.starting_margin(settings.folds, fold), allowed, intervals)
             for fold in range(settings.folds)
         ]
         self.progress = {
-            booster: Progress(folder / "progress" / _model_name(booster.fold), booster)
-            for booster in self.boosters
+            b: Progress(folder / "progress" / _model_name(b.fold), folder / _CURVE, b)
+            for b in self.boosters
         }
 
     @property
@@ -162,7 +170,7 @@ class Run:
             self._folder.write_json(_RUN_FILE, description)
             return
         earlier = self._folder.read_json(_RUN_FILE)
-        if changed := [part for part, value in description.items() if earlier[part] != value]:
+        if changed := [part for part, value in description.items() if earlier.get(part) != value]:
             raise ValueError(f"{self._folder.path} holds a run with other {' and '.join(changed)}")
 
     def _stored_predictions(self) -> DataFrame:
@@ -195,7 +203,7 @@ class Run:
 def train_runs(
     data: TrainingSet, runs: Sequence[Run], pause_at: Mapping[int, int] | None = None
 ) -> None:
-    """Train all folds of all runs together, saving progress after every step."""
+    """Train all folds of all runs together, saving their progress as they go."""
     progress = {booster: saved for run in runs for booster, saved in run.progress.items()}
     train(data, list(progress), lambda booster: progress[booster].save(), pause_at)
 

@@ -39,21 +39,21 @@ TREES_SCHEMA = pa.schema({"round_no": pa.int32(), "weight": pa.float64(), "nodes
 def _named_nodes(tree: Tree, binning: Binning) -> list[dict[str, Any]]:
     """A tree over bins restated in input names, thresholds and category codes."""
     nodes = []
-    for node_no, successor in enumerate(tree.successor):
-        left, input_no = int(successor.min()), tree.input_no[node_no]
+    for node_no, (left, input_no) in enumerate(zip(tree.left, tree.input_no, strict=True)):
         if left == node_no:
             nodes.append({"leaf_value": tree.value[node_no]})
             continue
+        goes_left = tree.goes_left(node_no, binning.widths[input_no])
         split = {
             "feature": binning.inputs.names[input_no],
-            "missing_left": successor[MISSING_BIN] == left,
+            "missing_left": goes_left[MISSING_BIN],
             "left_node": left,
             "right_node": left + 1,
             "gain": tree.gain[node_no],
         }
-        marks, bins_left = binning.marks[input_no], np.flatnonzero(successor[1:] == left)
+        marks, bins_left = binning.marks[input_no], np.flatnonzero(goes_left[1:])
         if split["feature"] in binning.inputs.categorical:
-            split["categories"] = [str(int(code)) for code in marks[bins_left]]
+            split["categories"] = [str(code) for code in bins_left]
         else:
             split["threshold"] = marks[bins_left[-1]] if bins_left[-1] < len(marks) else np.inf
         nodes.append(split)

@@ -1,15 +1,12 @@
-"""The passes over the training rows that boosting is made of.
+"""The passes over the training rows: gradients for the next trees, margins and predictions.
 
-Rows never move. Each task adds up gradients over its own partition, Spark merges those sums by
-tree node, and only the chosen splits come back. One pass serves all trees, folds and settings in
-training. Gradients and margins are rounded to a fixed grid, on which addition is exact, so a model
-does not depend on partitioning, task order or retries.
+Gradients and margins are rounded to a fixed grid, on which addition is exact, so a model does not
+depend on partitioning, task order, retries or on when its margins are stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,21 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegerType, StructType
 
 from riskspark.functions.arrays import as_byte_matrix, as_lists, as_matrix
-from riskspark.learning.tree import COUNT, GrowingTree, Tree, best_split
-from riskspark.limits import COLLECTED_BYTES, HISTOGRAM_BYTES
+from riskspark.functions.sql import array_of
+from riskspark.learning.tree import Tree
 
 # Sums of gradients on this grid are exact in a double for up to 2**33 rows.
 GRADIENT_GRID = 2.0**-20
 MARGIN_GRID = 2.0**-44
 
-_BYTES_PER_BIN = 3 * 8
-_ARRAYS_PER_BATCH = 32
-_KEYED_ARRAYS = (
+BLOCKS = (
     StructType()
-    .add("key", IntegerType())
-    .add("size", IntegerType())
-    .add("non_zero", BinaryType())
-    .add("numbers", BinaryType())
+    .add("tree_no", IntegerType())
+    .add("bins", BinaryType())
+    .add("derivatives", BinaryType())
 )
 
 
@@ -44,16 +38,38 @@ def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
 class Batch:
     """The columns of a batch of training rows as NumPy arrays."""
 
-    def __init__(self, batch: pa.RecordBatch) -> None:
+    def __init__(self, batch: pa.RecordBatch, cell_type: np.dtype) -> None:
         self.arrow = batch
         self.target, self.seat = batch["target"].to_numpy(), batch["seat"].to_numpy()
-        self.bins = as_byte_matrix(batch["bins"], len(batch["bins"][0].as_py())).T.copy()
+        self.bins = as_byte_matrix(batch["bins"], len(batch["bins"][0].as_py())).view(cell_type)
         self.margins = as_matrix(batch["margins"], len(batch["margins"][0]))
-        self.bags = as_matrix(batch["bags"], len(batch["bags"][0]))
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Batch]:
-    return (Batch(batch) for batch in batches if batch.num_rows)
+def _unpack(batches: Iterable[pa.RecordBatch], cell_type: np.dtype) -> Iterator[Batch]:
+    return (Batch(batch, cell_type) for batch in batches if batch.num_rows)
+
+
+class Block(NamedTuple):
+    """Some rows that one tree learns from: their bins of its inputs, gradients and curvatures."""
+
+    tree_no: int
+    bins: np.ndarray
+    derivatives: np.ndarray
+
+    @classmethod
+    def read(cls, batches: Iterable[pa.RecordBatch], cell_type: np.dtype) -> Iterator[Block]:
+        """The blocks in rows of the schema ``BLOCKS``."""
+        for batch in batches:
+            for tree_no, cells, numbers in zip(*batch.to_pydict().values(), strict=True):
+                derivatives = np.frombuffer(numbers, np.float32).reshape(2, -1)
+                bins = np.frombuffer(cells, cell_type).reshape(derivatives.shape[1], -1)
+                yield cls(tree_no, bins, derivatives)
+
+    def written(self) -> Iterator[pa.RecordBatch]:
+        """The block as a row, unless it is empty. Single precision holds the grid exactly."""
+        if len(self.bins):
+            content = [[self.bins.tobytes()], [self.derivatives.astype(np.float32).tobytes()]]
+            yield pa.record_batch([pa.array([self.tree_no], pa.int32()), *content], BLOCKS.names)
 
 
 class Margin(NamedTuple):
@@ -63,81 +79,39 @@ class Margin(NamedTuple):
     column: int
     pending: tuple[Tree, ...]
 
-    def from_trees(self, batch: Batch, rows: np.ndarray) -> np.ndarray:
-        """The margins of the given rows, without the start."""
-        added = sum(tree.value.take(tree.leaves(batch.bins, rows)) for tree in self.pending)
-        return batch.margins[rows, self.column] + added
+    def from_trees(self, batch: Batch, rows: np.ndarray, walked: dict | None = None) -> np.ndarray:
+        """The margins of the given rows, without the start.
 
-    def probability(self, batch: Batch, rows: np.ndarray) -> np.ndarray:
+        ``walked`` lets margins of the same rows share their walks through a tree.
+        """
+        margins = batch.margins[rows, self.column]
+        for tree in self.pending:
+            known = {} if walked is None else walked
+            if id(tree.turns) not in known:
+                known[id(tree.turns)] = tree.leaves(batch.bins, rows)
+            margins = margins + tree.value.take(known[id(tree.turns)])
+        return margins
+
+    def probability(self, batch: Batch, rows: np.ndarray, walked: dict | None = None) -> np.ndarray:
         """The default probabilities of the given rows."""
-        return 1 / (1 + np.exp(-(self.start + self.from_trees(batch, rows))))
+        return 1 / (1 + np.exp(-(self.start + self.from_trees(batch, rows, walked))))
 
 
 class Lesson(NamedTuple):
-    """What one tree learns from: the rows of a bag outside ``fold``, at the given margin."""
+    """What one tree learns from: some ``inputs`` of the rows outside ``fold`` that are in a bag."""
 
     margin: Margin
     folds: int
     fold: int
-    bag_column: int
-
-    def rows(self, batch: Batch) -> np.ndarray:
-        """The positions of its rows in a batch."""
-        training = batch.seat % self.folds != self.fold
-        return np.flatnonzero(training & batch.bags[:, self.bag_column])
-
-    def derivatives(self, batch: Batch, rows: np.ndarray) -> np.ndarray:
-        """Gradient and curvature of the log-loss at the given rows."""
-        p = self.margin.probability(batch, rows)
-        return on_grid(np.stack([p - batch.target[rows], p * (1 - p)]), GRADIENT_GRID)
-
-
-def _tally(sums: np.ndarray, cells: np.ndarray, derivatives: np.ndarray) -> None:
-    """Add each row's gradient, curvature and 1 to the three sums of its cell."""
-    for total, weights in zip(sums, (*derivatives, None), strict=True):
-        total += np.bincount(cells, weights, len(total))
-
-
-class _Histograms(NamedTuple):
-    """The request for a tree's sums by open leaf, input and bin."""
-
-    tree: Tree
-    leaves: list[int]
+    bag: str
     inputs: np.ndarray
-    lesson: Lesson
-
-    def blank(self) -> np.ndarray:
-        return np.zeros((len(self.inputs), 3, len(self.leaves), self.tree.successor.shape[1]))
-
-    def add(self, sums: np.ndarray, batch: Batch) -> None:
-        first_cell = np.full(len(self.tree.value), -1)
-        first_cell[self.leaves] = np.arange(len(self.leaves)) * sums.shape[-1]
-        rows = self.lesson.rows(batch)
-        cells = first_cell[self.tree.leaves(batch.bins, rows)]
-        rows, cells = rows[cells >= 0], cells[cells >= 0]
-        derivatives = self.lesson.derivatives(batch, rows)
-        for of_input, input_no in zip(sums, self.inputs, strict=True):
-            _tally(of_input.reshape(3, -1), cells + batch.bins[input_no].take(rows), derivatives)
-
-    def parts(self, sums: np.ndarray) -> Iterable[np.ndarray]:
-        return sums.transpose(2, 1, 0, 3)
-
-
-class _LeafSums(NamedTuple):
-    """The request for a tree's sums by leaf."""
 
-    tree: Tree
-    lesson: Lesson
-
-    def blank(self) -> np.ndarray:
-        return np.zeros((3, len(self.tree.value)))
-
-    def add(self, sums: np.ndarray, batch: Batch) -> None:
-        rows = self.lesson.rows(batch)
-        _tally(sums, self.tree.leaves(batch.bins, rows), self.lesson.derivatives(batch, rows))
-
-    def parts(self, sums: np.ndarray) -> Iterable[np.ndarray]:
-        return [sums]
+    def block(self, tree_no: int, batch: Batch, in_bag: np.ndarray) -> Block:
+        """Its part of a batch, with the gradient and curvature of the log-loss at its margin."""
+        rows = np.flatnonzero(in_bag & (batch.seat % self.folds != self.fold))
+        p = self.margin.probability(batch, rows)
+        derivatives = on_grid(np.stack([p - batch.target[rows], p * (1 - p)]), GRADIENT_GRID)
+        return Block(tree_no, batch.bins.take(rows, axis=0).take(self.inputs, axis=1), derivatives)
 
 
 class Stage(NamedTuple):
@@ -149,112 +123,33 @@ class Stage(NamedTuple):
     both_sides: bool = False
 
 
-def _encode(arrays: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Keyed arrays, flattened, as rows. Most bins are empty, so a zero takes just one bit."""
-    remaining = iter(arrays)
-    while some := {key: array.ravel() for key, array in islice(remaining, _ARRAYS_PER_BATCH)}:
-        yield pa.record_batch(
-            {
-                "key": pa.array(list(some), pa.int32()),
-                "size": pa.array(map(len, some.values()), pa.int32()),
-                "non_zero": [np.packbits(array != 0).tobytes() for array in some.values()],
-                "numbers": [array.compress(array != 0).tobytes() for array in some.values()],
-            }
-        )
-
-
-def _totals(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    """The sum of the encoded arrays of each key."""
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for key, size, non_zero, numbers in zip(*batch.to_pydict().values(), strict=True):
-            if key not in totals:
-                totals[key] = np.zeros(size)
-            flags = np.unpackbits(np.frombuffer(non_zero, np.uint8)).view(bool)
-            totals[key][flags.nonzero()] += np.frombuffer(numbers)
-    return totals
-
-
-class TrainingRows:
-    """Training rows with two array columns added: stored ``margins`` and membership of ``bags``."""
-
-    def __init__(self, rows: DataFrame, tasks: int) -> None:
-        self.rows = rows
-        self._most_collected = COLLECTED_BYTES.of(rows.sparkSession) // tasks
-        self._most_filled = HISTOGRAM_BYTES.of(rows.sparkSession)
-
-    def grow(
-        self, trees: Sequence[GrowingTree], lessons: Sequence[Lesson], is_categorical: np.ndarray
-    ) -> None:
-        """Grow all trees to the end, a level per pass, as many at once as a task has room for."""
-        while True:
-            turn, size = [], 0
-            for tree, lesson in zip(trees, lessons, strict=True):
-                needed = len(tree.open_leaves) * len(tree.inputs) * tree.bins * _BYTES_PER_BIN
-                if needed and (not turn or size + needed <= self._most_filled):
-                    turn.append((tree, lesson))
-                    size += needed
-            if not turn:
-                return
-            self._examine(turn, is_categorical, size)
-
-    def _examine(
-        self, turn: list[tuple[GrowingTree, Lesson]], is_categorical: np.ndarray, size: int
-    ) -> None:
-        requests = [_Histograms(g.tree, g.open_leaves, g.inputs, lesson) for g, lesson in turn]
-        searches = [(is_categorical[g.inputs], g.settings) for g, _ in turn for _ in g.open_leaves]
-
-        def search(key: int, sums: np.ndarray) -> np.ndarray:
-            categorical, settings = searches[key]
-            return best_split(sums.reshape(3, len(categorical), -1), categorical, settings)
-
-        splits, first = self._add_up(requests, search, size), 0
-        for growing, _ in turn:
-            keyed = list(enumerate(growing.open_leaves, start=first))
-            first += len(keyed)
-            growing.learn({leaf: splits[key] for key, leaf in keyed if key in splits})
-
-    def node_sums(self, trees: Sequence[Tree], lessons: Sequence[Lesson]) -> list[np.ndarray]:
-        """For each tree, the sums of its lesson in every leaf."""
-        requests = list(map(_LeafSums, trees, lessons))
-        blanks = [request.blank() for request in requests]
-        totals = self._add_up(requests, lambda _, sums: sums, sum(sums.nbytes for sums in blanks))
-        return [totals.get(key, blank).reshape(3, -1) for key, blank in enumerate(blanks)]
-
-    def _add_up(
-        self,
-        requests: Sequence[_Histograms | _LeafSums],
-        finish: Callable[[int, np.ndarray], np.ndarray],
-        size: int,
-    ) -> dict[int, np.ndarray]:
-        """Add up the numbered parts of all requests over all tasks, and ``finish`` each total.
-
-        Parts without rows are left out. A task's parts take ``size`` bytes. They are shuffled and
-        finished on the executors, unless all together are small enough to collect.
-        """
+class TrainingRows(NamedTuple):
+    """Training rows with an array of stored ``margins`` added, and the type of their bins."""
+
+    rows: DataFrame
+    cell_type: np.dtype
 
-        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filled = [(request, request.blank()) for request in requests]
-            for batch in _unpack(batches):
-                for request, sums in filled:
-                    request.add(sums, batch)
-            parts = (part for request, sums in filled for part in request.parts(sums))
-            return _encode((key, part) for key, part in enumerate(parts) if part[COUNT].any())
+    def blocks(self, lessons: Sequence[Lesson]) -> DataFrame:
+        """All that the trees of these lessons need to grow, and nothing else."""
+        bags, cell_type = list(dict.fromkeys(lesson.bag for lesson in lessons)), self.cell_type
 
-        def finished(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _encode((key, finish(key, sums)) for key, sums in _totals(batches).items())
+        def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _unpack(batches, cell_type):
+                in_bags = as_matrix(batch.arrow["bags"], len(bags))
+                for tree_no, lesson in enumerate(lessons):
+                    in_bag = in_bags[:, bags.index(lesson.bag)]
+                    yield from lesson.block(tree_no, batch, in_bag).written()
 
-        partials = self.rows.mapInArrow(partial, _KEYED_ARRAYS)
-        if size <= self._most_collected:
-            return _totals(finished(partials.toArrow().to_batches()))
-        results = partials.repartition("key").mapInArrow(finished, _KEYED_ARRAYS)
-        return _totals(results.toArrow().to_batches())
+        drawn = f"{array_of(bags, 'BOOLEAN')} AS bags"
+        needed = self.rows.selectExpr("target", "seat", "bins", "margins", drawn)
+        return needed.mapInArrow(cut_blocks, BLOCKS)
 
     def with_margins(self, margins: Sequence[Margin]) -> DataFrame:
         """The rows with the pending trees of each margin, given in column order, added in."""
+        cell_type = self.cell_type
 
         def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _unpack(batches):
+            for batch in _unpack(batches, cell_type):
                 rows = np.arange(batch.arrow.num_rows)
                 settled = as_lists(np.column_stack([m.from_trees(batch, rows) for m in margins]))
                 position = batch.arrow.schema.get_field_index("margins")
@@ -264,20 +159,22 @@ class TrainingRows:
 
     def predictions(self, stages: Sequence[Stage]) -> DataFrame:
         """Key, ``target`` and ``prediction`` per ``stage``, and if the row is ``validating``."""
-        kept = self.rows.drop("seat", "bins", "margins", "bags").schema
+        kept, cell_type = self.rows.drop("seat", "bins", "margins").schema, self.cell_type
         schema = StructType(list(kept)).add("stage", IntegerType()).add("validating", BooleanType())
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _unpack(batches):
+            for batch in _unpack(batches, cell_type):
+                walks: dict[tuple[int, bool], dict] = {}
                 for stage_no, stage in enumerate(stages):
                     validating = batch.seat % stage.folds == stage.fold
                     rows = np.flatnonzero(validating | stage.both_sides)
+                    walked = walks.setdefault((stage.margin.column, stage.both_sides), {})
                     yield pa.record_batch(
                         {
                             **{name: batch.arrow[name].take(rows) for name in kept.names},
                             "stage": np.full(len(rows), stage_no, dtype=np.int32),
                             "validating": validating[rows],
-                            "prediction": stage.margin.probability(batch, rows),
+                            "prediction": stage.margin.probability(batch, rows, walked),
                         }
                     )
 

@@ -1,4 +1,4 @@
-"""Saving a fold's training after every step, so that a stopped run loses one step at most."""
+"""Saving a fold's trees and learning curve as it trains, so that a stop loses little."""
 
 from __future__ import annotations
 
@@ -9,20 +9,31 @@ import zipfile
 
 import numpy as np
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame
 
 from riskspark.learning.boosting import Booster
 from riskspark.learning.tree import Tree
+from riskspark.operators.stopping import WATCHED
 from riskspark.sources.files import Folder, unique_name
 
 log = logging.getLogger(__name__)
 
+_CURVE_SCHEMA = (
+    "fold int, dataset string, round_no int, n_rows bigint, log_loss double, risk_score double"
+)
+
+
+def read_curve(folder: Folder) -> DataFrame:
+    """The points of a run's learning curve so far: one row per fold, side and rated round."""
+    return folder.spark.read.schema(_CURVE_SCHEMA).json(folder.path)
+
 
 class Progress:
-    """One file per step with its trees and ratings. Weights and draws follow from the seed."""
+    """One file per save with its trees and ratings. Weights and draws follow from the seed."""
 
-    def __init__(self, folder: Folder, booster: Booster) -> None:
+    def __init__(self, folder: Folder, curve_folder: Folder, booster: Booster) -> None:
         """Bring a new ``booster`` to where the saves in ``folder`` leave off."""
-        self._folder, self._booster = folder, booster
+        self._folder, self._curve_folder, self._booster = folder, curve_folder, booster
         for name in folder.names():
             if name.startswith(self._prefix(len(booster.trees))):
                 self._replay(name)
@@ -31,13 +42,27 @@ class Progress:
     def save(self) -> None:
         """Write the rounds that were trained since the last save."""
         new_trees = self._booster.trees[self._saved_rounds :]
-        ratings = json.dumps(self._booster.curve[self._saved_rounds :])
-        buffer = io.BytesIO()
-        np.savez_compressed(buffer, ratings, *(part for tree in new_trees for part in tree))
+        ratings = [r for r in self._booster.ratings if r["round_no"] > self._saved_rounds]
+        for rating in ratings:
+            if self._booster.is_on_curve(rating["round_no"]):
+                self._add_to_curve(rating)
+        buffer, parts = io.BytesIO(), [part for tree in new_trees for part in tree]
+        np.savez_compressed(buffer, json.dumps(ratings), *parts)
         name = unique_name(self._prefix(self._saved_rounds)) + ".npz"
         self._folder.write_bytes(name, buffer.getvalue())
         self._saved_rounds = len(self._booster.trees)
 
+    def _add_to_curve(self, rating: dict[str, float]) -> None:
+        place = {"fold": self._booster.fold, "round_no": rating["round_no"]}
+        name = "fold-{fold}-round-{round_no:07d}.json".format(**place)
+        points = [
+            {**place, "dataset": side, "n_rows": rating.get(f"{side}_n_rows", 0)}
+            | {metric: rating.get(f"{side}_{metric}") for metric in WATCHED}
+            for side in ("train", "valid")
+        ]
+        if not self._curve_folder.has(name):
+            self._curve_folder.write_bytes(name, "\n".join(map(json.dumps, points)).encode())
+
     @staticmethod
     def _prefix(earlier_rounds: int) -> str:
         return f"from-round-{earlier_rounds + 1:07d}"

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -11,16 +12,22 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskspark.functions.sql import small_table
-from riskspark.learning.cross_validation import FinishedRun, cross_validate
+from riskspark.learning.cross_validation import FinishedRun, Run, train_runs
 from riskspark.learning.settings import Settings
 from riskspark.learning.training_set import TrainingSet
 from riskspark.limits import collect_models
+from riskspark.operators.labels import labelled_customers
+from riskspark.operators.metrics import ranking_metrics
+from riskspark.sources.feature_store import FeatureStore
 from riskspark.sources.files import Folder, folder_name
 from riskspark.sources.stored_table import StoredTable
+from riskspark.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 MODEL_TYPE = "trees"
+# Most models whose trees are held in memory to be trained in the same passes.
+MODELS_AT_ONCE = 8
 
 _SCHEMA = (
     "model_name string, model_type string, boosting_type string, n_cv_fold int, "
@@ -33,6 +40,10 @@ def _settings(model: Row) -> Settings:
     return Settings(model.boosting_type, model.num_boost_round, model.n_cv_fold)
 
 
+def _run_folder(model: Row, data: TrainingSet) -> str:
+    return f"{folder_name(model.model_name)}/{_settings(model).label}-{data.fingerprint[:12]}"
+
+
 class ModelRegistry:
     """A table with one row per model name, matched exactly, and a folder for each model's runs."""
 
@@ -60,9 +71,10 @@ class ModelRegistry:
         self._table.upsert(self._rows([model]))
 
     def adopt(self, specs: DataFrame) -> None:
-        """Take over a table of model settings, except for models that are already fitted here."""
+        """Take over the new and changed rows of a table of settings, except for fitted models."""
         if self._table.exists():
-            specs = specs.join(self.listing().where("fitted"), "model_name", "left_anti")
+            changed = specs.exceptAll(self.listing().select(specs.columns))
+            specs = changed.join(self.listing().where("fitted"), "model_name", "left_anti")
         self._table.upsert(self._rows([]).unionByName(specs, allowMissingColumns=True))
 
     def remove(self, model_name: str) -> None:
@@ -71,25 +83,52 @@ class ModelRegistry:
         self._table.replace(self.listing().where(F.col("model_name") != model_name))
 
     def train(self, model_name: str, prepare: Callable[[], TrainingSet]) -> FinishedRun:
-        """Train one model, or retrain it if the data has changed, and record its score."""
-        return self._train(self._get(model_name), prepare)
+        """Train one model, or retrain it if the data has changed, and record its score.
+
+        An unknown name and invalid settings are refused before any data is prepared.
+        """
+        model = self._get(model_name)
+        _settings(model)
+        data = prepare()
+        return self._complete(model, data, self._open_run(model, data))
 
     def train_unfitted(self, prepare: Callable[[], TrainingSet]) -> None:
         """Train every unfitted model. One that fails gets a message and does not stop the others.
 
-        The data is prepared once for all, and only if some model has valid settings.
+        The data is prepared once for all, and only if some model has valid settings. Models share
+        their passes over it; if those fail, each goes on alone, so that the culprit alone fails.
         """
-        prepare = cache(prepare)
-        for model in collect_models(self.listing().where("NOT fitted")):
+        prepare, unfitted = cache(prepare), collect_models(self.listing().where("NOT fitted"))
+        for first in range(0, len(unfitted), MODELS_AT_ONCE):
+            runs: dict[Row, Run | None] = {}
+            for model in unfitted[first : first + MODELS_AT_ONCE]:
+                with self._noting_failure(model):
+                    _settings(model)
+                    runs[model] = self._open_run(model, prepare())
             try:
-                self._train(model, prepare)
+                if runs:
+                    train_runs(prepare(), list(runs.values()))
             except Exception as error:
-                log.warning("model %r failed: %s", model.model_name, error)
-                self._update(model, status="failed", message=str(error))
-
-    def record_test_score(self, model_name: str, score: float | None) -> None:
-        """Note a model's risk score on a hold-out."""
+                log.warning("training %d models together failed: %s", len(runs), error)
+                runs = dict.fromkeys(runs)
+            for model, run in runs.items():
+                with self._noting_failure(model):
+                    self._complete(model, prepare(), run or self._open_run(model, prepare()))
+
+    def evaluate(
+        self, model_name: str, store: FeatureStore, labels: DataFrame, combine: str = "last"
+    ) -> tuple[DataFrame, float | None]:
+        """Score a store's scoring features from a model's saved copy and record its test score.
+
+        Returns the scored customers and the risk score of the usable ones that have a label.
+        """
+        scored, _ = self.finished_run(model_name).score(store, combine)
+        with scratch_scope():
+            labelled = materialize(labelled_customers(scored.where("status = 'ok'"), labels))
+            rated = ranking_metrics(labelled, ["status"]).select("risk_score").collect()
+        score = rated[0].risk_score if rated else None
         self._update(self._get(model_name), test_score=score)
+        return scored, score
 
     def finished_run(self, model_name: str) -> FinishedRun:
         """The latest run of a fitted model, from which its fold models can be loaded."""
@@ -99,11 +138,20 @@ class ModelRegistry:
                 return run
         raise LookupError(f"the model {model_name!r} has not been trained here")
 
-    def _train(self, model: Row, prepare: Callable[[], TrainingSet]) -> FinishedRun:
-        settings = _settings(model)
-        data = prepare()
-        run_folder = f"{folder_name(model.model_name)}/{settings.label}-{data.fingerprint[:12]}"
-        run = cross_validate(data, settings, self._folder / run_folder)
+    @contextmanager
+    def _noting_failure(self, model: Row) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            log.warning("model %r failed: %s", model.model_name, error)
+            self._update(model, status="failed", message=str(error))
+
+    def _open_run(self, model: Row, data: TrainingSet) -> Run:
+        return Run(data, _settings(model), self._folder / _run_folder(model, data))
+
+    def _complete(self, model: Row, data: TrainingSet, started: Run) -> FinishedRun:
+        train_runs(data, [started])
+        run = started.finish()
         self._update(
             model,
             fitted=True,
@@ -113,7 +161,7 @@ class ModelRegistry:
             oof_rows=run.oof_rows,
             train_score=run.risk_score,
             test_score=None,
-            run_folder=run_folder,
+            run_folder=_run_folder(model, data),
         )
         return run
 

@@ -7,23 +7,14 @@ from dataclasses import dataclass
 
 BOOSTING_TYPES = ("dart", "gbdt", "rf")
 
-# The trees of one step together move the margins by at most this share of a full Newton step.
-MOST_LEARNING_PER_STEP = 0.1
-# A forest's trees do not depend on each other, so many are grown at once.
-FOREST_TREES_PER_STEP = 32
-
 
 @dataclass(frozen=True)
 class Settings:
     """What to train. Invalid values are refused on construction.
 
     ``boosting`` is ``gbdt`` (gradient boosting), ``dart`` (boosting with dropout) or ``rf`` (a
-    random forest). Trees grow best-first up to ``max_leaves`` leaves and ``max_depth`` levels.
-
-    Finding a tree's splits takes one pass over the data per level, and fitting its leaves takes
-    one. So ``rounds_per_step`` consecutive trees find their splits together, on the gradients of
-    the first, and then get their leaves fitted one after another on exact margins. Setting it to 1
-    gives strictly sequential boosting at about five times as many passes.
+    random forest). Trees grow best-first up to ``max_leaves`` leaves, to any depth unless
+    ``max_depth`` is set. A numeric input is cut into ``bins`` bins, one of them for missing values.
     """
 
     boosting: str = "dart"
@@ -33,7 +24,8 @@ class Settings:
     learning_rate: float = 0.01
     l2: float = 2.0
     max_leaves: int = 100
-    max_depth: int = 10
+    max_depth: int | None = None
+    bins: int = 255
     min_leaf_rows: int = 40
     input_fraction: float = 0.2
     bag_fraction: float = 0.5
@@ -42,17 +34,18 @@ class Settings:
     dropout_chance: float = 0.5
     drop_fraction: float = 0.1
     most_dropped: int = 50
-    rounds_per_step: int = 10
 
     def __post_init__(self) -> None:
         problems = []
         if self.boosting not in BOOSTING_TYPES:
             problems.append(f"boosting must be one of {BOOSTING_TYPES}, not {self.boosting!r}")
         lowest = {
-            "rounds": 1, "folds": 2, "seed": 0, "l2": 0, "max_leaves": 2, "max_depth": 1,
+            "rounds": 1, "folds": 2, "seed": 0, "l2": 0, "max_leaves": 2, "bins": 3,
             "min_leaf_rows": 1, "rounds_per_bag": 1, "patience": 1, "dropout_chance": 0,
-            "drop_fraction": 0, "most_dropped": 0, "rounds_per_step": 1,
+            "drop_fraction": 0, "most_dropped": 0,
         }
+        if self.max_depth is not None:
+            lowest["max_depth"] = 1
         for name, least in lowest.items():
             if (value := getattr(self, name)) is None or value < least:
                 problems.append(f"{name} must be at least {least}, not {value}")
@@ -62,20 +55,33 @@ class Settings:
         if problems:
             raise ValueError("; ".join(problems))
 
-    @property
-    def step_size(self) -> int:
-        """The trees that are grown together; fewer than asked for if the learning rate is high."""
-        if self.boosting == "rf":
-            return FOREST_TREES_PER_STEP
-        return max(1, min(self.rounds_per_step, int(MOST_LEARNING_PER_STEP / self.learning_rate)))
-
     @property
     def stops_early(self) -> bool:
         """Only plain boosting can be cut back: dropout and averaging reweigh earlier trees."""
         return self.boosting == "gbdt"
 
+    @property
+    def can_stall(self) -> bool:
+        """Whether there are enough rounds for the patience to run out."""
+        return self.stops_early and self.patience < self.rounds
+
     @property
     def label(self) -> str:
         """A folder name that shows the main settings and differs if any setting does."""
         digest = hashlib.sha256(repr(self).encode()).hexdigest()[:8]
         return f"{self.boosting}-{self.rounds}rounds-{self.folds}folds-seed{self.seed}-{digest}"
+
+
+@dataclass(frozen=True)
+class Intervals:
+    """The rounds between two saves of a run, and between two points of its learning curve.
+
+    Neither has any effect on a tree.
+    """
+
+    save: int = 50
+    curve: int = 500
+
+    def __post_init__(self) -> None:
+        if min(self.save, self.curve) < 1:
+            raise ValueError("an interval must be at least one round")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.scores import log_odds
 from riskspark.layout import KEY, Layout
-from riskspark.learning.binning import DEFAULT_BINS, Binning, fit_binning
+from riskspark.learning.binning import Binning, fit_binning
+from riskspark.learning.settings import Settings
 from riskspark.operators.encoding import CategoryCodes
 from riskspark.operators.labels import training_customers
 from riskspark.operators.matrix import input_matrix
@@ -57,7 +58,7 @@ class TrainingSet:
         features: DataFrame,
         codes_folder: Folder,
         seed: int,
-        bins: int = DEFAULT_BINS,
+        bins: int = Settings.bins,
         half: bool = True,
     ) -> TrainingSet:
         """Encode, bin and shuffle stored training features, for any number of folds."""

@@ -1,12 +1,12 @@
 """One regression tree over binned inputs: choosing splits from histograms and growing best-first.
 
-Nothing here sees a customer row except :meth:`Tree.leaves`. Sums come as three numbers: gradient,
-curvature and row count.
+Sums come as three numbers: gradient, curvature and row count.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -26,23 +26,32 @@ LEAST_CURVATURE = 1e-6
 
 
 class Tree(NamedTuple):
-    """Node ``n`` reads input ``input_no[n]`` and moves on to ``successor[n, bin]``.
+    """Node ``n`` reads input ``input_no[n]`` and moves on to ``left[n]`` or to the node after it.
 
-    A split's children are neighbours, the left one first. A leaf is its own successor.
+    ``turns`` holds one bit per bin of every split, from bit ``first_turn[n]``, which is set for the
+    bins that go right. A leaf is its own left child and has the unset bit 0 for all bins.
     """
 
     input_no: np.ndarray
-    successor: np.ndarray
+    left: np.ndarray
+    first_turn: np.ndarray
+    turns: np.ndarray
     value: np.ndarray
     gain: np.ndarray
     depth: int
 
+    def goes_left(self, node_no: int, width: int) -> np.ndarray:
+        """One flag for each of the ``width`` bins of a split's input."""
+        byte, bit = divmod(int(self.first_turn[node_no]), 8)
+        return np.unpackbits(self.turns[byte:], count=bit + width)[bit:] == 0
+
     def leaves(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The leaf of each of the given rows; ``bins`` has one line of all rows per input."""
-        node, line_start = np.zeros(len(rows), dtype=int), self.input_no * bins.shape[1]
+        """The leaf of each of the given rows; ``bins`` has one line of all inputs per row."""
+        turns, is_split = np.unpackbits(self.turns), self.first_turn > 0
+        node, row_start = np.zeros(len(rows), dtype=int), rows * bins.shape[1]
         for _ in range(self.depth):
-            bin_no = bins.take(line_start.take(node) + rows)
-            node = self.successor.take(node * self.successor.shape[1] + bin_no).astype(int)
+            bin_no = bins.take(row_start + self.input_no.take(node)) * is_split.take(node)
+            node = self.left.take(node) + turns.take(self.first_turn.take(node) + bin_no)
         return node
 
 
@@ -97,7 +106,7 @@ class _Node:
     sums: np.ndarray = field(default_factory=lambda: np.zeros(3))
     examined: bool = False
     gain: float = 0.0
-    input_no: int = 0
+    position: int = 0
     goes_left: np.ndarray | None = None
     children: tuple[_Node, ...] = ()
 
@@ -105,32 +114,87 @@ class _Node:
 class GrowingTree:
     """A tree that always splits its most gainful leaf next, but examines a whole level at a time.
 
-    ``tree`` is the best-first choice among the splits known so far, and ``open_leaves`` are its
-    leaves that have yet to be examined. Once there are none, it is the tree that examining one
-    leaf at a time would give.
+    ``shape`` is the best-first choice among the splits known so far, over positions in ``inputs``,
+    and ``open_leaves`` are its leaves that have yet to be examined. Once there are none, it is the
+    tree that examining one leaf at a time would give.
+
+    A histogram has three lines, in which the bins of input ``n`` begin at ``offsets[n]``.
     """
 
-    def __init__(self, inputs: np.ndarray, bins: int, settings: Settings) -> None:
-        self.inputs, self.bins, self.settings = inputs, bins, settings
+    def __init__(
+        self, inputs: np.ndarray, widths: np.ndarray, is_categorical: np.ndarray, settings: Settings
+    ) -> None:
+        """Grow on ``inputs``, which are positions in ``widths`` and in ``is_categorical``."""
+        self.inputs, self.settings = inputs[np.argsort(widths[inputs], kind="stable")], settings
+        self.offsets = np.concatenate([[0], np.cumsum(widths[self.inputs])])
+        self._is_categorical = is_categorical[self.inputs]
+        firsts = np.unique(widths[self.inputs], return_index=True)[1].tolist()
+        self._equally_wide = list(zip(firsts, [*firsts[1:], len(inputs)], strict=True))
         self._nodes = [_Node()]
+        self._last_level: dict[_Node, np.ndarray] = {}
         self._choose()
 
-    def learn(self, splits: dict[int, np.ndarray]) -> None:
-        """Take the result of :func:`best_split` for every open leaf that has rows."""
-        for node_no in self.open_leaves:
-            node = self._nodes[node_no]
-            node.examined = True
-            if node_no not in splits:
-                continue
-            (gain, position), node.sums, left, node.goes_left = np.split(splits[node_no], [2, 5, 8])
-            if gain > LEAST_GAIN:
-                node.gain, node.input_no = gain, self.inputs[int(position)]
-                node.children = tuple(_Node(node.depth + 1, s) for s in (left, node.sums - left))
-            for child in node.children:
-                too_small = child.sums[COUNT] < 2 * self.settings.min_leaf_rows
-                child.examined = too_small or child.depth == self.settings.max_depth
+    @property
+    def tree(self) -> Tree:
+        """The tree so far, over all inputs."""
+        return self.shape._replace(input_no=self.inputs[self.shape.input_no])
+
+    def open_rows(self, at_root: int) -> float:
+        """The rows in the open leaves, given at most how many the root has."""
+        if not self._nodes[0].examined:
+            return at_root
+        return sum(self._nodes[leaf].sums[COUNT] for leaf in self.open_leaves)
+
+    def leaves_to_fill(self) -> list[int]:
+        """The leaves whose histograms are needed to examine all open ones.
+
+        Of two siblings whose parent's histogram is at hand, the smaller one is enough.
+        """
+        wanted = set(self.open_leaves)
+        for smaller, larger, _ in self._siblings():
+            if larger in wanted:
+                wanted = wanted - {larger} | {smaller}
+        return sorted(wanted)
+
+    def examine(self, histograms: dict[int, np.ndarray]) -> None:
+        """Find the best splits of the leaves with these histograms and of their siblings."""
+        for smaller, larger, of_parent in self._siblings():
+            if smaller in histograms:
+                histograms = histograms | {larger: of_parent - histograms[smaller]}
+        self.forget_histograms()
+        for leaf in set(self.open_leaves) & set(histograms):
+            node = self._nodes[leaf]
+            self._split(node, histograms[leaf])
+            if not all(child.examined for child in node.children):
+                self._last_level[node] = histograms[leaf]
         self._choose()
 
+    def forget_histograms(self) -> None:
+        """Free the histograms that were kept for subtraction."""
+        self._last_level = {}
+
+    def _siblings(self) -> Iterator[tuple[int, int, np.ndarray]]:
+        for node_no, (node, left) in enumerate(zip(self._nodes, self.shape.left, strict=True)):
+            if left != node_no and node in self._last_level:
+                left_is_larger = node.children[0].sums[COUNT] > node.children[1].sums[COUNT]
+                smaller, larger = int(left + left_is_larger), int(left + 1 - left_is_larger)
+                yield smaller, larger, self._last_level[node]
+
+    def _split(self, node: _Node, histogram: np.ndarray) -> None:
+        splits = {}
+        for first, end in self._equally_wide:
+            sums = histogram[:, self.offsets[first] : self.offsets[end]].reshape(3, end - first, -1)
+            splits[first] = best_split(sums, self._is_categorical[first:end], self.settings)
+        first = max(splits, key=lambda first: splits[first][0])
+        (gain, position), node.sums, left, goes_left = np.split(splits[first], [2, 5, 8])
+        node.examined = True
+        if gain > LEAST_GAIN:
+            node.gain, node.position, node.goes_left = gain, first + int(position), goes_left > 0
+            node.children = tuple(_Node(node.depth + 1, s) for s in (left, node.sums - left))
+        for child in node.children:
+            too_small = child.sums[COUNT] < 2 * self.settings.min_leaf_rows
+            child.examined = too_small or child.depth == self.settings.max_depth
+
     def _choose(self) -> None:
         nodes, first_child = self._nodes[:1], {}
         waiting = [(-nodes[0].gain, 0)]
@@ -142,17 +206,21 @@ class GrowingTree:
                     heapq.heappush(waiting, (-child.gain, len(nodes)))
                     nodes.append(child)
 
-        numbers = np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))
-        successor = np.repeat(numbers[:, None], self.bins, axis=1)
-        gain = np.zeros(len(nodes))
-        for node_no, left in first_child.items():
-            successor[node_no] = left + 1 - nodes[node_no].goes_left
-            gain[node_no] = nodes[node_no].gain
+        left, gain = np.arange(len(nodes)), np.zeros(len(nodes))
+        position, first_turn = np.zeros((2, len(nodes)), dtype=np.int64)
+        turns, n_turns = [np.zeros(1, dtype=bool)], 1
+        for node_no, child_no in first_child.items():
+            node = nodes[node_no]
+            left[node_no], gain[node_no], position[node_no] = child_no, node.gain, node.position
+            first_turn[node_no], n_turns = n_turns, n_turns + len(node.goes_left)
+            turns.append(~node.goes_left)
         self._nodes = nodes
         self.open_leaves = [node_no for node_no, node in enumerate(nodes) if not node.examined]
-        self.tree = Tree(
-            np.array([node.input_no for node in nodes], dtype=np.int64),
-            successor,
+        self.shape = Tree(
+            position,
+            left,
+            first_turn,
+            np.packbits(np.concatenate(turns)),
             leaf_value(np.array([node.sums for node in nodes]).T, self.settings.l2),
             gain,
             max(node.depth for node in nodes),

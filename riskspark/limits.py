@@ -27,6 +27,8 @@ HEAVY_KEYS = Limit("spark.riskspark.heavyKeys", 200_000)
 JOIN_KEY_ROWS = Limit("spark.riskspark.joinKeyRows", 20_000)
 # Most rows of a delivery whose keys are broadcast, so that a stored table need not be shuffled.
 DELIVERY_ROWS = Limit("spark.riskspark.deliveryRows", 2_000_000)
+# Buckets of a new table of customers; 0 stands for the number of shuffle partitions.
+KEY_BUCKETS = Limit("spark.riskspark.keyBuckets", 0)
 # A group up to this size is always ranked in one piece.
 RANKING_ROWS = Limit("spark.riskspark.rankingRows", 20_000)
 # Most dictionary entries that are compiled into a projection and not joined.
@@ -35,6 +37,10 @@ INLINE_CODES = Limit("spark.riskspark.inlineCodes", 1_000)
 COLLECTED_BYTES = Limit("spark.riskspark.collectedBytes", 128 * 2**20)
 # Most bytes of histograms that one training task fills in one pass.
 HISTOGRAM_BYTES = Limit("spark.riskspark.histogramBytes", 256 * 2**20)
+# Most rows in a tree's open leaves that are sent to one task in place of their larger histograms.
+GATHERED_ROWS = Limit("spark.riskspark.gatheredRows", 20_000)
+# Training margins are stored again once a model's newer trees have been walked so often in all.
+REWALKED_TREES = Limit("spark.riskspark.rewalkedTrees", 500)
 # Most trees that are shipped to the executors to bring stored training margins up to date.
 SHIPPED_TREES = Limit("spark.riskspark.shippedTrees", 2_000)
 # Most tree nodes that are shipped to the executors for one scoring pass.

@@ -1,6 +1,8 @@
 """Jobs that train models.
 
-The jobs default to short runs. ``Settings()`` itself gives the full length of 10,500 rounds.
+Jobs that deliver a model train for 10,500 rounds by default; :mod:`riskspark.plans.short_runs` has
+them at a few. Rehearsals and comparisons are short by default.
+
 Started again with the same ``output_dir``, a job skips whatever it has already finished.
 """
 
@@ -21,11 +23,12 @@ from riskspark.learning.refit import LEAVES_SCHEMA, refit_leaves
 from riskspark.learning.registry import ModelRegistry
 from riskspark.learning.saved_models import load_last_fold
 from riskspark.learning.selection import eliminate_inputs, input_importance
-from riskspark.learning.settings import BOOSTING_TYPES, Settings
+from riskspark.learning.settings import BOOSTING_TYPES, Intervals, Settings
 from riskspark.learning.stumps import fit_scorecard
 from riskspark.learning.training_set import TrainingSet
 from riskspark.operators.features import customer_features, feature_values
-from riskspark.operators.labels import labelled_customers, training_customers
+from riskspark.operators.labels import labelled_customers, settled_labels, training_customers
+from riskspark.operators.metrics import roc_auc
 from riskspark.plans.features import (
     stored_scoring_features,
     stored_training_features,
@@ -36,14 +39,14 @@ from riskspark.sources.feature_store import FeatureStore
 from riskspark.sources.files import Folder, unique_name
 from riskspark.sources.stored_table import StoredTable
 from riskspark.sources.tables import read_statements, read_table
-from riskspark.sources.workspace import materialize, output_folder
+from riskspark.sources.workspace import materialize, output_folder, scratch_scope
 
 
-def load_training_set(input_dir: str, folder: Folder, seed: int) -> TrainingSet:
+def load_training_set(input_dir: str, folder: Folder, settings: Settings) -> TrainingSet:
     """Prepare the stored training features of an output folder, building them if need be."""
     store = FeatureStore(folder)
     features = stored_training_features(folder.spark, input_dir, store)
-    return TrainingSet.prepare(features, store.codes_folder, seed)
+    return TrainingSet.prepare(features, store.codes_folder, settings.seed, settings.bins)
 
 
 def _run_folder(folder: Folder, settings: Settings) -> Folder:
@@ -51,15 +54,16 @@ def _run_folder(folder: Folder, settings: Settings) -> Folder:
 
 
 def _out_of_fold(input_dir: str, folder: Folder, settings: Settings) -> DataFrame:
-    data = load_training_set(input_dir, folder, settings.seed)
-    return cross_validate(data, settings, _run_folder(folder, settings)).out_of_fold
+    with scratch_scope():
+        data = load_training_set(input_dir, folder, settings)
+        return cross_validate(data, settings, _run_folder(folder, settings)).out_of_fold
 
 
 def cross_validate_dart(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    rounds: int = 20,
+    rounds: int = Settings.rounds,
     folds: int = 2,
     seed: int = 42,
 ) -> DataFrame:
@@ -76,7 +80,7 @@ def cross_validate_gbdt(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    rounds: int = 20,
+    rounds: int = Settings.rounds,
     folds: int = 2,
     seed: int = 42,
 ) -> DataFrame:
@@ -93,7 +97,7 @@ def cross_validate_forest(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    rounds: int = 20,
+    rounds: int = Settings.rounds,
     folds: int = 2,
     seed: int = 42,
 ) -> DataFrame:
@@ -110,7 +114,7 @@ def train_and_score_customers(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    settings: Settings = Settings("dart", rounds=20),
+    settings: Settings = Settings(),
     strict: bool = False,
     combine: str = "last",
 ) -> DataFrame:
@@ -124,13 +128,14 @@ def train_and_score_customers(
 
     def trained() -> FinishedRun:
         return FinishedRun.find(run_folder, settings) or cross_validate(
-            load_training_set(input_dir, folder, settings.seed), settings, run_folder
+            load_training_set(input_dir, folder, settings), settings, run_folder
         )
 
     def scoring_features() -> DataFrame:
         return stored_scoring_features(spark, input_dir, store, training_layout(spark, input_dir))
 
-    run, _ = concurrently(spark, trained, scoring_features)
+    with scratch_scope():
+        run, _ = concurrently(spark, trained, scoring_features)
     return run.score(store, combine, strict)[0]
 
 
@@ -146,7 +151,8 @@ def train_registered_models(
     specs = read_table(spark, input_dir, "model_specs")
     registry = ModelRegistry(folder / "models")
     registry.adopt(specs)
-    registry.train_unfitted(lambda: load_training_set(input_dir, folder, Settings.seed))
+    with scratch_scope():
+        registry.train_unfitted(lambda: load_training_set(input_dir, folder, Settings()))
     return (
         registry.listing()
         .join(specs.where("NOT fitted"), "model_name", "left_semi")
@@ -154,6 +160,33 @@ def train_registered_models(
     )
 
 
+def evaluate_registered_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_name: str = "gbdt_next",
+) -> DataFrame:
+    """Train a registered model by name, score from its saved copy and record its test score.
+
+    One row per scoring customer, with their outcome if it is known and the model's two scores as
+    the stored registry lists them. The last fold's model scores; the usable predictions are also
+    written as CSV, whose path is logged. An unknown name and invalid settings are refused.
+    """
+    folder = output_folder(spark, output_dir)
+    registry, store = ModelRegistry(folder / "models"), FeatureStore(folder)
+    registry.adopt(read_table(spark, input_dir, "model_specs"))
+    with scratch_scope():
+        registry.train(model_name, lambda: load_training_set(input_dir, folder, Settings()))
+    stored_scoring_features(spark, input_dir, store)
+    labels = read_table(spark, input_dir, "default_labels")
+    scored, _ = registry.evaluate(model_name, store, labels)
+    entry = registry.listing().where(F.col("model_name") == model_name).first()
+    scores = [F.lit(entry[n]).cast("double").alias(n) for n in ("train_score", "test_score")]
+    return scored.join(settled_labels(labels), KEY, "left").select(
+        F.lit(model_name).alias("model_name"), KEY, "status", "prediction", "target", *scores
+    )
+
+
 def reload_fold_models(
     spark: SparkSession,
     input_dir: str,
@@ -166,7 +199,7 @@ def reload_fold_models(
     the state of the run that trained it.
     """
     folder = output_folder(spark, output_dir)
-    data = load_training_set(input_dir, folder, settings.seed)
+    data = load_training_set(input_dir, folder, settings)
     run = Run(data, settings, _run_folder(folder, settings))
     train_runs(data, [run])
     customers = materialize(training_customers(FeatureStore(folder).load("train")))
@@ -188,21 +221,22 @@ def resume_cross_validation(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    settings: Settings = Settings("dart", rounds=12, rounds_per_step=6),
+    settings: Settings = Settings("dart", rounds=12),
+    save_every: int = 6,
 ) -> DataFrame:
-    """Rehearse a restart: stop the last fold after one step, resume, and compare with no stop.
+    """Rehearse a restart: stop the last fold at its first save, resume, compare with no stop.
 
     ``prediction`` comes from the restarted run and should equal ``straight_prediction``.
     ``rounds_after_restart`` shows that nothing was trained twice.
     """
     folder = output_folder(spark, output_dir)
     runs = folder / unique_name("restart-rehearsal")
-    data = load_training_set(input_dir, folder, settings.seed)
-    pause_at = {settings.folds - 1: settings.step_size}
-    train_runs(data, [Run(data, settings, runs / "stopped")], pause_at)
+    data = load_training_set(input_dir, folder, settings)
+    stopped = Run(data, settings, runs / "stopped", intervals=Intervals(save=save_every))
+    train_runs(data, [stopped], pause_at={settings.folds - 1: save_every})
 
     # The second start shares nothing with the first but the inputs and the files that it wrote.
-    data = load_training_set(input_dir, folder, settings.seed)
+    data = load_training_set(input_dir, folder, settings)
     restarted, straight = (Run(data, settings, runs / name) for name in ("stopped", "straight"))
     train_runs(data, [restarted, straight])
     resumed, expected = concurrently(spark, restarted.finish, straight.finish)
@@ -216,7 +250,7 @@ def train_with_early_stopping(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    settings: Settings = Settings("gbdt", rounds=15, patience=3),
+    settings: Settings = Settings("gbdt"),
 ) -> DataFrame:
     """Boost until validation stalls, keep each fold's best round and return the learning curves.
 
@@ -224,14 +258,14 @@ def train_with_early_stopping(
     out-of-fold file are those of the rounds marked ``is_best``.
     """
     folder = output_folder(spark, output_dir)
-    data = load_training_set(input_dir, folder, settings.seed)
-    run = Run(data, settings, folder / "rated_runs" / settings.label, full_curve=True)
+    data = load_training_set(input_dir, folder, settings)
+    run = Run(data, settings, folder / "rated_runs" / settings.label, intervals=Intervals(curve=1))
     train_runs(data, [run])
     run.finish()
     curves = [
         rating | {"fold": booster.fold, "is_best": rating["round_no"] == booster.best_round}
         for booster in run.boosters
-        for rating in booster.curve
+        for rating in booster.ratings
     ]
     return small_table(
         spark,
@@ -241,6 +275,76 @@ def train_with_early_stopping(
     )
 
 
+def record_training_curves(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    rate_every: int = Intervals.curve,
+) -> DataFrame:
+    """Cross-validate all three boosting types and return their stored learning curves.
+
+    Both sides of each fold are rated every ``rate_every`` rounds and after the last. A point is in
+    its run's folder as soon as it is rated, so a long run can be followed while it trains.
+    """
+    folder, intervals = output_folder(spark, output_dir), Intervals(curve=rate_every)
+    grid = [replace(settings, boosting=boosting) for boosting in BOOSTING_TYPES]
+    with scratch_scope():
+        data, parent = load_training_set(input_dir, folder, settings), f"runs_rated_{rate_every}"
+        runs = [Run(data, s, folder / parent / s.label, intervals=intervals) for s in grid]
+        train_runs(data, runs)
+        results = concurrently(spark, *[run.finish for run in runs])
+    curves = [
+        result.curve.select(F.lit(boosting).alias("boosting_type"), "*")
+        for boosting, result in zip(BOOSTING_TYPES, results, strict=True)
+    ]
+    return reduce(DataFrame.union, curves)
+
+
+def detect_population_shift(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings("gbdt", rounds=20),
+) -> DataFrame:
+    """Learn to tell scoring customers from training customers, and store who and what differs.
+
+    One row per cohort and customer, with the out-of-fold probability of being a scoring customer.
+    A ``fold_auc`` near 0.5 means that cross-validation speaks for the scoring customers; the higher
+    it is, the less so. The table ``shifted_inputs`` gives each input's share of the split gain.
+    Both figures are null unless each cohort has at least two customers.
+    """
+    folder = output_folder(spark, output_dir) / "population_shift"
+    layout = training_layout(spark, input_dir)
+
+    def cohort(name: str, target: int) -> DataFrame:
+        statements, own_layout = read_statements(spark, input_dir, f"{name}_statements")
+        features = customer_features(statements, own_layout.matching(layout))
+        # A customer can be in both cohorts, so the cohort becomes part of the key.
+        key = F.concat_ws(":", F.lit(name), KEY)
+        return features.withColumns({KEY: key, "target": F.lit(target)})
+
+    with scratch_scope():
+        train, test = concurrently(spark, lambda: cohort("train", 0), lambda: cohort("test", 1))
+        everyone = materialize(train.unionByName(test))
+        data = TrainingSet.prepare(everyone, folder / "codes", settings.seed, settings.bins)
+        run = cross_validate(data, settings, folder / f"{settings.label}-{data.fingerprint[:12]}")
+    StoredTable(folder / "shifted_inputs").replace(input_importance(run, data.binning.inputs.names))
+
+    scored = run.out_of_fold
+    aucs = dict(roc_auc(scored, ["fold"], group_rows=data.customers).collect())
+    by_fold = constant([aucs.get(fold) for fold in range(settings.folds)], "ARRAY<DOUBLE>")
+    is_learnable = F.lit(2 <= data.positives <= data.customers - 2)
+    rows = scored.select(
+        F.substring_index(KEY, ":", 1).alias("cohort"),
+        F.substring_index(KEY, ":", -1).cast("bigint").alias(KEY),
+        "fold",
+        F.when(is_learnable, F.col("prediction")).alias("prediction"),
+        F.when(is_learnable, by_fold[F.col("fold")]).alias("fold_auc"),
+    )
+    return StoredTable(folder / "predictions").replace(rows)
+
+
 def tune_model_settings(
     spark: SparkSession,
     input_dir: str,
@@ -253,7 +357,7 @@ def tune_model_settings(
     All settings are trained in the same passes. The stored comparison names each one's run folder.
     """
     folder = output_folder(spark, output_dir)
-    data = load_training_set(input_dir, folder, settings.seed)
+    data = load_training_set(input_dir, folder, settings)
     # In this order the first of equally good settings is the one to prefer.
     grid = [
         replace(settings, boosting=boosting, rounds=rounds)
@@ -295,7 +399,7 @@ def trained_feature_importance(
     Gain is the criterion that the trees were grown by, so a fold's shares add up to 1.
     """
     folder = output_folder(spark, output_dir)
-    data = load_training_set(input_dir, folder, settings.seed)
+    data = load_training_set(input_dir, folder, settings)
     run = cross_validate(data, settings, _run_folder(folder, settings))
     return input_importance(run, data.binning.inputs.names)
 
@@ -312,7 +416,7 @@ def backward_feature_selection(
     One row per trial. ``is_selected`` marks the smallest set of ``inputs`` whose score held.
     """
     folder = output_folder(spark, output_dir)
-    data = load_training_set(input_dir, folder, settings.seed)
+    data = load_training_set(input_dir, folder, settings)
     trials = eliminate_inputs(data, settings, folder / "trials" / settings.label, tolerance)
     selected = [trial for trial in trials if trial.holds][-1]
     history = [

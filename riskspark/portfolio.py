@@ -12,12 +12,11 @@ from riskspark.learning.registry import ModelRegistry
 from riskspark.learning.settings import Settings
 from riskspark.learning.training_set import TrainingSet
 from riskspark.operators.features import customer_features
-from riskspark.operators.labels import attach_labels, labelled_customers
-from riskspark.operators.metrics import ranking_metrics
+from riskspark.operators.labels import attach_labels
 from riskspark.sources.csv_files import LABELS
 from riskspark.sources.feature_store import FeatureStore
 from riskspark.sources.files import Folder
-from riskspark.sources.workspace import materialize
+from riskspark.sources.workspace import scratch_scope
 
 
 class Portfolio:
@@ -51,7 +50,8 @@ class Portfolio:
             stored = self.features.load("train")
             return TrainingSet.prepare(stored, self.features.codes_folder, Settings.seed)
 
-        return self.models.train(model_name, prepare)
+        with scratch_scope():
+            return self.models.train(model_name, prepare)
 
     def predict(self, model_name: str, combine: str = "last", strict: bool = False) -> str:
         """Score the scoring features with a trained model; returns the path of the CSV files."""
@@ -59,13 +59,8 @@ class Portfolio:
 
     def evaluate(self, model_name: str, labels_path: str, combine: str = "last") -> float | None:
         """Rate a trained model on the scoring customers in a label CSV and record the score."""
-        scored, _ = self.models.finished_run(model_name).score(self.features, combine)
-        usable, labels = scored.where("status = 'ok'"), self._labels(labels_path, scored)
-        labelled = materialize(labelled_customers(usable, labels))
-        rated = ranking_metrics(labelled, ["status"]).select("risk_score").collect()
-        score = rated[0].risk_score if rated else None
-        self.models.record_test_score(model_name, score)
-        return score
+        labels = self._labels(labels_path, self.features.load("test"))
+        return self.models.evaluate(model_name, self.features, labels, combine)[1]
 
     def _labels(self, path: str, customers: DataFrame) -> DataFrame:
         """A label CSV, read with the key type of ``customers``."""

@@ -40,7 +40,9 @@ def cramped_spark(spark):
             limits.RANKING_ROWS.key: 1,
             limits.INLINE_CODES.key: 1,
             limits.COLLECTED_BYTES.key: 0,
-            limits.HISTOGRAM_BYTES.key: 2**19,
+            limits.HISTOGRAM_BYTES.key: 2**21,
+            limits.GATHERED_ROWS.key: 0,
+            limits.REWALKED_TREES.key: 2,
             limits.SHIPPED_TREES.key: 5,
             limits.MODEL_NODES.key: 200,
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -53,6 +55,8 @@ def cramped_spark(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables with about a thousand training customers."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -9,23 +9,26 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from riskspark import limits
+from riskspark.learning import boosting
 from riskspark.learning.boosting import Booster, train
 from riskspark.learning.cross_validation import Run, cross_validate, train_runs
 from riskspark.learning.fold_model import FoldModel, score_customers
-from riskspark.learning.passes import TrainingRows
-from riskspark.learning.settings import Settings
+from riskspark.learning.growth import Grower
+from riskspark.learning.settings import Intervals, Settings
 from riskspark.learning.training_set import TrainingSet
 from riskspark.operators.labels import training_customers
 from riskspark.plans.features import store_training_features
 from riskspark.sources.feature_store import FeatureStore
 from riskspark.sources.files import Folder
 from tests import brute_force
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, rows_of, session_with
 
 QUICK = Settings(
     "dart", rounds=6, learning_rate=0.03, min_leaf_rows=5, max_leaves=5, max_depth=3,
     rounds_per_bag=2, dropout_chance=0.8, drop_fraction=0.5,
 )
+OFTEN = Intervals(save=3)
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +53,11 @@ def booster_for(data, settings, fold=0):
     return Booster(settings, fold, data.starting_margin(settings.folds, fold), inputs)
 
 
+def moved_to(session, data):
+    """The same training set under another session's limits."""
+    return replace(data, rows=session.createDataFrame(data.rows.toArrow()).repartition(data.tasks))
+
+
 def test_one_stump_has_the_known_leaves(spark, folder):
     constant = [f"FLOAT(0) AS x_{s}" for s in ("mean", "std", "min", "last", "diff1")]
     features = spark.range(16).selectExpr(
@@ -73,7 +81,7 @@ def test_every_leaf_is_the_newton_step_on_its_rounds_exact_margins(data):
         replayed, outputs = booster_for(data, booster.settings), np.zeros((0, len(rows)))
         for round_no, tree in enumerate(booster.trees, start=1):
             p = brute_force.sigmoid(booster.start + replayed.learning_weights() @ outputs)
-            reached = tree.leaves(bins.T, np.arange(len(rows)))
+            reached = tree.leaves(bins, np.arange(len(rows)))
             assert 2 <= len(set(reached)) <= QUICK.max_leaves
             for leaf in set(reached):
                 inside = (reached == leaf) & rows[f"bag_{round_no}"]
@@ -121,7 +129,8 @@ def test_the_model_does_not_depend_on_partitions_batches_or_where_sums_are_merge
 def test_losing_all_cached_rows_before_every_pass_changes_no_bit(
     spark, data, straight, folder, monkeypatch
 ):
-    add_up, lost = TrainingRows._add_up, []
+    add_up, lost = Grower._add_up, []
+    data = moved_to(session_with(spark, {limits.GATHERED_ROWS.key: 0}), data)
 
     def after_a_loss(*arguments):
         blocks = spark._jsc.sc().env().blockManager().master()
@@ -130,7 +139,7 @@ def test_losing_all_cached_rows_before_every_pass_changes_no_bit(
             lost.append(cached)
         return add_up(*arguments)
 
-    monkeypatch.setattr(TrainingRows, "_add_up", after_a_loss)
+    monkeypatch.setattr(Grower, "_add_up", after_a_loss)
     assert rows_of(cross_validate(data, QUICK, folder).out_of_fold) == rows_of(straight.out_of_fold)
     assert len(lost) >= QUICK.rounds
 
@@ -162,7 +171,7 @@ def test_the_report_rates_each_fold_and_all_pooled(straight):
 
 
 def test_a_restart_skips_a_half_written_save_and_changes_no_bit(data, straight, folder):
-    paused = Run(data, QUICK, folder)
+    paused = Run(data, QUICK, folder, intervals=OFTEN)
     train_runs(data, [paused], pause_at={1: 3})
     with pytest.raises(RuntimeError, match="rounds left"):
         paused.finish()
@@ -182,7 +191,7 @@ def test_a_restart_skips_a_half_written_save_and_changes_no_bit(data, straight,
 
 
 def test_a_save_that_was_cut_short_is_trained_again(data, straight, folder):
-    train_runs(data, [Run(data, QUICK, folder)])
+    train_runs(data, [Run(data, QUICK, folder, intervals=OFTEN)])
     last_save = max(Path(folder.path, "progress", "fold-0").glob("from-*.npz"))
     last_save.write_bytes(last_save.read_bytes()[:700])
 
@@ -215,14 +224,100 @@ def sample_data(spark, sample_dir, tmp_path_factory):
     return TrainingSet.prepare(features, store.codes_folder, Settings.seed)
 
 
-def test_growing_trees_together_learns_as_well_as_one_at_a_time(sample_data):
-    settings = Settings("gbdt", rounds=20, max_depth=3)
-    boosters = [booster_for(sample_data, replace(settings, rounds_per_step=n)) for n in (10, 1)]
+def best_gain(bins, is_categorical, gradient, curvature, settings):
+    """The highest gain of any allowed split of these rows, from sorting them by every input."""
+
+    def worth(g, h):
+        return g * g / (h + settings.l2)
+
+    best, whole = 0.0, (gradient.sum(), curvature.sum())
+    for column, categorical in zip(bins.T.astype(int), is_categorical, strict=True):
+        if categorical:
+            g, h, n = (np.bincount(column, amounts) for amounts in (gradient, curvature, None))
+            rank = np.where(n >= 10, g / (h + 10), np.inf).argsort(kind="stable").argsort()
+            orders = [np.where(n[column] >= 10, rank[column], len(rank))]
+        else:
+            orders = [column, np.where(column == 0, column.max() + 1, column)]
+        for keys in orders:
+            order = keys.argsort()
+            cuts = np.flatnonzero(np.diff(keys[order]))
+            cuts = cuts[np.minimum(cuts + 1, len(keys) - cuts - 1) >= settings.min_leaf_rows]
+            g, h = gradient[order].cumsum()[cuts], curvature[order].cumsum()[cuts]
+            gains = worth(g, h) + worth(whole[0] - g, whole[1] - h) - worth(*whole)
+            best = gains.max(initial=best)
+    return best
+
+
+@pytest.fixture(scope="module")
+def default_boosters(sample_data):
+    boosters = [booster_for(sample_data, Settings(kind, rounds=16)) for kind in ("gbdt", "dart")]
     train(sample_data, boosters)
-    together, alone = (
-        b.curve[0]["valid_log_loss"] - b.curve[-1]["valid_log_loss"] for b in boosters
+    return boosters
+
+
+def test_every_split_is_the_best_on_its_own_rounds_gradients(sample_data, default_boosters):
+    for booster in default_boosters:
+        bags = [f"{booster.bag(round_no)} AS bag_{round_no}" for round_no in range(1, 17)]
+        rows = sample_data.rows.where("seat % 2 != 0").selectExpr("*", *bags).toPandas()
+        bins = np.array([np.frombuffer(row, np.uint8) for row in rows.bins])
+        replayed, outputs = booster_for(sample_data, booster.settings), np.zeros((0, len(rows)))
+        for round_no, tree in enumerate(booster.trees, start=1):
+            p = brute_force.sigmoid(booster.start + replayed.learning_weights() @ outputs)
+            gradient, inputs = p - rows.target.to_numpy(), booster.sampled_inputs(round_no)
+            inside = {0: rows[f"bag_{round_no}"].to_numpy()}
+            for node, left in enumerate(tree.left):
+                own, kinds = inside[node], sample_data.binning.is_categorical[inputs]
+                sums = gradient[own], (p * (1 - p))[own]
+                gain = best_gain(bins[own][:, inputs], kinds, *sums, booster.settings)
+                assert tree.gain[node] == pytest.approx(gain, abs=1e-3)
+                if left != node:
+                    goes_left = tree.goes_left(node, 255)[bins[:, tree.input_no[node]]]
+                    inside[left], inside[left + 1] = own & goes_left, own & ~goes_left
+            replayed.add(tree)
+            outputs = np.vstack([outputs, tree.value[tree.leaves(bins, np.arange(len(rows)))]])
+    assert len(set(default_boosters[1].weights)) > 1
+
+
+def test_patience_and_intervals_change_no_tree(sample_data, default_boosters):
+    plain, dart = default_boosters
+    impatient = booster_for(sample_data, replace(plain.settings, patience=3))
+    watched = replace(booster_for(sample_data, dart.settings), intervals=Intervals(3, 7))
+    train(sample_data, [impatient, watched])
+    assert len(impatient.trees) > 3
+    np.testing.assert_equal(impatient.trees, plain.trees[: len(impatient.trees)])
+    np.testing.assert_equal(watched.trees, dart.trees)
+
+
+def test_trees_are_the_same_from_histograms_and_from_gathered_rows(spark, sample_data):
+    settings, grown = Settings("dart", rounds=2, min_leaf_rows=4, max_leaves=30), []
+    for most_rows in (0, 150, 10_000):
+        data = moved_to(session_with(spark, {limits.GATHERED_ROWS.key: most_rows}), sample_data)
+        grown.append([booster_for(data, settings, fold) for fold in (0, 1)])
+        train(data, grown[-1])
+        np.testing.assert_equal([b.trees for b in grown[-1]], [b.trees for b in grown[0]])
+
+
+def test_margins_are_written_a_few_times_in_a_hundred_rounds(data, monkeypatch):
+    writes, write = [], boosting.ScratchTable
+    monkeypatch.setattr(boosting, "ScratchTable", lambda rows: writes.append(1) or write(rows))
+    train(data, [booster_for(data, Settings(kind, rounds=100)) for kind in ("gbdt", "dart")])
+    assert 1 <= len(writes) <= 6
+
+
+def test_the_rare_classes_of_a_wide_column_are_told_apart(spark, folder):
+    # Classes below 100 are common and say nothing; the 200 rarer ones decide the label.
+    code = "INT(IF(id < 12000, id % 100, 100 + id % 200))"
+    label = f"INT(IF(id < 12000, id DIV 100 % 2, {code} % 2))"
+    counts = ["1 AS b_30_count", "1 AS b_30_nunique"]
+    features = spark.range(24_000).selectExpr(
+        "id AS customer_id", f"{code} AS b_30_last", *counts, f"{label} AS target"
     )
-    assert alone > 0.03 and together == pytest.approx(alone, rel=0.02)
+    settings = Settings("gbdt", rounds=1, learning_rate=1, input_fraction=1, bag_fraction=1)
+    run = cross_validate(TrainingSet.prepare(features, folder / "codes", 42), settings, folder)
+    scored = score_customers(run.load_models(), features).join(features, "customer_id")
+    for predictions in (run.out_of_fold, scored):
+        rare = predictions.where("customer_id >= 12000")
+        assert rare.selectExpr("max(abs(prediction - target))").first()[0] < 0.2
 
 
 def test_the_forest_ranks_as_well_as_that_of_spark_ml(sample_data, folder):
@@ -232,7 +327,7 @@ def test_the_forest_ranks_as_well_as_that_of_spark_ml(sample_data, folder):
     bytes_as_numbers = "transform(sequence(1, length(bins)), i -> ascii(substring(bins, i, 1)))"
     rows = sample_data.rows.withColumn("features", array_to_vector(F.expr(bytes_as_numbers)))
     stock = RandomForestClassifier(
-        labelCol="target", numTrees=20, maxDepth=7, minInstancesPerNode=40, maxBins=64,
+        labelCol="target", numTrees=20, maxDepth=7, minInstancesPerNode=40, maxBins=255,
         bootstrap=False, subsamplingRate=0.5, featureSubsetStrategy="0.2", seed=1,
     )
     scored = stock.fit(rows.where("seat % 2 = 1")).transform(rows.where("seat % 2 = 0"))

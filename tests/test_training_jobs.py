@@ -7,15 +7,16 @@ import pytest
 
 from riskspark.learning.fold_model import FoldModel
 from riskspark.learning.registry import ModelRegistry
+from riskspark.learning.settings import Settings
 from riskspark.operators.encoding import UnseenCategoryError
 from riskspark.operators.stopping import StallWatch
-from riskspark.plans import inputs_sql, shared_sql, training
+from riskspark.plans import inputs_sql, shared_sql, short_runs, training
 from riskspark.sources.files import Folder
 from tests import brute_force
 from tests.support import run_sql, started_together
 
 CROSS_VALIDATIONS = [
-    training.cross_validate_dart, training.cross_validate_gbdt, training.cross_validate_forest
+    short_runs.short_dart_run, short_runs.short_gbdt_run, short_runs.short_forest_run
 ]
 
 
@@ -83,7 +84,7 @@ def test_cross_validation(spark, result, output, training_labels):
     assert shapes == [(0, 188, 11), (1, 188, 11)]
 
 
-@of(training.train_and_score_customers)
+@of(short_runs.short_run_with_scoring)
 def test_from_statements_to_prediction_file(spark, sample_dir, job, result, output, labels):
     unseen = by_customer(
         run_sql(sample_dir, inputs_sql.SCORING_MATRIX).to_pandas(), "unseen_columns"
@@ -99,7 +100,9 @@ def test_from_statements_to_prediction_file(spark, sample_dir, job, result, outp
 
     finished = {*output.glob("*_fe/**/*"), *output.glob("runs/**/*")}
     with pytest.raises(UnseenCategoryError):
-        job(spark, sample_dir, str(output), strict=True)
+        training.train_and_score_customers(
+            spark, sample_dir, str(output), Settings(rounds=short_runs.ROUNDS), strict=True
+        )
     assert job(spark, sample_dir, str(output)).count() == len(result)
     assert {*output.glob("*_fe/**/*"), *output.glob("runs/**/*")} == finished
 
@@ -127,6 +130,58 @@ def test_registered_models(spark, sample_dir, job, result, output, training_labe
     assert set(output.glob("models/*_next-*/**/*")) == finished
 
 
+@of(training.evaluate_registered_model)
+def test_evaluating_a_model_by_name(spark, sample_dir, job, result, output, labels):
+    usable = result[result.status == "ok"]
+    written = read_csv(output, "models/gbdt_next-*/*/scores/*/predictions/*/*.csv")
+    assert by_customer(written, "prediction") == by_customer(usable, "prediction")
+    assert result.prediction.isna().equals(result.status != "ok")
+    out_of_fold = read_csv(output, "models/gbdt_next-*/*/out_of_fold_csv/*/*.csv")
+    expected = [brute_force.risk_score(out_of_fold), brute_force.risk_score(written.merge(labels))]
+    (scores,) = result[["train_score", "test_score"]].drop_duplicates().to_numpy()
+    assert scores.tolist() == pytest.approx(expected) and expected[1] >= 0.25
+    assert brute_force.auc(usable.dropna()) >= 0.75
+
+    registry = ModelRegistry(Folder(spark, str(output / "models")))
+    (entry,) = registry.listing().where("test_score IS NOT NULL OR status IS NOT NULL").collect()
+    assert (entry.model_name, entry.fitted, entry.test_score) == ("gbdt_next", True, scores[1])
+    with pytest.raises(LookupError, match="has not been trained"):
+        registry.finished_run("forest_next")
+    with pytest.raises(LookupError, match="no model named"):
+        job(spark, sample_dir, str(output), "GBDT_NEXT")
+    with pytest.raises(ValueError, match="folds must be"):
+        job(spark, sample_dir, str(output), "one_fold")
+
+
+@of(short_runs.short_training_curves)
+def test_curves_end_at_the_metrics_of_the_out_of_fold_predictions(result, output):
+    assert len(result) == 36 and set(result.round_no) == {8, 16, 20}
+    assert result.risk_score.min() >= 0.25
+    points = result.set_index(["boosting_type", "fold", "dataset", "round_no"]).sort_index()
+    for boosting in ("dart", "gbdt", "rf"):
+        stored = pd.read_parquet(next(output.glob(f"runs_*/{boosting}-*/out_of_fold/segment=*")))
+        for fold, rows in stored.groupby("fold"):
+            loss = brute_force.log_loss(rows.target, rows.prediction)
+            last = points.loc[boosting, fold, "valid", 20].tolist()
+            assert last == pytest.approx([len(rows), loss, brute_force.risk_score(rows)], abs=1e-12)
+            assert points.n_rows[boosting, fold, "train", 8] == len(stored) - len(rows)
+        mean_loss = points.log_loss[boosting, :, :, 20].groupby("dataset").mean()
+        assert mean_loss["train"] < mean_loss["valid"]
+
+
+@of(training.detect_population_shift)
+def test_population_shift(sample_dir, result, output):
+    for cohort, rows in result.groupby("cohort"):
+        sql = f"SELECT DISTINCT customer_id FROM {cohort}_statements WHERE customer_id NOTNULL"
+        assert sorted(rows.customer_id) == sorted(run_sql(sample_dir, sql)[0].to_pylist())
+        assert abs(2 * rows.fold.sum() - len(rows)) <= 1
+    for _, rows in result.assign(target=result.cohort == "test").groupby("fold"):
+        (auc,) = set(rows.fold_auc)
+        assert auc == pytest.approx(brute_force.auc(rows)) and 0.63 <= auc <= 0.9
+    shares = pd.read_parquet(next(output.glob("population_shift/shifted_inputs/segment=*")))
+    assert shares.groupby("feature").gain_share.sum().idxmax().startswith(("b_", "s_"))
+
+
 @of(training.reload_fold_models)
 def test_reloaded_models(result, labels, training_labels):
     assert result.same.all() and len(result) == 2 * len(training_labels)
@@ -136,14 +191,16 @@ def test_reloaded_models(result, labels, training_labels):
 
 
 @of(training.resume_cross_validation)
-def test_resumed_run(result, training_labels):
+def test_resumed_run(spark, sample_dir, result, output, training_labels):
+    plain = training.cross_validate_dart(spark, sample_dir, str(output), rounds=12).toPandas()
+    assert by_customer(result, "prediction") == by_customer(plain, "prediction")
     assert by_customer(result, "target") == training_labels
     assert result.prediction.equals(result.straight_prediction)
     assert set(zip(result.fold, result.rounds_after_restart, strict=True)) == {(0, 0), (1, 6)}
     assert all(brute_force.auc(rows) >= 0.75 for _, rows in result.groupby("fold"))
 
 
-@of(training.train_with_early_stopping)
+@of(short_runs.short_run_with_early_stopping)
 def test_early_stopping(spark, result, output):
     predictions = pd.read_parquet(next(output.glob("rated_runs/*/out_of_fold/segment=*")))
     assert set(result.fold) == {0, 1}

@@ -46,10 +46,23 @@ def best_threshold(bins, sums, settings):
     return max(((gain_of(left, sums, settings), left) for left in options), key=lambda o: o[0])
 
 
+def grown(bins, sums, settings):
+    """A tree grown from only those histograms that it asks for."""
+    inputs = np.arange(bins.shape[1])
+    growing = GrowingTree(inputs, np.full(len(inputs), BINS), inputs < 0, settings)
+    while growing.open_leaves:
+        reached = growing.tree.leaves(bins, np.arange(len(bins)))
+        inside = {leaf: reached == leaf for leaf in growing.leaves_to_fill()}
+        assert list(inside) == [0] or sum(map(np.sum, inside.values())) <= len(bins) / 2
+        filled = {leaf: histogram(bins[rows], sums[:, rows]) for leaf, rows in inside.items()}
+        growing.examine({leaf: of_leaf.reshape(3, -1) for leaf, of_leaf in filled.items()})
+    return growing.tree
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_growing_by_levels_gives_the_best_first_tree(seed):
     bins, sums = random_rows(seed)
-    settings = Settings(max_leaves=3 + 2 * seed, min_leaf_rows=15, max_depth=50)
+    settings = Settings(max_leaves=3 + 2 * seed, min_leaf_rows=15)
 
     leaves = [np.arange(len(bins))]
     while len(leaves) < settings.max_leaves:
@@ -60,19 +73,22 @@ def test_growing_by_levels_gives_the_best_first_tree(seed):
         rows, left = leaves.pop(best), splits[best][1]
         leaves += [rows[left], rows[~left]]
 
-    growing, numeric = GrowingTree(np.arange(3), BINS, settings), np.zeros(3, dtype=bool)
-    while growing.open_leaves:
-        reached = growing.tree.leaves(bins.T, np.arange(len(bins)))
-        inside = {leaf: reached == leaf for leaf in growing.open_leaves}
-        filled = {leaf: histogram(bins[rows], sums[:, rows]) for leaf, rows in inside.items()}
-        growing.learn({leaf: best_split(filled[leaf], numeric, settings) for leaf in filled})
-    reached = growing.tree.leaves(bins.T, np.arange(len(bins)))
+    tree = grown(bins, sums, settings)
+    reached = tree.leaves(bins, np.arange(len(bins)))
 
     groups = {tuple(np.flatnonzero(reached == leaf)) for leaf in set(reached)}
     assert groups == set(map(tuple, leaves))
     for rows in leaves:
         gradient, curvature, _ = sums[:, rows].sum(axis=1)
-        assert growing.tree.value[reached[rows[0]]] == pytest.approx(-gradient / (curvature + 2))
+        assert tree.value[reached[rows[0]]] == pytest.approx(-gradient / (curvature + 2))
+
+
+def test_a_default_tree_is_as_deep_as_its_gains_lead():
+    group = np.repeat(np.arange(30), 40)
+    bins = (1 + (group[:, None] == np.arange(30))).astype(np.uint8)
+    sums = np.stack([(-1.0) ** group * (group + 1), *np.ones((2, len(group)))])
+    assert grown(bins, sums, Settings()).depth > 20
+    assert grown(bins, sums, Settings(max_depth=4)).depth == 4
 
 
 def test_categories_are_grouped_whatever_their_codes():
@@ -123,9 +139,3 @@ def test_a_model_without_trees_is_refused(spark, odd_dir):
 def test_invalid_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         Settings(**wrong)
-
-
-def test_fewer_trees_share_a_step_as_the_learning_rate_rises():
-    assert [
-        Settings(learning_rate=rate).step_size for rate in (0.01, 0.05, 0.1, 1)
-    ] == [10, 2, 1, 1]
