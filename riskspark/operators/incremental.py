@@ -18,7 +18,7 @@ class CustomerHistories:
 
     def __init__(self, folder: Folder, layout: Layout) -> None:
         self._layout = layout
-        self._table = StoredTable(folder, key=[KEY])
+        self.table = StoredTable(folder, key=[KEY], bucketed=True)
         # Summaries hold their columns by position, so they only fit the layout they were made with.
         columns = [[m.name for m in role] for role in (layout.numeric, layout.categorical)]
         if not folder.has(_COLUMNS_FILE):
@@ -32,12 +32,12 @@ class CustomerHistories:
         Repeated rows all count, so only its name can tell that a delivery has been seen before.
         In that case nothing is added.
         """
-        if (earlier := self._table.written_for(delivery)) is not None:
-            return self._table.rows_for(earlier)
+        if (earlier := self.table.written_for(delivery)) is not None:
+            return self.table.rows_for(earlier)
         summaries = summarise(statements, self._layout)
-        if self._table.exists():
-            summaries = merge_summaries(summaries.unionByName(self._table.rows_for(statements)))
-        return self._table.upsert(summaries, delivery)
+        if self.table.exists():
+            summaries = merge_summaries(summaries.unionByName(self.table.rows_for(statements)))
+        return self.table.upsert(summaries, delivery)
 
 
 class LiveFeatures:
@@ -46,9 +46,19 @@ class LiveFeatures:
     def __init__(self, folder: Folder, layout: Layout) -> None:
         self._layout = layout
         self._histories = CustomerHistories(folder / "summaries", layout)
-        self.table = StoredTable(folder / "features", key=[KEY])
+        self.table = StoredTable(folder / "features", key=[KEY], bucketed=True)
 
     def apply(self, statements: DataFrame, delivery: str) -> DataFrame:
         """Refresh from a delivery and return the rows written. Safe to repeat after a stop."""
-        summaries = self._histories.absorb(statements, delivery)
-        return self.table.upsert(features_of(summaries, self._layout))
+        summaries = self._histories.table
+        unfinished = summaries.last_delivery()
+        if unfinished not in (None, delivery) and not self.table.has_taken(unfinished):
+            self._publish(summaries.written_for(unfinished), unfinished)
+        return self._publish(self._histories.absorb(statements, delivery), delivery)
+
+    def has_taken(self, delivery: str) -> bool:
+        """Whether a delivery's statements count, at the latest after the next :meth:`apply`."""
+        return self._histories.table.has_taken(delivery)
+
+    def _publish(self, summaries: DataFrame, delivery: str) -> DataFrame:
+        return self.table.upsert(features_of(summaries, self._layout), delivery)

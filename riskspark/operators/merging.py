@@ -33,7 +33,7 @@ class LatestVersions:
     def __init__(self, folder: Folder, key: Sequence[str], order: Sequence[str]) -> None:
         self._key, self._order = list(key), list(order)
         self._seen = StoredTable(folder / "seen")
-        self.table = StoredTable(folder / "current", key=key)
+        self.table = StoredTable(folder / "current", key=key, bucketed=True)
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in rows with non-null keys. The order and repetition of deliveries do not matter."""
@@ -56,7 +56,7 @@ class LabelTable:
     """One label per customer, with the delivered line it came from, so that older lines lose."""
 
     def __init__(self, folder: Folder) -> None:
-        self.table = StoredTable(folder, key=[KEY])
+        self.table = StoredTable(folder, key=[KEY], bucketed=True)
 
     def start(self, labels: DataFrame) -> DataFrame:
         """Replace the table by the settled ``labels``, which any delivered line overrides."""
@@ -102,7 +102,8 @@ class StatementStore:
 
         rejected = _once_each(checked.where("status != 'ok'"))
         if self.quarantine.exists():
-            rejected = rejected.join(self.quarantine.read(), "statement_id", "left_anti")
+            known = self.quarantine.candidates_for(statements.select("statement_id"))
+            rejected = rejected.join(known, "statement_id", "left_anti")
         self.quarantine.append(rejected)
 
         values = {m.name: measured_value(m) for m in self._layout.measures}

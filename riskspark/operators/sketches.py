@@ -124,6 +124,12 @@ def monthly_customer_sketches(statements: DataFrame, by: Sequence[str]) -> DataF
     )
 
 
+def merge_customer_sketches(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group and month, from the monthly sketches of several deliveries."""
+    merged = named(n_rows="sum(n_rows)", sketch="hll_union_agg(sketch)")
+    return sketches.groupBy(*by, "statement_month").agg(*merged)
+
+
 def active_customers(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     """Distinct customers per month and up to each month, from the monthly sketches alone."""
     so_far = f"hll_union_agg(sketch) OVER (PARTITION BY {listed(by)} ORDER BY statement_month)"

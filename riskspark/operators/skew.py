@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.sql import listed, named, quote
 from riskspark.limits import HEAVY_KEYS, HISTORY_ROWS, JOIN_KEY_ROWS
+from riskspark.sources.workspace import materialize
 
 # Lookup rows broadcast by a join. Any further key holds under 1/5,000 of the rows and is shuffled.
 MOST_BROADCAST_LOOKUPS = 5_000
@@ -110,6 +111,7 @@ def lookup_join(
     heavy = _heaviest_keys(joinable, keys, JOIN_KEY_ROWS.of(spark), MOST_BROADCAST_LOOKUPS)
     if not heavy.num_rows:
         return rows.join(lookup, keys, how)
+    lookup = materialize(lookup)
     shuffled, in_place = _separate(rows, heavy.select(keys))
     _, heavy_lookup = _separate(lookup, heavy.select(keys))
     return shuffled.join(lookup, keys, how).unionByName(

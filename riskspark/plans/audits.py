@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskspark.functions.sql import named
 from riskspark.layout import KEY
 from riskspark.operators.profiling import column_profile, history_audit, label_coverage
-from riskspark.operators.sketches import active_customers, monthly_customer_sketches
+from riskspark.operators.sketches import (
+    active_customers,
+    merge_customer_sketches,
+    monthly_customer_sketches,
+)
+from riskspark.sources.ledger import Ledger
 from riskspark.sources.stored_table import StoredTable
 from riskspark.sources.tables import read_statements, read_table
 from riskspark.sources.workspace import output_folder
@@ -64,16 +69,21 @@ def approx_active_customers(
 ) -> DataFrame:
     """Estimate distinct customers per statement month and so far, from stored monthly sketches.
 
-    A month that occurs in the input replaces its stored sketch and the others stay, so a later run
-    needs only the statements of new months.
+    A later run on the same ``output_dir`` needs only the new statements, late ones of old months
+    included, and merges them into the stored sketches. Statements that it has seen add nothing.
     """
     train, test = (
         read_table(spark, input_dir, f"{dataset}_statements").selectExpr(
-            f"'{dataset}' AS dataset", KEY, "s_2"
+            f"'{dataset}' AS dataset", "statement_id", KEY, "s_2"
         )
         for dataset in _DATASETS
     )
     folder = output_folder(spark, output_dir) / "customer_sketches"
-    sketches = StoredTable(folder, key=["dataset", "statement_month"])
-    sketches.upsert(monthly_customer_sketches(train.union(test), ["dataset"]))
+    sketches = StoredTable(folder / "months")
+    ledger = Ledger(folder / "ledger", ["statement_id", "dataset"], sketches.has_taken)
+    statements, delivery = ledger.admit(train.union(test))
+    months = monthly_customer_sketches(statements, ["dataset"])
+    if sketches.exists():
+        months = merge_customer_sketches(months.unionByName(sketches.read()), ["dataset"])
+    sketches.replace(months, delivery)
     return active_customers(sketches.read(), ["dataset"])

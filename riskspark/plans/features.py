@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskspark.layout import KEY, Layout
 from riskspark.operators.features import (
@@ -21,6 +22,7 @@ from riskspark.operators.profiling import half_precision_losses, table_catalogue
 from riskspark.session import concurrently
 from riskspark.sources.csv_files import LABELS, CsvExport
 from riskspark.sources.feature_store import FeatureStore
+from riskspark.sources.ledger import Ledger
 from riskspark.sources.stored_table import StoredTable
 from riskspark.sources.tables import read_statements, read_table
 from riskspark.sources.workspace import materialize, output_folder
@@ -145,19 +147,20 @@ def refresh_features(
     """Build features from the statements loaded before ``cutoff``, then apply the rest to them.
 
     ``outcome`` tells whether the delivery ``inserted``, ``updated`` or ``kept`` a customer's row.
+    A later run on the same ``output_dir`` applies only the statements that are new to it, whether
+    or not its input repeats earlier ones.
     """
     statements, layout = read_statements(spark, input_dir, "test_statements")
-    earlier, delivery = split_deliveries(statements, "loaded_at", cutoff)
-    live = LiveFeatures(output_folder(spark, output_dir) / "live_features", layout)
-    known = live.apply(earlier, f"before-{cutoff}").selectExpr(KEY, "true AS known")
-    touched = live.apply(delivery, f"from-{cutoff}").selectExpr(KEY, "true AS touched")
-    outcome = "IF(known, IF(touched, 'updated', 'kept'), 'inserted')"
-    return (
-        live.table.read()
-        .join(known, KEY, "left")
-        .join(touched, KEY, "left")
-        .selectExpr(KEY, *packed_features(layout), f"{outcome} AS outcome")
-    )
+    folder = output_folder(spark, output_dir) / "live_features"
+    live = LiveFeatures(folder, layout)
+    ledger = Ledger(folder / "ledger", ["statement_id", KEY, "loaded_at"], live.has_taken)
+    for delivery in split_deliveries(statements.dropna(subset=[KEY]), "loaded_at", cutoff):
+        live.apply(*ledger.admit(delivery))
+    is_early = F.col("loaded_at").cast("date") < cutoff
+    outcome = F.when(F.every(is_early), "kept").when(F.some(is_early), "updated")
+    outcomes = ledger.entries().groupBy(KEY).agg(outcome.otherwise("inserted").alias("outcome"))
+    refreshed = live.table.read().join(outcomes, KEY)
+    return refreshed.selectExpr(KEY, *packed_features(layout), "outcome")
 
 
 def month_end_features(

@@ -2,38 +2,57 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskspark.functions.sql import listed
-from riskspark.limits import DELIVERY_ROWS
-from riskspark.sources.files import Folder, Versions, unique_name
+from riskspark.functions.sql import listed, quote
+from riskspark.limits import DELIVERY_ROWS, KEY_BUCKETS
+from riskspark.sources.files import Folder, Versions, folder_name, unique_name
 
-# Upserts are folded into one new copy of the table once this many are stacked on it.
+# Parts of one generation are merged into one of the next once a bucket has more than this many.
 MOST_STACKED_UPSERTS = 8
-# How many of the latest deliveries a table recognises when they are sent again.
-REMEMBERED_DELIVERIES = 1_000
+
+_BUCKET = "key_bucket"
+
+
+class _Part(NamedTuple):
+    """The files of one write for one bucket, and how often their rows have been merged."""
+
+    segment: str
+    bucket: int | None
+    generation: int
+
+    @property
+    def name(self) -> str:
+        return self.segment if self.bucket is None else f"{self.segment}/{_BUCKET}={self.bucket}"
 
 
 class StoredTable:
-    """A folder of Parquet segments and a note that lists the current ones.
+    """A folder of Parquet segments and a note that lists their current parts.
 
     A write adds a segment and then commits a note, so its cost follows the change and not the
-    table. With a ``key``, a row hides the rows of that key in older segments. Nothing is deleted:
-    a DataFrame that was read earlier stays valid, and :meth:`unused_folders` lists what a
-    retention policy may clear away.
+    table. With a ``key``, a row hides the rows of that key in older segments. A ``bucketed`` table
+    is divided by a hash of its key, and lookups and merges touch only the buckets concerned.
+    Nothing is deleted: a DataFrame that was read earlier stays valid, and :meth:`unused_folders`
+    lists what a retention policy may clear away.
     """
 
     def __init__(
-        self, folder: Folder, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        folder: Folder,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        bucketed: bool = False,
     ) -> None:
         self.folder = folder
-        self._versions = Versions(folder)
+        self._versions, self._receipts = Versions(folder), folder / "_deliveries"
         self._declared = {"key": list(key), "partition_by": list(partition_by)}
+        self._bucketed = bucketed
 
     @property
     def key(self) -> list[str]:
@@ -46,37 +65,48 @@ class StoredTable:
 
     def content_id(self) -> str:
         """A name that is new after every write, and that no other table has."""
-        return self._note()["segments"][-1].removeprefix("segment=")
+        return self._note()["written"].removeprefix("segment=")
 
     def read(self) -> DataFrame:
         """The current rows."""
-        base, *changes = self._note()["segments"]
-        if not (self.key and changes):
-            return self._scan([base, *changes]).drop("segment")
-        changed = self._scan(changes)
-        kept = self._scan([base]).join(changed.select(*self.key), self.key, "left_anti")
-        return self._newest_per_key(changed, changes).unionByName(kept.drop("segment"))
+        return self._current(self._parts())
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``."""
-        segments, keys = self._note()["segments"], keys.select(*self.key)
-        wanted = F.broadcast(keys.distinct()) if _are_few(keys) else keys.distinct()
-        found = self._scan(segments).join(wanted, self.key, "left_semi")
-        return self._newest_per_key(found, segments)
+        keys = keys.select(*self.key)
+        bucket = self._bucket(self._schema()) if self._buckets() else F.lit(None).cast("int")
+        size, buckets = keys.agg(F.count("*"), F.collect_set(bucket)).collect()[0]
+        touched = {None, *buckets}
+        parts = [part for part in self._parts() if part.bucket in touched]
+        is_few = size <= DELIVERY_ROWS.of(keys.sparkSession)
+        wanted = F.broadcast(keys.distinct()) if is_few else keys.distinct()
+        return self._newest_per_key(self._scan(parts).join(wanted, self.key, "left_semi"), parts)
 
     def candidates_for(self, keys: DataFrame) -> DataFrame:
         """At least the current rows that equal a row of ``keys`` in its columns.
 
         The others are left out only if that takes no shuffle, so keys may be of any frequency.
+        Files whose values lie outside the range of the first key column are skipped.
         """
-        if not _are_few(keys):
-            return self.read()
-        return self.read().join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+        leading = F.col(quote(keys.columns[0]))
+        size, least, greatest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).collect()[0]
+        in_range = self.read().where(leading.between(least, greatest))
+        if size > DELIVERY_ROWS.of(keys.sparkSession):
+            return in_range
+        return in_range.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+
+    def last_delivery(self) -> str | None:
+        """The name of the delivery that was committed last."""
+        return self._versions.newest()[1].get("delivery", {}).get("name")
+
+    def has_taken(self, delivery: str) -> bool:
+        """Whether rows were ever committed under the name ``delivery``."""
+        return self._segment_of(delivery) is not None
 
     def written_for(self, delivery: str) -> DataFrame | None:
         """The rows that were committed under the name ``delivery``, if any were."""
-        segment = self._versions.newest()[1].get("deliveries", {}).get(delivery)
-        return None if segment is None else self._scan([segment]).drop("segment")
+        segment = self._segment_of(delivery)
+        return None if segment is None else self._scan(self._found_in(segment)).drop("segment")
 
     def replace(self, rows: DataFrame, delivery: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as read back."""
@@ -84,28 +114,26 @@ class StoredTable:
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> DataFrame:
         """Add ``rows``, optionally under the name of their delivery. Returns them as read back."""
-        older = self._versions.newest()[1].get("segments", [])
-        if older and _types(rows.schema) != _types(self._schema()):
+        if self.exists() and _types(rows.schema) != _types(self._schema()):
             raise ValueError(f"the new rows do not have the columns of {self.folder.path}")
-        return self._commit(rows, older, delivery)
+        written = self._commit(rows, self._parts() if self.exists() else [], delivery)
+        self._merge_stacked_parts()
+        return written
 
     def upsert(self, rows: DataFrame, delivery: str | None = None) -> DataFrame:
         """Insert or replace ``rows``, which have unique, non-null keys. Returns them read back."""
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
-        written = self.append(rows, delivery)
-        if len(self._note()["segments"]) > MOST_STACKED_UPSERTS:
-            self.compact()
-        return written
+        return self.append(rows, delivery)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one segment. Upserts do so by themselves; appends do not."""
-        self.replace(self.read())
+        """Rewrite all current rows as one segment."""
+        generation = max((part.generation for part in self._parts()), default=0) + 1
+        self._commit(self.read(), [], generation=generation)
 
     def unused_folders(self) -> list[str]:
-        """Paths of superseded and unfinished segments."""
-        note = self._note()
-        used = {*note["segments"], *note["deliveries"].values()}
+        """Paths of superseded and unfinished segments. That of the last delivery stays in use."""
+        used = {part.segment for part in self._parts()} | {self._note()["delivery"].get("segment")}
         segments = [name for name in self.folder.names() if name.startswith("segment=")]
         return [(self.folder / name).path for name in segments if name not in used]
 
@@ -121,39 +149,98 @@ class StoredTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._note()["schema"])
 
-    def _commit(self, rows: DataFrame, older: list[str], delivery: str | None) -> DataFrame:
+    def _parts(self) -> list[_Part]:
+        return [_Part(*fields) for fields in self._note()["parts"]]
+
+    def _buckets(self) -> int:
+        """The number of buckets, which the first write settles; 0 for an undivided table."""
+        if self.exists():
+            return self._note()["buckets"]
+        tasks = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
+        return (KEY_BUCKETS.of(self.folder.spark) or tasks) if self._bucketed else 0
+
+    def _bucket(self, schema: StructType) -> Column:
+        key = [F.col(quote(name)).cast(schema[name].dataType) for name in self.key]
+        return F.pmod(F.hash(*key), self._buckets())
+
+    def _segment_of(self, delivery: str) -> str | None:
+        if delivery == self.last_delivery():
+            return self._note()["delivery"]["segment"]
+        receipt = folder_name(delivery)
+        return self._receipts.read_json(receipt)["segment"] if self._receipts.has(receipt) else None
+
+    def _found_in(self, segment: str, generation: int = 0) -> list[_Part]:
+        if not self._buckets():
+            return [_Part(segment, None, generation)]
+        names = [name for name in (self.folder / segment).names() if name.startswith(_BUCKET)]
+        return [_Part(segment, int(name.partition("=")[2]), generation) for name in names]
+
+    def _commit(
+        self, rows: DataFrame, older: list[_Part], delivery: str | None = None, generation: int = 0
+    ) -> DataFrame:
         number, previous = self._versions.newest()
         segment = unique_name(f"segment={number + 1:010d}")
         settings = {name: self._setting(name) for name in self._declared}
-        rows.write.partitionBy(*settings["partition_by"]).parquet((self.folder / segment).path)
-        deliveries = dict(previous.get("deliveries", {}))
+        divided, folders = rows, settings["partition_by"]
+        if self._buckets():
+            divided = rows.withColumn(_BUCKET, self._bucket(rows.schema))
+            folders = [_BUCKET, *folders]
+        if self._buckets() or generation:
+            divided = divided.hint("rebalance", *folders)
+        divided.write.partitionBy(*folders).parquet((self.folder / segment).path)
+
+        # A note names only the last delivery. Each earlier one has a receipt, kept for good.
+        last = previous.get("delivery", {})
         if delivery is not None:
-            deliveries[delivery] = segment
+            if last and not self._receipts.has(folder_name(last["name"])):
+                self._receipts.write_json(folder_name(last["name"]), last)
+            last = {"name": delivery, "segment": segment}
+        added = self._found_in(segment, generation)
         note = {
             **settings,
+            "buckets": self._buckets(),
             "schema": rows.schema.jsonValue(),
-            "segments": [*older, segment],
-            "deliveries": dict(list(deliveries.items())[-REMEMBERED_DELIVERIES:]),
+            "written": segment,
+            "parts": [*older, *added],
+            "delivery": last,
         }
         self._versions.commit(number + 1, note)
-        return self._scan([segment]).drop("segment")
+        return self._scan(added).drop("segment")
+
+    def _merge_stacked_parts(self, generation: int = 0) -> None:
+        """Merge by generations, so that a row is rewritten only a logarithmic number of times."""
+        stacks = defaultdict(list)
+        for part in self._parts():
+            if part.generation <= generation:
+                stacks[part.bucket].append(part)
+        due = [p for stack in stacks.values() if len(stack) > MOST_STACKED_UPSERTS for p in stack]
+        if due:
+            others = sorted(set(self._parts()) - set(due))
+            self._commit(self._current(due), others, generation=generation + 1)
+            self._merge_stacked_parts(generation + 1)
+
+    def _current(self, parts: list[_Part]) -> DataFrame:
+        """The rows of these parts that no newer one among them hides."""
+        oldest = {part.bucket: part for part in reversed(parts)}
+        changes = [part for part in parts if part != oldest[part.bucket]]
+        if not (self.key and changes):
+            return self._scan(parts).drop("segment")
+        changed, base = self._scan(changes), self._scan(list(oldest.values()))
+        kept = base.join(changed.select(*self.key), self.key, "left_anti")
+        return self._newest_per_key(changed, changes).unionByName(kept.drop("segment"))
 
-    def _scan(self, segments: list[str]) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         schema = self._schema().add("segment", "string")
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*[(self.folder / name).path for name in segments])
+        rows = reader.parquet(*[(self.folder / part.name).path for part in parts]).drop(_BUCKET)
         return rows.select(*schema.names) if self._setting("partition_by") else rows
 
-    def _newest_per_key(self, rows: DataFrame, segments: list[str]) -> DataFrame:
-        if len(segments) > 1:
+    def _newest_per_key(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
+        if len(parts) > len({part.bucket for part in parts}):
             age = f"row_number() OVER (PARTITION BY {listed(self.key)} ORDER BY segment DESC)"
             rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
         return rows.drop("segment", "_age")
 
 
-def _are_few(keys: DataFrame) -> bool:
-    return keys.count() <= DELIVERY_ROWS.of(keys.sparkSession)
-
-
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

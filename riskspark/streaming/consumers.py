@@ -72,7 +72,7 @@ class CustomerScorer(Consumer):
     """Rescores a customer from their whole history whenever a statement of theirs arrives."""
 
     def __init__(self, folder: Folder, layout: Layout, model: Ensemble) -> None:
-        super().__init__(folder, StoredTable(folder / "predictions", key=[KEY]))
+        super().__init__(folder, StoredTable(folder / "predictions", key=[KEY], bucketed=True))
         # All columns are summarised, so the model can be swapped without replaying the stream.
         self._histories = CustomerHistories(folder / "summaries", layout)
         self._layout = layout
@@ -106,7 +106,7 @@ class StatementIntake(Consumer):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Store a batch's new statements and add them to their months' figures."""
-        if self.table.written_for(batch) is not None:
+        if self.table.has_taken(batch):
             return
         delay = "datediff(DATE(loaded_at), s_2)"
         figures = self.statements.load(rows, batch).selectExpr(
@@ -135,7 +135,8 @@ class LabelMatcher(Consumer):
     """
 
     def __init__(self, folder: Folder) -> None:
-        super().__init__(folder, StoredTable(folder / "trainable_customers", key=[KEY]))
+        table = StoredTable(folder / "trainable_customers", key=[KEY], bucketed=True)
+        super().__init__(folder, table)
 
     def _changes(self, statements: DataFrame, labels: DataFrame) -> DataFrame:
         events = statements.selectExpr(

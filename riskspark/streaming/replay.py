@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from riskspark.functions.sql import quote
 from riskspark.layout import KEY
 from riskspark.sources.csv_files import KEY_HEADER, READ_OPTIONS, CsvFormat
 from riskspark.sources.files import Folder, Versions, unique_name
+from riskspark.sources.workspace import materialize, scratch_scope
 from riskspark.streaming.consumers import Consumer
 
 DELIVERIES = 3
@@ -17,32 +19,41 @@ class Feed:
     """A table cut into deliveries of Parquet or CSV files, which land in an inbox one by one.
 
     Rows are spread by a hash of the column ``spread_by``, so every delivery is out of date order.
+    A feed that is opened again adds further deliveries for those rows, copies counted, that its
+    files do not hold yet. So a later table may repeat earlier rows, add to them, or both.
     """
 
     def __init__(
         self, folder: Folder, rows: DataFrame, spread_by: str, csv: CsvFormat | None = None
     ) -> None:
-        self._inbox, self._schema, self._csv = folder / "inbox", rows.schema, csv
-        versions = Versions(folder)
-        if not versions.newest()[0]:
-            name = unique_name("waiting")
-            self._lay_out(csv.project(rows) if csv else rows, spread_by, folder / name)
-            self._inbox.create()
-            versions.commit(1, {"waiting": name})
-        self._waiting = folder / versions.newest()[1]["waiting"]
+        self._folder, self._inbox, self._csv = folder, folder / "inbox", csv
+        rows, versions = csv.project(rows) if csv else rows, Versions(folder)
+        self._schema = rows.schema
+        self._batches: list[str] = versions.newest()[1].get("batches", [])
+        with scratch_scope():
+            if self._batches:
+                held = [self._inbox.path, *((folder / name).path for name in self._batches)]
+                rows = materialize(rows.exceptAll(self._files(folder.spark.read, held)))
+            if not self._batches or not rows.isEmpty():
+                self._batches = [*self._batches, unique_name("waiting")]
+                self._lay_out(rows, spread_by, folder / self._batches[-1])
+                self._inbox.create()
+                versions.commit(len(self._batches), {"batches": self._batches})
 
     def stream(self) -> DataFrame:
         """The inbox as a stream with a declared schema."""
-        reader = self._inbox.spark.readStream.option("recursiveFileLookup", True)
-        if self._csv is None:
-            return reader.schema(self._schema).parquet(self._inbox.path)
-        rows = reader.schema(self._csv.schema).options(**READ_OPTIONS).csv(self._inbox.path)
+        rows = self._files(self._inbox.spark.readStream, self._inbox.path)
         return rows.withColumnRenamed(KEY_HEADER, KEY)
 
     def deliver(self, number: int) -> None:
-        """Let a delivery land, unless it has landed before."""
-        if self._waiting.has(f"delivery={number}"):
-            (self._waiting / f"delivery={number}").move_to(self._inbox / f"delivery-{number}")
+        """Let the deliveries of this number land, except those that have landed before."""
+        for batch_no, name in enumerate(self._batches):
+            if (waiting := self._folder / name).has(delivery := f"delivery={number}"):
+                (waiting / delivery).move_to(self._inbox / f"delivery-{batch_no}-{number}")
+
+    def _files(self, reader: DataFrameReader | DataStreamReader, at: str | list[str]) -> DataFrame:
+        options = {"format": "csv", **READ_OPTIONS} if self._csv else {"format": "parquet"}
+        return reader.load(at, schema=self._schema, recursiveFileLookup=True, **options)
 
     def _lay_out(self, rows: DataFrame, spread_by: str, waiting: Folder) -> None:
         options = {"format": "csv", "header": True} if self._csv else {"format": "parquet"}

@@ -4,11 +4,19 @@ from pathlib import Path
 
 import pytest
 
+from riskspark.session import concurrently
 from riskspark.sources import stored_table
 from riskspark.sources.csv_files import LABELS, OUT_OF_FOLD, PREDICTIONS, CsvExport, ModelExports
 from riskspark.sources.files import Versions, folder_name
 from riskspark.sources.stored_table import StoredTable
-from riskspark.sources.workspace import ScratchTable, output_folder, shared_folder
+from riskspark.sources.workspace import (
+    ScratchTable,
+    materialize,
+    materialize_alone,
+    output_folder,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support import rows_of
 
 
@@ -72,6 +80,30 @@ def test_partitioned_table_keeps_column_order_and_may_be_empty(spark, folder):
         table.append(spark.range(1))
 
 
+def test_a_one_row_delivery_reads_and_rewrites_one_bucket(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_STACKED_UPSERTS", 2)
+    table, expected = StoredTable(folder, key=["k"], bucketed=True), dict.fromkeys(range(99), "old")
+    assert table.upsert(pairs(spark)).collect() == table.read().collect() == []
+    table.upsert(pairs(spark, *expected.items()))
+    before = set(table.read().inputFiles())
+    assert len(before) == 8 and len(table.rows_for(pairs(spark, (7, ""))).inputFiles()) == 1
+    for value in ("new", "newer"):
+        table.upsert(pairs(spark, (7, value)))
+        assert rows_of(StoredTable(folder).read()) == sorted((expected | {7: value}).items())
+        assert rows_of(table.rows_for(spark.sql("SELECT 7L AS k"))) == [(7, value)]
+    after = set(table.read().inputFiles())
+    assert len(before - after) == len(after - before) == 1
+
+
+def test_appends_are_merged_and_no_delivery_is_forgotten(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_STACKED_UPSERTS", 2)
+    for day in range(10):
+        StoredTable(folder).append(pairs(spark, (day % 2, "row")), delivery=f"day {day}")
+    table = StoredTable(folder)
+    assert table.read().count() == 10 and len(table.read().inputFiles()) <= 4
+    assert [day for day in range(12) if table.has_taken(f"day {day}")] == list(range(10))
+
+
 def test_the_second_of_two_writers_fails(folder):
     Versions(folder).commit(1, {"by": "first"})
     with pytest.raises(FileExistsError):
@@ -119,3 +151,16 @@ def test_scratch_and_default_output_lie_in_the_shared_folder(spark):
     assert written.is_relative_to(shared) and scratch.rows.count() == 3
     scratch.discard()
     assert not written.parent.exists() and Path(shared).exists()
+
+
+def test_a_scope_releases_its_scratch_tables_and_no_others(spark):
+    def folders():
+        return set(shared_folder(spark).names())
+
+    outside = materialize(spark.range(2))
+    before = folders()
+    with scratch_scope():
+        kept = materialize_alone(lambda: materialize(spark.range(3)).where("id > 0"))
+        assert kept.count() == 2 and len(folders() - before) == 1
+        concurrently(spark, lambda: materialize(spark.range(1)))
+    assert folders() == before and outside.count() == 2
