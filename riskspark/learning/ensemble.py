@@ -6,13 +6,14 @@ through each tree. Trees stay data: compiled into SQL, ten thousand of them woul
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
@@ -70,6 +71,25 @@ class _Nodes(NamedTuple):
                 margin += outputs[seen_as]
         return margins.T
 
+    def summed_probabilities(self, values: np.ndarray, settings: list[dict[int, float]]) -> list:
+        """For each setting of some probes in all rows, the sum of the rows' probabilities."""
+        trees = range(len(self.starts) - 1)
+        reads = [set(self.probe[self.starts[tree] : self.starts[tree + 1]]) for tree in trees]
+
+        def margin(rows: np.ndarray, probes: Collection[int], affected: bool) -> np.ndarray:
+            chosen = (tree for tree in trees if reads[tree].isdisjoint(probes) != affected)
+            return sum((self.output[self.walk(tree, rows)] for tree in chosen), np.zeros(len(rows)))
+
+        unaffected = cache(lambda probes: margin(values, probes, affected=False))
+        sums, changed = [], values.copy()
+        for setting in settings:
+            probes = tuple(setting)
+            changed[:, probes] = list(setting.values())
+            margins = unaffected(probes) + margin(changed, probes, affected=True)
+            sums.append((1 / (1 + np.exp(-margins))).sum())
+            changed[:, probes] = values[:, probes]
+        return sums
+
 
 class Ensemble:
     """The trees of one fold model: a table with ``round_no``, ``weight`` and ``nodes``.
@@ -149,6 +169,41 @@ class Ensemble:
 
         return tree_leaves(self._probe_values(values))
 
+    def thresholds(self) -> dict[str, list[float]]:
+        """The distinct thresholds of the splits on each feature."""
+        probe, threshold = self._nodes.probe[:-1], self._nodes.threshold
+        return {
+            feature: np.unique(threshold[(probe == number) & ~np.isnan(threshold)]).tolist()
+            for (feature, by_class), number in self._probes.items()
+            if not by_class
+        }
+
+    def readings(self, feature: str, value: str) -> tuple[Column, Column]:
+        """A feature's value as splits read it: as a number, and as a position among classes."""
+        return self._reading(feature, value, False), self._reading(feature, value, True)
+
+    def mean_probabilities(
+        self, rows: DataFrame, values: Mapping[str, str], settings: Sequence[tuple]
+    ) -> list[float]:
+        """For each feature and its :meth:`readings`, the mean probability if all rows had them."""
+        nodes, width = self._nodes, len(self._probes)
+        by_probe = [
+            {probe: both[by_class] for (f, by_class), probe in self._probes.items() if f == feature}
+            for feature, *both in settings
+        ]
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums = nodes.summed_probabilities(as_matrix(batch[0], width), by_probe)
+                numbers, sizes = np.arange(len(sums)), np.full(len(sums), batch.num_rows)
+                yield pa.record_batch({"setting": numbers, "total": np.array(sums), "n": sizes})
+
+        partial = rows.select(self._probe_values(values).alias("probes")).mapInArrow(
+            add_up, "setting long, total double, n long"
+        )
+        means = partial.groupBy("setting").agg(F.sum("total") / F.sum("n")).collect()
+        return [mean for _, mean in sorted(means)]
+
     def _index_splits(
         self, features: list[str | None], categories: list[list[str | None] | None]
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,15 +225,14 @@ class Ensemble:
             row[positions] = True
         return probe, class_row, classes_left
 
+    def _reading(self, feature: str, value: str, by_class: bool) -> Column:
+        if by_class:
+            classes = constant(list(self._classes.get(feature, ())), "ARRAY<STRING>")
+            return F.array_position(classes, F.expr(f"STRING({value})"))
+        # Text that is no number is at most no threshold.
+        number = f"coalesce(try_cast({value} AS DOUBLE), DOUBLE('Infinity'))"
+        return F.expr(f"IF(({value}) IS NULL, NULL, {number})")
+
     def _probe_values(self, values: Mapping[str, str]) -> Column:
-        probes = []
-        for feature, by_class in self._probes:
-            value = values.get(feature, "NULL")
-            if by_class:
-                classes = constant(list(self._classes[feature]), "ARRAY<STRING>")
-                probes.append(F.array_position(classes, F.expr(f"STRING({value})")))
-            else:
-                # Text that is no number is at most no threshold.
-                number = f"coalesce(try_cast({value} AS DOUBLE), DOUBLE('Infinity'))"
-                probes.append(F.expr(f"IF(({value}) IS NULL, NULL, {number})"))
+        probes = [self._reading(f, values.get(f, "NULL"), by_class) for f, by_class in self._probes]
         return F.array(*probes).cast(ArrayType(DoubleType()))

@@ -1,8 +1,8 @@
-"""Loading fold models from a table with one row per tree, and scoring with all of them."""
+"""Loading fold models from a table with one row per tree, and scoring with any number of them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow.compute as pc
@@ -14,65 +14,85 @@ from riskspark.functions.sql import constant, named
 from riskspark.layout import KEY
 from riskspark.learning.ensemble import Ensemble
 from riskspark.limits import MODEL_NODES, collect_models
+from riskspark.sources.workspace import ScratchTable, materialize
 
-_FOLD_LIST = "ARRAY<STRUCT<model_name: STRING, fold: INT>>"
+_CHUNK = ("model_name", "fold", "chunk")
+_CHUNK_LIST = "ARRAY<STRUCT<model_name: STRING, fold: INT, chunk: BIGINT>>"
 
-FoldModels = dict[tuple[str, int], Ensemble]
 
-
-def _sizes(trees: DataFrame) -> list[Row]:
-    """Every model and fold in order, with its number of nodes."""
-    return collect_models(trees.groupBy("model_name", "fold").agg(*named(nodes="sum(size(nodes))")))
+def last_fold(trees: DataFrame, model_name: str) -> tuple[DataFrame, int]:
+    """The trees of the highest fold of the model with exactly this name, and their nodes."""
+    own = trees.where(F.col("model_name") == model_name)
+    sizes = own.groupBy("fold").agg(*named(nodes="sum(size(nodes))"))
+    if (last := sizes.orderBy(F.desc("fold")).first()) is None:
+        raise LookupError(f"there are no saved trees for the model {model_name!r}")
+    return own.where(F.col("fold") == last.fold), last.nodes
 
 
-def _load(trees: DataFrame, folds: Sequence[Row]) -> FoldModels:
-    if sum(fold.nodes for fold in folds) > MODEL_NODES.of(trees.sparkSession):
-        raise ValueError(f"a fold of {folds[0].model_name!r} is larger than {MODEL_NODES.key}")
-    wanted = constant([fold.asDict() for fold in folds], _FOLD_LIST)
-    chosen = trees.where(F.array_contains(wanted, F.struct("model_name", "fold")))
-    table = chosen.toArrow().sort_by("tree_id")
-    model_name, fold_no = pc.field("model_name"), pc.field("fold")
-    return {
-        (name, fold): Ensemble(table.filter((model_name == name) & (fold_no == fold)))
-        for name, fold, _ in folds
-    }
+def load_last_fold(trees: DataFrame, model_name: str) -> Ensemble:
+    """:func:`last_fold` as one model, which is refused if it has more than ``MODEL_NODES``."""
+    chosen, nodes = last_fold(trees, model_name)
+    if nodes > MODEL_NODES.of(trees.sparkSession):
+        raise ValueError(f"a fold of {model_name!r} is larger than {MODEL_NODES.key}")
+    return Ensemble(chosen.toArrow().sort_by("tree_id"))
 
 
-def load_last_fold(trees: DataFrame, model_name: str) -> Ensemble:
-    """The highest fold of the model with exactly this name."""
-    folds = _sizes(trees.where(F.col("model_name") == model_name))
-    if not folds:
-        raise LookupError(f"there are no saved trees for the model {model_name!r}")
-    return _load(trees, folds[-1:])[model_name, folds[-1].fold]
+def features_in_use(trees: DataFrame, available: Collection[str]) -> set[str]:
+    """Those of the available features that some tree splits on."""
+    named_in_nodes = trees.select(F.explode("nodes.feature").alias("feature"))
+    is_available = F.array_contains(constant(list(available), "ARRAY<STRING>"), F.col("feature"))
+    return {row.feature for row in named_in_nodes.distinct().where(is_available).collect()}
 
 
-def load_all_folds(trees: DataFrame) -> Iterator[FoldModels]:
-    """All fold models, in as few groups as the limit on nodes per scoring pass allows."""
-    most = MODEL_NODES.of(trees.sparkSession)
+def _groups(chunks: Sequence[Row], most_nodes: int) -> Iterator[list[Row]]:
     group: list[Row] = []
-    for fold in _sizes(trees):
-        if group and sum(member.nodes for member in group) + fold.nodes > most:
-            yield _load(trees, group)
+    for chunk in chunks:
+        if group and sum(member.nodes for member in group) + chunk.nodes > most_nodes:
+            yield group
             group = []
-        group.append(fold)
-    yield _load(trees, group)
+        group.append(chunk)
+    yield group
+
+
+def _load(trees: DataFrame, group: Sequence[Row]) -> list[Ensemble]:
+    wanted = constant([chunk.asDict() for chunk in group], _CHUNK_LIST)
+    of_models = trees.where(F.col("model_name").isin({chunk.model_name for chunk in group}))
+    table = of_models.where(F.array_contains(wanted, F.struct(*_CHUNK))).toArrow()
+    name, fold, chunk_no = map(pc.field, _CHUNK)
+    chosen = [(name == c.model_name) & (fold == c.fold) & (chunk_no == c.chunk) for c in group]
+    return [Ensemble(table.filter(condition).sort_by("tree_id")) for condition in chosen]
 
 
 def score_all_folds(
-    features: DataFrame,
-    values: Mapping[str, str],
-    groups: Sequence[FoldModels],
-    keep: Sequence[str] = (),
+    features: DataFrame, values: Mapping[str, str], trees: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One ``prediction`` per feature row, ``model_name`` and ``fold``, in one pass per group."""
+    """One ``prediction`` per feature row and ``model_name`` and ``fold`` in ``trees``.
+
+    About ``MODEL_NODES`` nodes are held at a time. If there are more, the features are stored once,
+    and one group of trees after another is loaded, applied, written and released. A fold that is
+    too large by itself is applied in chunks, whose margins are added up.
+    """
+    most = MODEL_NODES.of(trees.sparkSession)
+    so_far = "sum(size(nodes)) OVER (PARTITION BY model_name, fold ORDER BY round_no, tree_id)"
+    trees = trees.selectExpr("*", f"({so_far} - 1) DIV {most} AS chunk")
+    chunks = collect_models(trees.groupBy(*_CHUNK).agg(*named(nodes="sum(size(nodes))")))
 
-    def score(models: FoldModels) -> DataFrame:
-        names = constant([{"model_name": name, "fold": fold} for name, fold in models], _FOLD_LIST)
-        margins = F.array(*[model.margin(values) for model in models.values()])
+    def apply(group: Sequence[Row], rows: DataFrame) -> DataFrame:
+        names = constant([chunk.asDict() for chunk in group], _CHUNK_LIST)
+        margins = F.array(*[model.margin(values) for model in _load(trees, group)])
         return (
-            features.select(KEY, *keep, F.posexplode(margins).alias("position", "margin"))
+            rows.select(KEY, *keep, F.posexplode(margins).alias("position", "margin"))
             .withColumn("model", names[F.col("position")])
-            .selectExpr("model.*", KEY, *keep, f"{sigmoid('margin')} AS prediction")
+            .select("model.model_name", "model.fold", KEY, *keep, "margin")
         )
 
-    return reduce(DataFrame.union, map(score, groups))
+    groups, columns = list(_groups(chunks, most)), ["model_name", "fold", KEY, *keep]
+    if len(groups) == 1:
+        margins = apply(groups[0], features)
+    else:
+        stored = ScratchTable(features)
+        margins = reduce(DataFrame.union, [materialize(apply(g, stored.rows)) for g in groups])
+        stored.discard()
+    if any(chunk.chunk for chunk in chunks):
+        margins = margins.groupBy(*columns).agg(*named(margin="sum(margin)"))
+    return margins.selectExpr(*columns, f"{sigmoid('margin')} AS prediction")

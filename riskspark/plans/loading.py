@@ -69,7 +69,7 @@ def read_label_files(
         StoredTable(folder / "labels")
         .replace(accepted)
         .unionByName(StoredTable(folder / "quarantine").replace(rejected), allowMissingColumns=True)
-        .select("file_name", "line_no", "status", KEY, "target")
+        .select("line_id", "file_name", "line_no", "status", KEY, "target")
     )
 
 

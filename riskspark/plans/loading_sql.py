@@ -30,8 +30,10 @@ _PARSED_LINES = """(
         FROM unmarked),
     headers AS (
         SELECT file_name, list_position(fields, 'customer_ID') AS id_at FROM split
-        WHERE line_no = 1 AND list_sort(fields) = ['customer_ID', 'target'])
-    SELECT file_name, line_no, delivered_at,
+        WHERE line_no = 1
+        QUALIFY line_id = min(line_id) OVER (PARTITION BY file_name)
+            AND list_sort(fields) = ['customer_ID', 'target'])
+    SELECT line_id, file_name, line_no, delivered_at,
         CASE WHEN id_at IS NULL THEN 'bad_header'
              WHEN coalesce(trim(line, ' '), '') = '' THEN 'blank'
              WHEN len(fields) != 2 THEN 'bad_shape'

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskspark.functions.scores import probability_band
-from riskspark.functions.sql import named, small_table
+from riskspark.functions.sql import named
 from riskspark.layout import KEY, Layout
+from riskspark.learning.dependence import dependence_curves
 from riskspark.learning.ensemble import Ensemble
 from riskspark.learning.explain import column_ablation, family_contributions, half_precision_shift
-from riskspark.learning.saved_models import load_all_folds, load_last_fold, score_all_folds
+from riskspark.learning.saved_models import (
+    features_in_use,
+    last_fold,
+    load_last_fold,
+    score_all_folds,
+)
 from riskspark.operators.features import customer_features, feature_values, month_end_snapshots
 from riskspark.operators.labels import labelled_customers
 from riskspark.operators.metrics import ranking_metrics
@@ -30,13 +34,19 @@ def saved_model(spark: SparkSession, input_dir: str, model_name: str) -> Ensembl
     return load_last_fold(read_table(spark, input_dir, "saved_trees"), model_name)
 
 
-def _features_for(
-    spark: SparkSession, input_dir: str, models: Iterable[Ensemble]
-) -> tuple[DataFrame, Layout]:
-    """Scoring features of only those columns that the models use, and the full layout."""
+def _features_for(spark: SparkSession, input_dir: str, model: Ensemble) -> tuple[DataFrame, Layout]:
+    """Scoring features of only those columns that the model uses, and the full layout."""
+    statements, layout = read_statements(spark, input_dir, "test_statements")
+    return customer_features(statements, layout.needed_for(model.features)), layout
+
+
+def _features_for_all(
+    spark: SparkSession, input_dir: str, trees: DataFrame
+) -> tuple[DataFrame, dict[str, str]]:
+    """Scoring features of only those columns that some tree uses, and their SQL by name."""
     statements, layout = read_statements(spark, input_dir, "test_statements")
-    used = {feature for model in models for feature in model.features}
-    return customer_features(statements, layout.needed_for(used)), layout
+    values = feature_values(layout)
+    return customer_features(statements, layout.needed_for(features_in_use(trees, values))), values
 
 
 def score_with_saved_model(
@@ -50,11 +60,10 @@ def score_with_saved_model(
     Splits find their features by name. The prediction is a probability, with no cut-off applied,
     and is returned as read back from the files, whose path is logged.
     """
-    model = saved_model(spark, input_dir, model_name)
+    trees, _ = last_fold(read_table(spark, input_dir, "saved_trees"), model_name)
     folder = output_folder(spark, output_dir)
     features = stored_scoring_features(spark, input_dir, FeatureStore(folder))
-    probability = model.probability(feature_values(Layout.of_features(features.schema)))
-    scored = features.select(KEY, probability.alias("prediction"))
+    scored = score_all_folds(features, feature_values(Layout.of_features(features.schema)), trees)
     return PREDICTIONS.read(spark, CsvExport(folder / "predictions", PREDICTIONS).write(scored))
 
 
@@ -66,10 +75,9 @@ def score_with_fold_average(
     ``prediction`` is the mean of the folds' probabilities. ``lowest`` and ``highest`` show how much
     the choice of a single fold would matter.
     """
-    groups = list(load_all_folds(read_table(spark, input_dir, "saved_trees")))
-    features, layout = _features_for(spark, input_dir, (m for g in groups for m in g.values()))
+    trees = read_table(spark, input_dir, "saved_trees")
     averages = (
-        score_all_folds(features, feature_values(layout), groups)
+        score_all_folds(*_features_for_all(spark, input_dir, trees), trees)
         .groupBy("model_name", KEY)
         .agg(
             *named(
@@ -93,13 +101,13 @@ def holdout_evaluation(spark: SparkSession, input_dir: str) -> DataFrame:
     These customers are later than all training data, so this is the test score. The ranking metrics
     are null unless both outcomes occur.
     """
-    groups = list(load_all_folds(read_table(spark, input_dir, "saved_trees")))
-    features, layout = _features_for(spark, input_dir, (m for g in groups for m in g.values()))
+    trees = read_table(spark, input_dir, "saved_trees")
+    features, values = _features_for_all(spark, input_dir, trees)
     customers = labelled_customers(features, read_table(spark, input_dir, "default_labels"))
-    scored = materialize(score_all_folds(customers, feature_values(layout), groups, ["target"]))
-    folds = [{"model_name": name, "fold": fold} for group in groups for name, fold in group]
+    scored = materialize(score_all_folds(customers, values, trees, ["target"]))
     return (
-        small_table(spark, folds, "model_name string, fold int")
+        trees.select("model_name", "fold")
+        .distinct()
         .join(ranking_metrics(scored, ["model_name", "fold"]), ["model_name", "fold"], "left")
         .selectExpr(
             "model_name",
@@ -122,7 +130,7 @@ def half_precision_score_shift(
     ``trees_changed`` counts the trees in which the rounding sends the customer to another leaf.
     """
     model = saved_model(spark, input_dir, model_name)
-    return half_precision_shift(*_features_for(spark, input_dir, [model]), model)
+    return half_precision_shift(*_features_for(spark, input_dir, model), model)
 
 
 def column_ablation_importance(
@@ -134,7 +142,7 @@ def column_ablation_importance(
     baseline, and ``mean_shift`` the mean absolute change from it.
     """
     model = saved_model(spark, input_dir, model_name)
-    features, layout = _features_for(spark, input_dir, [model])
+    features, layout = _features_for(spark, input_dir, model)
     customers = labelled_customers(features, read_table(spark, input_dir, "default_labels"))
     return column_ablation(customers, layout, model)
 
@@ -148,7 +156,20 @@ def explain_scores_by_family(
     minus ``base_margin``, the margin without any family.
     """
     model = saved_model(spark, input_dir, model_name)
-    return family_contributions(*_features_for(spark, input_dir, [model]), model)
+    return family_contributions(*_features_for(spark, input_dir, model), model)
+
+
+def partial_dependence(
+    spark: SparkSession, input_dir: str, model_name: str = PRODUCTION_MODEL
+) -> DataFrame:
+    """How a saved model's mean default probability responds to each feature that it uses.
+
+    A latest category is tried at each of its values, any other feature at its nine deciles.
+    ``mean_prediction`` is the mean over all scoring customers when everyone has that value and all
+    other features, derived ones included, stay as they are.
+    """
+    model = saved_model(spark, input_dir, model_name)
+    return dependence_curves(*_features_for(spark, input_dir, model), model)
 
 
 def _score_history(spark: SparkSession, input_dir: str, model_name: str) -> DataFrame:
