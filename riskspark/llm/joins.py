@@ -12,10 +12,9 @@ from riskspark.limits import Limit
 # Most keys that are broadcast to pick rows from a table; with more, the table is shuffled.
 PICKED_KEYS = Limit("spark.riskspark.llm.pickedKeys", 1_000_000)
 
-# The commonest keys get a salt. Each of the others holds at most one such part of the rows.
-MOST_SALTED_KEYS = 50_000
-ROWS_PER_SALT = 100
+# A key is split into parts so small that this many of them make up a task's fair share of rows.
 SALTS_PER_TASK = 4
+LEAST_ROWS_PER_SALT = 100
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -43,15 +42,13 @@ def salted_join(
 
     ``counts``, by default ``lookup`` itself, has one row per key whose ``n_rows`` says how often
     the key occurs in ``rows``. The lookup rows of a common key are repeated for each of its salts.
+    Only the common keys are broadcast, and there cannot be more of them than salts for all tasks.
     """
-    most_salts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
-    salts = F.broadcast(
-        (lookup if counts is None else counts)
-        .where(F.col("n_rows") > ROWS_PER_SALT)
-        .orderBy(F.desc("n_rows"), *keys)
-        .limit(MOST_SALTED_KEYS)
-        .selectExpr(*keys, f"INT(least(ceil(n_rows / {ROWS_PER_SALT}), {most_salts})) AS _salts")
-    )
+    counts = lookup if counts is None else counts
+    all_salts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    part = counts.selectExpr(f"greatest(sum(n_rows) / {all_salts}, {LEAST_ROWS_PER_SALT})").scalar()
+    needed = F.ceil(F.col("n_rows") / part).cast("int").alias("_salts")
+    salts = F.broadcast(counts.select(*keys, needed).where("_salts > 1"))
     n_salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -95,7 +95,8 @@ def _sample(labelled: DataFrame, training: Training) -> DataFrame:
     texts = materialize(labelled.select("lang", "draw", cells).distinct())
     ranked = plan_ordering(texts, ["lang"], ["draw"], always_fine=0).rank(texts, "turn")
     so_far = F.sum("cells").over(Window.orderBy("turn", "lang"))
-    firsts = ranked.orderBy("turn", "lang").limit(training.sample_texts)
+    early = ranked.where(F.col("turn") <= training.sample_texts)
+    firsts = early.orderBy("turn", "lang").limit(training.sample_texts)
     return firsts.withColumn("cells", so_far).where(f"cells <= {training.sample_cells}")[["draw"]]
 
 

@@ -22,6 +22,7 @@ from riskspark.functions.sql import constant, small_table
 from riskspark.llm.expressions import has_words, let, lines_of, or_empty
 from riskspark.llm.joins import with_fields
 from riskspark.llm.license_notices import NOTICES
+from riskspark.llm.samples import lowest_draws, thinned
 from riskspark.sources.workspace import materialize, scratch_scope
 
 UNKNOWN = "unknown"
@@ -166,9 +167,11 @@ def examples_from_notices(
         return F.transform(places, lambda n: all_words[draw(purpose, n, F.size(all_words))])
 
     varied = table.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(variants - 1))))
-    length = F.size("words")
-    is_intact = (F.col("variant") % 2 == 0) | (length < 8)
-    head, tail = (F.when(is_intact, 0).otherwise(draw(0, F.lit(end), 3)) for end in (0, 1))
+    # A notice's opening varies most; only a long one can lose its end and still name its licence.
+    length, is_intact = F.size("words"), F.col("variant") % 2 == 0
+    spare = F.when(is_intact, 0).otherwise(F.greatest(length - 4, F.lit(0)))
+    head = draw(0, F.lit(0), F.least(spare, F.lit(4)) + 1)
+    tail = F.when(spare >= 8, draw(0, F.lit(1), 3)).otherwise(0)
     clipped = F.slice("words", head + 1, length - head - tail)
     scrap = F.slice("words", draw(1, F.lit(0), length) + 1, F.least(length - 1, F.lit(2)))
     # The variant's number keeps equal examples apart, so that every notice weighs the same.
@@ -183,15 +186,11 @@ def examples_from_notices(
     def resembles_notice(held: Column) -> Column:
         return F.exists(all_pairs, lambda pairs: _share_held(pairs, held) >= 0.5)
 
-    drawn = let(F.filter(lines_of("text"), has_words), one_of)
-    background = (
-        docs.select(F.explode(F.array(drawn)).alias("text"))
-        .dropna()
-        .distinct()
-        .orderBy(F.xxhash64(F.lit(seed), "text"))
-        .limit(background_paragraphs)
-        .where(~let(let(_words(F.col("text")), _pairs), resembles_notice))
-    )
+    lot, drawn = F.xxhash64(F.lit(seed), "text"), let(F.filter(lines_of("text"), has_words), one_of)
+    some_docs = thinned(docs.select("text"), lot, background_paragraphs)
+    paragraphs = some_docs.select(drawn.alias("text")).dropna().distinct()
+    background = paragraphs.orderBy(lot).limit(background_paragraphs)
+    background = background.where(~let(let(_words(F.col("text")), _pairs), resembles_notice))
     return positives.union(negatives).union(background.select(F.lit(UNKNOWN), "text"))
 
 
@@ -239,7 +238,7 @@ def fit_license_model(
     usable = examples.select(label.alias("label"), "text").where("label >= 0 AND text IS NOT NULL")
     draw = F.xxhash64("label", "text")
     with scratch_scope():
-        sample = materialize(usable.distinct().orderBy(draw).limit(sample_paragraphs))
+        sample = materialize(lowest_draws(materialize(usable), draw, sample_paragraphs))
         is_held_out = F.pmod(draw, F.lit(CALIBRATION_SHARE)) == 0
         learning = sample.where(~is_held_out)
         size, n_labels = learning.selectExpr("count(*)", "size(collect_set(label))").first()

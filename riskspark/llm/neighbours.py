@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.sql import named
+from riskspark.llm.samples import lowest_draws
 from riskspark.llm.shipping import Shipped
 from riskspark.llm.text_arrays import list_column
 from riskspark.llm.vector_scan import Rotation, Vectors, scan_page, unit_vectors
 from riskspark.sources.workspace import materialize, materialize_alone
 
-# A task holds one page and one block of queries at a time, of about so many rows each.
+# A task holds one page and one block of queries at a time, of about so many rows at most.
 PAGE_ROWS = 1_024
 BLOCK_QUERIES = 512
 KMEANS_ROUNDS = 10
@@ -82,6 +83,8 @@ def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 def _fit_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     """Spherical k-means from the first distinct rows of a sample that is in random order."""
+    if not len(sample):
+        return np.eye(1, sample.shape[1])
     directions = unit_vectors(sample)[0]
     centroids = directions[np.sort(np.unique(directions, axis=0, return_index=True)[1])[:lists]]
     for _ in range(KMEANS_ROUNDS):
@@ -100,8 +103,8 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return distinct.selectExpr("query_id", rank, "vec_id", "score", "place").where(f"rank <= {k}")
 
 
-def _pages(vectors: DataFrame, centroids: np.ndarray, rotation: Rotation) -> DataFrame:
-    """File the vectors under their nearest centroids, and lay each list out in pages."""
+def _pages(vectors: DataFrame, centroids: np.ndarray, rotation: Rotation, size: int) -> DataFrame:
+    """File the vectors under their nearest centroids, and lay lists out in pages of ``size``."""
     shipped, dimensions = Shipped(vectors.sparkSession, (centroids, rotation)), centroids.shape[1]
 
     @F.arrow_udf("long")
@@ -116,7 +119,7 @@ def _pages(vectors: DataFrame, centroids: np.ndarray, rotation: Rotation) -> Dat
         return pa.table({"list_no": [key[0]], "page_no": [key[1]], **flat, "blocks": blocks})
 
     filed = materialize(vectors.distinct().withColumn("list_no", nearest_list("embedding")))
-    paging = filed.groupBy("list_no").agg(*named(n_pages=f"ceil(count(*) / {PAGE_ROWS})"))
+    paging = filed.groupBy("list_no").agg(*named(n_pages=f"ceil(count(*) / {size})"))
     return (
         filed.join(F.broadcast(paging), "list_no")
         .withColumn("page_no", F.pmod(F.xxhash64("vec_id"), "n_pages"))
@@ -148,14 +151,15 @@ class VectorIndex:
         """Index every usable row. An index without rows finds nothing."""
         vectors = usable_vectors(rows)
         count, dimensions = vectors.selectExpr("count(*)", "nvl(max(size(embedding)), 1)").first()
-        drawn = vectors.orderBy(F.xxhash64(F.lit(settings.seed), "vec_id"), "embedding")
-        sample = drawn.limit(max(1, settings.sample_cells // dimensions)).toArrow()["embedding"]
+        draw, most = F.xxhash64(F.lit(settings.seed), "vec_id"), settings.sample_cells // dimensions
+        sample = lowest_draws(vectors, draw, max(1, most), count).toArrow()["embedding"]
         most_lists = max(1, len(sample) // SAMPLE_ROWS_PER_LIST)
         n_lists = min(settings.lists or math.isqrt(count), most_lists)
-        centroids = _fit_centroids(_matrix(sample, dimensions), n_lists) if count else np.eye(1)
+        centroids = _fit_centroids(_matrix(sample, dimensions), n_lists)
         rotation = Rotation.draw(dimensions, settings.block_columns, settings.risk, settings.seed)
 
-        pages = materialize_alone(lambda: _pages(vectors, centroids, rotation))
+        page_rows = min(PAGE_ROWS, 2 * count // len(centroids) + 1)
+        pages = materialize_alone(lambda: _pages(vectors, centroids, rotation, page_rows))
         sizes = named(n_pages="max(page_no) + 1", n_vectors="sum(size(ids))")
         lists = materialize(pages.groupBy("list_no").agg(*sizes))
         known, list_rows = lists.toArrow(), np.zeros(len(centroids), dtype=np.int64)
@@ -286,7 +290,7 @@ def nearest_neighbours(
     :meth:`VectorIndex.search`. The less clustered the vectors are, the more lists must be probed.
     """
     index = VectorIndex.build(rows, settings)
-    drawn = usable_vectors(queries).orderBy(F.xxhash64("vec_id"), "embedding").limit(trial_queries)
+    drawn = lowest_draws(usable_vectors(queries), F.xxhash64("vec_id"), trial_queries)
     truth = materialize_alone(lambda: index.exact_search(drawn, k))
     found = materialize_alone(lambda: index.search(queries, k, index.probes_for(truth, recall)))
     return found.withColumn("trial_recall", F.lit(measure_recall(found, truth)))

@@ -16,8 +16,8 @@ from riskspark.llm.text_arrays import Words, list_column, offsets_of, scramble,
 
 # A task of the screen counts the shingles that about this much text sends to one bucket.
 TEXT_BYTES_PER_BUCKET = 32 * 2**20
-# A task remembers this many of the sets it has listed, to list no copy of them.
-REMEMBERED_SETS = 500_000
+# A task remembers this many of the sets or shingles it has sent, to send no copies of them.
+REMEMBERED_HASHES = 500_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -50,7 +50,7 @@ def list_sets(docs: DataFrame, width: int) -> DataFrame:
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed: dict[bytes, int] = {}
         for batch in small_batches(batches):
-            listed = listed if len(listed) < REMEMBERED_SETS else {}
+            listed = listed if len(listed) < REMEMBERED_HASHES else {}
             sets = shingle_sets(batch["text"], width)
             digests, contents = [xxh3_128_digest(own.tobytes()) for own in sets], []
             for doc_id, digest, own in zip(batch["doc_id"].to_pylist(), digests, sets, strict=True):
@@ -70,7 +70,27 @@ def list_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(with_sets, "doc_id long, digest binary, size long, shingles array<long>")
 
 
-def _parcels(doc_ids: np.ndarray, sets: list[np.ndarray], part: float, buckets: int) -> pa.Table:
+class _Repeats:
+    """The shingles that a task has sent twice. Further copies cannot make them less unique."""
+
+    def __init__(self) -> None:
+        self._known = np.zeros(0, dtype=np.uint64)
+
+    def worth_sending(self, shingles: np.ndarray) -> np.ndarray:
+        """The positions, in order, of the first two copies of each shingle not known to repeat."""
+        order = np.argsort(shingles)
+        ordered = shingles[order]
+        copy_no = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+        lower, upper = (np.searchsorted(self._known, ordered, side) for side in ("left", "right"))
+        learnt = ordered[(copy_no == 1) & (lower == upper)]
+        kept = self._known if len(self._known) < REMEMBERED_HASHES else self._known[:0]
+        self._known = np.sort(np.concatenate([kept, learnt]))
+        return np.sort(order[(copy_no < 2) & (lower == upper)])
+
+
+def _parcels(
+    doc_ids: np.ndarray, sets: list[np.ndarray], part: float, buckets: int, repeats: _Repeats
+) -> pa.Table:
     """One row per bucket: the shingles of a batch that fall into it, in runs by document.
 
     A document's first run is empty and states its size; the other runs state the size -1.
@@ -80,6 +100,8 @@ def _parcels(doc_ids: np.ndarray, sets: list[np.ndarray], part: float, buckets:
     sent = [own[: np.searchsorted(own, highest, side="right")] for own in sets]
     owner = np.repeat(np.arange(len(sets)), [len(own) for own in sent])
     mixed = scramble(np.concatenate(sent))
+    needed = repeats.worth_sending(mixed)
+    owner, mixed = owner[needed], mixed[needed]
     bucket = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     cell = bucket[order].astype(np.int64) * len(sets) + owner[order]
@@ -131,9 +153,10 @@ def screen_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     buckets = max(cores, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeats = _Repeats()
         for batch in small_batches(batches):
-            sets = shingle_sets(batch["text"], width)
-            yield from _parcels(batch["doc_id"].to_numpy(), sets, part, buckets).to_batches()
+            doc_ids, sets = batch["doc_id"].to_numpy(), shingle_sets(batch["text"], width)
+            yield from _parcels(doc_ids, sets, part, buckets, repeats).to_batches()
 
     parcel = "doc_ids array<long>, sizes array<int>, lengths array<int>, shingles array<int>"
     could_share = f"100 * (max(size) - sum(n_unique)) >= {percent} * max(size)"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskspark.functions.sql import constant
 from riskspark.llm.expressions import let, or_empty
 from riskspark.llm.joins import spare_name
+from riskspark.llm.samples import lowest_draws
 from riskspark.sources.workspace import cached, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -113,17 +114,18 @@ def _suffixes() -> dict[str, Column]:
 
 
 def _suffix_keys() -> list[Column]:
-    return [F.xxhash64(F.lit(kind), suffix) for kind, suffix in _suffixes().items()]
+    return [F.xxhash64(suffix) for suffix in _suffixes().values()]
 
 
 def _suffix_statistics(sample: DataFrame) -> DataFrame:
     """Per suffix and fold, the URLs and blocked URLs outside that fold. The last fold is empty."""
     folds = F.explode(F.sequence(F.lit(0), F.lit(STATISTIC_FOLDS)))
+    suffixes = F.posexplode(F.array(*_suffix_keys())).alias("kind_no", "suffix")
     return (
-        sample.select(F.explode(F.array(*_suffix_keys())).alias("suffix"), "fold", "label")
+        sample.select(suffixes, "fold", "label")
         .withColumn("left_out", folds)
         .where("fold != left_out")
-        .groupBy("suffix", "left_out")
+        .groupBy("kind_no", "suffix", "left_out")
         .agg(F.count("*").alias("urls"), F.sum("label").alias("blocked"))
     )
 
@@ -133,10 +135,11 @@ def _with_features(
 ) -> DataFrame:
     """Add the feature vector as column ``name``. The training sample bounds ``statistics``."""
     numbers, held = list(lexical_features().values()), []
-    for kind, key in zip(_suffixes(), _suffix_keys(), strict=True):
+    for kind_no, (kind, key) in enumerate(zip(_suffixes(), _suffix_keys(), strict=True)):
         held.append(spare_name(rows, f"_{kind}"))
         found = F.col(held[-1])
-        table = F.broadcast(statistics.select(F.struct("*").alias(held[-1])))
+        of_kind = statistics.where(F.col("kind_no") == kind_no)
+        table = F.broadcast(of_kind.select(F.struct("*").alias(held[-1])))
         rows = rows.join(table, [key == found["suffix"], fold == found["left_out"]], "left")
         urls, blocked = (F.coalesce(found[field], F.lit(0)) for field in ("urls", "blocked"))
         rate = (blocked + PRIOR_URLS * block_rate) / (urls + PRIOR_URLS)
@@ -181,15 +184,10 @@ def fit_url_model(
     """
     usable = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     draw = F.xxhash64(F.lit(seed), "url")
-    sample = materialize(
-        with_host_and_path(
-            usable.select("url", (F.col("verdict") == BLOCK).cast("double").alias("label"))
-            .distinct()
-            .orderBy(draw, "url", "label")
-            .limit(sample_urls)
-            .withColumn("fold", F.pmod(draw, STATISTIC_FOLDS))
-        )
-    )
+    label = (F.col("verdict") == BLOCK).cast("double").alias("label")
+    drawn = lowest_draws(usable.select("url", label), draw, sample_urls)
+    fold = F.pmod(draw, STATISTIC_FOLDS)
+    sample = materialize(with_host_and_path(drawn).withColumn("fold", fold))
     size, block_rate = sample.selectExpr("count(*)", "coalesce(avg(label), 0D)").first()
     if block_rate in (0, 1):
         return UrlModel(block_rate)
