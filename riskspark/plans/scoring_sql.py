@@ -86,33 +86,3 @@ SELECT *, moves / sum(moves) OVER (PARTITION BY from_band) AS share FROM (
     SELECT least(floor(10 * previous_prediction), 9)::INT AS from_band,
         least(floor(10 * prediction), 9)::INT AS to_band, count(*) AS moves
     FROM ({SCORE_HISTORY}) WHERE previous_prediction IS NOT NULL GROUP BY ALL)"""
-
-_LATEST_CLASSES = tuple(f"{name}_last" for name in shared.MEASURED if name not in shared.NUMERIC)
-
-PARTIAL_DEPENDENCE = f"""
-WITH known AS MATERIALIZED (
-    SELECT feature, value, spelling, column_name IN {shared.TEXTS} AS is_text FROM {_CELLS}
-    WHERE spelling IS NOT NULL
-        AND feature IN (SELECT unnest(nodes).feature FROM {shared.PRODUCTION_TREES})),
-placed AS (
-    SELECT *, count(*) OVER (PARTITION BY feature) AS n,
-        row_number() OVER ascending AS place, dense_rank() OVER ascending AS class_no
-    FROM known
-    WINDOW ascending AS (PARTITION BY feature ORDER BY value, if(is_text, spelling, NULL))),
-points AS MATERIALIZED (
-    SELECT DISTINCT feature, class_no AS point_no, value, spelling, is_text
-    FROM placed WHERE feature IN {_LATEST_CLASSES}
-    UNION ALL
-    SELECT feature, k, value, spelling, is_text FROM placed, range(1, 10) r(k)
-    WHERE feature NOT IN {_LATEST_CLASSES} AND place = ceil(k * n / 10)),
-changed AS (
-    SELECT customer_id, p.feature AS varied, point_no, c.feature,
-        if(c.feature = p.feature, p.value, c.value) AS value,
-        if(c.feature = p.feature, p.spelling, c.spelling) AS spelling
-    FROM {_CELLS} c, points p WHERE c.feature IN (SELECT feature FROM points))
-SELECT feature, point_no::INT AS point_no, if(is_text, NULL, value)::DOUBLE AS number_value,
-    if(is_text, spelling, NULL) AS text_value, mean_prediction
-FROM points JOIN (
-    SELECT varied AS feature, point_no, avg(prediction) AS mean_prediction
-    FROM {shared.tree_scores(shared.PRODUCTION_TREES, "changed", "customer_id, varied, point_no")}
-    GROUP BY varied, point_no) USING (feature, point_no)"""

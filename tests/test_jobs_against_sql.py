@@ -58,7 +58,6 @@ JOBS = {
     scoring.half_precision_score_shift: scoring_sql.HALF_PRECISION_SHIFT,
     scoring.column_ablation_importance: scoring_sql.COLUMN_ABLATION,
     scoring.explain_scores_by_family: scoring_sql.FAMILY_CONTRIBUTIONS,
-    scoring.partial_dependence: scoring_sql.PARTIAL_DEPENDENCE,
     scoring.monthly_score_history: scoring_sql.SCORE_HISTORY,
     scoring.risk_band_migration: scoring_sql.BAND_MIGRATION,
     rating.rank_by_score: rating_sql.SCORE_RANKS,
