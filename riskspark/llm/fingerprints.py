@@ -137,7 +137,12 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Add the ``fingerprint`` of each row's whole ``text``. Rows do not depend on each other."""
+    """Add the ``fingerprint`` of each row's whole ``text``. Rows do not depend on each other.
+
+    A null, empty or blank text gets all zeros, and equal texts get equal fingerprints. An empty
+    table gives an empty result, and other columns pass through unless a result column has their
+    name.
+    """
     return docs.withColumn("fingerprint", fingerprint("text"))
 
 

@@ -168,6 +168,9 @@ def jaccard_classes(
     Counting links takes time quadratic in a group of near copies that lie further than half the
     allowed distance from their anchor, though spread over all tasks. Without ``count_links``, only
     members that do not link with their anchor are compared.
+
+    Texts of any length are read whole, and repeated rows count once. An empty table gives an empty
+    result, and other columns are ignored.
     """
     if width < 1 or not 1 <= percent <= 100:
         raise ValueError("width must be at least 1, and percent from 1 to 100")

@@ -209,6 +209,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     calibrated probability; ``rejected`` says that the score is too low to rely on. A null text or
     one without a letter, and any text under a model without languages, gets ``und`` and the score
     0, and is rejected. Rows do not depend on each other.
+
+    An empty text has no letter, and repeated rows get equal results. An empty table gives an empty
+    result, and other columns pass through unless a result column has their name.
     """
     shipped = Shipped(docs.sparkSession, model)
 

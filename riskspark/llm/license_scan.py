@@ -266,6 +266,9 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, least_match: float = 0.7
     ``least_match``. ``licenses`` are the confirmed families in code point order. ``license`` is
     that of the best-matching confirmed notice, the earliest on a tie, or else ``unknown``, as for
     a null or empty text. Rows do not depend on each other.
+
+    Texts of any length are read whole, and repeated rows get equal results. An empty table gives an
+    empty result, and other columns pass through unless a result column has their name.
     """
 
     def notice(paragraph: Column, number: Column) -> Column:

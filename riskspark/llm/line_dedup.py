@@ -212,6 +212,10 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 1, near_from: int = 16)
 
     Every row is returned, with the remaining ``text`` and the numbers of its ``removed_lines``,
     counted from 0. Rows without an id or a text take no part and stay as they are.
+
+    Lines of any length are compared whole, and an empty text stays empty. Rows that repeat an id
+    and its text are one document, and each gets its result. An empty table gives an empty result,
+    and other columns pass through unless a result column has their name.
     """
 
     def changes(removed: Column) -> dict[str, Column]:

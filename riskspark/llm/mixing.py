@@ -88,6 +88,9 @@ def plan_mix(
 
     Documents are lined up by size, ties in random order, so the words taken from a source differ
     from its target by less than its longest document. The same seed gives the same mix.
+
+    Texts of any length are counted whole, and a null one has no words. An empty table gives an
+    empty result, and other columns are ignored.
     """
     if total_share < 0 or most_copies < 0:
         raise ValueError("total_share and most_copies must not be negative")

@@ -288,6 +288,9 @@ def nearest_neighbours(
     Up to ``trial_queries`` of the queries are also answered by brute force against all rows. Their
     answers set the number of probes, and give the ``trial_recall`` that is added to the columns of
     :meth:`VectorIndex.search`. The less clustered the vectors are, the more lists must be probed.
+
+    Null, zero and non-finite vectors and rows without an id take no part, and repeated rows count
+    once. An empty table gives an empty result, and other columns are ignored.
     """
     index = VectorIndex.build(rows, settings)
     drawn = lowest_draws(usable_vectors(queries), F.xxhash64("vec_id"), trial_queries)

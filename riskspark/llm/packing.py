@@ -92,6 +92,9 @@ def pack_pieces(
     above the capacity cannot be placed and gets nulls. A task packs about ``group_items`` pieces at
     a time, dealt out at random, which also breaks ties. Sequence ids are arbitrary, and the packing
     is the same whenever the input is read in the same splits.
+
+    An empty table gives an empty result, and other columns pass through unless a result column has
+    their name.
     """
     if capacity < 1 or group_items < 1:
         raise ValueError("capacity and group_items must be at least 1")

@@ -140,6 +140,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     points of the original) and their total ``removed_chars``. A copy of a whole document is left
     empty unless it is too short for a span. Rows without an id or a text take no part and stay as
     they are. Spans are compared by a 64-bit hash.
+
+    Texts of any length are read whole, and an empty one stays empty. Rows that repeat an id and its
+    text are one document, and each gets its result. An empty table gives an empty result, and other
+    columns pass through unless a result column has their name.
     """
 
     @F.arrow_udf(_TRIMMED)

@@ -127,6 +127,9 @@ def token_pieces(
     pieces which lack the document's beginning have the most context. A null or empty text gives one
     piece holding ``end_id``; every row gives its own pieces, whether its id is repeated or null.
     ``tokenizer_file`` is read where the job is submitted and sent to the executors.
+
+    Texts of any length are encoded whole. An empty table gives an empty result, and other columns
+    are ignored.
     """
     if piece_tokens < 1:
         raise ValueError(f"piece_tokens must be at least 1, not {piece_tokens}")

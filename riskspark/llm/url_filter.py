@@ -213,6 +213,9 @@ def filter_urls(
     trained on the URLs that the rules label, which extends the policy to URLs that look alike. A
     null or malformed URL has an empty host and path and is judged by the model. A score of exactly
     ``block_above`` allows. Rows are judged where they lie, without a shuffle.
+
+    A URL of any length is read whole, and repeated rows get equal verdicts. An empty table gives an
+    empty result, and other columns pass through unless a result column has their name.
     """
     ruled = apply_rules(pages, rules)
     scored = (model or fit_url_model(ruled)).score(ruled)
