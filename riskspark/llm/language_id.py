@@ -101,7 +101,7 @@ def _sample(labelled: DataFrame, training: Training) -> DataFrame:
 
 
 def _examples(docs: DataFrame, training: Training) -> pa.Table:
-    """The subword counts of the sampled texts and of their excerpts, in a fixed order."""
+    """The subword counts of the sampled texts (``part`` 0) and of their excerpts."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select(
         F.xxhash64(F.lit(training.seed), "text", "lang").alias("draw"), "lang", "text"
     )
@@ -123,8 +123,7 @@ def _examples(docs: DataFrame, training: Training) -> pa.Table:
     schema = "draw long, lang string, part long, buckets array<int>, counts array<float>"
     with scratch_scope():
         chosen = pick(labelled, materialize(_sample(labelled, training))).dropDuplicates(["draw"])
-        examples = chosen.mapInArrow(count_subwords, schema).toArrow()
-    return examples.sort_by([("draw", "ascending"), ("part", "ascending")])
+        return chosen.mapInArrow(count_subwords, schema).toArrow()
 
 
 def _descend(examples: list[_Example], n_languages: int, training: Training) -> np.ndarray:
@@ -187,12 +186,14 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     languages, labels = np.unique(table["lang"].to_numpy().astype(object), return_inverse=True)
     if not len(languages):
         return LanguageModel((), np.zeros((0, training.buckets), dtype=np.int32))
+    order = np.lexsort((table["part"].to_numpy(), table["draw"].to_numpy()))
     examples = [
-        _Example(label, buckets.values.to_numpy(), counts.values.to_numpy())
-        for label, buckets, counts in zip(labels, table["buckets"], table["counts"], strict=True)
+        _Example(labels[row], *(table[n][row].values.to_numpy() for n in ("buckets", "counts")))
+        for row in order
     ]
     # Texts are numbered within their language, so even a language with one text is learnt.
-    text_no, is_whole = np.zeros(len(labels), dtype=int), table["part"].to_numpy() == 0
+    labels, is_whole = labels[order], table["part"].to_numpy()[order] == 0
+    text_no = np.zeros(len(labels), dtype=int)
     for label in range(len(languages)):
         text_no[labels == label] = np.cumsum(is_whole[labels == label])
     held_back = text_no % CALIBRATION_SHARE == 0
