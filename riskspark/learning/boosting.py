@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from typing import Any
 
 import numpy as np
@@ -66,9 +66,10 @@ class Booster:
 
     def next_rounds(self) -> range:
         """The next round, or several of a forest; none if training is over."""
-        done, every = len(self.trees), self.intervals.save
+        done = len(self.trees)
+        pauses = [(done // every + 1) * every for every in astuple(self.intervals)]
         at_once = FOREST_TREES_AT_ONCE if self.settings.boosting == "rf" else 1
-        last = min(self.last_certain_round, done + at_once, (done // every + 1) * every)
+        last = min(self.last_certain_round, done + at_once, *pauses)
         return range(done + 1, last + 1)
 
     def is_on_curve(self, round_no: int) -> bool:
@@ -153,6 +154,8 @@ class MarginTable:
 
     def margin(self, booster: Booster, weights: np.ndarray) -> Margin:
         """How a task gets the margin of ``booster`` with these weights on its first trees."""
+        if not weights.any():
+            return Margin(booster.start, None, ())
         new, old = booster.padded(weights), booster.padded(self._included[booster])
         pending = []
         for i in np.flatnonzero(new != old):
@@ -163,19 +166,23 @@ class MarginTable:
 
     def begin_round(self, boosters: Sequence[Booster]) -> None:
         """Keep the rows cached, and store the margins of these boosters if that is due."""
-        weights = {booster: booster.learning_weights() for booster in boosters}
+        weights = {b: w for b in boosters if (w := b.learning_weights()).any()}
         pending = [np.count_nonzero(w != b.padded(self._included[b])) for b, w in weights.items()]
-        self._rewalked += max(pending)
+        self._rewalked += max(pending, default=0)
         if self._rewalked > self._most_rewalked or sum(pending) > self._most_shipped:
             self._catch_up(weights, 0)
             self._rewalked = 0
         if not self.passes.rows.is_cached:
             self.passes.rows.persist()
 
+    def approach(self, weights: Mapping[Booster, np.ndarray]) -> None:
+        """Store margins so near these weights that the remaining trees can travel with a task."""
+        self._catch_up(weights, self._most_shipped)
+
     def out_of_fold(self) -> DataFrame:
         """Each booster's predictions for its validation rows, at its best round, by ``stage``."""
         weights = {b: b.weights[: b.best_round] for b in self._included}
-        self._catch_up(weights, self._most_shipped)
+        self.approach(weights)
         stages = [Stage(self.margin(b, weights[b]), b.settings.folds, b.fold) for b in weights]
         return self.passes.predictions(stages)
 
@@ -268,6 +275,7 @@ def _rate_rounds(data: TrainingSet, table: MarginTable, boosters: Sequence[Boost
             ratings[rounds[row.stage]] |= {f"{side}_{name}": row[name] for name in figures}
 
     if ratings:
+        table.approach({booster: booster.weights for booster, _ in ratings})
         spark, others = data.rows.sparkSession, [key for key in ratings if key not in ranked]
         concurrently(spark, lambda: rate(ranked, True), lambda: rate(others, False))
     for (booster, _), rating in ratings.items():

@@ -62,8 +62,8 @@ class _Request(NamedTuple):
         rows = np.flatnonzero(place >= 0)
         cells = block.bins[rows] + self.offsets[:-1] + place[rows, None] * self.offsets[-1]
         amounts = np.repeat(block.derivatives[:, rows].astype(float), cells.shape[1], axis=1)
-        for total, weights in zip(sums.reshape(3, -1), (*amounts, None), strict=True):
-            total += np.bincount(cells.ravel(), weights, len(total))
+        for total, amount in zip(sums.reshape(3, -1), (*amounts, 1.0), strict=True):
+            np.add.at(total, cells.ravel(), amount)
 
     def by_leaf(self, sums: np.ndarray) -> dict[int, np.ndarray]:
         return dict(zip(self.leaves, sums.transpose(1, 0, 2), strict=True))

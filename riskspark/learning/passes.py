@@ -22,6 +22,8 @@ from riskspark.learning.tree import Tree
 GRADIENT_GRID = 2.0**-20
 MARGIN_GRID = 2.0**-44
 
+_MOST_KEPT_WALKS = 64
+
 BLOCKS = (
     StructType()
     .add("tree_no", IntegerType())
@@ -73,10 +75,10 @@ class Block(NamedTuple):
 
 
 class Margin(NamedTuple):
-    """A row's margin: ``start``, its stored margin ``column`` and what ``pending`` trees add."""
+    """A row's margin: ``start``, any stored margin ``column`` and what ``pending`` trees add."""
 
     start: float
-    column: int
+    column: int | None
     pending: tuple[Tree, ...]
 
     def from_trees(self, batch: Batch, rows: np.ndarray, walked: dict | None = None) -> np.ndarray:
@@ -84,12 +86,13 @@ class Margin(NamedTuple):
 
         ``walked`` lets margins of the same rows share their walks through a tree.
         """
-        margins = batch.margins[rows, self.column]
+        margins = np.zeros(len(rows)) if self.column is None else batch.margins[rows, self.column]
         for tree in self.pending:
-            known = {} if walked is None else walked
-            if id(tree.turns) not in known:
-                known[id(tree.turns)] = tree.leaves(batch.bins, rows)
-            margins = margins + tree.value.take(known[id(tree.turns)])
+            if (leaves := (walked or {}).get(id(tree.turns))) is None:
+                leaves = tree.leaves(batch.bins, rows)
+            if walked is not None and len(walked) < _MOST_KEPT_WALKS:
+                walked[id(tree.turns)] = leaves
+            margins += tree.value.take(leaves)
         return margins
 
     def probability(self, batch: Batch, rows: np.ndarray, walked: dict | None = None) -> np.ndarray:
@@ -164,7 +167,7 @@ class TrainingRows(NamedTuple):
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _unpack(batches, cell_type):
-                walks: dict[tuple[int, bool], dict] = {}
+                walks: dict[tuple[int | None, bool], dict] = {}
                 for stage_no, stage in enumerate(stages):
                     validating = batch.seat % stage.folds == stage.fold
                     rows = np.flatnonzero(validating | stage.both_sides)

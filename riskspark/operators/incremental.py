@@ -32,8 +32,8 @@ class CustomerHistories:
         Repeated rows all count, so only its name can tell that a delivery has been seen before.
         In that case nothing is added.
         """
-        if (earlier := self.table.written_for(delivery)) is not None:
-            return self.table.rows_for(earlier)
+        if self.table.has_taken(delivery):
+            return self.table.rows_for(statements)
         summaries = summarise(statements, self._layout)
         if self.table.exists():
             summaries = merge_summaries(summaries.unionByName(self.table.rows_for(statements)))

@@ -132,10 +132,11 @@ class StoredTable:
         self._commit(self.read(), [], generation=generation)
 
     def unused_folders(self) -> list[str]:
-        """Paths of superseded and unfinished segments. That of the last delivery stays in use."""
-        used = {part.segment for part in self._parts()} | {self._note()["delivery"].get("segment")}
-        segments = [name for name in self.folder.names() if name.startswith("segment=")]
-        return [(self.folder / name).path for name in segments if name not in used]
+        """Paths of superseded and unfinished parts. Those of the last delivery stay in use."""
+        used, last = {part.name for part in self._parts()}, self._note()["delivery"].get("segment")
+        segments = [n for n in self.folder.names() if n.startswith("segment=") and n != last]
+        parts = [part.name for segment in segments for part in self._found_in(segment)]
+        return [(self.folder / name).path for name in parts if name not in used]
 
     def _note(self) -> dict[str, Any]:
         number, note = self._versions.newest()

@@ -126,6 +126,16 @@ def test_the_model_does_not_depend_on_partitions_batches_or_where_sums_are_merge
     assert rows_of(run.out_of_fold) == rows_of(straight.out_of_fold)
 
 
+def test_a_forest_too_large_to_ship_is_rated_from_stored_margins(cramped_spark, data):
+    forest, curves = replace(QUICK, boosting="rf", rounds=12, max_depth=1), []
+    for rows in (data, moved_to(cramped_spark, data)):
+        booster = replace(booster_for(rows, forest), intervals=Intervals(curve=8))
+        train(rows, [booster])
+        curves.append(booster.ratings)
+    assert [rating["round_no"] for rating in curves[0]] == [8, 12]
+    assert curves[1] == [pytest.approx(rating, abs=1e-12) for rating in curves[0]]
+
+
 def test_losing_all_cached_rows_before_every_pass_changes_no_bit(
     spark, data, straight, folder, monkeypatch
 ):
