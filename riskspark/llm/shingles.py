@@ -16,6 +16,7 @@ from riskspark.llm.text_arrays import Words, list_column, offsets_of, scramble,
 
 # A task of the screen counts the shingles that about this much text sends to one bucket.
 TEXT_BYTES_PER_BUCKET = 32 * 2**20
+LEAST_BUCKETS = 64
 # A task remembers this many of the sets or shingles it has sent, to send no copies of them.
 REMEMBERED_HASHES = 500_000
 
@@ -91,53 +92,55 @@ class _Repeats:
 def _parcels(
     doc_ids: np.ndarray, sets: list[np.ndarray], part: float, buckets: int, repeats: _Repeats
 ) -> pa.Table:
-    """One row per bucket: the shingles of a batch that fall into it, in runs by document.
+    """One row per bucket: the shingles of a batch that fall into it, with their ``owners``.
 
-    A document's first run is empty and states its size; the other runs state the size -1.
+    Each document also states to one bucket the size of its set and how many shingles it sent.
     """
-    sizes = np.array([len(own) for own in sets])
     highest = np.uint64(min(int(part * 2**64), 2**64 - 1))
-    sent = [own[: np.searchsorted(own, highest, side="right")] for own in sets]
-    owner = np.repeat(np.arange(len(sets)), [len(own) for own in sent])
-    mixed = scramble(np.concatenate(sent))
+    in_part = [own[: np.searchsorted(own, highest, side="right")] for own in sets]
+    mixed = scramble(np.concatenate(in_part))
     needed = repeats.worth_sending(mixed)
-    owner, mixed = owner[needed], mixed[needed]
-    bucket = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    cell = bucket[order].astype(np.int64) * len(sets) + owner[order]
-    firsts = np.flatnonzero(np.diff(cell, prepend=-1))
-
-    home = (scramble(doc_ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-    run_bucket = np.concatenate([home, cell[firsts] // len(sets)])
-    runs = {
-        "doc_ids": np.concatenate([doc_ids, doc_ids[cell[firsts] % len(sets)]]),
-        "sizes": np.concatenate([sizes, np.full(len(firsts), -1)]).astype(np.int32),
-        "lengths": np.concatenate([0 * sizes, np.diff(firsts, append=len(cell))]).astype(np.int32),
-    }
-    used, n_runs = np.unique(run_bucket, return_counts=True)
-    by_bucket = np.argsort(run_bucket, kind="stable")
-    n_shingles = np.add.reduceat(runs["lengths"][by_bucket], offsets_of(n_runs)[:-1])
+    owner = np.repeat(np.arange(len(sets)), [len(own) for own in in_part])[needed]
+    bucket, home = (
+        ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+        for hashes in (mixed[needed], scramble(doc_ids.view(np.uint64)))
+    )
+    used = np.union1d(bucket, home)
+
+    def by_bucket(places: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+        order = np.argsort(places, kind="stable")
+        lengths = np.diff(np.searchsorted(places[order], used), append=len(order))
+        return {name: list_column(values[order], lengths) for name, values in columns.items()}
+
+    shingles = mixed[needed].astype(np.uint32).view(np.int32)
+    sizes, n_sent = np.array([len(own) for own in sets]), np.bincount(owner, minlength=len(sets))
     return pa.table(
         {
-            "bucket": used,
-            **{name: list_column(values[by_bucket], n_runs) for name, values in runs.items()},
-            "shingles": list_column(mixed[order].astype(np.uint32).view(np.int32), n_shingles),
+            "bucket": used.astype(np.int64),
+            **by_bucket(bucket, owners=doc_ids[owner], shingles=shingles),
+            **by_bucket(home, doc_ids=doc_ids, sizes=sizes, n_sent=n_sent),
         }
     )
 
 
 def _count_bucket(parcels: pa.Table) -> pa.Table:
-    """Per run, the number of its shingles that occur in no other run of the bucket."""
-    doc_ids, sizes, lengths, shingles = (
+    """Credit documents with all that they sent, and debit the owners of repeated shingles."""
+    owners, shingles, doc_ids, sizes, n_sent = (
         pc.list_flatten(parcels[name]).to_numpy()
-        for name in ("doc_ids", "sizes", "lengths", "shingles")
+        for name in ("owners", "shingles", "doc_ids", "sizes", "n_sent")
+    )
+    entries = np.sort(shingles.astype(np.int64) << 32 | np.arange(len(shingles)))
+    is_repeated, equal = np.zeros(len(entries), dtype=bool), np.diff(entries >> 32) == 0
+    is_repeated[1:] |= equal
+    is_repeated[:-1] |= equal
+    debited, n_repeated = np.unique(owners[entries[is_repeated] & 0xFFFFFFFF], return_counts=True)
+    return pa.table(
+        {
+            "doc_id": np.concatenate([doc_ids, debited]),
+            "size": pa.concat_arrays([pa.array(sizes), pa.nulls(len(debited), pa.int64())]),
+            "n_unique": np.concatenate([n_sent, -n_repeated]),
+        }
     )
-    entries = np.sort(shingles.astype(np.int64) << 32 | np.repeat(np.arange(len(lengths)), lengths))
-    differs = np.concatenate([[True], np.diff(entries >> 32) != 0, [True]])
-    alone = entries[(differs[1:] & differs[:-1])[: len(entries)]]
-    n_unique = np.bincount(alone & 0xFFFFFFFF, minlength=len(lengths))
-    stated = pa.array(sizes.astype(np.int64), mask=sizes < 0)
-    return pa.table({"doc_id": doc_ids, "size": stated, "n_unique": n_unique})
 
 
 def screen_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -149,8 +152,7 @@ def screen_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     part = min(1.0, 1.6 * (100 - percent) / 100 + 0.02)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
+    buckets = max(LEAST_BUCKETS, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeats = _Repeats()
@@ -158,10 +160,13 @@ def screen_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
             doc_ids, sets = batch["doc_id"].to_numpy(), shingle_sets(batch["text"], width)
             yield from _parcels(doc_ids, sets, part, buckets, repeats).to_batches()
 
-    parcel = "doc_ids array<long>, sizes array<int>, lengths array<int>, shingles array<int>"
+    parcel = (
+        "bucket long, owners array<long>, shingles array<int>, "
+        "doc_ids array<long>, sizes array<long>, n_sent array<long>"
+    )
     could_share = f"100 * (max(size) - sum(n_unique)) >= {percent} * max(size)"
     return (
-        docs.mapInArrow(send, f"bucket long, {parcel}")
+        docs.mapInArrow(send, parcel)
         .groupBy("bucket")
         .applyInArrow(_count_bucket, "doc_id long, size long, n_unique long")
         .groupBy("doc_id")
