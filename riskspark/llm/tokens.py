@@ -21,6 +21,8 @@ ID_TYPE = np.dtype("<u4")
 # A task forgets the ids of the words it has seen when they take about this much memory.
 REMEMBERED_BYTES = 128 * 2**20
 _BYTES_PER_ENTRY = 160
+# The tokenizer needs about a kilobyte for each word of a call.
+_WORDS_PER_CALL = 1_024
 
 # The next-to-last UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -94,7 +96,7 @@ class BatchEncoder:
         return np.flatnonzero(is_cut)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of each word as bytes. New words are encoded in one call."""
+        """The ids of each word as bytes. Only words not seen before are encoded."""
         if self._known_bytes > REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
         spelt = words.to_numpy(zero_copy_only=False)
@@ -102,7 +104,8 @@ class BatchEncoder:
         is_new = found.is_null()
         new = words.filter(is_new)
         new_words = new.to_numpy(zero_copy_only=False).tolist()
-        ids = self._ids(new_words)
+        firsts = range(0, len(new_words) + 1, _WORDS_PER_CALL)
+        ids = np.concatenate([self._ids(new_words[n : n + _WORDS_PER_CALL]) for n in firsts])
         # Tokens cover the bytes of the words without a gap, which tells where each word's ids end.
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(byte_lengths(new)))
         encoded = _cut(ids, ends * ID_TYPE.itemsize, pa.large_binary())
