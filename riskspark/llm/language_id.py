@@ -229,7 +229,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     held = spare_name(docs, "_language")
     found = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if model.languages:
-        found = F.when(F.col("text").rlike(LETTER), classify(or_empty("text"))).otherwise(found)
+        # Without this mark, a filter on the result would get an evaluation of its own.
+        classified = classify.asNondeterministic()(or_empty("text"))
+        found = F.when(F.col("text").rlike(LETTER), classified).otherwise(found)
     lang, score = F.col(held)["lang"], F.col(held)["score"]
     results = {"lang_pred": lang, "score": score, "rejected": score < model.least_score}
     return docs.withColumn(held, found).withColumns(results).drop(held)

@@ -49,6 +49,11 @@ def test_odd_texts_and_unknown_scripts_are_rejected(spark, model):
     assert (rows[5].lang_pred, rows[5].rejected) == ("bb", False)
 
 
+def test_filtering_on_the_result_classifies_each_text_once(training_docs, model, capsys):
+    identify_languages(training_docs, model).where("NOT rejected").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_the_model_ignores_layout_and_repeats(training_docs, model):
     again = fit_language_model(training_docs.union(training_docs), Training(sample_texts=400))
     assert np.array_equal(again.logits, model.logits) and again.least_score == model.least_score
