@@ -19,8 +19,7 @@ from riskspark.llm.text_arrays import byte_lengths, offsets_of, small_batches
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 # A task forgets the ids of the words it has seen when they take about this much memory.
-REMEMBERED_BYTES = 128 * 2**20
-_BYTES_PER_ENTRY = 160
+REMEMBERED_BYTES = 48 * 2**20
 # The tokenizer needs about a kilobyte for each word of a call.
 _WORDS_PER_CALL = 1_024
 
@@ -54,8 +53,8 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = self._is_plain_byte_level(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -97,21 +96,23 @@ class BatchEncoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each word as bytes. Only words not seen before are encoded."""
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        spelt = words.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._known.get, spelt)), pa.large_binary())
-        is_new = found.is_null()
-        new = words.filter(is_new)
-        new_words = new.to_numpy(zero_copy_only=False).tolist()
-        firsts = range(0, len(new_words) + 1, _WORDS_PER_CALL)
-        ids = np.concatenate([self._ids(new_words[n : n + _WORDS_PER_CALL]) for n in firsts])
+        if self._known_words.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
+            self._known_words, self._known_ids = self._known_words[:0], self._known_ids[:0]
+        matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        entry = np.full(len(words), -1)
+        entry[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = words.filter(entry < 0)
+        entry[entry < 0] = len(self._known_words) + np.arange(len(new))
+
+        spelt = new.to_numpy(zero_copy_only=False).tolist()
+        firsts = range(0, len(spelt) + 1, _WORDS_PER_CALL)
+        ids = np.concatenate([self._ids(spelt[n : n + _WORDS_PER_CALL]) for n in firsts])
         # Tokens cover the bytes of the words without a gap, which tells where each word's ids end.
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(byte_lengths(new)))
         encoded = _cut(ids, ends * ID_TYPE.itemsize, pa.large_binary())
-        self._known.update(zip(new_words, encoded.to_numpy(zero_copy_only=False), strict=True))
-        self._known_bytes += new.nbytes + ids.nbytes + len(new) * _BYTES_PER_ENTRY
-        return pc.replace_with_mask(found, is_new, encoded)
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, encoded])
+        return self._known_ids.take(entry)
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast(
