@@ -42,8 +42,8 @@ class Training:
     """How a model is fitted.
 
     The sample has at most ``sample_texts`` distinct texts, taken from all languages in turn, which
-    together have at most ``sample_cells`` counts of subwords. Rejection is set so that at most
-    ``most_errors`` of the accepted calibration examples get a wrong language.
+    together have at most ``sample_cells`` counts of subwords. Rejection is set to do best on the
+    calibration examples if a wrong language costs as much as ``error_cost`` texts that are lost.
     """
 
     sample_texts: int = 4_000
@@ -52,7 +52,7 @@ class Training:
     dimensions: int = 16
     epochs: int = 4
     learning_rate: float = 2.0
-    most_errors: float = 0.01
+    error_cost: float = 2.0
     seed: int = 42
 
 
@@ -146,7 +146,7 @@ def _descend(examples: list[_Example], n_languages: int, training: Training) ->
     return np.rint(classifier @ embeddings.T / _LOGIT_STEP).astype(np.int32)
 
 
-def _calibrate(model: LanguageModel, examples: list[_Example], most_errors: float) -> LanguageModel:
+def _calibrate(model: LanguageModel, examples: list[_Example], error_cost: float) -> LanguageModel:
     """Choose the scaling with the least log-loss on the examples, and then the rejection score."""
     # Never accept what is nearer to a guess than to certainty.
     model = replace(model, least_score=(1 + 1 / len(model.languages)) / 2)
@@ -168,11 +168,10 @@ def _calibrate(model: LanguageModel, examples: list[_Example], most_errors: floa
     model = min(scalings, key=loss)
     chances = model.probabilities(sums, counts)
     order = np.argsort(-chances.max(axis=1), kind="stable")
-    errors = np.cumsum(chances.argmax(axis=1)[order] != labels[order])
-    good_enough = order[errors <= most_errors * np.arange(1, len(order) + 1)]
-    needed = chances.max(axis=1)[good_enough].min(initial=1.0) if errors[-1] else 0.0
-    # A calibrated score this high promises few enough errors, even if noisy labels hide it.
-    needed = min(float(needed), 1 - most_errors)
+    # Only the examples near the cut decide it, so wrong labels on clear texts cannot push it up.
+    worth = np.cumsum(np.where(chances.argmax(axis=1)[order] == labels[order], 1, -error_cost))
+    turned_away = chances.max(axis=1)[order[worth.argmax() + 1 :]]
+    needed = float(np.nextafter(turned_away.max(initial=0.0), 1.0))
     return replace(model, least_score=max(model.least_score, needed))
 
 
@@ -200,7 +199,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     learning = [e for e, is_held in zip(examples, held_back, strict=True) if not is_held]
     checking = [e for e, is_held in zip(examples, held_back, strict=True) if is_held]
     model = LanguageModel(tuple(languages), _descend(learning, len(languages), training))
-    return _calibrate(model, checking, training.most_errors)
+    return _calibrate(model, checking, training.error_cost)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

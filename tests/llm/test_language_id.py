@@ -49,6 +49,13 @@ def test_odd_texts_and_unknown_scripts_are_rejected(spark, model):
     assert (rows[5].lang_pred, rows[5].rejected) == ("bb", False)
 
 
+def test_wrong_labels_do_not_get_clean_texts_rejected(spark):
+    rows = list(labelled(random.Random(21), 800))
+    noisy = [(n, text, rows[n - 1][2] if n % 12 == 0 else lang) for n, text, lang in rows]
+    docs = corpus.table(spark, noisy, SCHEMA)
+    assert identify_languages(docs, fit_language_model(docs)).where("rejected").count() <= 8
+
+
 def test_filtering_on_the_result_classifies_each_text_once(training_docs, model, capsys):
     identify_languages(training_docs, model).where("NOT rejected").explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
