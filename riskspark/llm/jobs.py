@@ -18,7 +18,7 @@ from riskspark.llm.license_scan import examples_from_notices, fit_license_model,
 from riskspark.llm.line_dedup import remove_repeated_lines
 from riskspark.llm.mixing import plan_mix, repeating_weights
 from riskspark.llm.neighbours import nearest_neighbours
-from riskspark.llm.packing import pack_pieces
+from riskspark.llm.packing import pack_pieces, scattered
 from riskspark.llm.span_dedup import remove_repeated_spans
 from riskspark.llm.tokens import token_pieces
 from riskspark.llm.url_filter import ALLOW, BLOCK, filter_urls
@@ -75,7 +75,8 @@ def pack_documents(
     """The place of every document piece in training sequences, with a checksum of its ids."""
     docs = read_corpus_table(spark, input_dir, "documents")
     pieces = token_pieces(docs, tokenizer_file or default_tokenizer_file(), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    narrow = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(scattered(narrow), SEQUENCE_TOKENS)
 
 
 def deduplicate_passages(spark: SparkSession, input_dir: str) -> DataFrame:

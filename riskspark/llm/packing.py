@@ -1,9 +1,9 @@
 """Packing pieces of documents into training sequences with little padding and no needless cut.
 
-Groups of pieces are packed apart by best-fit decreasing (Ding et al., "Fewer Truncations Improve
-Language Modeling"). Bins that are nearly full are finished. The others become items themselves, and
-those of several groups are packed again, level by level, until one group is left. Only lengths take
-part in this; token ids and other columns join their places at the end.
+Each partition packs its own pieces by best-fit decreasing (Ding et al., "Fewer Truncations Improve
+Language Modeling"). Bins that are nearly full are finished, and their token ids are never shuffled.
+The others become items themselves, which are dealt into groups and packed again, level by level,
+until one group is left. Only lengths take part in that; the pieces join their places at the end.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.llm.joins import spare_name
@@ -49,6 +49,32 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]
     return np.array(bins), np.array(offsets)
 
 
+def _local_place(item: str, capacity: int, nearly_full: float, group_items: int) -> Column:
+    """A row's ``bin`` and ``offset`` among its neighbours, and an underfull bin's ``residue``.
+
+    Rows are packed batch by batch, so the column must be stored before it is used.
+    """
+
+    @F.arrow_udf("bin long, offset long, residue long")
+    def pack_batch(items: pa.Array, given_lengths: pa.Array) -> pa.Array:
+        ids, lengths = items.to_numpy(), given_lengths.fill_null(-1).to_numpy()
+        unfit = (lengths < 0) | (lengths > capacity)
+        fitting = np.flatnonzero(~unfit)
+        bins, offsets = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
+        for first in range(0, len(fitting), group_items):
+            group = fitting[first : first + group_items]
+            group = group[np.argsort(-lengths[group], kind="stable")]
+            chosen, offsets[group] = best_fit(lengths[group].tolist(), capacity)
+            bins[group] = group[chosen]
+        fill = np.bincount(bins, lengths, len(ids)).astype(np.int64)[bins]
+        residue = pa.array(fill, mask=fill >= nearly_full * capacity)
+        return pa.StructArray.from_arrays(
+            [ids[bins], offsets, residue], ["bin", "offset", "residue"], mask=pa.array(unfit)
+        )
+
+    return pack_batch.asNondeterministic()(item, F.col("length").cast("long"))
+
+
 def _place(
     items: DataFrame, groups: int, capacity: int, nearly_full: float, group_items: int
 ) -> DataFrame:
@@ -90,27 +116,40 @@ def pack_pieces(
     The pieces of a sequence lie without gaps from offset 0 and hold at most ``capacity`` tokens.
     Every row is placed exactly once, repeated rows included. A length that is null, negative or
     above the capacity cannot be placed and gets nulls. A task packs about ``group_items`` pieces at
-    a time, dealt out at random, which also breaks ties. Sequence ids are arbitrary, and the packing
-    is the same whenever the input is read in the same splits.
+    a time at most. Rows that lie together are packed together and their order breaks ties, so pass
+    them through :func:`scattered` first if they are ordered by length. Sequence ids are arbitrary,
+    and the packing is the same whenever the input is read in the same splits.
 
     An empty table gives an empty result, and other columns pass through unless a result column has
     their name.
     """
     if capacity < 1 or group_items < 1:
         raise ValueError("capacity and group_items must be at least 1")
-    item, place = spare_name(pieces, "_item"), spare_name(pieces, "_place")
-    # The numbers are stored before anything uses them, so a task that is run again sees the same.
-    stored = ScratchTable(pieces.withColumn(item, F.monotonically_increasing_id()), "zstd").rows
-    items = stored.select(F.col(item).alias("item"), F.col("length").cast("long"))
-    items = items.where(F.col("length").between(0, capacity))
+    item, place, move = (spare_name(pieces, name) for name in ("_item", "_place", "_move"))
+    numbered = pieces.withColumn(item, F.monotonically_increasing_id())
+    placed = numbered.withColumn(place, _local_place(item, capacity, nearly_full, group_items))
+    # The places are stored before anything uses them, so a task that is run again sees the same.
+    stored = ScratchTable(placed, "zstd").rows
+    own_bin, offset, residue = (F.col(place)[name] for name in ("bin", "offset", "residue"))
+    finished, waiting = stored.where(residue.isNull()), stored.where(residue.isNotNull())
+
+    items = waiting.where(own_bin == F.col(item)).select(own_bin, residue).toDF("item", "length")
     groups = max(1, math.ceil(items.count() / group_items))
-    places = materialize_alone(lambda: _place(items, groups, capacity, nearly_full, group_items))
-    places = places.select(F.col("item").alias(item), F.struct("bin", "offset").alias(place))
-    return (
-        stored.join(places, item, "left")
-        .withColumns({"sequence_id": F.col(place)["bin"], "offset": F.col(place)["offset"]})
-        .drop(item, place)
+    moves = materialize_alone(lambda: _place(items, groups, capacity, nearly_full, group_items))
+    moves = moves.select(F.struct("item", "bin", "offset").alias(move)).hint("shuffle_hash")
+    moved = waiting.join(moves, own_bin == F.col(move)["item"]).withColumns(
+        {"sequence_id": F.col(move)["bin"], "offset": offset + F.col(move)["offset"]}
     )
+    stayed = finished.withColumns({"sequence_id": own_bin, "offset": offset})
+    return stayed.unionByName(moved.drop(move)).drop(item, place)
+
+
+def scattered(rows: DataFrame) -> DataFrame:
+    """The rows in a random order, so that any stretch is a fair mix; equal rows are parted too."""
+    draw = spare_name(rows, "_draw")
+    # The draws are stored, so that a task that is run again sends each row to the same place.
+    drawn = materialize(rows.withColumn(draw, F.xxhash64(F.monotonically_increasing_id())))
+    return drawn.repartition(draw).sortWithinPartitions(draw).drop(draw)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

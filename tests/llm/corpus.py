@@ -10,7 +10,8 @@ import pyarrow as pa
 CLASHING = (
     "_record", "_salt", "_salts", "_doc_id", "_version", "_finding", "_key", "_copies", "_item",
     "_place", "_language", "_features", "_domain", "_picked_doc_id", "version", "finding", "size",
-    "place", "line", "n_rows", "label", "features", "fold", "key", "rest", "odd.name",
+    "place", "line", "n_rows", "label", "features", "fold", "key", "rest", "odd.name", "_move",
+    "_draw",
 )
 
 

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from riskspark.llm import jobs
-from riskspark.llm.packing import assemble_sequences, best_fit, pack_pieces
+from riskspark.llm.packing import assemble_sequences, best_fit, pack_pieces, scattered
 from riskspark.llm.tokens import ID_TYPE, BatchEncoder, token_pieces
 from tests.llm import corpus
 
@@ -97,6 +97,22 @@ def test_bins_that_cannot_be_merged_are_all_kept(spark):
     assert list(sequence_fills(rows, 10).values()) == [6] * 500
 
 
+def test_full_bins_stay_in_their_partition_and_only_the_rest_meet(spark):
+    pieces = spark.range(100, numPartitions=4).selectExpr("id DIV 25 AS part", "5 AS length")
+    rows, parts = pack_pieces(pieces, 10).collect(), defaultdict(set)
+    for row in rows:
+        parts[row.sequence_id].add(row.part)
+    assert list(sequence_fills(rows, 10).values()) == [10] * 50
+    assert Counter(map(len, parts.values())) == {1: 48, 2: 2}
+
+
+def test_scattering_packs_rows_that_are_ordered_by_length(spark):
+    pieces = spark.range(2_000, numPartitions=2).selectExpr("IF(id < 1000, 7, 3) AS length")
+    rows = pack_pieces(scattered(corpus.with_clashing_columns(pieces)), 10).collect()
+    assert Counter(row.length for row in rows) == {7: 1_000, 3: 1_000}
+    assert len(sequence_fills(rows, 10)) <= 1_020 and corpus.clashing_columns_survive(rows[0])
+
+
 def test_the_job_packs_the_sample_almost_without_padding(spark, sample_dir):
     encode = plain_tokenizer(jobs.default_tokenizer_file())
     rows = jobs.pack_documents(spark, sample_dir).collect()
