@@ -134,8 +134,10 @@ def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     identity = F.struct("doc_id", "source")
     mean = F.round(F.avg("copies")).cast("int")
     taken = plan.groupBy(identity.alias(key)).agg(mean.alias(copies))
+    # The plan grows with the corpus, so it is never broadcast; hashing it spares sorting the texts.
+    wanted = materialize(taken.where(F.col(copies) > 0)).hint("shuffle_hash")
     return (
-        docs.join(materialize(taken.where(F.col(copies) > 0)), identity == F.col(key))
+        docs.join(wanted, identity == F.col(key))
         .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
         .drop(key, copies)
     )
