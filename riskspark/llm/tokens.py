@@ -20,8 +20,8 @@ from riskspark.llm.text_arrays import byte_lengths, offsets_of, small_batches
 ID_TYPE = np.dtype("<u4")
 # A task forgets the ids of the words it has seen when they take about this much memory.
 REMEMBERED_BYTES = 48 * 2**20
-# The tokenizer needs about a kilobyte for each word of a call.
-_WORDS_PER_CALL = 1_024
+# The tokenizer takes the least time per word on texts of about this many words.
+_WORDS_PER_CALL = 64
 
 # The next-to-last UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -104,9 +104,7 @@ class BatchEncoder:
         new = words.filter(entry < 0)
         entry[entry < 0] = len(self._known_words) + np.arange(len(new))
 
-        spelt = new.to_numpy(zero_copy_only=False).tolist()
-        firsts = range(0, len(spelt) + 1, _WORDS_PER_CALL)
-        ids = np.concatenate([self._ids(spelt[n : n + _WORDS_PER_CALL]) for n in firsts])
+        ids = self._ids_of_words(new)
         # Tokens cover the bytes of the words without a gap, which tells where each word's ids end.
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(byte_lengths(new)))
         encoded = _cut(ids, ends * ID_TYPE.itemsize, pa.large_binary())
@@ -114,10 +112,18 @@ class BatchEncoder:
         self._known_ids = pa.concat_arrays([self._known_ids, encoded])
         return self._known_ids.take(entry)
 
-    def _ids(self, text: str | list[str]) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
+    def _ids_of_words(self, words: pa.Array) -> np.ndarray:
+        """The ids of all words in turn. Words share a call only where a text may be cut anyway."""
+        if not len(words):
+            return np.empty(0, dtype=ID_TYPE)
+        content, bounds = _bytes_of(words), offsets_of(byte_lengths(words))
+        ends_run = ~np.isin(bounds, self._word_cuts(content, bounds[:0]), kind="table")
+        ends_run[::_WORDS_PER_CALL] = True
+        runs = _cut(content, bounds[ends_run], pa.large_string())
+        return np.concatenate([self._ids(run) for run in runs.to_pylist()])
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, dtype=ID_TYPE)
 
 
