@@ -1,15 +1,16 @@
-"""Removing passages that were seen before, found as repeated runs of sentences.
+"""Removing passages that were seen before, found as repeated runs of sentences or of words.
 
 Every sentence starts a span of consecutive sentences. Spans are hashed and grouped over the whole
-corpus, and the sentences under any occurrence but the first are cut out (after Raffel et al.,
-"Exploring the Limits of Transfer Learning"). Only hashes and positions are grouped; the texts are
-shuffled once, to meet their cuts.
+corpus, and the text under any occurrence but the first is cut out (after Raffel et al., "Exploring
+the Limits of Transfer Learning"). Every word starts a longer span too, so that a long passage goes
+whole even if it begins or ends inside a sentence; :mod:`riskspark.llm.word_windows` first rules
+out those that cannot repeat. Only hashes and positions are grouped.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from riskspark.llm.joins import apply_findings, salted_join, text_version
 from riskspark.llm.text_arrays import offsets_of, small_batches
+from riskspark.llm.word_windows import Windows, repeats_within, with_shared_seeds, word_bounds
 from riskspark.sources.workspace import ScratchTable, materialize, materialize_alone
 
 # A sentence ends with its line, or at a stop with any closing marks that white space follows.
@@ -38,15 +40,20 @@ class SpanRule:
     It takes ``sentences`` sentences, and more until it has ``least_words`` words, since a few short
     sentences recur by chance. It ends sooner once it has ``enough_words``, so that a passage of one
     or two long sentences is found too. Where the text ends first, there is no span.
+
+    Any ``passage_words`` consecutive words are a span as well, wherever the sentences end.
     """
 
     sentences: int = 3
     least_words: int = 25
     enough_words: int = 35
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.least_words <= self.enough_words:
             raise ValueError("a span needs a sentence, and 1 <= least_words <= enough_words")
+        if self.passage_words < 1:
+            raise ValueError(f"passage_words must be positive, not {self.passage_words}")
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each span's hash, which ignores the kind and amount of white space, start and end."""
@@ -71,30 +78,57 @@ class SpanRule:
         return hashes.view(np.int64), places[begin], places[finish]
 
 
-def sentence_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """All spans with their document, place and hash; ``again`` marks a repeat within a document."""
+def _span_table(texts: DataFrame, find: Callable[[pa.RecordBatch], tuple]) -> DataFrame:
+    """Spans with their document, place and hash; ``again`` marks a repeat within a document.
+
+    ``find`` gives the row, hash, start and end of a batch's spans, in the order of the texts.
+    """
 
     def list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            hashes, starts, ends = zip(*map(rule.spans, batch["text"].to_pylist()), strict=True)
-            owner = np.repeat(np.arange(len(batch)), [len(of_text) for of_text in hashes])
-            span = np.concatenate(hashes)
-            order = np.argsort(span, kind="stable")
-            again = np.zeros(len(span), dtype=bool)
-            again[order[1:]] = (np.diff(span[order]) == 0) & (np.diff(owner[order]) == 0)
+            owner, span, start, end = find(batch)
             keys = {name: batch[name].take(owner) for name in ("doc_id", "version")}
-            places = {"start": np.concatenate(starts), "end": np.concatenate(ends)}
-            yield pa.record_batch({**keys, "span": span, **places, "again": again})
+            places = {"start": start, "end": end, "again": repeats_within(owner, span)}
+            yield pa.record_batch({**keys, "span": span, **places})
 
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    return texts.select(F.col("doc_id").cast("long"), text_version(), "text").mapInArrow(
+    return texts.mapInArrow(
         list_spans, "doc_id long, version int, span long, start int, end int, again boolean"
     )
 
 
-def _repeats_by_document(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Per document, the places of its spans that are not the first of their kind."""
-    spans = ScratchTable(sentence_spans(docs, rule), "zstd").rows
+def _texts(docs: DataFrame) -> DataFrame:
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    return texts.select(F.col("doc_id").cast("long"), text_version(), "text")
+
+
+def sentence_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """All spans of whole sentences."""
+
+    def find(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        hashes, starts, ends = zip(*map(rule.spans, batch["text"].to_pylist()), strict=True)
+        owner = np.repeat(np.arange(len(batch)), [len(of_text) for of_text in hashes])
+        return owner, np.concatenate(hashes), np.concatenate(starts), np.concatenate(ends)
+
+    return _span_table(_texts(docs), find)
+
+
+def word_spans(docs: DataFrame, length: int) -> DataFrame:
+    """Spans of ``length`` words, among them every occurrence of each one that repeats."""
+
+    def find(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        texts = batch["text"].to_pylist()
+        windows, bounds = Windows.of(texts, length), [word_bounds(text) for text in texts]
+        may_repeat = np.isin(windows.seeds, batch["seeds"].flatten().to_numpy())
+        owner, places = windows.owner[may_repeat], np.concatenate(bounds)
+        at = offsets_of(list(map(len, bounds)))[owner] + windows.first_word[may_repeat]
+        return owner, windows.hashes[may_repeat], places[at], places[at + length]
+
+    return _span_table(with_shared_seeds(_texts(docs), length), find)
+
+
+def _later_occurrences(spans: DataFrame) -> DataFrame:
+    """The documents and places of the spans that are not the first of their kind."""
+    spans = ScratchTable(spans, "zstd").rows
     once_each = spans.where("NOT again")
     shared = materialize(
         once_each.groupBy("span")
@@ -102,9 +136,15 @@ def _repeats_by_document(docs: DataFrame, rule: SpanRule) -> DataFrame:
         .where("n_rows > 1")
     )
     later = salted_join(once_each, shared, ["span"], ["doc_id"]).where("doc_id > first_doc")
+    return later.select(spans.columns).union(spans.where("again")).drop("span", "again")
+
+
+def _repeats_by_document(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """Per document, the places of its spans that are not the first of their kind."""
+    # One kind of span after the other, so that their scratch tables are never on disk together.
+    of_words = materialize_alone(lambda: _later_occurrences(word_spans(docs, rule.passage_words)))
     return (
-        later.select(spans.columns)
-        .union(spans.where("again"))
+        of_words.union(_later_occurrences(sentence_spans(docs, rule)))
         .groupBy("doc_id", "version")
         .agg(F.collect_set(F.struct("start", "end")).alias("finding"))
     )
@@ -133,7 +173,7 @@ def cut_out(text: str, ranges: list[tuple[int, int]]) -> tuple[str, list[tuple[i
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut from each ``text`` the sentences covered by a span that occurred earlier.
+    """Cut from each ``text`` the words covered by a span that occurred earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Every row is
     returned, with the trimmed ``text``, the ``removed`` ranges (``start`` and ``end`` in code

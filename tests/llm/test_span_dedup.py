@@ -57,6 +57,41 @@ def test_fixed_runs_of_sentences_equal_brute_force(spark):
     assert {row.doc_id: row.text.strip() for row in rows} == expected
 
 
+def test_passages_that_begin_and_end_inside_a_sentence_go_whole(spark):
+    rng, texts, expected = random.Random(6), [], []
+    for length in range(50, 61):
+        for stops in ((), (24,), (18, 22, 26, 30)):
+            words = corpus.words(rng, length)
+            passage = [word + "." * (n in stops) for n, word in enumerate(words)]
+            for is_copy, gap in ((False, " "), (True, " "), (True, "\u00a0\t")):
+                head, tail = (" ".join(corpus.words(rng, rng.randint(1, 40))) for _ in range(2))
+                texts.append(f"😀 {head} {gap.join(passage)} {tail}.")
+                expected.append(f"😀 {head} {tail}." if is_copy and length > 50 else texts[-1])
+    rows = remove_repeated_spans(corpus.documents(spark, enumerate(texts))).collect()
+    assert {row.doc_id: row.text for row in rows} == dict(enumerate(expected))
+
+
+def test_runs_of_words_equal_brute_force(spark):
+    rng = random.Random(7)
+    source, texts = corpus.words(rng, 4_000), []
+    for _ in range(80):
+        starts = rng.choices(range(len(source)), k=rng.randint(1, 4))
+        texts.append([word for at in starts for word in source[at : at + rng.randint(20, 120)]])
+    for period in (1, 2, 7, 25, 26, 27, 51, 80):
+        texts += [(corpus.words(rng, period) * 200)[: period + more] for more in (50, 51, 130)]
+    seen, expected = set(), {}
+    for doc_id, words in enumerate(texts):
+        covered = set()
+        for start in range(len(words) - 50):
+            span = tuple(words[start : start + 51])
+            covered |= set(range(start, start + 51)) if span in seen else set()
+            seen.add(span)
+        expected[doc_id] = [word for n, word in enumerate(words) if n not in covered]
+    docs = corpus.documents(spark, enumerate(map(" ".join, texts)))
+    rows = remove_repeated_spans(docs).collect()
+    assert {row.doc_id: row.text.split() for row in rows} == expected
+
+
 def test_overlapping_cuts_are_merged():
     assert cut_out("A. B. C. D. E.", [(6, 12), (3, 9)]) == ("A. E.", [(3, 12)])
 
