@@ -35,6 +35,11 @@ TRAINING_ROWS_PER_TASK = 20_000
 # The bias of a family without examples.
 _NEVER = -100.0
 
+# Comment marks, quotes and rules around a line's words say nothing about where a sentence ends.
+_WORDED = r"[\p{L}\p{N}]"
+_ENDS_WITH_STOP = r"[.!?。！？][^\p{L}\p{N}.!?。！？]*+$"
+_BEGINS_IN_LOWER_CASE = r"^[^\p{L}\p{N}]*+\p{Ll}"
+
 Notices = Mapping[str, Sequence[str]]
 
 
@@ -258,14 +263,39 @@ def fit_license_model(
         return _calibrated(model, sample.where(is_held_out))
 
 
+def _paragraphs(lines: Column) -> Column:
+    """Per paragraph, the numbers of the lines over which it is wrapped, however many they are.
+
+    A paragraph ends at a line without words, or with a line that ends a sentence.
+    """
+
+    def is_last(n: Column) -> Column:
+        runs_on = F.get(lines, n + 1).rlike(_BEGINS_IN_LOWER_CASE)
+        ends_sentence = lines[n].rlike(_ENDS_WITH_STOP) & ~runs_on
+        return (n == F.size(lines) - 1) | ~lines[n].rlike(_WORDED) | ends_sentence
+
+    def between(lasts: Column) -> Column:
+        def numbers(last: Column, place: Column) -> Column:
+            first = F.coalesce(F.get(lasts, place - 1) + 1, F.lit(0))
+            return F.filter(F.sequence(first, last), lambda n: lines[n].rlike(_WORDED))
+
+        return F.transform(lasts, numbers)
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), is_last), between)
+
+
 def scan_licenses(docs: DataFrame, model: LicenseModel, least_match: float = 0.7) -> DataFrame:
     """Add the licence ``notices`` in each ``text``, its ``licenses`` and its main ``license``.
 
-    ``notices`` lists every paragraph (line, numbered from 0) that the model gives to a family, with
-    its probability, its template match and whether that ``confirmed`` it by reaching
-    ``least_match``. ``licenses`` are the confirmed families in code point order. ``license`` is
-    that of the best-matching confirmed notice, the earliest on a tie, or else ``unknown``, as for
-    a null or empty text. Rows do not depend on each other.
+    ``notices`` lists every line that the model gives to a family, with its number from 0 (as
+    ``paragraph``), its probability, its template match and whether that ``confirmed`` it by
+    reaching ``least_match``. A paragraph that is wrapped over several lines is also judged whole.
+    If it is confirmed and matches better than its lines of that family, it takes their place under
+    the number of its first line.
+
+    ``licenses`` are the confirmed families in code point order. ``license`` is that of the
+    best-matching confirmed notice, the earliest on a tie, or else ``unknown``, as for a null or
+    empty text. Rows do not depend on each other.
 
     Texts of any length are read whole, and repeated rows get equal results. An empty table gives an
     empty result, and other columns pass through unless a result column has their name.
@@ -278,6 +308,24 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, least_match: float = 0.7
 
         return let(model.judge(paragraph), numbered)
 
+    def merged(whole: Column, by_line: Column) -> Column:
+        def is_alike(found: Column) -> Column:
+            return found["family"] == whole["family"]
+
+        best_line = F.array_max(F.filter(by_line, is_alike)["template_match"])
+        is_better = whole["template_match"] > F.coalesce(best_line, F.lit(0.0))
+        replaced = F.concat(F.array(whole), F.filter(by_line, lambda found: ~is_alike(found)))
+        return F.when(whole["confirmed"] & is_better, replaced).otherwise(by_line)
+
+    def in_text(lines: Column) -> Column:
+        def in_paragraph(numbers: Column) -> Column:
+            by_line = F.array_compact(F.transform(numbers, lambda n: notice(lines[n], n)))
+            unwrapped = F.concat_ws(" ", F.transform(numbers, lambda n: lines[n]))
+            whole = F.when(F.size(numbers) > 1, notice(unwrapped, F.get(numbers, 0)))
+            return let(whole, lambda one: let(by_line, lambda others: merged(one, others)))
+
+        return F.flatten(F.transform(_paragraphs(lines), in_paragraph))
+
     def summary(notices: Column) -> Column:
         confirmed = F.filter(notices, lambda found: found["confirmed"])
         matches = confirmed["template_match"]
@@ -289,5 +337,5 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, least_match: float = 0.7
             notices.alias("notices"),
         )
 
-    notices = F.array_compact(F.transform(lines_of(or_empty("text")), notice))
+    notices = let(lines_of(or_empty("text")), in_text)
     return with_fields(docs, let(notices, summary), ["license", "licenses", "notices"])

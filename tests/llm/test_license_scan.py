@@ -1,6 +1,7 @@
 """The licence scan on notices in wordings it was not trained on. Names and years are made up."""
 
 import random
+import textwrap
 
 import pytest
 
@@ -24,6 +25,15 @@ HELD_OUT = {
     "All seats are reserved, and human rights are not.": "unknown",
     "Er kommt mit dem Zug.": "unknown",
 }
+OPENINGS = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    'software and associated documentation files (the "Software"), to deal in the Software without '
+    "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+    "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+    "Software is furnished to do so, subject to the following conditions:",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met:",
+}
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +66,29 @@ def test_every_paragraph_of_odd_documents_is_scanned(spark, model):
             assert (row.license, row.licenses, found) == ("unknown", [], [])
 
 
+def test_wrapped_notices_are_confirmed_at_any_width(spark, model):
+    expected = {
+        f"{mark}Copyright 2031 Example Press\n{mark}\n"
+        + textwrap.indent(textwrap.fill(text, width, break_long_words=False), mark): family
+        for family, text in OPENINGS.items()
+        for width in (80, 40, 1)
+        for mark in ("", " * ")
+    }
+    expected |= {text.replace("\n", "\r\n"): family for text, family in expected.items()}
+    rows = scan_licenses(corpus.documents(spark, enumerate(expected)), model).collect()
+    assert {row.text: row.license for row in rows} == expected
+    for row in rows:
+        found = [(n.paragraph, n.family, n.template_match) for n in row.notices if n.confirmed]
+        assert found == [(2, row.license, 1.0)]
+
+
+def test_adjoining_wrapped_notices_are_all_found(spark, model):
+    families = ["BSD", "MIT", "proprietary"]
+    text = "\n".join(textwrap.fill(NOTICES[family][0], 60) for family in families)
+    (row,) = scan_licenses(corpus.documents(spark, [(1, text)]), model).collect()
+    assert row.licenses == families
+
+
 def test_a_prediction_without_a_template_is_not_confirmed(spark, model):
     docs = corpus.documents(spark, [(1, "Apache License, Version 2.0")])
     (row,) = scan_licenses(docs, model, least_match=0.9).collect()
