@@ -173,7 +173,7 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, edits: int = 1, near_from: int = 16) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 1, near_from: int = 1) -> DataFrame:
     """``doc_id``, ``version`` and, as ``finding``, the numbers of a document's repeated lines."""
     if edits < 0:
         raise ValueError(f"edits must not be negative, not {edits}")
@@ -201,14 +201,14 @@ def repeated_lines(docs: DataFrame, edits: int = 1, near_from: int = 16) -> Data
     )
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = 1, near_from: int = 16) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, edits: int = 1, near_from: int = 1) -> DataFrame:
     """Remove each line that equals an earlier line, or is within ``edits`` edits of one.
 
     An edit inserts, deletes or replaces one character. Earlier means in a document with a smaller
-    id or further up in the same one, whether or not that line is itself removed. Lines of fewer
-    than ``near_from`` characters, where one edit makes another word, match only exactly. Blank
-    lines always stay. A line of ``n`` characters has about ``n ** edits / edits!`` variants, so
-    more than one edit suits short lines only.
+    id or further up in the same one, whether or not that line is itself removed. Short lines take
+    part too, though one edit may make another word there; raise ``near_from`` to have lines of
+    fewer characters match only exactly. Blank lines always stay. A line of ``n`` characters has
+    about ``n ** edits / edits!`` variants, so more than one edit suits short lines only.
 
     Every row is returned, with the remaining ``text`` and the numbers of its ``removed_lines``,
     counted from 0. Rows without an id or a text take no part and stay as they are.

@@ -61,6 +61,13 @@ def test_removed_lines_equal_brute_force(spark, edits, near_from):
         assert (row.text, row.removed_lines) == expected[row.doc_id]
 
 
+def test_short_lines_are_near_repeats_by_default(spark):
+    texts = ["Next, please.\nMenu\na", "Next please.\n\nMenus\nb\nab\nHome"]
+    rows = remove_repeated_lines(corpus.documents(spark, enumerate(texts))).collect()
+    found = {row.doc_id: (row.text, row.removed_lines) for row in rows}
+    assert found == {0: (texts[0], []), 1: ("\nHome", [0, 2, 3, 4])}
+
+
 def test_very_long_lines_are_compared_whole(spark):
     line = " ".join(corpus.words(random.Random(3), 30_000))
     versions = [line, line[:-1] + "!", f"#{line[:-9]}#{line[-8:]}", line[:90_000] + line[90_001:]]
