@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
@@ -13,19 +12,21 @@ from pyspark.sql.types import StructType
 from riskspark.functions.sql import listed, quote
 from riskspark.limits import DELIVERY_ROWS, KEY_BUCKETS
 from riskspark.sources.files import Folder, Versions, folder_name, unique_name
+from riskspark.sources.workspace import materialize, scratch_scope
 
-# Parts of one generation are merged into one of the next once a bucket has more than this many.
+# Writes to a table without a key are merged into one segment once there are more than this many.
 MOST_STACKED_UPSERTS = 8
 
 _BUCKET = "key_bucket"
+# Set on the rows that an upsert took over from the table, and null on those it was given.
+_CARRIED = "_carried_over"
 
 
 class _Part(NamedTuple):
-    """The files of one write for one bucket, and how often their rows have been merged."""
+    """The files of one write for one bucket."""
 
     segment: str
     bucket: int | None
-    generation: int
 
     @property
     def name(self) -> str:
@@ -35,9 +36,9 @@ class _Part(NamedTuple):
 class StoredTable:
     """A folder of Parquet segments and a note that lists their current parts.
 
-    A write adds a segment and then commits a note, so its cost follows the change and not the
-    table. With a ``key``, a row hides the rows of that key in older segments. A ``bucketed`` table
-    is divided by a hash of its key, and lookups and merges touch only the buckets concerned.
+    A write adds a segment and then commits a note. A table with a ``key`` has one current part per
+    bucket, which an upsert writes anew. A ``bucketed`` table is divided by a hash of its key, so
+    lookups and upserts touch only the buckets concerned; any other is a single bucket.
     Nothing is deleted: a DataFrame that was read earlier stays valid, and :meth:`unused_folders`
     lists what a retention policy may clear away.
     """
@@ -69,18 +70,12 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._parts())
+        return self._scan(self._parts())
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``."""
-        keys = keys.select(*self.key)
-        bucket = self._bucket(self._schema()) if self._buckets() else F.lit(None).cast("int")
-        size, buckets = keys.agg(F.count("*"), F.collect_set(bucket)).collect()[0]
-        touched = {None, *buckets}
-        parts = [part for part in self._parts() if part.bucket in touched]
-        is_few = size <= DELIVERY_ROWS.of(keys.sparkSession)
-        wanted = F.broadcast(keys.distinct()) if is_few else keys.distinct()
-        return self._newest_per_key(self._scan(parts).join(wanted, self.key, "left_semi"), parts)
+        parts, wanted = self._touched_by(keys)
+        return self._scan(parts).join(wanted, self.key, "left_semi")
 
     def candidates_for(self, keys: DataFrame) -> DataFrame:
         """At least the current rows that equal a row of ``keys`` in its columns.
@@ -106,7 +101,7 @@ class StoredTable:
     def written_for(self, delivery: str) -> DataFrame | None:
         """The rows that were committed under the name ``delivery``, if any were."""
         segment = self._segment_of(delivery)
-        return None if segment is None else self._scan(self._found_in(segment)).drop("segment")
+        return None if segment is None else self._scan(self._found_in(segment), carried=False)
 
     def replace(self, rows: DataFrame, delivery: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as read back."""
@@ -114,22 +109,38 @@ class StoredTable:
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> DataFrame:
         """Add ``rows``, optionally under the name of their delivery. Returns them as read back."""
-        if self.exists() and _types(rows.schema) != _types(self._schema()):
-            raise ValueError(f"the new rows do not have the columns of {self.folder.path}")
-        written = self._commit(rows, self._parts() if self.exists() else [], delivery)
-        self._merge_stacked_parts()
+        if self.key:
+            return self.upsert(rows, delivery)
+        if not self.exists():
+            return self.replace(rows, delivery)
+        self._check_columns(rows)
+        merged = self._note().get("merged", 0)
+        written = self._commit(rows, self._parts(), delivery, merged)
+        parts = self._parts()
+        if len(parts) - merged > MOST_STACKED_UPSERTS:
+            together = self._rebalanced(self._scan(parts[merged:]))
+            self._commit(together, parts[:merged], merged=merged + 1)
         return written
 
     def upsert(self, rows: DataFrame, delivery: str | None = None) -> DataFrame:
         """Insert or replace ``rows``, which have unique, non-null keys. Returns them read back."""
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
-        return self.append(rows, delivery)
+        if not self.exists():
+            return self.replace(rows, delivery)
+        self._check_columns(rows)
+        with scratch_scope():
+            rows = materialize(rows)
+            parts, keys = self._touched_by(rows)
+            stored = self._scan(parts)
+            same_key = [stored[name].eqNullSafe(keys[name]) for name in map(quote, self.key)]
+            kept = stored.join(keys, same_key, "left_anti").withColumn(_CARRIED, F.lit(True))
+            together = self._rebalanced(rows.unionByName(kept, allowMissingColumns=True))
+            return self._commit(together, sorted(set(self._parts()) - set(parts)), delivery)
 
     def compact(self) -> None:
         """Rewrite all current rows as one segment."""
-        generation = max((part.generation for part in self._parts()), default=0) + 1
-        self._commit(self.read(), [], generation=generation)
+        self._commit(self._rebalanced(self.read()), [], merged=1)
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded and unfinished parts. Those of the last delivery stay in use."""
@@ -144,6 +155,10 @@ class StoredTable:
             raise FileNotFoundError(f"no complete table in {self.folder.path}")
         return note
 
+    def _check_columns(self, rows: DataFrame) -> None:
+        if _types(rows.schema) != _types(self._schema()):
+            raise ValueError(f"the new rows do not have the columns of {self.folder.path}")
+
     def _setting(self, name: str) -> list[str]:
         return self._declared[name] or self._versions.newest()[1].get(name, [])
 
@@ -151,7 +166,11 @@ class StoredTable:
         return StructType.fromJson(self._note()["schema"])
 
     def _parts(self) -> list[_Part]:
-        return [_Part(*fields) for fields in self._note()["parts"]]
+        note = self._note()
+        parts = [_Part(segment, bucket) for segment, bucket, *_ in note["parts"]]
+        if note["key"] and len(parts) > len({part.bucket for part in parts}):
+            raise ValueError(f"compact {self.folder.path} with the release that wrote it first")
+        return parts
 
     def _buckets(self) -> int:
         """The number of buckets, which the first write settles; 0 for an undivided table."""
@@ -170,15 +189,30 @@ class StoredTable:
         receipt = folder_name(delivery)
         return self._receipts.read_json(receipt)["segment"] if self._receipts.has(receipt) else None
 
-    def _found_in(self, segment: str, generation: int = 0) -> list[_Part]:
+    def _found_in(self, segment: str) -> list[_Part]:
         if not self._buckets():
-            return [_Part(segment, None, generation)]
+            return [_Part(segment, None)]
         names = [name for name in (self.folder / segment).names() if name.startswith(_BUCKET)]
-        return [_Part(segment, int(name.partition("=")[2]), generation) for name in names]
+        return [_Part(segment, int(name.partition("=")[2])) for name in names]
+
+    def _touched_by(self, rows: DataFrame) -> tuple[list[_Part], DataFrame]:
+        """The parts that may hold the keys of ``rows``, and those keys, ready to be joined."""
+        keys = rows.select(*self.key)
+        bucket = self._bucket(self._schema()) if self._buckets() else F.lit(None).cast("int")
+        size, buckets = keys.agg(F.count("*"), F.collect_set(bucket)).collect()[0]
+        touched = {None, *buckets}
+        parts = [part for part in self._parts() if part.bucket in touched]
+        is_few = size <= DELIVERY_ROWS.of(keys.sparkSession)
+        return parts, F.broadcast(keys.distinct()) if is_few else keys.distinct()
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt out for few, even files. Every write of a bucketed table does that anyway."""
+        return rows if self._buckets() else rows.hint("rebalance", *self._setting("partition_by"))
 
     def _commit(
-        self, rows: DataFrame, older: list[_Part], delivery: str | None = None, generation: int = 0
+        self, rows: DataFrame, older: list[_Part], delivery: str | None = None, merged: int = 0
     ) -> DataFrame:
+        """Make ``older`` and ``rows`` current. The first ``merged`` parts need no further merge."""
         number, previous = self._versions.newest()
         segment = unique_name(f"segment={number + 1:010d}")
         settings = {name: self._setting(name) for name in self._declared}
@@ -186,7 +220,6 @@ class StoredTable:
         if self._buckets():
             divided = rows.withColumn(_BUCKET, self._bucket(rows.schema))
             folders = [_BUCKET, *folders]
-        if self._buckets() or generation:
             divided = divided.hint("rebalance", *folders)
         divided.write.partitionBy(*folders).parquet((self.folder / segment).path)
 
@@ -196,51 +229,29 @@ class StoredTable:
             if last and not self._receipts.has(folder_name(last["name"])):
                 self._receipts.write_json(folder_name(last["name"]), last)
             last = {"name": delivery, "segment": segment}
-        added = self._found_in(segment, generation)
+        added = self._found_in(segment)
         note = {
             **settings,
             "buckets": self._buckets(),
-            "schema": rows.schema.jsonValue(),
+            "schema": rows.drop(_CARRIED).schema.jsonValue(),
             "written": segment,
             "parts": [*older, *added],
+            "merged": merged,
             "delivery": last,
         }
         self._versions.commit(number + 1, note)
-        return self._scan(added).drop("segment")
-
-    def _merge_stacked_parts(self, generation: int = 0) -> None:
-        """Merge by generations, so that a row is rewritten only a logarithmic number of times."""
-        stacks = defaultdict(list)
-        for part in self._parts():
-            if part.generation <= generation:
-                stacks[part.bucket].append(part)
-        due = [p for stack in stacks.values() if len(stack) > MOST_STACKED_UPSERTS for p in stack]
-        if due:
-            others = sorted(set(self._parts()) - set(due))
-            self._commit(self._current(due), others, generation=generation + 1)
-            self._merge_stacked_parts(generation + 1)
-
-    def _current(self, parts: list[_Part]) -> DataFrame:
-        """The rows of these parts that no newer one among them hides."""
-        oldest = {part.bucket: part for part in reversed(parts)}
-        changes = [part for part in parts if part != oldest[part.bucket]]
-        if not (self.key and changes):
-            return self._scan(parts).drop("segment")
-        changed, base = self._scan(changes), self._scan(list(oldest.values()))
-        kept = base.join(changed.select(*self.key), self.key, "left_anti")
-        return self._newest_per_key(changed, changes).unionByName(kept.drop("segment"))
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        schema = self._schema().add("segment", "string")
+        return self._scan(added, carried=False)
+
+    def _scan(self, parts: list[_Part], carried: bool = True) -> DataFrame:
+        """The rows of these parts, with or without those that an upsert ``carried`` over."""
+        schema = self._schema().add(_CARRIED, "boolean").add("segment", "string")
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         rows = reader.parquet(*[(self.folder / part.name).path for part in parts]).drop(_BUCKET)
-        return rows.select(*schema.names) if self._setting("partition_by") else rows
-
-    def _newest_per_key(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
-        if len(parts) > len({part.bucket for part in parts}):
-            age = f"row_number() OVER (PARTITION BY {listed(self.key)} ORDER BY segment DESC)"
-            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
-        return rows.drop("segment", "_age")
+        if not carried:
+            rows = rows.where(F.col(_CARRIED).isNull())
+        if self._setting("partition_by"):
+            rows = rows.select(*schema.names)
+        return rows.drop(_CARRIED, "segment")
 
 
 def _types(schema: StructType) -> dict[str, str]:

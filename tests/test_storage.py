@@ -95,6 +95,18 @@ def test_a_one_row_delivery_reads_and_rewrites_one_bucket(spark, folder, monkeyp
     assert len(before - after) == len(after - before) == 1
 
 
+def test_upserts_leave_one_folder_per_bucket_and_nothing_to_merge_on_read(spark, folder):
+    table, expected = StoredTable(folder, key=["k"], bucketed=True), dict.fromkeys(range(99), "old")
+    table.upsert(pairs(spark, *expected.items()))
+    for day in ("monday", "tuesday"):
+        changes = [(7, day), (200, day)]
+        assert rows_of(table.upsert(pairs(spark, *changes), delivery=day)) == changes
+        current = table.read()
+        assert rows_of(current) == sorted((expected | dict(changes)).items())
+        assert len({Path(name).parent for name in current.inputFiles()}) == 8
+    assert rows_of(table.written_for("monday")) == [(7, "monday"), (200, "monday")]
+
+
 def test_appends_are_merged_and_no_delivery_is_forgotten(spark, folder, monkeypatch):
     monkeypatch.setattr(stored_table, "MOST_STACKED_UPSERTS", 2)
     for day in range(10):
