@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -40,6 +41,28 @@ def started_together(request, run: Callable) -> Iterator[dict[Callable, Future]]
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def collected_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """The size in bytes of every result that is collected during a block."""
+    frame, sizes = type(spark.range(0)), []
+
+    def measured(name: str, size_of: Callable):
+        fetch = getattr(frame, name)
+
+        def fetch_and_measure(rows: DataFrame):
+            result = fetch(rows)
+            sizes.append(size_of(result))
+            return result
+
+        return patch.object(frame, name, fetch_and_measure)
+
+    with (
+        measured("collect", lambda rows: len(pickle.dumps(rows))),
+        measured("toArrow", lambda table: table.nbytes),
+    ):
+        yield sizes
+
+
 class Stopped(Exception):
     """Stands in for a process that is killed."""
 

@@ -22,7 +22,7 @@ from riskspark.plans.features import store_training_features
 from riskspark.sources.feature_store import FeatureStore
 from riskspark.sources.files import Folder
 from tests import brute_force
-from tests.support import assert_same_table, rows_of, session_with
+from tests.support import assert_same_table, collected_sizes, rows_of, session_with
 
 QUICK = Settings(
     "dart", rounds=6, learning_rate=0.03, min_leaf_rows=5, max_leaves=5, max_depth=3,
@@ -307,6 +307,16 @@ def test_trees_are_the_same_from_histograms_and_from_gathered_rows(spark, sample
         np.testing.assert_equal([b.trees for b in grown[-1]], [b.trees for b in grown[0]])
 
 
+def test_training_collects_splits_and_no_histograms(spark, sample_data):
+    data = moved_to(session_with(spark, {limits.GATHERED_ROWS.key: 0}), sample_data)
+    settings = Settings(rounds=1, min_leaf_rows=4, max_leaves=8)
+    boosters = [booster_for(data, replace(settings, boosting=b)) for b in ("gbdt", "dart", "rf")]
+    with collected_sizes(spark) as sizes:
+        train(data, boosters)
+    nodes = sum(len(booster.trees[0].value) for booster in boosters)
+    assert nodes == 3 * 15 and 0 < sum(sizes) < 500 * nodes
+
+
 def test_margins_are_written_a_few_times_in_a_hundred_rounds(data, monkeypatch):
     writes, write = [], boosting.ScratchTable
     monkeypatch.setattr(boosting, "ScratchTable", lambda rows: writes.append(1) or write(rows))

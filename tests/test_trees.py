@@ -8,8 +8,10 @@ import pytest
 
 from riskspark.learning.ensemble import NO_LEAF, Ensemble
 from riskspark.learning.fold_model import TREES_SCHEMA
+from riskspark.learning.passes import GRADIENT_GRID, Block, on_grid
 from riskspark.learning.saved_models import load_last_fold
 from riskspark.learning.settings import Settings
+from riskspark.learning.tally import Tally, as_records
 from riskspark.learning.tree import GrowingTree, best_split
 from riskspark.sources.tables import read_table
 
@@ -83,6 +85,22 @@ def test_growing_by_levels_gives_the_best_first_tree(seed):
         assert tree.value[reached[rows[0]]] == pytest.approx(-gradient / (curvature + 2))
 
 
+@pytest.mark.parametrize("most_bytes", [0, 2**20])
+def test_tallies_of_any_size_add_up_to_the_exact_histogram(most_bytes):
+    bins, sums = random_rows(0)
+    sums[0] = on_grid(np.tanh(sums[0]), GRADIENT_GRID)
+    offsets = np.arange(bins.shape[1] + 1) * BINS
+    total, unsummed = Tally(offsets, bins.dtype, most_bytes), []
+    for records in np.split(as_records(Block(0, bins, sums[:2])), [1, 4, 50, 398]):
+        part = Tally(offsets, bins.dtype, most_bytes)
+        for record in records:
+            part.add(record.tobytes())
+        total.add(*part.written())
+        unsummed.append(len(part.written()[0]) // records.itemsize)
+    assert unsummed == ([1, 3, 0, 0, 2] if most_bytes else [0] * 5)
+    np.testing.assert_array_equal(total.histogram(), histogram(bins, sums).reshape(3, -1))
+
+
 def test_a_default_tree_is_as_deep_as_its_gains_lead():
     group = np.repeat(np.arange(30), 40)
     bins = (1 + (group[:, None] == np.arange(30))).astype(np.uint8)
