@@ -44,12 +44,16 @@ class LatestVersions:
         else:
             ids = self._seen.append(ids)
 
-        candidates = delivery
-        if self.table.exists():
-            candidates = delivery.unionByName(self.table.rows_for(delivery).drop("versions"))
         # Versions are counted afresh, so a stop between the two writes loses and doubles nothing.
-        versions = ids.groupBy(*self._key).agg(*named(versions="count(*)"))
-        self.table.upsert(latest_rows(candidates, self._key, self._order).join(versions, self._key))
+        counts = ids.groupBy(*self._key).agg(*named(_counted="count(*)"))
+
+        def newest(candidates: DataFrame) -> DataFrame:
+            winners = latest_rows(candidates, self._key, self._order)
+            counted = winners.join(counts, self._key, "left")
+            versioned = counted.withColumn("versions", F.coalesce("_counted", "versions"))
+            return versioned.where("versions IS NOT NULL").drop("_counted")
+
+        self.table.merge(delivery.withColumn("versions", F.lit(None).cast("long")), newest)
 
 
 class LabelTable:

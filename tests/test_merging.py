@@ -3,15 +3,25 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from riskspark import limits
 from riskspark.layout import Layout
 from riskspark.operators.features import customer_features
 from riskspark.operators.incremental import LiveFeatures
 from riskspark.operators.labels import parse_label_lines
 from riskspark.operators.merging import LabelTable, LatestVersions, StatementStore, split_deliveries
 from riskspark.plans import loading_sql
+from riskspark.sources.files import Folder
 from riskspark.sources.tables import read_table
-from tests.support import Stopped, assert_same_table, run_sql, stopping_at_commit
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    rows_of,
+    run_sql,
+    session_with,
+    stopping_at_commit,
+)
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +50,32 @@ def test_latest_versions_ignore_order_repeats_and_a_stop(statements, odd_dir, fo
     assert_same_table(current.table.read().select(columns), expected)
 
 
+@pytest.mark.parametrize(("buckets", "shuffles"), [(8, 2), (3, 3)])
+def test_a_merge_writes_whole_rows_once(spark, tmp_path, monkeypatch, buckets, shuffles):
+    session = session_with(
+        spark, {limits.KEY_BUCKETS.key: buckets, "spark.sql.shuffle.partitions": 8}
+    )
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        if "amount" in writer._df.columns:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    current = LatestVersions(Folder(session, str(tmp_path)), ["k"], ["id"])
+    first = [(k, 100 * n + k, n) for k in range(60) for n in (1, 2)]
+    for delivery in (first, [(5, 305, None), (6, 6, 0), (7, 207, 2), (70, 70, 9)]):
+        current.merge(session.createDataFrame(delivery, "k long, id long, amount int"))
+
+    expected = {k: (k, 200 + k, 2, 2) for k in range(60)}
+    expected |= {5: (5, 305, None, 3), 6: (6, 206, 2, 3), 70: (70, 70, 9, 1)}
+    assert rows_of(current.table.read()) == sorted(expected.values())
+    assert len(current.table.read().inputFiles()) == buckets
+    # One shuffle counts versions and one groups whole rows; a third only brings buckets together.
+    assert len(plans) == 2 and plans[0].count("Exchange hashpartitioning") == shuffles
+
+
 def test_an_older_label_file_never_overrides_a_newer_one(spark, odd_dir, folder):
     lines = parse_label_lines(read_table(spark, odd_dir, "label_lines"))
     labels = LabelTable(folder)
