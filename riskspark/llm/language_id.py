@@ -9,6 +9,7 @@ place.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -56,10 +57,23 @@ class Training:
     seed: int = 42
 
 
+def _packed(buckets: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending buckets and their counts, without loss. Gaps and counts are mostly one byte."""
+    numbers = np.stack([np.diff(buckets, prepend=0), counts]).astype("<u4")
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
 class _Example(NamedTuple):
+    """A label and its subwords, which stay packed between uses to keep the sample small."""
+
     label: int
-    buckets: np.ndarray
-    counts: np.ndarray
+    packed: bytes
+
+    def bag(self) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets and their counts."""
+        digits = np.frombuffer(zlib.decompress(self.packed), np.uint8).reshape(4, -1)
+        gaps, counts = np.stack(digits, axis=1).view("<u4").reshape(2, -1)
+        return gaps.cumsum(dtype=np.int64), counts.astype(np.float32)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -101,7 +115,7 @@ def _sample(labelled: DataFrame, training: Training) -> DataFrame:
 
 
 def _examples(docs: DataFrame, training: Training) -> pa.Table:
-    """The subword counts of the sampled texts (``part`` 0) and of their excerpts."""
+    """The packed subword counts of the sampled texts (``part`` 0) and of their excerpts."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select(
         F.xxhash64(F.lit(training.seed), "text", "lang").alias("draw"), "lang", "text"
     )
@@ -116,11 +130,11 @@ def _examples(docs: DataFrame, training: Training) -> pa.Table:
                     first = rng.integers(n_words - length + 1)
                     buckets, counts = subwords.bag(text_no, slice(first, first + length))
                     if len(buckets):
-                        rows.append({**keys, "part": part, "buckets": buckets, "counts": counts})
+                        rows.append({**keys, "part": part, "packed": _packed(buckets, counts)})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    schema = "draw long, lang string, part long, buckets array<int>, counts array<float>"
+    schema = "draw long, lang string, part long, packed binary"
     with scratch_scope():
         chosen = pick(labelled, materialize(_sample(labelled, training))).dropDuplicates(["draw"])
         return chosen.mapInArrow(count_subwords, schema).toArrow()
@@ -134,7 +148,7 @@ def _descend(examples: list[_Example], n_languages: int, training: Training) ->
     classifier = rng.normal(0, training.dimensions**-0.5, shape).astype(np.float32)
     order = np.concatenate([rng.permutation(len(examples)) for _ in range(training.epochs)])
     for step, number in enumerate(order):
-        label, buckets, counts = examples[number]
+        label, (buckets, counts) = examples[number].label, examples[number].bag()
         shares, rows = counts / counts.sum(), embeddings.take(buckets, axis=0)
         average = shares @ rows
         error = _softmax(classifier @ average)
@@ -152,8 +166,8 @@ def _calibrate(model: LanguageModel, examples: list[_Example], error_cost: float
     model = replace(model, least_score=(1 + 1 / len(model.languages)) / 2)
     if not examples:
         return model
-    sums = np.array([model.logits[:, e.buckets] @ e.counts for e in examples])
-    counts = np.array([e.counts.sum() for e in examples], dtype=float)
+    sums = np.array([model.logits[:, buckets] @ n for buckets, n in map(_Example.bag, examples)])
+    counts = np.array([n.sum() for _, n in map(_Example.bag, examples)], dtype=float)
     labels = np.array([e.label for e in examples])
 
     def loss(scaled: LanguageModel) -> float:
@@ -186,10 +200,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     if not len(languages):
         return LanguageModel((), np.zeros((0, training.buckets), dtype=np.int32))
     order = np.lexsort((table["part"].to_numpy(), table["draw"].to_numpy()))
-    examples = [
-        _Example(labels[row], *(table[n][row].values.to_numpy() for n in ("buckets", "counts")))
-        for row in order
-    ]
+    examples = [_Example(labels[row], table["packed"][row].as_py()) for row in order]
     # Texts are numbered within their language, so even a language with one text is learnt.
     labels, is_whole = labels[order], table["part"].to_numpy()[order] == 0
     text_no = np.zeros(len(labels), dtype=int)

@@ -7,9 +7,16 @@ import pyarrow as pa
 import pytest
 
 from riskspark.llm import jobs
-from riskspark.llm.language_id import Training, fit_language_model, identify_languages
+from riskspark.llm.language_id import (
+    Training,
+    _Example,
+    _packed,
+    fit_language_model,
+    identify_languages,
+)
 from riskspark.llm.subwords import Subwords
 from tests.llm import corpus
+from tests.support import collected_sizes
 
 SCHEMA = "doc_id long, text string, lang string"
 ALPHABETS = {"aa": "aaeeiklmnt", "bb": "aeoourstnb", "cc": "éeaiuvrslç", "dd": "абвгдежзик"}
@@ -39,6 +46,20 @@ def test_held_out_texts_are_identified_and_kept(spark, model):
     assert np.mean([row.lang_pred == row.lang and not row.rejected for row in rows]) >= 0.99
 
 
+def test_the_collected_sample_takes_under_three_bytes_a_subword_count(spark):
+    rows = list(labelled(random.Random(18), 40, most_words=2_000))
+    subwords = Subwords(pa.array([text for _, text, _ in rows]), Training.buckets)
+    cells = sum(len(subwords.bag(text_no, slice(None))[0]) for text_no in range(len(rows)))
+    with collected_sizes(spark) as sizes:
+        fit_language_model(corpus.table(spark, rows, SCHEMA))
+    assert 0 < sum(sizes) < 3 * cells
+
+
+def test_packed_subword_counts_come_back_unchanged():
+    bag = np.array([0, 1, 300, 70_000, 2**30]), np.array([1, 255, 256, 70_000, 2**25], np.float32)
+    np.testing.assert_equal(_Example(0, _packed(*bag)).bag(), bag)
+
+
 def test_odd_texts_and_unknown_scripts_are_rejected(spark, model):
     rng = random.Random(17)
     opening, body = (corpus.words(rng, n, ALPHABETS[l]) for n, l in ((5_000, "aa"), (90_000, "bb")))
