@@ -24,6 +24,7 @@ from riskspark.llm.joins import pick, spare_name
 from riskspark.llm.shipping import Shipped
 from riskspark.llm.subwords import NGRAM_LENGTHS, Subwords
 from riskspark.llm.text_arrays import SLICE_BYTES, byte_lengths, slices, small_batches
+from riskspark.llm.worker_memory import releases_memory
 from riskspark.operators.ranking import plan_ordering
 from riskspark.sources.workspace import materialize, scratch_scope
 
@@ -120,6 +121,7 @@ def _examples(docs: DataFrame, training: Training) -> pa.Table:
         F.xxhash64(F.lit(training.seed), "text", "lang").alias("draw"), "lang", "text"
     )
 
+    @releases_memory
     def count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             subwords, rows = Subwords(batch["text"], training.buckets), []
@@ -213,6 +215,14 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     return _calibrate(model, checking, training.error_cost)
 
 
+def _likeliest(texts: pa.Array, model: LanguageModel) -> pa.Array:
+    """The likeliest ``lang`` of each text, and its probability as ``score``."""
+    subwords = Subwords(texts, model.logits.shape[1])
+    chances = model.probabilities(subwords.sums(model.logits), subwords.counts())
+    best = pa.array(model.languages).take(chances.argmax(axis=1))
+    return pa.StructArray.from_arrays([best, chances.max(axis=1)], ["lang", "score"])
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language of each whole ``text``, its ``score`` and whether it is rejected.
 
@@ -227,14 +237,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shipped = Shipped(docs.sparkSession, model)
 
     @F.arrow_udf("lang string, score double")
-    def classify(texts: pa.Array) -> pa.Array:
-        known, parts = shipped.value, []
-        for part in slices(byte_lengths(texts), SLICE_BYTES):
-            subwords = Subwords(texts[part], known.logits.shape[1])
-            parts.append(known.probabilities(subwords.sums(known.logits), subwords.counts()))
-        chances = np.concatenate(parts)
-        best = pa.array(known.languages).take(chances.argmax(axis=1))
-        return pa.StructArray.from_arrays([best, chances.max(axis=1)], ["lang", "score"])
+    @releases_memory
+    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = slices(byte_lengths(texts), SLICE_BYTES)
+            yield pa.concat_arrays([_likeliest(texts[part], shipped.value) for part in parts])
 
     held = spare_name(docs, "_language")
     found = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))

@@ -23,6 +23,7 @@ from riskspark.functions.arrays import as_lists
 from riskspark.llm.expressions import has_words, let, lines_of
 from riskspark.llm.joins import apply_findings, pick, salted_join, text_version
 from riskspark.llm.text_arrays import code_points, scramble
+from riskspark.llm.worker_memory import releases_memory
 from riskspark.sources.workspace import materialize, materialize_alone
 
 VARIANTS_PER_BATCH = 200_000
@@ -75,6 +76,7 @@ def deletion_variants(
 def _variants(lines: DataFrame, edits: int) -> DataFrame:
     """Per ``place`` of a line, every ``variant`` with its ``gaps`` as distinct numbers."""
 
+    @releases_memory
     def list_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             waiting, n_waiting = [], 0

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.sql import named
 from riskspark.llm.joins import salted_join
+from riskspark.llm.worker_memory import releases_memory
 from riskspark.sources.workspace import materialize
 
 # A set looks for its anchor through this many of its shingles.
@@ -200,6 +201,7 @@ def compare_families(
     has ``links`` more links to documents, and that it ``reaches`` another set through them.
     """
 
+    @releases_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(map(_Page.of, batch["page"]), map(_Page.of, batch["other"]), strict=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from riskspark.llm.text_arrays import Words, list_column, offsets_of, scramble, small_batches
+from riskspark.llm.worker_memory import release_unused_memory, releases_memory
 
 # A task of the screen counts the shingles that about this much text sends to one bucket.
 TEXT_BYTES_PER_BUCKET = 32 * 2**20
@@ -48,6 +49,7 @@ def list_sets(docs: DataFrame, width: int) -> DataFrame:
     The shingles are null where the same task has listed an equal set under an id as small.
     """
 
+    @releases_memory
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed: dict[bytes, int] = {}
         for batch in small_batches(batches):
@@ -154,12 +156,18 @@ def screen_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
 
+    @releases_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeats = _Repeats()
         for batch in small_batches(batches):
             doc_ids, sets = batch["doc_id"].to_numpy(), shingle_sets(batch["text"], width)
             yield from _parcels(doc_ids, sets, part, buckets, repeats).to_batches()
 
+    def count(parcels: pa.Table) -> pa.Table:
+        counted = _count_bucket(parcels)
+        release_unused_memory()
+        return counted
+
     parcel = (
         "bucket long, owners array<long>, shingles array<int>, "
         "doc_ids array<long>, sizes array<long>, n_sent array<long>"
@@ -168,7 +176,7 @@ def screen_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return (
         docs.mapInArrow(send, parcel)
         .groupBy("bucket")
-        .applyInArrow(_count_bucket, "doc_id long, size long, n_unique long")
+        .applyInArrow(count, "doc_id long, size long, n_unique long")
         .groupBy("doc_id")
         .agg(
             F.max("size").alias("size"),

@@ -6,10 +6,39 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskspark.llm.text_arrays import code_points, offsets_of, run_positions, scramble
+from riskspark.llm.text_arrays import (
+    byte_lengths,
+    code_points,
+    offsets_of,
+    run_positions,
+    scramble,
+    slices,
+)
 
 NGRAM_LENGTHS = (2, 3, 4)
 _BOUNDARY = " "
+# Hashing takes some tens of bytes per character, so distinct words are taken this much at a time.
+_RUN_BYTES = 2**16
+
+
+def _ngrams(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the n-grams of some words, one word after another, and how many each has."""
+    joined = _BOUNDARY.join(["", *words.to_numpy(zero_copy_only=False), ""])
+
+    # Column n of row p describes the n-gram of that length which begins at character p.
+    longest, points = max(NGRAM_LENGTHS), code_points(joined + _BOUNDARY * max(NGRAM_LENGTHS))
+    n_starts, is_letter = len(joined) - 1, points != ord(_BOUNDARY)
+    unbroken = is_letter[:n_starts] | is_letter[1:][:n_starts]
+    running, hashes, usable = scramble(points[:n_starts]), [], []
+    for length in range(2, longest + 1):
+        running = scramble(running ^ points[length - 1 :][:n_starts])
+        if length in NGRAM_LENGTHS:
+            hashes.append((running % np.uint64(buckets)).astype(np.int32))
+            usable.append(unbroken)
+        unbroken = unbroken & is_letter[length - 1 :][:n_starts]
+    usable = np.column_stack(usable)
+    word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+    return np.column_stack(hashes)[usable], np.diff(offsets_of(usable.sum(axis=1))[word_starts])
 
 
 class Subwords:
@@ -25,23 +54,10 @@ class Subwords:
         self._words, self._text_offsets = words.indices.to_numpy(), pieces.offsets.to_numpy()
         letters = pc.replace_substring_regex(words.dictionary, r"[^\pL\pM]+", _BOUNDARY)
         spelt = pc.utf8_trim(pc.utf8_lower(letters), _BOUNDARY)
-        joined = _BOUNDARY.join(["", *spelt.to_numpy(zero_copy_only=False), ""])
-
-        # Column n of row p describes the n-gram of that length which begins at character p.
-        longest, points = max(NGRAM_LENGTHS), code_points(joined + _BOUNDARY * max(NGRAM_LENGTHS))
-        n_starts, is_letter = len(joined) - 1, points != ord(_BOUNDARY)
-        unbroken = is_letter[:n_starts] | is_letter[1:][:n_starts]
-        running, hashes, usable = scramble(points[:n_starts]), [], []
-        for length in range(2, longest + 1):
-            running = scramble(running ^ points[length - 1 :][:n_starts])
-            if length in NGRAM_LENGTHS:
-                hashes.append((running % np.uint64(buckets)).astype(np.int32))
-                usable.append(unbroken)
-            unbroken = unbroken & is_letter[length - 1 :][:n_starts]
-        usable = np.column_stack(usable)
-        self._buckets = np.column_stack(hashes)[usable]
-        word_starts = offsets_of(pc.utf8_length(spelt).to_numpy() + 1)
-        self._word_offsets = offsets_of(usable.sum(axis=1))[word_starts]
+        self._runs = list(slices(byte_lengths(spelt), _RUN_BYTES)) or [slice(0, 0)]
+        hashes, counts = zip(*(_ngrams(spelt[run], buckets) for run in self._runs), strict=True)
+        self._buckets = np.concatenate(hashes)
+        self._word_offsets = offsets_of(np.concatenate(counts))
 
     def counts(self) -> np.ndarray:
         """The number of n-grams in each text."""
@@ -54,10 +70,15 @@ class Subwords:
         """
         columns = []
         for line in table:
-            by_word = np.diff(offsets_of(line[self._buckets])[self._word_offsets])
+            by_word = np.concatenate([self._word_sums(line, run) for run in self._runs])
             columns.append(np.diff(offsets_of(by_word[self._words])[self._text_offsets]))
         return np.column_stack(columns)
 
+    def _word_sums(self, line: np.ndarray, run: slice) -> np.ndarray:
+        bounds = self._word_offsets[run.start : run.stop + 1]
+        entries = line.take(self._buckets[bounds[0] : bounds[-1]])
+        return np.diff(offsets_of(entries)[bounds - bounds[0]])
+
     def n_words(self, text_no: int) -> int:
         """The number of words in one text."""
         return int(self._text_offsets[text_no + 1] - self._text_offsets[text_no])

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from riskspark.llm.expressions import or_empty
 from riskspark.llm.text_arrays import byte_lengths, offsets_of, small_batches
+from riskspark.llm.worker_memory import release_unused_memory, releases_memory
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
@@ -22,6 +23,7 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_BYTES = 48 * 2**20
 # The tokenizer takes the least time per word on texts of about this many words.
 _WORDS_PER_CALL = 64
+_KNOWN_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 
 # The next-to-last UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -48,13 +50,12 @@ class BatchEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        self._by_words = self._is_plain_byte_level(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = self._is_plain_byte_level(json.loads(definition))
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_binary())
+        self._known = _KNOWN_WORDS.empty_table()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -96,21 +97,23 @@ class BatchEncoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each word as bytes. Only words not seen before are encoded."""
-        if self._known_words.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
-            self._known_words, self._known_ids = self._known_words[:0], self._known_ids[:0]
-        matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._known = _KNOWN_WORDS.empty_table()
+        matches = pc.index_in(self._known["word"], words)
+        recalled = self._known["ids"].filter(matches.is_valid())
         entry = np.full(len(words), -1)
-        entry[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        entry[matches.drop_null().to_numpy()] = np.arange(len(recalled))
         new = words.filter(entry < 0)
-        entry[entry < 0] = len(self._known_words) + np.arange(len(new))
+        entry[entry < 0] = len(recalled) + np.arange(len(new))
 
         ids = self._ids_of_words(new)
         # Tokens cover the bytes of the words without a gap, which tells where each word's ids end.
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(byte_lengths(new)))
         encoded = _cut(ids, ends * ID_TYPE.itemsize, pa.large_binary())
-        self._known_words = pa.concat_arrays([self._known_words, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, encoded])
-        return self._known_ids.take(entry)
+        if len(new):
+            # A table grows by a chunk, where an array would be copied whole.
+            self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": encoded})])
+        return pa.concat_arrays([*recalled.chunks, encoded]).take(entry)
 
     def _ids_of_words(self, words: pa.Array) -> np.ndarray:
         """The ids of all words in turn. Words share a call only where a text may be cut anyway."""
@@ -145,10 +148,13 @@ def token_pieces(
         raise ValueError(f"piece_tokens must be at least 1, not {piece_tokens}")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
+    @releases_memory
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in small_batches(batches):
             encoder = encoder or BatchEncoder(definition.value)
+            # Loading the tokenizer and encoding a batch both free far more than they keep.
+            release_unused_memory()
             ids, counts = encoder.encode(batch["text"])
             ids, totals = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             n_pieces = -(-totals // piece_tokens)
